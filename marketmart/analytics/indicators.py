@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from marketmart.analytics.returns import by_symbol
 from marketmart.datasets import STOCKS
 from marketmart.functions.numbers import price_percent
-from marketmart.operators.series import last_rows, map_series, so_far
+from marketmart.models.facts import with_moving_totals
+from marketmart.operators.series import earlier, map_series, so_far
 
 
 def crossovers(priced: DataFrame, short: int = 5, long: int = 20, horizon: int = 20) -> DataFrame:
@@ -18,16 +19,14 @@ def crossovers(priced: DataFrame, short: int = 5, long: int = 20, horizon: int =
     The averages are compared as cross-multiplied sums, which is exact.
     """
     bars, close, direction = by_symbol(), F.col("close_price"), F.col("direction")
-    short_sum, long_sum = (F.sum(close).over(last_rows(bars, n)) for n in (short, long))
-    measured = priced.withColumns(
+    measured = with_moving_totals(priced, short, long).withColumns(
         {
-            "bar_no": F.row_number().over(bars),
-            "lead": short_sum * long - long_sum * short,
+            "lead": F.col(f"ticks_{short}") * long - F.col(f"ticks_{long}") * short,
             "later_close": F.lead(close, horizon).over(bars),
         }
     )
     return (
-        measured.where((F.col("bar_no") >= long) & (F.col("lead") != 0))
+        measured.where((F.col(f"closes_{long}") == long) & (F.col("lead") != 0))
         .withColumn("direction", F.when(F.col("lead") > 0, "up").otherwise("down"))
         .withColumn("crosses", direction != F.lag(direction).over(bars))
         .where("crosses")
@@ -55,8 +54,7 @@ def yearly_range(priced: DataFrame, days_back: int = 363) -> DataFrame:
         F.floor(day / days_back).alias("block"),
         F.pmod(day, F.lit(days_back)).alias("offset"),
     )
-    own = Window.partitionBy("symbol", block).orderBy(offset)
-    earlier_in_own = own.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_own = earlier(Window.partitionBy("symbol", block).orderBy(offset))
     highs, lows = [F.max(close).over(earlier_in_own)], [F.min(close).over(earlier_in_own)]
     # Even and odd blocks each pair up with their predecessors. Read backwards by offset, a pair
     # shows a bar just those days of the earlier block that are within its reach.

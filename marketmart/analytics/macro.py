@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from marketmart.datasets import ECON
 from marketmart.functions.dates import month_number
 from marketmart.functions.numbers import reading_percent
-from marketmart.operators.rows import dedup_latest
+from marketmart.operators.rows import dedup_latest, latest_n_per_key
 from marketmart.operators.runs import number_runs
 from marketmart.operators.series import along, so_far
+from marketmart.schemas import LOAD_STAMP
 
 
 def by_series() -> WindowSpec:
@@ -40,6 +41,51 @@ def vintages(econ_indicators: DataFrame) -> DataFrame:
     )
 
 
+def revision_bias(econ_indicators: DataFrame) -> DataFrame:
+    """Per series, how often and how far first prints were revised, and in which direction."""
+    load, revision = F.struct(*LOAD_STAMP, "value"), F.col("revision")
+    return (
+        econ_indicators.dropna(subset=["series_id", "date", "value"])
+        .groupBy("series_id", "date")
+        .agg((F.max(load)["value"] - F.min(load)["value"]).alias("revision"))
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("n_observations"),
+            F.count_if(revision > 0).alias("n_revised_up"),
+            F.count_if(revision < 0).alias("n_revised_down"),
+            F.avg(revision).alias("mean_revision"),
+            F.avg(F.abs(revision)).alias("mean_absolute_revision"),
+        )
+    )
+
+
+def release_calendar(econ_indicators: DataFrame, n_recent: int = 5) -> DataFrame:
+    """When each series' next reading is due, judging by the spacing and delay of its last ones.
+
+    The delay is the least among them, since history that came with a first load looks late.
+    """
+    day = F.col("date")
+    arrivals = (
+        econ_indicators.dropna(subset=["series_id", "date", "value"])
+        .groupBy("series_id", day)
+        .agg(F.datediff(F.min("loaded_at").cast("date"), day).alias("delay"))
+    )
+    spacing = F.datediff(day, F.lag(day).over(along("series_id", "date")))
+    days_ahead = F.col("spacing_days") + F.col("delay_days")
+    return (
+        latest_n_per_key(arrivals, "series_id", "date", n_recent + 1)
+        .withColumn("spacing", spacing)
+        .dropna(subset="spacing")
+        .groupBy("series_id")
+        .agg(
+            F.max(day).alias("last_date"),
+            F.ceil(F.median("spacing")).cast("int").alias("spacing_days"),
+            F.min("delay").alias("delay_days"),
+        )
+        .withColumn("next_release_due", F.date_add("last_date", days_ahead))
+    )
+
+
 def monthly_readings(readings: DataFrame) -> DataFrame:
     """Each series' months with readings: their number and mean, and the month's last reading."""
     return (

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from marketmart.analytics.returns import by_symbol
 from marketmart.functions.dates import month_number
-from marketmart.functions.numbers import relative_change
-from marketmart.models.facts import daily_return_pct, price_change_from_prev
+from marketmart.functions.numbers import relative_change, ticks
+from marketmart.models.facts import daily_return_pct, price_change_from_prev, with_moving_totals
 from marketmart.operators.daily import in_day_order, join_by_day
 from marketmart.operators.runs import number_runs
-from marketmart.operators.series import last_rows
 from marketmart.runtime import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -32,10 +31,11 @@ def top_movers(priced: DataFrame, n: int = 10) -> DataFrame:
 def breadth(priced: DataFrame, n_bars: int = 20) -> DataFrame:
     """Daily advancers, decliners and symbols above their average, and the advance-decline line."""
     close, move = F.col("close_price"), F.col("move")
-    seasoned = F.row_number().over(by_symbol()) >= n_bars
-    above = close * n_bars > F.sum(close).over(last_rows(by_symbol(), n_bars))
+    seasoned = F.col(f"closes_{n_bars}") == n_bars
+    above = ticks(close) * n_bars > F.col(f"ticks_{n_bars}")
     days = (
-        priced.withColumns({"move": price_change_from_prev(), "above": seasoned & above})
+        with_moving_totals(priced, n_bars)
+        .withColumns({"move": price_change_from_prev(), "above": seasoned & above})
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("n_symbols"),

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.datasets import STOCKS
 from marketmart.operators.daily import in_day_order, join_by_day, values_as_of
+from marketmart.operators.series import whole
 from marketmart.schemas import LOAD_STAMP
 
 
@@ -40,9 +41,7 @@ def latest_reading(one_series: DataFrame, days: DataFrame) -> DataFrame:
 def real_closes(priced: DataFrame, price_index: DataFrame, days: DataFrame) -> DataFrame:
     """Each close in the money of a price index's latest positive reading."""
     levels = latest_reading(price_index.where(F.col("observation_value") > 0), days)
-    all_days = in_day_order("trade_date").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
+    all_days = whole(in_day_order("trade_date"))
     level = F.col("observation_value")
     uplift = F.last(level).over(all_days).cast("double") / level.cast("double")
     return join_by_day(priced, levels.withColumn("uplift", uplift), "trade_date", "left").select(

@@ -178,6 +178,16 @@ def econ_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro.vintages(read_input(spark, data_dir, "econ_indicators"))
 
 
+def econ_revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each series' first prints can be trusted."""
+    return macro.revision_bias(read_input(spark, data_dir, "econ_indicators"))
+
+
+def econ_release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series' next reading is due, to tell a slow series from a stalled one."""
+    return macro.release_calendar(read_input(spark, data_dir, "econ_indicators"))
+
+
 def econ_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series of every frequency on one gap-free monthly grid."""
     return macro.monthly_panel(read_readings(spark, data_dir))

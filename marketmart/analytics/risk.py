@@ -9,11 +9,11 @@ from marketmart.analytics.returns import by_symbol, with_returns
 from marketmart.datasets import STOCKS
 from marketmart.functions.numbers import price_percent, relative_change
 from marketmart.operators.daily import join_by_day
-from marketmart.operators.series import last_rows, so_far
+from marketmart.operators.series import last_rows, so_far, whole
 
 TRADING_DAYS_PER_YEAR = 252
-# Two factors count as collinear when no more than this share of their variance is their own.
-COLLINEAR_BELOW = 1e-12
+# A difference of this share of its terms, or less, is floating-point noise.
+NEGLIGIBLE_SHARE = 1e-12
 
 
 def trailing_volatility(priced: DataFrame, n_returns: int = 20) -> DataFrame:
@@ -50,9 +50,10 @@ def tail_risk(priced: DataFrame, one_in: int = 20) -> DataFrame:
     returns = with_returns(priced).dropna(subset="previous_close")
     value, n_returns = F.col("simple_return"), F.col("n_returns")
     year = Window.partitionBy("symbol", "trade_year").orderBy(value)
-    whole_year = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = returns.select("symbol", F.year("trade_date").alias("trade_year"), value).withColumns(
-        {"n_returns": F.count("*").over(whole_year).cast("int"), "place": F.row_number().over(year)}
+    ranked = (
+        returns.withColumn("trade_year", F.year("trade_date"))
+        .withColumn("n_returns", F.count("*").over(whole(year)).cast("int"))
+        .withColumn("place", F.row_number().over(year))
     )
     tail = ranked.where((n_returns >= one_in) & (F.col("place") <= F.ceil(n_returns / one_in)))
     return tail.groupBy("symbol", "trade_year", "n_returns").agg(
@@ -69,9 +70,14 @@ def trailing_beta(priced: DataFrame, benchmark: DataFrame, n_returns: int = 60)
         _step_return("market_close").alias("market"),
         F.row_number().over(by_symbol()).alias("bar_no"),
     )
-    beta = F.regr_slope("own", "market").over(last_rows(by_symbol(), n_returns))
-    measured = paired.withColumn("beta", beta)
-    return measured.where(F.col("bar_no") > n_returns).select(*STOCKS.key, "beta")
+    # Over a sliding frame, four plain sums cost a tenth of what regr_slope does.
+    x, y, frame = F.col("market"), F.col("own"), last_rows(by_symbol(), n_returns)
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
+    sums = paired.withColumns({name: F.sum(term).over(frame) for name, term in terms.items()})
+    scatter = F.col("xx") - F.col("x") * F.col("x") / n_returns
+    co_scatter = F.col("xy") - F.col("x") * F.col("y") / n_returns
+    beta = F.when(scatter > NEGLIGIBLE_SHARE * F.col("xx"), co_scatter / scatter)
+    return sums.where(F.col("bar_no") > n_returns).select(*STOCKS.key, beta.alias("beta"))
 
 
 def factor_exposures(
@@ -95,7 +101,7 @@ def factor_exposures(
     shared = F.covar_pop("market", "spread")
     with_market, with_spread = F.covar_pop("own", "market"), F.covar_pop("own", "spread")
     determinant = var_market * var_spread - shared * shared
-    divisor = F.when(determinant > COLLINEAR_BELOW * var_market * var_spread, determinant)
+    divisor = F.when(determinant > NEGLIGIBLE_SHARE * var_market * var_spread, determinant)
     market_beta = (with_market * var_spread - with_spread * shared) / divisor
     spread_beta = (with_spread * var_market - with_market * shared) / divisor
     intercept = F.avg("own") - market_beta * F.avg("market") - spread_beta * F.avg("spread")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmart.analytics.returns import by_symbol
 from marketmart.datasets import STOCKS
+from marketmart.operators.series import earlier
 from marketmart.schemas import BAR_PRICES
 
 # New shares per old share in common splits; their reciprocals are the reverse splits.
@@ -68,7 +69,7 @@ def with_split_ratio(priced: DataFrame) -> DataFrame:
 def adjust_for_splits(priced: DataFrame) -> DataFrame:
     """Restate every bar in today's shares: prices divided, volume multiplied, by later splits."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    later_splits = F.product("split_ratio").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    later_splits = F.product("split_ratio").over(earlier(newest_first))
     factor = F.col("adjustment_factor")
     return (
         with_split_ratio(priced)

@@ -6,6 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ticks(price: Column) -> Column:
+    """A price in whole ten-thousandths, which add and compare much faster than decimals."""
+    return (price * 10_000).cast("bigint")
+
+
+def mean_price(total_ticks: Column, count: Column) -> Column:
+    """The mean of up to 90 prices to eight places, half away from zero; null without any."""
+    billionths = F.when(count > 0, F.call_function("div", total_ticks * 100_000, count))
+    return (billionths * Decimal("0.000000001")).cast("decimal(16,8)")
+
+
 def price_percent(change: Column, base: Column) -> Column:
     """A change as a percentage of a price, to four places, half away from zero.
 
@@ -29,6 +40,11 @@ def relative_change(new: Column, old: Column) -> Column:
     return (new - old).cast("double") / old.cast("double")
 
 
+def repeatable_mean(value: Column) -> Column:
+    """The mean of small doubles to six places. Whole numbers sum alike in any order."""
+    return F.try_divide(F.sum((value * 1e6).cast("bigint")), F.count(value)) / 1e6
+
+
 def clip(value: Column, limit: float) -> Column:
     """A value held within ``-limit`` and ``limit``; null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

@@ -1,5 +1,6 @@
 """Standard-conforming JSON parsing on top of ``from_json``."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _END = "end of the marketmart envelope"
-_BARE_NUMBER = r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,9 +36,9 @@ def string_member(text: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def quote_numbers(text: Column) -> Column:
-    """Quote the members that are bare numbers, which Spark would otherwise read as doubles."""
-    return F.regexp_replace(text, _BARE_NUMBER, '":"$1"')
+def quote_numbers(text: Column, name: str) -> Column:
+    """Quote the bare numbers under a key. Spark reads those as doubles, which keep 15 digits."""
+    return F.regexp_replace(text, rf'"{re.escape(name)}"(\s*+:\s*+)({_NUMBER})', f'"{name}"$1"$2"')
 
 
 def _parse_exactly_one(text: Column, kind: str) -> Column:

@@ -36,8 +36,10 @@ BAR_FIELDS = {
 # What the macro feed sends in place of a value that it doesn't have.
 MISSING_VALUE = "."
 
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?"
-_INTEGER = r"[+-]?\d++"
+# Casts check the rest of a numeral, but they let padding and non-ASCII digits through, and an
+# enormous exponent would fail the task.
+_PLAIN = r"[0-9.|+-]*+"
+_DATE_AND_NUMERALS = rf"\A{ISO_DATE}\|{_PLAIN}(?:[eE][+-]?\d{{1,3}}(?!\d){_PLAIN})*+\z"
 
 
 def _bar_texts(by_date: Column) -> Column:
@@ -81,14 +83,13 @@ _LAYOUTS = {
 def cast_staging_types(texts: Column, dataset: Dataset) -> Column:
     """An entry with the raw table's types; null unless every field is well-formed and fits."""
     kinds = {name: dataset.raw_schema[name] for name in ("date", *dataset.raw_values)}
-    shapes = [{"date": ISO_DATE, "bigint": _INTEGER}.get(kind, _DECIMAL) for kind in kinds.values()]
-    line = F.concat_ws(" ", *(texts[name] for name in kinds))
+    line = F.concat_ws("|", *(texts[name] for name in kinds))
     typed = F.struct(*(texts[name].try_cast(kind).alias(name) for name, kind in kinds.items()))
 
     def if_complete(entry: Column) -> Column:
         return F.when(reduce(and_, (entry[name].isNotNull() for name in kinds)), entry)
 
-    return F.when(line.rlike(rf"\A{' '.join(shapes)}\z"), using(typed, if_complete))
+    return F.when(line.rlike(_DATE_AND_NUMERALS), using(typed, if_complete))
 
 
 def parse_document(body: Column, dataset: Dataset) -> Column:
@@ -122,7 +123,9 @@ def parse_document(body: Column, dataset: Dataset) -> Column:
             ),
         )
 
-    document = object_with_member(quote_numbers(body), layout.member, layout.kind)
+    # A price fits a double, but a macro value may have 18 digits.
+    exact = quote_numbers(body, "value") if dataset is ECON else body
+    document = object_with_member(exact, layout.member, layout.kind)
     return using(using(document[layout.member], typed_entries), verdict)
 
 

@@ -1,7 +1,10 @@
 """Read-only views of what the feeds sent and what lies in the raw zone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketmart.datasets import ECON, STOCKS, Dataset
+from marketmart.functions.keys import raw_object_key
 from marketmart.ingest import documents, replies
 from marketmart.runtime import spread
 from marketmart.sources.inputs import input_path, read_input
@@ -28,3 +31,25 @@ def feed_outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how much each object in the raw zone would load."""
     return documents.validate(scan_raw_zone(spark, input_path(data_dir, "raw_objects")))
+
+
+def flatten_stock_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars in each accepted reply of the price feed, before anything is landed."""
+    return _entries_of_replies(spark, data_dir, STOCKS)
+
+
+def flatten_econ_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations in each accepted reply of the macro feed, before anything is landed."""
+    return _entries_of_replies(spark, data_dir, ECON)
+
+
+def _entries_of_replies(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    responses = read_input(spark, data_dir, "feed_responses")
+    key = raw_object_key(F.col("dataset"), F.col("extract_date"), F.col("entity_id"))
+    accepted = (
+        replies.classify(spread(responses.where(F.col("dataset") == dataset.name)))
+        .where(F.col("status") == replies.OK)
+        .select("response_id", key.alias("object_key"), F.col("payload").alias("body"))
+    )
+    rows = documents.valid_rows(accepted.distinct(), dataset)
+    return rows.select("response_id", dataset.entity, "date", *dataset.raw_values)

@@ -1,10 +1,11 @@
 """How unusual each bar is for its symbol."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.analytics.returns import by_symbol
 from marketmart.datasets import STOCKS
+from marketmart.operators.series import earlier
 from marketmart.runtime import materialize
 from marketmart.sources.warehouse import Warehouse
 
@@ -16,6 +17,9 @@ PRIOR_BARS = 10
 VOLUME_BARS = 20
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
+NORMAL_BAR = {"symbol": "string"} | {
+    f"{name}_{statistic}": "double" for name in USUAL_SPREAD for statistic in ("median", "spread")
+}
 
 
 def bar_features(bars: DataFrame) -> DataFrame:
@@ -24,8 +28,7 @@ def bar_features(bars: DataFrame) -> DataFrame:
     A feature is null where its prices are missing or not positive.
     """
     close, volume = F.col("log_close"), F.col("log_volume")
-    earlier = by_symbol().rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(close, True).over(earlier)
+    previous = F.last(close, True).over(earlier(by_symbol()))
     logged = bars.withColumns({"log_close": F.log("close_price"), "log_volume": F.log1p("volume")})
     return logged.select(
         *STOCKS.key,
@@ -43,14 +46,8 @@ def score_bars(warehouse: Warehouse, bars: DataFrame, threshold: float = 8.0) ->
     length of those that are known, and ``main_cause`` names the greatest for an anomaly.
     """
     features = materialize(bar_features(bars))
-    estimates = {}
-    for name, usual in USUAL_SPREAD.items():
-        quartiles, n = F.percentile(name, [0.25, 0.5, 0.75]), F.count(name)
-        own = (quartiles[2] - quartiles[0]) / NORMAL_IQR
-        estimates[f"{name}_median"] = quartiles[1]
-        estimates[f"{name}_spread"] = (own * n + usual * PRIOR_BARS) / (n + PRIOR_BARS)
-    normal = warehouse.table(f"models/{MODEL}", {"symbol": "string"} | dict.fromkeys(estimates, "double"))
-    normal.replace(features.groupBy("symbol").agg(*(c.alias(name) for name, c in estimates.items())))
+    normal = warehouse.table(f"models/{MODEL}", NORMAL_BAR)
+    normal.replace(_normal_bars(features))
 
     distances = {
         f"{name}_z": (F.col(name) - F.col(f"{name}_median")) / F.col(f"{name}_spread")
@@ -66,3 +63,16 @@ def score_bars(warehouse: Warehouse, bars: DataFrame, threshold: float = 8.0) ->
         .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
         .withColumn("main_cause", F.when(F.col("is_anomaly"), cause))
     )
+
+
+def _normal_bars(features: DataFrame) -> DataFrame:
+    def quantile(name: str, share: float) -> Column:
+        return F.get(name, (F.size(name) * share).cast("int"))
+
+    estimates = {}
+    for name, usual in USUAL_SPREAD.items():
+        own, n = (quantile(name, 0.75) - quantile(name, 0.25)) / NORMAL_IQR, F.size(name)
+        estimates[f"{name}_median"] = quantile(name, 0.5)
+        estimates[f"{name}_spread"] = (own * n + usual * PRIOR_BARS) / (n + PRIOR_BARS)
+    in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in USUAL_SPREAD]
+    return features.groupBy("symbol").agg(*in_order).withColumns(estimates)

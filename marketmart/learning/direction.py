@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmart.analytics.returns import by_symbol, with_returns
 from marketmart.datasets import STOCKS
-from marketmart.functions.numbers import clip
+from marketmart.functions.numbers import clip, repeatable_mean
 from marketmart.learning.linear import fit_and_store, linear_score
 from marketmart.learning.store import report_quality
 from marketmart.operators.daily import join_by_day
@@ -47,9 +47,7 @@ def direction_features(priced: DataFrame) -> DataFrame:
             F.lead("trade_date").over(bars).alias("outcome_date"),
         )
     )
-    # A sum of decimals, unlike one of doubles, is the same in any order.
-    mean_move = F.avg(move.cast("decimal(8,6)")).cast("double")
-    market = moves.groupBy("trade_date").agg(mean_move.alias("market_move"))
+    market = materialize(moves.groupBy("trade_date").agg(repeatable_mean(move).alias("market_move")))
     with_outcome = join_by_day(moves.where(F.col("went_up").isNotNull()), market, "trade_date")
     return with_outcome.withColumn("own_move", move - F.col("market_move"))
 
@@ -58,12 +56,13 @@ def score_direction(warehouse: Warehouse, priced: DataFrame, first_scored: date)
     """Fit on the outcomes before ``first_scored`` and score the bars from that day on."""
     features = direction_features(priced).withColumn("label", F.col("went_up").cast("double"))
     training = features.where(F.col("outcome_date") < first_scored)
-    estimator = LogisticRegression(regParam=1e-3, tol=1e-6)
+    estimator = LogisticRegression(regParam=1e-3, tol=1e-5)
     weights = fit_and_store(warehouse, MODEL, estimator, training, FEATURES)
 
     probability = 1 / (1 + F.exp(-linear_score(weights, untrained=F.lit(0.0))))
     scored = features.where(F.col("trade_date") >= first_scored).withColumn("probability_up", probability)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up")
-    area = None if scored.isEmpty() else evaluator.evaluate(scored)
+    # Scores to four places give the evaluator few enough values to combine before it sorts.
+    graded = scored.select("label", F.round("probability_up", 4).alias("rawPrediction"))
+    area = None if graded.isEmpty() else BinaryClassificationEvaluator().evaluate(graded)
     report_quality(warehouse, MODEL, {"area_under_roc": area})
     return scored.select(*STOCKS.key, "went_up", "probability_up")

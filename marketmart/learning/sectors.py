@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketmart.analytics.returns import with_returns
 from marketmart.datasets import STOCKS
-from marketmart.functions.numbers import clip
+from marketmart.functions.numbers import clip, repeatable_mean
 from marketmart.learning.store import report_quality
 from marketmart.operators.daily import join_by_day
 from marketmart.runtime import broadcast_if_small, materialize
@@ -58,8 +58,7 @@ def _market_neutral_moves(priced: DataFrame) -> DataFrame:
         with_returns(priced).dropna(subset="previous_close").select(*STOCKS.key, "clipped_return")
     )
     own, market, symbol = F.col("clipped_return"), F.col("market"), Window.partitionBy("symbol")
-    mean_return = F.avg(own.cast("decimal(8,8)")).cast("double")
-    days = returns.groupBy("trade_date").agg(mean_return.alias("market"))
+    days = returns.groupBy("trade_date").agg(repeatable_mean(own).alias("market"))
     beta = F.coalesce(F.regr_slope(own, market).over(symbol), F.lit(0.0))
     deviations = F.try_divide("residual", F.stddev_pop("residual").over(symbol))
     move = F.coalesce((clip(deviations, 4.0) * 1000).cast("bigint"), F.lit(0))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.datasets import ECON, STOCKS, Dataset
-from marketmart.functions.numbers import price_percent, reading_percent
+from marketmart.functions.numbers import mean_price, price_percent, reading_percent, ticks
 from marketmart.models.staging import stage
-from marketmart.operators.series import along, last_rows
+from marketmart.operators.series import along, so_far
+
+AVERAGE_LENGTHS = (5, 20)
 
 
 def daily_change() -> Column:
@@ -24,21 +26,40 @@ def price_change_from_prev() -> Column:
     return F.col("close_price") - F.lag("close_price").over(along(*STOCKS.key))
 
 
-def moving_avg(n_bars: int) -> Column:
-    """The mean close of up to ``n_bars`` bars. The frame counts bars, not days."""
-    return F.avg("close_price").over(last_rows(along(*STOCKS.key), n_bars))
+def with_moving_totals(bars: DataFrame, *lengths: int) -> DataFrame:
+    """Add ``ticks_<n>`` and ``closes_<n>``: the sum and count of the last ``n`` bars' closes.
+
+    Each is a difference of running totals, where a sliding frame would add ``n`` rows per row.
+    Lengths count bars, not days.
+    """
+    in_order, close = along(*STOCKS.key), F.col("close_price")
+    running = {
+        "ticks": F.sum(F.coalesce(ticks(close), F.lit(0))).over(so_far(in_order)),
+        "closes": F.count(close).over(so_far(in_order)),
+    }
+    moving = {
+        f"{name}_{n}": F.col(name) - F.lag(name, n, 0).over(in_order)
+        for name in running
+        for n in lengths
+    }
+    return bars.withColumns(running).withColumns(moving).drop(*running)
 
 
 def with_price_metrics(staged: DataFrame) -> DataFrame:
-    return staged.withColumns(
+    """Add the day's change and return, the change from the last close, and moving averages."""
+    changes = staged.withColumns(
         {
             "daily_change": daily_change(),
             "daily_return_pct": daily_return_pct(),
             "price_change_from_prev": price_change_from_prev(),
-            "moving_avg_5d": moving_avg(5),
-            "moving_avg_20d": moving_avg(20),
         }
     )
+    averaged = with_moving_totals(changes, *AVERAGE_LENGTHS)
+    for n in AVERAGE_LENGTHS:
+        totals = [f"ticks_{n}", f"closes_{n}"]
+        average = mean_price(*map(F.col, totals))
+        averaged = averaged.withColumn(f"moving_avg_{n}d", average).drop(*totals)
+    return averaged
 
 
 def with_econ_metrics(staged: DataFrame) -> DataFrame:

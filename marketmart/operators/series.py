@@ -28,6 +28,16 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0)
 
 
+def earlier(window: WindowSpec) -> WindowSpec:
+    """All rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows, in the window's order."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def map_series(
     rows: DataFrame,
     entity: str,
@@ -54,6 +64,7 @@ def map_series(
             keys = {entity: batch[entity].take(owners), day: days.take(order)}
             yield pa.record_batch(keys | {name: pa.array(computed[name]) for name in results})
 
-    histories = rows.groupBy(entity).agg(*(F.collect_list(c).alias(c) for c in (day, *values)))
+    arrays = [F.collect_list(name).alias(name) for name in (day, *values)]
+    histories = rows.repartition(entity).groupBy(entity).agg(*arrays)
     schema = {entity: "string", day: "date"} | dict.fromkeys(results, "double")
     return histories.mapInArrow(on_histories, ddl(schema))

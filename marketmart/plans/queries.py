@@ -183,6 +183,12 @@ def compact_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_raw_table(Warehouse.temporary(spark), raw, STOCKS).read()
 
 
+def compact_raw_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw macro table with repeated loads of unchanged values folded into one row."""
+    raw = read_input(spark, data_dir, "econ_indicators")
+    return compact_raw_table(Warehouse.temporary(spark), raw, ECON).read()
+
+
 def _landed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     responses = read_input(spark, data_dir, "feed_responses").where(F.col("dataset") == dataset.name)

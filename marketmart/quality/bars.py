@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from marketmart.datasets import STOCKS
 from marketmart.functions.dates import is_weekend, numbered_weekday, weekday_number
 from marketmart.models.calendar import FIRST_DAY, LAST_DAY
-from marketmart.operators.series import along
+from marketmart.models.facts import price_change_from_prev
+from marketmart.operators.daily import in_day_order
+from marketmart.operators.series import along, so_far
 from marketmart.schemas import BAR_PRICES
 
 
@@ -49,13 +51,10 @@ def spikes(priced: DataFrame, reach: int = 5, factor: int = 2) -> DataFrame:
 
 def trading_day_gaps(stock_prices: DataFrame) -> DataFrame:
     """The stretches of trading days that a symbol skips between two on which it has a row."""
-    day = F.col("date")
-    on_trading_day = day.between(FIRST_DAY, LAST_DAY) & ~is_weekend(day)
-    present = stock_prices.where(F.col("symbol").isNotNull() & on_trading_day)
-    numbered = present.select("symbol", weekday_number(day).alias("number")).distinct()
     number, before = F.col("number"), F.col("before")
     return (
-        numbered.withColumn("before", F.lag(number).over(along("symbol", "number")))
+        _weekdays_present(stock_prices)
+        .withColumn("before", F.lag(number).over(along("symbol", "number")))
         .where(number - before > 1)
         .select(
             "symbol",
@@ -64,3 +63,68 @@ def trading_day_gaps(stock_prices: DataFrame) -> DataFrame:
             (number - before - 1).alias("n_days"),
         )
     )
+
+
+def frozen_closes(priced: DataFrame, min_bars: int = 5) -> DataFrame:
+    """Runs of at least ``min_bars`` bars with the same close, the mark of a stuck feed."""
+    in_order, day = along(*STOCKS.key), F.col("trade_date")
+    return (
+        priced.withColumn("moved", price_change_from_prev() != 0)
+        .withColumn("run_no", F.count_if("moved").over(so_far(in_order)))
+        .groupBy("symbol", "run_no", "close_price")
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.count("*").alias("n_bars"),
+        )
+        .where(F.col("n_bars") >= min_bars)
+        .drop("run_no")
+    )
+
+
+def closed_weekdays(stock_prices: DataFrame, one_in: int = 5) -> DataFrame:
+    """Weekdays on which fewer than one in ``one_in`` of the listed symbols have a bar.
+
+    A symbol is listed from its first weekday with a bar to its last. Counting listings up and
+    down along the calendar avoids a row per symbol and missed day.
+    """
+    number, n_listed = F.col("number"), F.col("n_listed")
+    present = _weekdays_present(stock_prices)
+    lives = present.groupBy("symbol").agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    events = lives.selectExpr("stack(2, first, 1, last + 1, -1) AS (number, listings)").unionByName(
+        present.select(number, F.lit(1).alias("bars")), allowMissingColumns=True
+    )
+    in_order = in_day_order("number")
+    return (
+        events.groupBy(number)
+        .agg(F.sum("listings").alias("listings"), F.count("bars").alias("n_bars"))
+        .withColumn("n_listed", F.sum("listings").over(in_order))
+        .withColumn("until", F.lead(number).over(in_order) - 1)
+        .withColumn("each", F.explode(F.sequence(number, "until")))
+        .withColumn("n_trading", F.when(F.col("each") == number, F.col("n_bars")).otherwise(0))
+        .where(F.col("n_trading") * one_in < n_listed)
+        .select(numbered_weekday(F.col("each")).alias("date_day"), n_listed, "n_trading")
+    )
+
+
+def without_company(bars: DataFrame, history: DataFrame) -> DataFrame:
+    """Per symbol, the bars that no company version covers, and when its first version opened."""
+    day, listed_on = F.col("trade_date"), F.col("listed_on")
+    listings = history.groupBy("symbol").agg(F.min("valid_from").cast("date").alias("listed_on"))
+    return (
+        bars.join(listings, "symbol", "left")
+        .where(listed_on.isNull() | (day < listed_on))
+        .groupBy("symbol", listed_on)
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+    )
+
+
+def _weekdays_present(stock_prices: DataFrame) -> DataFrame:
+    day = F.col("date")
+    on_trading_day = day.between(FIRST_DAY, LAST_DAY) & ~is_weekend(day)
+    present = stock_prices.where(F.col("symbol").isNotNull() & on_trading_day)
+    return present.select("symbol", weekday_number(day).alias("number")).distinct()

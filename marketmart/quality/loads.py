@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from marketmart.datasets import STOCKS, Dataset
 from marketmart.functions.numbers import price_percent
 from marketmart.models.staging import with_whole_key
+from marketmart.operators.daily import in_day_order
 from marketmart.operators.rows import union_all
+from marketmart.operators.series import whole
 from marketmart.runtime import spread
 from marketmart.schemas import LOAD_STAMP
 
@@ -96,3 +98,20 @@ def restated_closes(stock_prices: DataFrame) -> DataFrame:
             price_percent(final_close - first_close, first_close).alias("change_pct"),
         )
     )
+
+
+def arrival_delays(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """How many keys were first loaded so many days after their date, and the share by then."""
+    first_day = F.min("loaded_at").cast("date")
+    keys = with_whole_key(raw, dataset).groupBy(dataset.entity, "date")
+    delays = keys.agg(F.datediff(first_day, "date").alias("days_late"))
+    counts = delays.groupBy("days_late").agg(F.count("*").alias("n_keys"))
+    in_order, total = in_day_order("days_late"), F.sum("n_keys")
+    return counts.withColumn("share_arrived", total.over(in_order) / total.over(whole(in_order)))
+
+
+def likely_intended(untracked: DataFrame, dataset: Dataset, tracked: DataFrame) -> DataFrame:
+    """The untracked entities that become a tracked one when trimmed and put in upper case."""
+    universe = tracked.where(F.col("dataset") == dataset.name).selectExpr("entity_id AS tracked_id")
+    tidied = untracked.withColumn("tracked_id", F.upper(F.trim("entity_id")))
+    return tidied.join(universe, "tracked_id").select("entity_id", "tracked_id", "fact_rows")

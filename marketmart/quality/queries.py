@@ -116,6 +116,38 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.spikes(staging.read_priced_bars(spark, data_dir))
 
 
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more bars in which a symbol's close didn't move."""
+    return bars.frozen_closes(staging.read_priced_bars(spark, data_dir))
+
+
+def inferred_market_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the calendar counts as trading days although hardly anything traded."""
+    return bars.closed_weekdays(read_input(spark, data_dir, "stock_prices"))
+
+
+def bars_without_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the bars that a join to the company dimension would lose."""
+    history = company_history(read_input(spark, data_dir, "company_lists"))
+    return bars.without_company(staging.bars(read_input(spark, data_dir, "stock_prices")), history)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each dataset's rows first arrive, to size lookbacks and backfills."""
+    return _for_both_raw_tables(spark, data_dir, loads.arrival_delays)
+
+
+def spoiled_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untracked ids that differ from a tracked one only in case or padding."""
+    tracked = read_input(spark, data_dir, "tracked_entities")
+
+    def spoiled(raw: DataFrame, dataset: Dataset) -> DataFrame:
+        untracked = loads.untracked_entities(raw, dataset, tracked)
+        return loads.likely_intended(untracked, dataset, tracked)
+
+    return _for_both_raw_tables(spark, data_dir, spoiled)
+
+
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct bars per month of loading and to date, from stored sketches."""
     raw = read_input(spark, data_dir, "stock_prices")

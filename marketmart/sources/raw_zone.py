@@ -4,8 +4,9 @@ Both come loose, as the files that people and pollers write, or packed as rows o
 large raw zone: listing billions of small files costs more than parsing them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from marketmart.runtime import local_frame
 from marketmart.schemas import INPUTS, ddl
@@ -25,8 +26,22 @@ def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(root)
     if not files.exists(spark, f"{root}/raw"):
         return local_frame(spark, [], INPUTS["raw_objects"])
-    folder = files.qualified(spark, f"{root}/raw")
-    loose = spark.read.schema("body string").text(folder, wholetext=True, recursiveFileLookup=True)
+    return _loose_documents(spark.read, files.qualified(spark, f"{root}/raw"))
+
+
+def stream_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Follow a root of loose files. Each is read once, so rewriting one goes unnoticed."""
+    return _loose_documents(spark.readStream, files.qualified(spark, f"{root}/raw"))
+
+
+def scan_seed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the company seed as ``line_text``, from CSV files or from packed lines."""
+    lines = spark.read.schema("line_text string")
+    return lines.parquet(path) if _is_packed(path) else lines.text(path)
+
+
+def _loose_documents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    loose = reader.schema("body string").text(folder, wholetext=True, recursiveFileLookup=True)
     # File paths are percent-encoded, and a literal plus must not be decoded as a space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return loose.select(
@@ -36,11 +51,5 @@ def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scan_seed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the company seed as ``line_text``, from CSV files or from packed lines."""
-    lines = spark.read.schema("line_text string")
-    return lines.parquet(path) if _is_packed(path) else lines.text(path)
-
-
 def _is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")

@@ -35,8 +35,9 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in shared scratch space."""
-        return cls(spark, scratch_path(spark, "warehouse"), "scratch_")
+        """An empty warehouse in shared scratch space, with schema names of its own."""
+        root = scratch_path(spark, "warehouse")
+        return cls(spark, root, f"scratch_{root[-12:]}_")
 
     def table(self, name: str, schema: schemas.Schema, periods: Periods | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, periods)

@@ -10,7 +10,7 @@ from marketmart.datasets import DATASETS, Dataset
 from marketmart.ingest.replies import OK, STATUSES, classify, restrict_to_universe
 from marketmart.operators.merge import upsert
 from marketmart.operators.rows import dedup_latest, union_all
-from marketmart.operators.series import so_far
+from marketmart.operators.series import earlier, so_far
 from marketmart.plans.extract import land_raw_payloads
 from marketmart.runtime import cached, materialize, spread, together
 from marketmart.schemas import RUN_ENTITY, TIMESTAMP
@@ -140,7 +140,7 @@ def _session_pieces(verdicts: DataFrame) -> DataFrame:
 
 def _join_sessions(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("dataset", "entity_id").orderBy("first_fetched_at")
-    busy_until = F.max("last_fetched_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    busy_until = F.max("last_fetched_at").over(earlier(in_order))
     return (
         pieces.withColumn("after_pause", F.col("first_fetched_at") > busy_until + SESSION_GAP)
         .withColumn("session_no", F.count_if("after_pause").over(so_far(in_order)))

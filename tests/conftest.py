@@ -5,6 +5,8 @@ import pytest
 
 from marketmart.runtime import build_session
 from marketmart.sources.warehouse import Warehouse
+from tests.odd_data import odd_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,23 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch):
+    """Run a test again as if no table were small enough to broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr("marketmart.runtime.BROADCAST_LIMIT_BYTES", -1)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 import re
 from datetime import date, datetime, timedelta
@@ -61,6 +62,18 @@ def observation(series_id, day, value, loaded_at="2026-01-01 18:00", extract_dat
     return (series_id, day, value, loaded_at, extract_date)
 
 
+def price_document(closes: dict, **changes) -> str:
+    """A price feed document with the given close on each date."""
+    fields = {"1. open": "12", "2. high": "13", "3. low": "11", "5. volume": "100"} | changes
+    entries = {day: fields | {"4. close": close} for day, close in closes.items()}
+    return json.dumps({"About": {"ticker": "ignored"}, "Time Series (Daily)": entries})
+
+
+def econ_document(observations: list[tuple]) -> str:
+    entries = [{"date": day, "value": value} for day, value in observations]
+    return json.dumps({"count": len(entries), "observations": entries}, indent=1)
+
+
 def weekdays(first: str, n: int) -> list[date]:
     days = (date.fromisoformat(first) + timedelta(offset) for offset in range(2 * n + 7))
     return [day for day in days if day.weekday() < 5][:n]
