@@ -21,8 +21,16 @@ from marketmart.sources.warehouse import Warehouse
 
 MODEL = "market_regimes"
 REGIMES = ("calm", "stressed")
-# The first feature tells the states apart: the stressed one has more of it.
-FEATURES = ("turbulence", "market_return", "advancing_share", "spread_change", "jobless_change")
+# Each feature's vote in a day's likelihood. The first three all echo the day's market move and
+# share one vote; counted in full, a single large day would pass for a change of regime. The
+# stressed state is the one with more of the first feature.
+FEATURES = {
+    "turbulence": 0.1,
+    "market_return": 0.8,
+    "advancing_share": 0.1,
+    "spread_change": 0.5,
+    "jobless_change": 0.5,
+}
 PARAMETERS = {
     "regime": "string",
     "persistence": "double",
@@ -60,12 +68,14 @@ def daily_conditions(priced: DataFrame, econ_indicators: DataFrame) -> DataFrame
         )
     )
     known = known_values(econ_indicators, [YIELD_SPREAD, UNEMPLOYMENT], days)
-    levels = {"spread_change": YIELD_SPREAD.lower(), "jobless_change": UNEMPLOYMENT.lower()}
-    news = {
-        name: (F.col(level) - F.lag(level).over(in_day_order("trade_date"))).cast("double")
-        for name, level in levels.items()
-    }
-    return days.join(known, "trade_date").withColumns(news).select("trade_date", "n_returns", *FEATURES)
+    spread, jobless = (
+        (F.col(level) - F.lag(level).over(in_day_order("trade_date"))).cast("double")
+        for level in (YIELD_SPREAD.lower(), UNEMPLOYMENT.lower())
+    )
+    # Between its monthly releases, unemployment is no news rather than a change of zero.
+    news = {"spread_change": spread, "jobless_change": F.when(jobless != 0, jobless)}
+    conditions = days.join(known, "trade_date").withColumns(news)
+    return conditions.select("trade_date", "n_returns", *FEATURES)
 
 
 def label_regimes(warehouse: Warehouse, priced: DataFrame, econ_indicators: DataFrame) -> DataFrame:
@@ -75,11 +85,11 @@ def label_regimes(warehouse: Warehouse, priced: DataFrame, econ_indicators: Data
     if days:
         n_returns = np.array([day.n_returns for day in days])
         # A holiday's few stray bars say little about the market.
-        weights = np.minimum(n_returns / max(np.median(n_returns) / 2, 1), 1)
-        fit = fit_regimes(np.array([day[2:] for day in days], dtype=float), weights)
-        labelled = [
-            (*day, REGIMES[stress > 0.5], stress) for day, stress in zip(days, fit.chances[:, 1].tolist())
-        ]
+        turnout = np.minimum(n_returns / max(np.median(n_returns) / 2, 1), 1)
+        votes = np.outer(turnout, list(FEATURES.values()))
+        fit = fit_regimes(np.array([day[2:] for day in days], dtype=float), votes)
+        stress = fit.chances[:, 1].tolist()
+        labelled = [(*day, REGIMES[chance > 0.5], chance) for day, chance in zip(days, stress)]
         parameters = [
             (regime, fit.transitions[s, s], feature, fit.means[s, f], fit.deviations[s, f])
             for s, regime in enumerate(REGIMES)
@@ -91,9 +101,9 @@ def label_regimes(warehouse: Warehouse, priced: DataFrame, econ_indicators: Data
     return local_frame(warehouse.spark, labelled, conditions | verdict)
 
 
-def fit_regimes(features: np.ndarray, day_weights: np.ndarray) -> RegimeFit:
+def fit_regimes(features: np.ndarray, votes: np.ndarray) -> RegimeFit:
     """Fit two Gaussian states by expectation-maximisation. NaN marks an unknown feature."""
-    evidence = np.isfinite(features) * day_weights[:, None]
+    evidence = np.isfinite(features) * votes
     values = np.nan_to_num(features)
 
     def moments(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -44,8 +44,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request, monkeypatch):
-    """Run a test again as if no table were small enough to broadcast."""
-    if request.param == "shuffle":
-        monkeypatch.setattr("marketmart.runtime.BROADCAST_LIMIT_BYTES", -1)
+@pytest.fixture(scope="session", params=["odd", "sample"])
+def data_dir(request, odd_dir, sample_data) -> str:
+    """The odd tables, and then a sample of realistic ones."""
+    return odd_dir if request.param == "odd" else str(sample_data / "sf0.01")

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -104,6 +105,13 @@ def expected(name: str, data_dir) -> pa.Table:
     return duck(data_dir).sql(plain_sql(name)).to_arrow_table()
 
 
+def return_matrix(data_dir) -> pd.DataFrame:
+    """Clipped returns by day and symbol, zero where missing, of the symbols with at least 60."""
+    returns = expected("priced_bars", data_dir).to_pandas().dropna(subset="clipped_return")
+    kept = returns[returns.groupby("symbol").symbol.transform("size") >= 60]
+    return kept.pivot(index="trade_date", columns="symbol", values="clipped_return").fillna(0)
+
+
 def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
     """Same names, types and rows in any order; only doubles may differ, by 1e-9."""
     got = actual.toArrow()
