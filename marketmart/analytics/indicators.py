@@ -65,7 +65,9 @@ def yearly_range(priced: DataFrame, days_back: int = 363) -> DataFrame:
         highs.append(F.when(is_later, F.max(F.when(~is_later, close)).over(in_reach)))
         lows.append(F.when(is_later, F.min(F.when(~is_later, close)).over(in_reach)))
     high, low = F.col("high_before"), F.col("low_before")
-    extremes = blocked.withColumns({"high_before": F.greatest(*highs), "low_before": F.least(*lows)})
+    extremes = blocked.withColumns(
+        {"high_before": F.greatest(*highs), "low_before": F.least(*lows)}
+    )
     return extremes.select(
         *STOCKS.key,
         close,
@@ -113,4 +115,5 @@ def _smoothed_moves(bars: pd.DataFrame, series_no: pd.Series, period: int) -> di
         return _smooth(sizes.where(move_no > period, first_mean), series_no, 1 / period)
 
     move = bars["move"]
-    return {"gain": from_first_mean(move.clip(lower=0)), "loss": from_first_mean((-move).clip(lower=0))}
+    gains, losses = move.clip(lower=0), (-move).clip(lower=0)
+    return {"gain": from_first_mean(gains), "loss": from_first_mean(losses)}

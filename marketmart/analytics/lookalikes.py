@@ -113,7 +113,8 @@ def _circles(signatures: DataFrame, threshold: float, largest_bucket: int) -> Da
         .select(F.sort_array(F.filter("members", has_partner)["symbol"]).alias("symbols"))
         .select(F.xxhash64("symbols").alias("circle"), F.explode("symbols").alias("symbol"))
     )
-    return thinned.unionByName(entries.join(crowded, "bucket").select("circle", "symbol")).distinct()
+    unthinned = entries.join(crowded, "bucket").select("circle", "symbol")
+    return thinned.unionByName(unthinned).distinct()
 
 
 def _similar_pairs(

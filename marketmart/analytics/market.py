@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import by_symbol
 from marketmart.functions.dates import month_number
 from marketmart.functions.numbers import relative_change, ticks
 from marketmart.models.facts import daily_return_pct, price_change_from_prev, with_moving_totals
@@ -23,7 +22,8 @@ def top_movers(priced: DataFrame, n: int = 10) -> DataFrame:
         .withColumn("daily_return_pct", daily_return_pct())
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
-        .select("trade_date", "side", F.row_number().over(ranking).alias("mover_rank"), "symbol", change)
+        .withColumn("mover_rank", F.row_number().over(ranking))
+        .select("trade_date", "side", "mover_rank", "symbol", change)
         .where(F.col("mover_rank") <= n)
     )
 

@@ -24,7 +24,8 @@ def closest_peers(
     schema = "symbol string, peer string, industry string, n_days int, correlation double"
     vectors = return_vectors(priced, "simple_return")
     best = _within_industries(vectors, companies, partial(_best, n=n_peers), schema, tile_size)
-    ranking = Window.partitionBy("symbol").orderBy(F.desc(F.round("correlation", TIE_PLACES)), "peer")
+    closeness = F.round("correlation", TIE_PLACES)
+    ranking = Window.partitionBy("symbol").orderBy(closeness.desc(), "peer")
     return best.select(
         "symbol", F.row_number().over(ranking).alias("peer_rank"), *best.columns[1:]
     ).where(F.col("peer_rank") <= n_peers)

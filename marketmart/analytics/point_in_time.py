@@ -17,7 +17,9 @@ def with_known_day(econ_indicators: DataFrame) -> DataFrame:
     return complete.withColumn("known_day", F.greatest("date", F.col("loaded_at").cast("date")))
 
 
-def known_values(econ_indicators: DataFrame, series_ids: Sequence[str], days: DataFrame) -> DataFrame:
+def known_values(
+    econ_indicators: DataFrame, series_ids: Sequence[str], days: DataFrame
+) -> DataFrame:
     """Per ``trade_date``, each series' newest value as it was known then, revisions included.
 
     There is a column per series, named after it in lower case.

@@ -118,7 +118,8 @@ def prices_with_company_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily equal-weighted index per sector, with membership as it stood on each day."""
-    return sectors.equal_weighted_index(read_priced_bars(spark, data_dir), _history(spark, data_dir))
+    priced = read_priced_bars(spark, data_dir)
+    return sectors.equal_weighted_index(priced, _history(spark, data_dir))
 
 
 def traded_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def sector_returns_by_spread_regime(spark: SparkSession, data_dir: str) -> DataF
     """Each sector's intraday returns with an inverted and with a normal yield spread."""
     spread = read_readings(spark, data_dir, datasets.YIELD_SPREAD)
     daily_spread = point_in_time.latest_reading(spread, _trade_dates(spark, data_dir))
-    return sectors.returns_by_regime(_bars(spark, data_dir), _history(spark, data_dir), daily_spread)
+    history = _history(spark, data_dir)
+    return sectors.returns_by_regime(_bars(spark, data_dir), history, daily_spread)
 
 
 def industry_peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

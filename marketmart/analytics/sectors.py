@@ -52,7 +52,8 @@ def tier_moves(history: DataFrame) -> DataFrame:
         F.col("market_cap_tier").alias("to_tier"),
         F.row_number().over(in_order).alias("version_no"),
     )
-    moves = steps.where((F.col("version_no") > 1) & ~F.col("from_tier").eqNullSafe(F.col("to_tier")))
+    same_tier = F.col("from_tier").eqNullSafe(F.col("to_tier"))
+    moves = steps.where((F.col("version_no") > 1) & ~same_tier)
     return moves.groupBy("move_year", "from_tier", "to_tier").agg(
         F.count("*").alias("n_moves"), F.count_distinct("symbol").alias("n_symbols")
     )

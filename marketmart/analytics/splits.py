@@ -50,7 +50,9 @@ def with_split_ratio(priced: DataFrame) -> DataFrame:
 
     jump = F.col("jump")
     misses = [
-        F.struct(F.abs(F.abs(jump) - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("ratio"))
+        F.struct(
+            F.abs(F.abs(jump) - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("ratio")
+        )
         for ratio in SPLIT_RATIOS
     ]
     is_large = F.abs(jump) > math.log(SPLIT_RATIOS[0]) - JUMP_TOLERANCE

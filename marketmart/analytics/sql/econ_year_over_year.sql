@@ -1,7 +1,8 @@
 -- uses: readings
 SELECT r.*, base.observation_date AS base_date, base.observation_value AS base_value,
     round(
-        (100 * (r.observation_value::DECIMAL(19, 4) - base_value) * 10000::HUGEINT)::HUGEINT * 100000
+        (100 * (r.observation_value::DECIMAL(19, 4) - base_value) * 10000::HUGEINT)::HUGEINT
+        * 100000
         // nullif(base_value * 10000::HUGEINT, 0)::HUGEINT * 0.00001, 4
     )::DECIMAL(28, 4) AS yoy_pct
 FROM readings AS r

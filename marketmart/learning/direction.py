@@ -33,6 +33,7 @@ def direction_features(priced: DataFrame) -> DataFrame:
     bars, change, move = by_symbol(), F.col("clipped_return"), F.col("move")
     typical = F.avg(F.abs(change)).over(so_far(bars))
     n_bars = F.count("*").over(so_far(bars))
+    tendency = F.sum("follow_through").over(so_far(bars)) / (n_bars + PRIOR_BARS)
     moves = materialize(
         with_returns(priced)
         .dropna(subset="previous_close")
@@ -41,13 +42,15 @@ def direction_features(priced: DataFrame) -> DataFrame:
         .select(
             *STOCKS.key,
             move,
-            (move * F.sum("follow_through").over(so_far(bars)) / (n_bars + PRIOR_BARS)).alias("habit"),
+            (move * tendency).alias("habit"),
             (F.count_if(change == 0).over(so_far(bars)) / (n_bars + 1)).alias("flat_share"),
             (F.lead("close_price").over(bars) > F.col("close_price")).alias("went_up"),
             F.lead("trade_date").over(bars).alias("outcome_date"),
         )
     )
-    market = materialize(moves.groupBy("trade_date").agg(repeatable_mean(move).alias("market_move")))
+    market = materialize(
+        moves.groupBy("trade_date").agg(repeatable_mean(move).alias("market_move"))
+    )
     with_outcome = join_by_day(moves.where(F.col("went_up").isNotNull()), market, "trade_date")
     return with_outcome.withColumn("own_move", move - F.col("market_move"))
 
@@ -60,7 +63,8 @@ def score_direction(warehouse: Warehouse, priced: DataFrame, first_scored: date)
     weights = fit_and_store(warehouse, MODEL, estimator, training, FEATURES)
 
     probability = 1 / (1 + F.exp(-linear_score(weights, untrained=F.lit(0.0))))
-    scored = features.where(F.col("trade_date") >= first_scored).withColumn("probability_up", probability)
+    held_out = features.where(F.col("trade_date") >= first_scored)
+    scored = held_out.withColumn("probability_up", probability)
     # Scores to four places give the evaluator few enough values to combine before it sorts.
     graded = scored.select("label", F.round("probability_up", 4).alias("rawPrediction"))
     area = None if graded.isEmpty() else BinaryClassificationEvaluator().evaluate(graded)

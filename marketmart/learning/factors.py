@@ -30,8 +30,9 @@ LOADING = {"symbol": "string", "factor_no": "int", "loading": "double"}
 
 def factor_loadings(warehouse: Warehouse, priced: DataFrame, n_factors: int = 3) -> DataFrame:
     """Orthonormal loadings, strongest factor first. The factors' daily returns are stored."""
-    vectors = materialize(return_vectors(priced, "clipped_return").where(F.size("days") >= MIN_RETURNS))
-    days = np.array(sorted(day for (day,) in vectors.select(F.explode("days")).distinct().collect()))
+    long_enough = F.size("days") >= MIN_RETURNS
+    vectors = materialize(return_vectors(priced, "clipped_return").where(long_enough))
+    days = np.sort([day for (day,) in vectors.select(F.explode("days")).distinct().collect()])
     if not len(days):
         store_parameters(warehouse, MODEL, [], FACTOR_RETURN)
         return local_frame(warehouse.spark, [], LOADING)
@@ -90,7 +91,8 @@ def _project(
 ) -> Iterator[pd.DataFrame]:
     for batch in batches:
         present, returns = as_matrix(batch)
-        yield batch[["symbol"]].assign(loadings=list(returns @ weights[np.searchsorted(days, present)]))
+        loadings = returns @ weights[np.searchsorted(days, present)]
+        yield batch[["symbol"]].assign(loadings=list(loadings))
 
 
 def _with_idle_factors(loadings: DataFrame, n_real: int, n_factors: int) -> DataFrame:

@@ -17,13 +17,17 @@ WEIGHT_PLACES = 6
 
 
 def fit_and_store(
-    warehouse: Warehouse, name: str, estimator: Predictor, examples: DataFrame, features: Sequence[str]
+    warehouse: Warehouse,
+    name: str,
+    estimator: Predictor,
+    examples: DataFrame,
+    features: Sequence[str],
 ) -> DataFrame:
     """Fit ``label`` on the features and return the stored weights; none without examples."""
     rows = []
     if not examples.isEmpty():
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-        model = estimator.fit(vectors)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        model = estimator.fit(assembler.transform(examples))
         weights = zip((INTERCEPT, *features), (model.intercept, *model.coefficients.toArray()))
         rows = [(feature, round(float(weight), WEIGHT_PLACES)) for feature, weight in weights]
     return store_parameters(warehouse, name, rows, WEIGHTS)

@@ -34,7 +34,7 @@ def fit_changes(changes: np.ndarray) -> np.ndarray:
     start, terms = max(LAGS), (0, *LAGS)
     target, n = changes[start:], len(changes) - start
     unit = np.abs(changes).mean() or 1.0
-    design = np.column_stack([np.full(n, unit), *(changes[start - lag : -lag] for lag in LAGS)]) / unit
+    design = np.column_stack([np.ones(n), *(changes[start - lag : -lag] / unit for lag in LAGS)])
     # All candidates are solved at once, with the terms that each leaves out masked to zero.
     masks = np.array([[term in candidate for term in terms] for candidate in CANDIDATES])
     systems = (design.T @ design) * masks[:, None, :] * masks[:, :, None] + 0.1 * np.eye(len(terms))
@@ -72,7 +72,8 @@ def forecast_readings(warehouse: Warehouse, readings: DataFrame, first_scored: d
     scored = (
         steps.where(day >= first_scored)
         .join(models.read(), "series_id")
-        .select(*ECON.key, value, "prev_value", (F.col("prev_value") + change).alias("forecast_value"))
+        .withColumn("forecast_value", F.col("prev_value") + change)
+        .select(*ECON.key, value, "prev_value", "forecast_value")
     )
     report_quality(warehouse, MODEL, {"mean_error_ratio": mean_error_ratio(scored)})
     return scored

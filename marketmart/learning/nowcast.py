@@ -57,7 +57,8 @@ def nowcast(warehouse: Warehouse, econ_indicators: DataFrame, target: str) -> Da
     news = _pooled_news(_newest_readings(indicators, last_day), days, bridges.read())
 
     quarter = F.trunc("as_of_date", "quarter")
-    trend = F.col("base_value") * F.exp(F.col("usual_growth") * F.months_between(quarter, "base_quarter") / 3)
+    quarters_on = F.months_between(quarter, "base_quarter") / 3
+    trend = F.col("base_value") * F.exp(F.col("usual_growth") * quarters_on)
     estimates = materialize(
         days.join(news, "as_of_date", "left").select(
             "as_of_date",
@@ -95,7 +96,8 @@ def _quarters(beliefs: DataFrame, releases: list) -> DataFrame:
     """Each series' quarterly means as they were known at each release, and their changes."""
 
     def held_on(day: Column) -> Column:
-        return (day >= F.col("known_day")) & (F.isnull("replaced_on") | (day < F.col("replaced_on")))
+        still_held = F.isnull("replaced_on") | (day < F.col("replaced_on"))
+        return (day >= F.col("known_day")) & still_held
 
     in_order = Window.partitionBy("series_id", "release").orderBy("quarter")
     follows = F.add_months(F.lag("quarter").over(in_order), 3) == F.col("quarter")
@@ -113,7 +115,7 @@ def _quarters(beliefs: DataFrame, releases: list) -> DataFrame:
 
 
 def _fit_bridges(quarters: DataFrame, growth: DataFrame) -> DataFrame:
-    published = broadcast_if_small(growth.select("release", "quarter", F.col("change").alias("growth")))
+    published = broadcast_if_small(growth.selectExpr("release", "quarter", "change AS growth"))
     n_quarters, fit = F.regr_count("growth", "change"), F.regr_r2("growth", "change")
     # The square of the F statistic: a few good series outweigh many that fit by chance.
     weight = (fit / F.greatest(1 - fit, F.lit(1e-3)) * (n_quarters - 2)) ** 2
@@ -161,9 +163,12 @@ def _pooled_news(readings: DataFrame, days: DataFrame, bridges: DataFrame) -> Da
     )
 
 
-def _each_day_until_next(rows: DataFrame, start: str, in_order: WindowSpec, last_day: Column) -> DataFrame:
+def _each_day_until_next(
+    rows: DataFrame, start: str, in_order: WindowSpec, last_day: Column
+) -> DataFrame:
     until = F.coalesce(F.date_sub(F.lead(start).over(in_order), 1), last_day)
-    return rows.withColumn("until", until).withColumn("as_of_date", F.explode(F.sequence(start, "until")))
+    spans = rows.withColumn("until", until)
+    return spans.withColumn("as_of_date", F.explode(F.sequence(start, "until")))
 
 
 def _errors(estimates: DataFrame, output: DataFrame) -> dict[str, float | None]:

@@ -16,7 +16,7 @@ from marketmart.datasets import UNEMPLOYMENT, YIELD_SPREAD
 from marketmart.functions.dates import is_weekend
 from marketmart.learning.store import store_parameters
 from marketmart.operators.daily import in_day_order
-from marketmart.runtime import local_frame, materialize
+from marketmart.runtime import materialize
 from marketmart.sources.warehouse import Warehouse
 
 MODEL = "market_regimes"
@@ -38,6 +38,13 @@ PARAMETERS = {
     "mean": "double",
     "deviation": "double",
 }
+LABELLED_DAY = {
+    "trade_date": "date",
+    "n_returns": "bigint",
+    **dict.fromkeys(FEATURES, "double"),
+    "regime": "string",
+    "stress_probability": "double",
+}
 EM_STEPS = 30
 # No state's variance may fall below this share of a feature's, so none can own a constant.
 VARIANCE_FLOOR = 0.25
@@ -96,9 +103,7 @@ def label_regimes(warehouse: Warehouse, priced: DataFrame, econ_indicators: Data
             for f, feature in enumerate(FEATURES)
         ]
     store_parameters(warehouse, MODEL, parameters, PARAMETERS)
-    conditions = {"trade_date": "date", "n_returns": "bigint"} | dict.fromkeys(FEATURES, "double")
-    verdict = {"regime": "string", "stress_probability": "double"}
-    return local_frame(warehouse.spark, labelled, conditions | verdict)
+    return store_parameters(warehouse, f"{MODEL}_by_day", labelled, LABELLED_DAY)
 
 
 def fit_regimes(features: np.ndarray, votes: np.ndarray) -> RegimeFit:
@@ -122,12 +127,13 @@ def fit_regimes(features: np.ndarray, votes: np.ndarray) -> RegimeFit:
         likelihood = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
         chances, transitions = _forward_backward(likelihood, transitions)
     order = np.argsort(means[:, 0], kind="stable")
-    return RegimeFit(
-        means[order], np.sqrt(variances[order]), transitions[np.ix_(order, order)], chances[:, order]
-    )
+    transitions = transitions[np.ix_(order, order)]
+    return RegimeFit(means[order], np.sqrt(variances[order]), transitions, chances[:, order])
 
 
-def _forward_backward(likelihood: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _forward_backward(
+    likelihood: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each day's chance of each state, and the transitions re-estimated with a sticky prior."""
     forward, backward = likelihood.copy(), np.ones_like(likelihood)
     for day in range(1, len(likelihood)):

@@ -12,7 +12,9 @@ from marketmart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def store_parameters(warehouse: Warehouse, name: str, rows: list[tuple], schema: Schema) -> DataFrame:
+def store_parameters(
+    warehouse: Warehouse, name: str, rows: list[tuple], schema: Schema
+) -> DataFrame:
     """Store a model's parameters and return them as stored."""
     table = warehouse.table(f"models/{name}", schema)
     table.replace(local_frame(warehouse.spark, rows, schema))

@@ -66,7 +66,10 @@ def forecast_volatility(warehouse: Warehouse, priced: DataFrame, first_scored: d
 
     forecast = F.exp(linear_score(weights, untrained=F.col("move_ever"))) - FLOOR
     scored = features.where(F.col("trade_date") >= first_scored).select(
-        *STOCKS.key, "trailing_vol", "realized_vol", F.greatest(forecast, F.lit(0.0)).alias("forecast_vol")
+        *STOCKS.key,
+        "trailing_vol",
+        "realized_vol",
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_vol"),
     )
     errors = scored.selectExpr(
         "avg(abs(forecast_vol - realized_vol)) AS forecast_error",

@@ -86,7 +86,8 @@ def scd2_snapshot(history: DataFrame, snapshots: DataFrame) -> tuple[DataFrame,
         }
     )
     too_early = timeline.where(~F.col("is_later") & ~attributes.eqNullSafe(F.col("valid_then")))
-    conflicts = snapshots.distinct().join(seen.where(attributes.isNull()), SIGHTING_KEY, "left_semi")
+    disputed = seen.where(attributes.isNull())
+    conflicts = snapshots.distinct().join(disputed, SIGHTING_KEY, "left_semi")
     nameless = snapshots.where(F.col("symbol").isNull()).distinct()
     rejected = (
         too_early.select(*SIGHTING_KEY, "attributes.*", F.lit("not_later").alias("reason"))

@@ -71,7 +71,8 @@ def latest_econ_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staging_view(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    spread(read_input(spark, data_dir, dataset.raw_table)).createOrReplaceTempView(dataset.raw_table)
+    raw = spread(read_input(spark, data_dir, dataset.raw_table))
+    raw.createOrReplaceTempView(dataset.raw_table)
     select = staging.staging_view_sql(dataset, dataset.raw_table)
     publish_view(spark, dataset.staging_model, select, temporary=True)
     return spark.table(dataset.staging_model)

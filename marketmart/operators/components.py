@@ -44,5 +44,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("least"))
+    neighbours = _both_ways(edges).groupBy("node")
+    nodes = neighbours.agg(F.count("*").alias("n"), F.min("root").alias("least"))
     return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()

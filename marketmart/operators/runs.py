@@ -50,12 +50,11 @@ def _number_in_one_task(
 
 
 def _number_in_ranges(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    # The copy number lets exact repeats straddle ranges. Rows are stored before they get it, and
-    # again once they have a range, so that a retried task sees the same assignment.
+    # Their position in a file lets exact repeats straddle ranges. Range bounds come from sampling,
+    # so the ranges are stored: every later read and every retried task must see the same ones.
     ranged = materialize(
         materialize(rows)
-        .withColumn("copy_no", F.monotonically_increasing_id())
-        .repartitionByRange("group_no", *order, "copy_no")
+        .repartitionByRange("group_no", *order, "_metadata.row_index")
         .withColumn("range_no", F.spark_partition_id())
     )
     piece = ["group_no", "range_no"]

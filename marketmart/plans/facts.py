@@ -164,7 +164,8 @@ def _from_context_on(stored: DataFrame, starts: DataFrame, dataset: Dataset) ->
     if not fits_broadcast(starts):
         return stored.join(starts, same_entity, "left_semi")
     horizon = F.date_sub("start", dataset.context_days)
-    nearby = stored.join(F.broadcast(starts), same_entity & (day >= horizon) & (day < F.col("start")))
+    shortly_before = (day >= horizon) & (day < F.col("start"))
+    nearby = stored.join(F.broadcast(starts), same_entity & shortly_before)
     dense = materialize(
         nearby.groupBy("entity_id", "start").count().where(F.col("count") >= dataset.context_rows)
     )

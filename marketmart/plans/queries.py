@@ -155,7 +155,7 @@ def upsert_econ_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.temporary(spark).fact(ECON)
     facts.store_fact(table, staging.read_readings(spark, data_dir), ECON)
     landed = valid_rows(scan_raw_zone(spark, input_path(data_dir, "raw_objects")), ECON)
-    copies = staging.rename_staging_columns(landed, ECON).select(*ECON.key, "extract_date", *ECON.values)
+    copies = staging.rename_staging_columns(landed.drop("object_key", "modified_at"), ECON)
     changes = facts.merge_into_fact(table, dedup_latest(copies, ECON.key, ["extract_date"]), ECON)
     actions = changes.where(F.col("change") != "repaired").select(*ECON.key, "change")
     action = F.coalesce("change", F.lit("kept")).alias("merge_action")
@@ -191,7 +191,8 @@ def compact_raw_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    responses = read_input(spark, data_dir, "feed_responses").where(F.col("dataset") == dataset.name)
+    of_feed = F.col("dataset") == dataset.name
+    responses = read_input(spark, data_dir, "feed_responses").where(of_feed)
     tracked = read_input(spark, data_dir, "tracked_entities")
     extract.extract_feed(warehouse, dataset, responses, tracked, extract.run_dates_of(responses))
     documents = warehouse.raw_zone(dataset).read()

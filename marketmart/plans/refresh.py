@@ -49,7 +49,7 @@ def refresh(
         load_seed(warehouse, seed_path)
         snapshot_seed(warehouse, clock)
 
-    loads = [partial(reload_raw_table, warehouse, dataset, documents, clock) for dataset in DATASETS]
+    loads = [partial(reload_raw_table, warehouse, d, documents, clock) for d in DATASETS]
     together(spark, *loads, seed_and_snapshot)
     build_models(warehouse, build_fact)
     return check_models(warehouse, tracked, clock.date())
@@ -58,7 +58,10 @@ def refresh(
 def build_models(warehouse: Warehouse, write_fact: FactWriter) -> None:
     """Store both facts and both dimensions, then publish everything in the catalog."""
     spark = warehouse.spark
-    facts = [partial(write_fact, warehouse.fact(d), warehouse.raw_table(d).read(), d) for d in DATASETS]
+    facts = [
+        partial(write_fact, warehouse.fact(dataset), warehouse.raw_table(dataset).read(), dataset)
+        for dataset in DATASETS
+    ]
     together(
         spark,
         *facts,

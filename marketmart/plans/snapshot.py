@@ -13,7 +13,8 @@ from marketmart.sources.warehouse import Warehouse
 
 
 def rejected_rows_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("quarantine/company_rows", INPUTS["company_lists"] | {"reason": "string"})
+    schema = INPUTS["company_lists"] | {"reason": "string"}
+    return warehouse.table("quarantine/company_rows", schema)
 
 
 def apply_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:

@@ -94,11 +94,10 @@ def evaluate(
         nulls = [_line(c, F.count_if(F.col(c.column).isNull())) for c in own if c.name == NOT_NULL]
         if nulls:
             counts.append(rows.agg(F.array(*nulls).alias("lines")))
-        counts += [
-            _violations(check, rows, tracked).agg(F.array(_line(check, F.count("*"))).alias("lines"))
-            for check in own
-            if check.name != NOT_NULL
-        ]
+        for check in own:
+            if check.name != NOT_NULL:
+                lines = F.array(_line(check, F.count("*"))).alias("lines")
+                counts.append(_violations(check, rows, tracked).agg(lines))
     return union_all(counts).select(F.inline("lines")).withColumn("passed", F.col("failures") == 0)
 
 

@@ -83,7 +83,8 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         mark = earlier.agg(F.max("date")).first()[0]
         maintained = rebuilt = full_fact(raw, dataset)
         if mark is not None:
-            maintained = full_fact(earlier, dataset).unionByName(rows_after_mark(raw, dataset, mark))
+            added = rows_after_mark(raw, dataset, mark)
+            maintained = full_fact(earlier, dataset).unionByName(added)
         return reconcile.fact_drift(rebuilt, maintained, dataset)
 
     return _for_both_raw_tables(spark, data_dir, drift)
@@ -168,4 +169,6 @@ def _for_both_raw_tables(
     spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Dataset], DataFrame]
 ) -> DataFrame:
     findings = {d.name: audit(read_input(spark, data_dir, d.raw_table), d) for d in DATASETS}
-    return union_all(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in findings.items())
+    return union_all(
+        rows.select(F.lit(name).alias("dataset"), "*") for name, rows in findings.items()
+    )

@@ -11,7 +11,9 @@ from marketmart.operators.rows import dedup_latest
 
 def fact_drift(rebuilt: DataFrame, maintained: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows of a full build that an incrementally maintained fact lacks or has otherwise."""
-    paired = _beside(rebuilt, maintained, dataset.key, values=dataset.values, metrics=dataset.metrics)
+    paired = _beside(
+        rebuilt, maintained, dataset.key, values=dataset.values, metrics=dataset.metrics
+    )
     problem = (
         F.when(F.col("other_values").isNull(), "missing")
         .when(F.struct(*dataset.values) != F.col("other_values"), "stale_value")
@@ -45,7 +47,9 @@ def landed_against_loaded(landed_rows: DataFrame, loaded_bars: DataFrame) -> Dat
     )
 
 
-def _beside(rows: DataFrame, others: DataFrame, keys: list[str], **groups: Sequence[str]) -> DataFrame:
+def _beside(
+    rows: DataFrame, others: DataFrame, keys: list[str], **groups: Sequence[str]
+) -> DataFrame:
     """Attach column groups of the other row with the same key, as structs ``other_<group>``."""
     packed = others.select(
         *(F.col(key).alias(f"other_{key}") for key in keys),

@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +27,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -101,7 +99,11 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(scan) not in UNSPLIT_INPUT_BYTES or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores, F.monotonically_increasing_id())
+    try:
+        # Dealing by position in the file is repeatable without the sort that round robin needs.
+        return scan.repartition(cores, scan.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return scan.repartition(cores)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:

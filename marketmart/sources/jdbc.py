@@ -34,13 +34,15 @@ class Database:
     def embedded(cls, spark: SparkSession) -> "Database":
         """A Derby database inside a local session's own process, for trials. It opens no port."""
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"executors cannot share an embedded database: set {SETTINGS_PREFIX}url")
+            raise RuntimeError(f"a cluster needs a shared database: set {SETTINGS_PREFIX}url")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls("jdbc:derby:memory:marketmart;create=true")
 
 
-def write_jdbc(rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS) -> None:
+def write_jdbc(
+    rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS
+) -> None:
     """Replace a table's content. A missing table is created; an existing one keeps its types."""
     rows.write.options(
         batchsize=batch_rows, truncate=True, numPartitions=database.connections

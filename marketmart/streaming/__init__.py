@@ -1,6 +1,6 @@
 """Continuous forms of the warehouse's jobs.
 
 Corrections arrive years late and none may be dropped, so no watermark could ever expire state.
-Large state therefore lives in the stored tables themselves, and each micro-batch is merged into
+State therefore lives in the stored tables themselves, and each micro-batch is merged into
 the periods that it touches. Every merge can be replayed, which makes the results exactly-once.
 """

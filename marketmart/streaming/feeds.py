@@ -1,5 +1,6 @@
 """Streams of feed replies, which are delivered at least once and in any order."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmart.datasets import DATASETS, Dataset
 from marketmart.ingest.replies import OK, STATUSES, classify, restrict_to_universe
 from marketmart.operators.merge import upsert
-from marketmart.operators.rows import dedup_latest, union_all
+from marketmart.operators.rows import dedup_latest, union_all, without_keys
 from marketmart.operators.series import earlier, so_far
 from marketmart.plans.extract import land_raw_payloads
 from marketmart.runtime import cached, materialize, spread, together
@@ -18,7 +19,9 @@ from marketmart.sources.tables import DAY, MONTH, Periods, Table
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.job import StreamJob
 
+ENTITY = ["dataset", "entity_id"]
 REPLY = {"response_id": "bigint"} | RUN_ENTITY
+SEEN_REPLY = {"response_id": "bigint", "fetched_at": TIMESTAMP}
 DIVERTED_REPLY = REPLY | {"http_status": "int", "reason": "string", "error_text": "string"}
 HEALTH_WINDOW = {"dataset": "string", "window_start": TIMESTAMP, "n_replies": "bigint"} | {
     f"n_{status}": "bigint" for status in STATUSES
@@ -52,10 +55,8 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, tracked: DataFram
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         with cached(classify(spread(batch))) as replies:
-            distinct = replies.drop("payload").distinct()
-            verdicts = materialize(
-                distinct.join(tracked, ["dataset", "entity_id"], "left").withColumn("reason", reason)
-            )
+            labelled = replies.drop("payload").distinct().join(tracked, ENTITY, "left")
+            verdicts = materialize(labelled.withColumn("reason", reason))
             sound = replies.where(F.col("status") == OK)
             together(
                 warehouse.spark,
@@ -74,9 +75,10 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, tracked: DataFram
             warehouse.raw_zone(dataset).read().withColumn("dataset", F.lit(dataset.name))
             for dataset in DATASETS
         )
-        key = ["dataset", "entity_id", "extract_date"]
-        digests = landed.select(*key, "response_id", "fetched_at", F.md5("body").alias("payload_md5"))
-        return digests.join(ledger.read().groupBy(*key).agg(F.count("*").alias("n_accepted")), key)
+        key = [*ENTITY, "extract_date"]
+        counts = ledger.read().groupBy(*key).agg(F.count("*").alias("n_accepted"))
+        digest = F.md5("body").alias("payload_md5")
+        return landed.select(*key, "response_id", "fetched_at", digest).join(counts, key)
 
     return StreamJob(warehouse, "land_responses", responses, merge_batch, result)
 
@@ -84,41 +86,61 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, tracked: DataFram
 def feed_health(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     """Count each feed's replies by verdict in five-minute windows, however late they come."""
     table = warehouse.table("audit/feed_health", HEALTH_WINDOW, Periods("window_start", MONTH))
-    counts = (
-        _distinct_verdicts(responses)
-        .groupBy("dataset", F.window("fetched_at", "5 minutes"))
-        .agg(
-            F.count("*").alias("n_replies"),
-            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES),
+    window_start = F.window("fetched_at", "5 minutes")["start"].alias("window_start")
+    counts = {"n_replies": F.count("*")} | {
+        f"n_{status}": F.count_if(F.col("status") == status) for status in STATUSES
+    }
+
+    def add_replies(replies: DataFrame, batch_id: int) -> None:
+        added = replies.groupBy("dataset", window_start).agg(
+            *(count.alias(name) for name, count in counts.items())
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def merge_batch(changed_windows: DataFrame, _: int) -> None:
-        upsert(table, materialize(changed_windows), ["dataset", "window_start"])
+        periods = table.periods_of(added)
+        windows = table.read(periods).unionByName(added).groupBy("dataset", "window_start")
+        totals = windows.agg(*(F.sum(name).alias(name) for name in counts))
+        table.replace_periods(totals, periods, batch_id)
 
-    return StreamJob(warehouse, "feed_health", counts, merge_batch, table.read, "update")
+    return _once_per_reply(warehouse, "feed_health", responses, add_replies, table)
 
 
 def retry_sessions(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     """Group each entity's calls into bursts. A late reply may extend or bridge stored bursts."""
     table = warehouse.table("audit/retry_sessions", SESSION, Periods("last_fetched_at", DAY))
 
-    def merge_batch(verdicts: DataFrame, batch_id: int) -> None:
-        pieces = materialize(_session_pieces(verdicts))
-        reach = pieces.agg((F.min("first_fetched_at") - SESSION_GAP).cast("date")).first()[0]
+    def add_replies(replies: DataFrame, batch_id: int) -> None:
+        reach = replies.agg((F.min("fetched_at") - SESSION_GAP).cast("date")).first()[0]
         if reach is not None:
             periods = table.periods(first=reach)
-            sessions = _join_sessions(table.read(periods).unionByName(pieces))
+            sessions = _join_sessions(table.read(periods).unionByName(_session_pieces(replies)))
             table.replace_periods(sessions, periods, batch_id)
 
-    return StreamJob(warehouse, "retry_sessions", _distinct_verdicts(responses), merge_batch, table.read)
+    return _once_per_reply(warehouse, "retry_sessions", responses, add_replies, table)
+
+
+def _once_per_reply(
+    warehouse: Warehouse,
+    name: str,
+    responses: DataFrame,
+    add_replies: Callable[[DataFrame, int], None],
+    output: Table,
+) -> StreamJob:
+    """A job that hands on each reply's verdict with the micro-batch that first delivered it.
+
+    Redeliveries carry the same time, so only the batch's own days of the ledger are searched;
+    ``dropDuplicates`` would hold every id for ever and send all copies of one to a single task.
+    """
+    ledger = warehouse.table(f"staging/{name}_replies", SEEN_REPLY, Periods("fetched_at", DAY))
 
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.distinct())
+        unseen = without_keys(arrived, ledger.read(ledger.periods_of(arrived)), ["response_id"])
+        # The ledger is written last, so a stop in between repeats replies, which the output
+        # recognises by their batch, and never loses them.
+        add_replies(unseen, batch_id)
+        ledger.append(unseen, batch_id)
 
-def _distinct_verdicts(responses: DataFrame) -> DataFrame:
-    """Each reply once. Payloads are dropped first, so the shuffle and the state hold only ids."""
-    verdicts = classify(responses).select("response_id", "dataset", "entity_id", "fetched_at", "status")
-    return verdicts.dropDuplicates(["response_id"])
+    verdicts = classify(responses).select(*SEEN_REPLY, *ENTITY, "status")
+    return StreamJob(warehouse, name, verdicts, merge_batch, output.read)
 
 
 def _session_pieces(verdicts: DataFrame) -> DataFrame:
@@ -128,7 +150,7 @@ def _session_pieces(verdicts: DataFrame) -> DataFrame:
     """
     accepted = F.col("status") == OK
     slot = F.window("fetched_at", f"{SESSION_GAP.seconds} seconds")
-    pieces = verdicts.groupBy("dataset", "entity_id", slot).agg(
+    pieces = verdicts.groupBy(*ENTITY, slot).agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.count("*").alias("n_replies"),
@@ -139,12 +161,12 @@ def _session_pieces(verdicts: DataFrame) -> DataFrame:
 
 
 def _join_sessions(pieces: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("dataset", "entity_id").orderBy("first_fetched_at")
+    in_order = Window.partitionBy(*ENTITY).orderBy("first_fetched_at")
     busy_until = F.max("last_fetched_at").over(earlier(in_order))
     return (
         pieces.withColumn("after_pause", F.col("first_fetched_at") > busy_until + SESSION_GAP)
         .withColumn("session_no", F.count_if("after_pause").over(so_far(in_order)))
-        .groupBy("dataset", "entity_id", "session_no")
+        .groupBy(*ENTITY, "session_no")
         .agg(
             F.min("first_fetched_at").alias("first_fetched_at"),
             F.max("last_fetched_at").alias("last_fetched_at"),

@@ -21,15 +21,13 @@ class StreamJob:
     stream: DataFrame
     merge_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, or without one stop when all of it is taken in."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode(self.output_mode)
+            self.stream.writeStream.foreachBatch(self.merge_batch)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
-            .foreachBatch(self.merge_batch)
             .trigger(**trigger)
             .start()
         )

@@ -91,7 +91,8 @@ def price_alerts(
 ) -> StreamJob:
     """Log one alert per tracked symbol, day and direction in which a bar moves by ``threshold``."""
     log = warehouse.table("audit/price_alerts", ALERT_KEY | {"label": "string"}, BY_MONTH)
-    watched = tracked.where(F.col("dataset") == STOCKS.name).selectExpr("entity_id AS symbol", "label")
+    symbols = tracked.where(F.col("dataset") == STOCKS.name)
+    watched = symbols.select(F.col("entity_id").alias("symbol"), "label")
     opening = F.col("open_price")
     moves = (
         with_whole_key(stock_prices, STOCKS)

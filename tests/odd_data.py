@@ -108,7 +108,9 @@ def _indicators(rng):
             published = f"{day + timedelta(rng.randrange(-1, 20))} 18:20"
             rows.append(observation(series, day, level, published, day))
             while rng.random() < 0.3:
-                copy = observation(series, day, level + rng.choice([0, 0.1]), rng.choice(LOADS), day)
+                copy = observation(
+                    series, day, level + rng.choice([0, 0.1]), rng.choice(LOADS), day
+                )
                 rows.append(_with_a_null(rng, copy, 3) if rng.random() < 0.3 else copy)
     return rows + [
         observation("EDGE", "2023-02-28", "0.0003"),
@@ -133,12 +135,13 @@ def _document(rng, dataset, run_date):
 
 
 def _objects(rng):
+    served = date(2026, 6, 20)
     folders = ["2026-07-01", "2026-07-02", "2026-07-02/retry", "manual", "2026-02-30"]
     names = ["AAA.json", "B.B.json", "B.B.json.json", "^C+.json", "W.json", "W.JSON", "notes.txt"]
     return [
         (
             f"raw/{dataset}/{folder}/{name}",
-            rng.choice(BROKEN_BODIES) if rng.random() < 0.2 else _document(rng, dataset, date(2026, 6, 20)),
+            _document(rng, dataset, served) if rng.random() >= 0.2 else rng.choice(BROKEN_BODIES),
             f"2026-07-0{rng.randrange(1, 4)} 18:00",
         )
         for dataset in ("stocks", "econ", "stocks_old")
@@ -170,12 +173,16 @@ def _responses(rng):
 
 
 def _lists(rng):
-    clocks = ["2025-03-03 00:00", "2025-06-02 09:00:00.120", "2025-06-02 23:59:59", "2025-12-31 18:00"]
+    clocks = [
+        "2025-03-03 00:00", "2025-06-02 09:00:00.120", "2025-06-02 23:59:59", "2025-12-31 18:00"
+    ]
     clocks += ["2026-01-01 18:00:00.000001", "2026-04-01 18:00"]
     rows = []
     for symbol in [*SYMBOLS[1:], "UNTRADED", None]:
         for clock in rng.sample(clocks, 5):
             sector = rng.choice(["Tech"] * 6 + ["Fuel", "tech", None])
-            row = (symbol, "Name", sector, "Chips", rng.choice(["Small"] * 4 + ["Mid", None]), clock)
+            row = (
+                symbol, "Name", sector, "Chips", rng.choice(["Small"] * 4 + ["Mid", None]), clock
+            )
             rows += [row, _with_a_null(rng, row, 5)] if rng.random() < 0.15 else [row]
     return rows

@@ -31,7 +31,9 @@ def _arrow_column(values: list, kind: str) -> pa.Array:
         exact = [None if v is None else Decimal(str(v)).quantize(Decimal("0.0001")) for v in values]
         return pa.array(exact, pa.decimal128(*map(int, re.findall(r"\d+", kind))))
     parse = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}.get(kind)
-    return pa.array([parse(v) if parse and isinstance(v, str) else v for v in values], ARROW_TYPES[kind])
+    return pa.array(
+        [parse(v) if parse and isinstance(v, str) else v for v in values], ARROW_TYPES[kind]
+    )
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
@@ -118,12 +120,16 @@ def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
     want = wanted.toArrow() if isinstance(wanted, DataFrame) else wanted
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in want.schema]
     assert got.num_rows == want.num_rows
-    order = [(f.name, "ascending") for f in sorted(got.schema, key=lambda f: f.type == pa.float64())]
+    order = [
+        (f.name, "ascending") for f in sorted(got.schema, key=lambda f: f.type == pa.float64())
+    ]
     got, want = got.sort_by(order), want.sort_by(order)
     for name in got.column_names:
         if not got[name].equals(want[name]):
             for n, pair in enumerate(zip(got[name].to_pylist(), want[name].to_pylist())):
-                assert _agree(*pair), (name, got.slice(n, 1).to_pylist(), want.slice(n, 1).to_pylist())
+                assert _agree(*pair), (
+                    name, got.slice(n, 1).to_pylist(), want.slice(n, 1).to_pylist()
+                )
 
 
 def _agree(a, b) -> bool:

@@ -36,7 +36,9 @@ def by_key(result, n_key_columns=2):
 
 def closes_by_symbol(data_dir):
     bars = expected("priced_bars", data_dir).to_pandas().sort_values("trade_date")
-    return {symbol: own.set_index("trade_date").close_price for symbol, own in bars.groupby("symbol")}
+    return {
+        symbol: own.set_index("trade_date").close_price for symbol, own in bars.groupby("symbol")
+    }
 
 
 def test_macd_follows_its_recurrence(spark, data_dir):
@@ -100,7 +102,8 @@ def test_constant_factors_give_null_coefficients(spark, tmp_path):
     spread = [observation("SPREAD_D", day, day.day) for day in days]
     data_dir = write_inputs(tmp_path, stock_prices=prices, econ_indicators=spread)
     assert rows_of(QUERIES["rolling_beta"](spark, data_dir), "beta") == [(None,)] * 2
-    assert rows_of(QUERIES["macro_factor_regression"](spark, data_dir))[0] == ("A", 60, None, None, None)
+    exposures = QUERIES["macro_factor_regression"](spark, data_dir)
+    assert rows_of(exposures)[0] == ("A", 60, None, None, None)
 
 
 def test_quantiles_are_returns_of_nearly_the_right_rank(spark, data_dir):
@@ -134,7 +137,9 @@ def test_correlation_keeps_its_digits_and_spots_constants():
     assert (n_days == 70).all()
 
 
-@pytest.mark.parametrize("limits", [{}, {"largest_bucket": 3, "tile_size": 8}], ids=["plain", "crowded"])
+@pytest.mark.parametrize(
+    "limits", [{}, {"largest_bucket": 3, "tile_size": 8}], ids=["plain", "crowded"]
+)
 def test_lookalikes_are_true_and_nearly_complete(spark, tmp_path, limits):
     rng, days, rows = np.random.default_rng(6), weekdays("2025-01-01", 120), []
     for family in range(40):
@@ -152,7 +157,9 @@ def test_lookalikes_are_true_and_nearly_complete(spark, tmp_path, limits):
     true = {pair for pair in combinations(sorted(returns), 2) if cosines.loc[pair] >= 0.95}
     found = by_key(lookalikes.lookalike_pairs(read_priced_bars(spark, data_dir), **limits))
     assert found.keys() <= true and len(true) > 230 and len(true) - len(found) <= 3
-    assert all(value == pytest.approx((cosines.loc[pair],), abs=1e-9) for pair, value in found.items())
+    assert all(
+        value == pytest.approx((cosines.loc[pair],), abs=1e-9) for pair, value in found.items()
+    )
 
 
 def test_more_symbols_get_finer_buckets_and_more_bands():
@@ -174,11 +181,12 @@ def test_splits_are_found_and_bad_ticks_and_crashes_are_not(spark):
         return rows
 
     rows = history("TWICE", {20: 2, 40: 1.5}) + history("LAST", {59: 0.2}) + history("TEN", {1: 10})
-    rows += history("TICK", tick_at=30) + history("TICK0", tick_at=0) + history("TICK59", tick_at=59)
+    rows += [row for n in (0, 30, 59) for row in history(f"TICK{n}", tick_at=n)]
     rows += history("CRASH", crash_at=30) + [bar("ODD", days[0], 1, open=None, volume=None)]
     adjusted = adjust_for_splits(priced_bars(frame(spark, "stock_prices", rows)))
     assert adjusted.count() == len(rows)
-    assert rows_of(adjusted.dropna(subset="split_ratio"), "symbol", "trade_date", "split_ratio") == [
+    found = adjusted.dropna(subset="split_ratio")
+    assert rows_of(found, "symbol", "trade_date", "split_ratio") == [
         ("LAST", str(days[59]), 0.2),
         ("TEN", str(days[1]), 10),
         ("TWICE", str(days[20]), 2),

@@ -45,7 +45,9 @@ def test_repeating_any_snapshot_changes_nothing(warehouse):
     for _ in range(2):
         snapshot(warehouse, JANUARY, ("A", "Tech"), ("B", "One"), ("B", "Other"), (None, "Tech"))
         snapshot(warehouse, FEBRUARY, ("A", "Media"), ("A", "Media"))
-        assert history(warehouse) == [("A", JANUARY, FEBRUARY, "Tech"), ("A", FEBRUARY, None, "Media")]
+        assert history(warehouse) == [
+            ("A", JANUARY, FEBRUARY, "Tech"), ("A", FEBRUARY, None, "Media")
+        ]
         assert rejected(warehouse) == [
             (None, "Tech", "no_symbol"),
             ("B", "One", "conflict"),

@@ -37,7 +37,9 @@ def documents(spark, **bodies):
 
 
 def test_successes_land_although_the_run_fails(warehouse, extract):
-    report = extract([(1, "A", GOOD), (2, "B", "<html>"), (3, "B", '{"Note": "Wait"}'), (4, "X", GOOD)])
+    report = extract(
+        [(1, "A", GOOD), (2, "B", "<html>"), (3, "B", '{"Note": "Wait"}'), (4, "X", GOOD)]
+    )
     assert report == ExtractReport(n_succeeded=1, n_failed=2) and not report.ok
     assert rows_of(warehouse.raw_zone(STOCKS).read(), "object_key", "body") == [
         ("raw/stocks/2026-07-08/A.json", GOOD)
@@ -65,7 +67,9 @@ def test_the_run_date_defaults_to_today(warehouse, extract):
 
 def test_a_reload_replaces_stamps_and_quarantines(spark, warehouse):
     load.reload_raw_table(warehouse, STOCKS, documents(spark, OLD=GOOD))
-    report = load.reload_raw_table(warehouse, STOCKS, documents(spark, A=GOOD, B="{", C="{}"), CLOCK)
+    report = load.reload_raw_table(
+        warehouse, STOCKS, documents(spark, A=GOOD, B="{", C="{}"), CLOCK
+    )
     assert report == load.LoadReport(n_rows=2, n_invalid_files=1)
     stored = warehouse.raw_table(STOCKS).read()
     assert rows_of(stored, "symbol", "loaded_at") == [("A", str(CLOCK))] * 2
@@ -80,7 +84,8 @@ def test_a_strict_load_keeps_the_old_table(spark, warehouse):
     with pytest.raises(load.InvalidDocuments):
         load.reload_raw_table(warehouse, STOCKS, spoiled, strict=True)
     assert rows_of(warehouse.raw_table(STOCKS).read(), "symbol") == [("OLD",)] * 2
-    assert rows_of(load.invalid_files_table(warehouse, STOCKS).read(), "reason") == [("invalid_entry",)]
+    quarantine = load.invalid_files_table(warehouse, STOCKS).read()
+    assert rows_of(quarantine, "reason") == [("invalid_entry",)]
 
 
 def test_the_seed_loads_from_a_folder_of_csv_files(warehouse, tmp_path):

@@ -24,7 +24,8 @@ def test_price_metrics_worked_by_hand(spark):
     prices = [(100, 101), (101, 103), (0, 102), (128, 129), (128, 127), (127, 127)]
     rows = [bar("A", day, close, open=opening) for day, (opening, close) in zip(DAYS, prices)]
     fact = full_fact(frame(spark, "stock_prices", rows + rising("B")), STOCKS)
-    assert [row[1:] for row in rows_of(fact.where("symbol = 'A'"), "trade_date", *STOCKS.metrics)] == [
+    by_day = rows_of(fact.where("symbol = 'A'"), "trade_date", *STOCKS.metrics)
+    assert [row[1:] for row in by_day] == [
         (1, 1, None, 101, 101),
         (2, 1.9802, 2, 102, 102),
         (102, None, -1, 102, 102),
@@ -32,7 +33,8 @@ def test_price_metrics_worked_by_hand(spark):
         (-1, -0.7813, -2, 112.4, 112.4),
         (0, 0, 0, 117.6, 114.83333333),
     ]
-    assert rows_of(fact.where("close_price = 21"), "moving_avg_5d", "moving_avg_20d") == [(19, 11.5)]
+    past_both_frames = fact.where("close_price = 21")
+    assert rows_of(past_both_frames, "moving_avg_5d", "moving_avg_20d") == [(19, 11.5)]
 
 
 def test_macro_percentages_keep_the_sign_of_the_divisor(spark):

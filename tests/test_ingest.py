@@ -69,7 +69,9 @@ def test_well_formedness_agrees_with_a_strict_parser(spark):
 def test_one_bad_entry_invalidates_a_price_document(spark):
     closes = [None, "", " 1", "1,5", "NaN", "٣", "1|2", "99999999.99995", "1e-999999999", True, [1]]
     bodies = [price_document({DAY: "1", "2026-01-06": close}) for close in closes]
-    bodies += [price_document({day: "1"}) for day in ("2026-1-5", "2026-02-29", f"{DAY}\n", f"{DAY}|1")]
+    bodies += [
+        price_document({day: "1"}) for day in ("2026-1-5", "2026-02-29", f"{DAY}\n", f"{DAY}|1")
+    ]
     bodies += [price_document({DAY: "1"}, **{"5. volume": v}) for v in ("1.0", 1.0, "1e3", 2**63)]
     shapes = (None, [], "", 5, {DAY: None}, {DAY: 5}, {DAY: {}})
     bodies += [json.dumps({"Time Series (Daily)": shape}) for shape in shapes]

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import wall_clock
-from marketmart.learning import clusters, direction, factors, next_reading, nowcast, sectors, volatility
+from marketmart.learning import (
+    clusters,
+    direction,
+    factors,
+    next_reading,
+    nowcast,
+    sectors,
+    volatility,
+)
 from marketmart.learning.store import quality_table
 from marketmart.models.companies import current_companies
 from marketmart.models.staging import read_priced_bars, read_readings
@@ -58,7 +66,8 @@ def test_direction_scores_the_inner_bars_of_the_new_year(spark, odd_dir):
 
 
 def test_direction_beats_chance_out_of_sample(spark, warehouse, large_dir):
-    scored = direction.score_direction(warehouse, read_priced_bars(spark, large_dir), NEW_YEAR).toPandas()
+    priced = read_priced_bars(spark, large_dir)
+    scored = direction.score_direction(warehouse, priced, NEW_YEAR).toPandas()
     n_up, n_down = scored.went_up.sum(), (~scored.went_up).sum()
     area = (scored.probability_up.rank()[scored.went_up].mean() - (n_up + 1) / 2) / n_down
     assert area > 0.52
@@ -73,12 +82,17 @@ def test_direction_copes_with_a_market_that_only_rose(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "model, score",
-    [(direction.score_direction, "probability_up"), (volatility.forecast_volatility, "forecast_vol")],
+    [
+        (direction.score_direction, "probability_up"),
+        (volatility.forecast_volatility, "forecast_vol"),
+    ],
 )
 def test_bar_scores_are_repeatable_and_blind_to_later_bars(spark, warehouse, odd_dir, model, score):
     priced = read_priced_bars(spark, odd_dir)
     first, second = (
-        rows_of(model(warehouse, bars, NEW_YEAR).where(F.col("trade_date") == NEW_YEAR), "symbol", score)
+        rows_of(
+            model(warehouse, bars, NEW_YEAR).where(F.col("trade_date") == NEW_YEAR), "symbol", score
+        )
         for bars in (priced, scrambled_after(priced, "trade_date", "close_price", NEW_YEAR))
     )
     assert first and first == second
@@ -87,9 +101,12 @@ def test_bar_scores_are_repeatable_and_blind_to_later_bars(spark, warehouse, odd
 def test_volatilities_are_deviations_of_twenty_log_returns(spark, odd_dir):
     log_returns = np.log1p(staged_bars(odd_dir).simple_return)
     trailing = log_returns.groupby("symbol").transform(lambda own: own.rolling(20).std())
-    wanted = pd.DataFrame({"trailing_vol": trailing, "realized_vol": trailing.groupby("symbol").shift(-20)})
+    wanted = pd.DataFrame(
+        {"trailing_vol": trailing, "realized_vol": trailing.groupby("symbol").shift(-20)}
+    )
     wanted = wanted.dropna().query("trade_date >= @NEW_YEAR")
-    scored = QUERIES["volatility_forecast"](spark, odd_dir).toPandas().set_index(BAR_KEY).sort_index()
+    scored = QUERIES["volatility_forecast"](spark, odd_dir).toPandas()
+    scored = scored.set_index(BAR_KEY).sort_index()
     pd.testing.assert_frame_equal(scored[wanted.columns], wanted, rtol=1e-9, atol=1e-9)
     assert scored.forecast_vol.between(0, 10).all()
 
@@ -105,7 +122,9 @@ def test_the_volatility_forecast_beats_trailing_volatility(spark, warehouse, lar
     assert quality(warehouse, volatility.MODEL) == pytest.approx(errors)
 
 
-def test_reading_forecasts_cover_long_series_and_are_blind_to_their_reading(spark, warehouse, odd_dir):
+def test_reading_forecasts_cover_long_series_and_are_blind_to_their_reading(
+    spark, warehouse, odd_dir
+):
     first_scored, key = date(2025, 7, 1), ["series_id", "observation_date"]
     known = expected("readings", odd_dir).to_pandas()
     is_training = known.observation_date < first_scored
@@ -129,7 +148,8 @@ def test_reading_forecasts_beat_no_change(spark, warehouse, large_dir):
 
 
 def test_most_sectors_are_inferred_rightly(spark, large_dir):
-    known = QUERIES["infer_company_sector"](spark, large_dir).dropna(subset="known_sector").toPandas()
+    inferred = QUERIES["infer_company_sector"](spark, large_dir)
+    known = inferred.dropna(subset="known_sector").toPandas()
     assert len(known) > 500 and (known.known_sector == known.predicted_sector).mean() > 0.8
 
 
@@ -139,7 +159,9 @@ def test_a_symbols_own_sector_does_not_sway_its_prediction(spark, warehouse, odd
     companies = current_companies(read_input(spark, odd_dir, "company_lists"))
     sector = F.when(F.col("symbol") == "AAA", own_sector).otherwise(F.col("sector"))
     first, second = (
-        dict(rows_of(sectors.infer_sectors(warehouse, priced, labels), "symbol", "predicted_sector"))
+        dict(
+            rows_of(sectors.infer_sectors(warehouse, priced, labels), "symbol", "predicted_sector")
+        )
         for labels in (companies, companies.withColumn("sector", sector))
     )
     assert first.keys() == set(return_matrix(odd_dir).columns)
@@ -148,7 +170,9 @@ def test_a_symbols_own_sector_does_not_sway_its_prediction(spark, warehouse, odd
 
 def test_a_symbol_that_shares_no_day_gets_the_commonest_other_sector(spark, tmp_path):
     years = {"A": (2020, "Fuel"), "B": (2021, "Tech"), "C": (2022, "Tech")}
-    prices = [bar(s, d, d.day) for s, (year, _) in years.items() for d in weekdays(f"{year}-01-01", 61)]
+    prices = [
+        bar(s, d, d.day) for s, (year, _) in years.items() for d in weekdays(f"{year}-01-01", 61)
+    ]
     lists = [(s, "", sector, "", "", "2020-01-01") for s, (_, sector) in years.items()]
     data_dir = write_inputs(tmp_path, stock_prices=prices, company_lists=lists[:2])
     assert rows_of(QUERIES["infer_company_sector"](spark, data_dir)) == [
@@ -199,7 +223,9 @@ def test_factors_are_the_strongest_orthonormal_ones(spark, warehouse, data_dir):
 
 
 @pytest.mark.parametrize("n_moving, n_flat", [(4, 0), (0, 4), (1, 1)])
-def test_factors_are_completed_when_returns_span_too_little(spark, warehouse, tmp_path, n_moving, n_flat):
+def test_factors_are_completed_when_returns_span_too_little(
+    spark, warehouse, tmp_path, n_moving, n_flat
+):
     days = weekdays("2025-01-01", 61)
     rows = [bar(f"M{n}", day, 50 + day.day) for n in range(n_moving) for day in days]
     rows += [bar(f"F{n}", day, 5) for n in range(n_flat) for day in days]

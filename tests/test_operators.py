@@ -19,7 +19,9 @@ from tests.support import rows_of
 def test_runs_are_numbered_alike_however_groups_are_split(spark, largest_group):
     rng = random.Random(3)
     keys = ["hot"] * 6 + [None] * 3 + ["cool"]
-    rows = [(rng.choice(keys), rng.randrange(150), rng.choice([1] * 8 + [2, None])) for _ in range(400)]
+    rows = [
+        (rng.choice(keys), rng.randrange(150), rng.choice([1] * 8 + [2, None])) for _ in range(400)
+    ]
     rows += [("copies", 1, 1)] * 300 + [("hot", 75, 2)] * 200 + [("alone", 1, None)]
 
     wanted = Counter()
@@ -38,8 +40,12 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain, hub, cycle = nodes[:100], nodes[100:160], nodes[160:]
     pairs = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1])]
     pairs += [(max(hub), node) for node in hub if node != max(hub)]
-    edges = local_frame(spark, [(max(p), min(p)) for p in pairs * 2], {"node": "int", "root": "int"})
-    wanted = [(node, min(part)) for part in (chain, hub, cycle) for node in part if node != min(part)]
+    edges = local_frame(
+        spark, [(max(p), min(p)) for p in pairs * 2], {"node": "int", "root": "int"}
+    )
+    wanted = [
+        (node, min(part)) for part in (chain, hub, cycle) for node in part if node != min(part)
+    ]
     assert rows_of(link_to_least(edges)) == sorted(wanted)
 
 
@@ -47,6 +53,8 @@ def test_weekday_numbers_are_consecutive_across_the_epoch(spark):
     days = [date(1969, 12, 15) + timedelta(n) for n in range(40)]
     source = local_frame(spark, [(day,) for day in days if day.weekday() < 5], {"day": "date"})
     number = weekday_number(F.col("day"))
-    originals, numbers, restored = zip(*source.select("day", number, numbered_weekday(number)).collect())
+    originals, numbers, restored = zip(
+        *source.select("day", number, numbered_weekday(number)).collect()
+    )
     assert list(numbers) == list(range(numbers[0], numbers[0] + 30))
     assert restored == originals

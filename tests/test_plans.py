@@ -42,7 +42,8 @@ def test_an_incremental_run_pushes_its_lookback_into_the_scan(spark, odd_dir, pl
 
 
 def test_the_benchmark_is_picked_out_by_the_scan(spark, odd_dir, plan_of):
-    assert "EqualTo(symbol,MKT_ALL)" in plan_of(QUERIES["rolling_beta"](spark, odd_dir), "formatted")
+    plan = plan_of(QUERIES["rolling_beta"](spark, odd_dir), "formatted")
+    assert "EqualTo(symbol,MKT_ALL)" in plan
 
 
 def test_gaps_are_found_from_two_columns(spark, odd_dir, plan_of):

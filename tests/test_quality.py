@@ -15,13 +15,19 @@ def about(count):
 
 @pytest.mark.parametrize(
     "values, failures",
-    [(["A", "A", "A", "B", "Z", "Z", None, None], [1, 2, 2]), (["A", "B"], [0, 0, 0]), ([], [0, 0, 0])],
+    [
+        (["A", "A", "A", "B", "Z", "Z", None, None], [1, 2, 2]),
+        (["A", "B"], [0, 0, 0]),
+        ([], [0, 0, 0]),
+    ],
 )
 def test_what_each_kind_of_check_counts(spark, values, failures):
     model = local_frame(spark, [(value,) for value in values], {"id": "string"})
     tracked = frame(spark, "tracked_entities", [("A", "a", ""), ("B", "a", ""), ("Z", "z", "")])
     kinds = [checks.ACCEPTED_VALUES, checks.NOT_NULL, checks.UNIQUE]
-    report = checks.evaluate({"m": model}, tracked, [checks.Check("m", "id", k, "a") for k in kinds])
+    report = checks.evaluate(
+        {"m": model}, tracked, [checks.Check("m", "id", k, "a") for k in kinds]
+    )
     wanted = [(kind, n, n == 0) for kind, n in zip(kinds, failures)]
     assert rows_of(report, "check_name", "failures", "passed") == wanted
 
@@ -51,7 +57,8 @@ def test_distinct_bars_are_estimated_closely(spark, warehouse, data_dir):
 
 
 def test_the_profile_is_exact_in_rows_and_close_in_values(spark, data_dir):
-    connection, lines = duck(data_dir), QUERIES["approx_raw_table_profile"](spark, data_dir).collect()
+    connection = duck(data_dir)
+    lines = QUERIES["approx_raw_table_profile"](spark, data_dir).collect()
     assert len(lines) == 14
     for table, column, n_rows, n_nulls, n_distinct in lines:
         exact = connection.execute(

@@ -91,7 +91,9 @@ def test_loose_files_are_staged_as_they_land(spark, warehouse, tmp_path):
     land("2026-07-01/A.json", price_document({"2026-07-01": "9", "2026-06-30": "1"}))
     # A document that was cut off, made up for this test.
     land("2026-07-01/B.json", '{"Time Series')
-    assert rows_of(job.drain(), "trade_date", "close_price") == [("2026-06-30", 1), ("2026-07-01", 2)]
+    assert rows_of(job.drain(), "trade_date", "close_price") == [
+        ("2026-06-30", 1), ("2026-07-01", 2)
+    ]
     assert rows_of(prices.invalid_price_files_table(warehouse).read()) == [
         ("raw/stocks/2026-07-01/B.json", "invalid_json")
     ]

@@ -72,7 +72,8 @@ def test_runs_that_keep_being_stopped_leave_the_same_state(warehouse, odd_dir, m
     assert not job.catch_up()
     wanted = expected("scheduled_daily_runs", odd_dir)
     assert_same_rows(job.run_log.read().select(wanted.column_names), wanted)
-    assert rows_of(reports_table(warehouse).read().groupBy("run_date").count(), "count") == [(18,)] * 3
+    checks_per_run = reports_table(warehouse).read().groupBy("run_date").count()
+    assert rows_of(checks_per_run, "count") == [(18,)] * 3
 
 
 @pytest.mark.parametrize("n_failures", [2, 3])
@@ -114,7 +115,8 @@ def test_a_refresh_from_loose_files_is_repeatable_and_publishes_despite_failures
     second, sizes_again = run(TRACKED[1:], 9)
     assert first.ok and second.failed == ["fct_daily_prices.symbol.accepted_values"]
     assert sizes_again == sizes
-    assert rows_of(spark.sql("SELECT moving_avg_5d FROM analytics.fct_daily_prices")) == [(10,), (15,)]
+    published = spark.sql("SELECT moving_avg_5d FROM analytics.fct_daily_prices")
+    assert rows_of(published) == [(10,), (15,)]
 
 
 def test_exporting_twice_replaces_and_doubled_rows_are_caught(spark, odd_dir, monkeypatch):
