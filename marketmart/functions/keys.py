@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.dates import strict_date
 
-# What dbt-utils hashes in place of a null, so that keys made by either tool agree.
-NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
+# Hashed in place of a null, which would otherwise drop out and make different keys collide.
+NULL_KEY_PART = "_null_"
 
 
 def raw_object_key(dataset: Column, run_date: Column, entity_id: Column) -> Column:

@@ -101,8 +101,10 @@ def _quarters(beliefs: DataFrame, releases: list) -> DataFrame:
 
     in_order = Window.partitionBy("series_id", "release").orderBy("quarter")
     follows = F.add_months(F.lag("quarter").over(in_order), 3) == F.col("quarter")
+    # The rows multiply after this shuffle, so its small size must not decide the task count.
+    n_tasks = int(beliefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        beliefs.repartition("series_id")
+        beliefs.repartition(n_tasks, "series_id")
         .withColumn("release", F.explode(F.filter(F.lit(releases).cast("array<date>"), held_on)))
         .groupBy("series_id", "release", F.trunc("date", "quarter").alias("quarter"))
         .agg(

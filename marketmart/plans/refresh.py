@@ -84,10 +84,10 @@ def publish(warehouse: Warehouse) -> None:
 
 
 def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The published tables and views, read by name as a SQL user would read them."""
-    names = [warehouse.catalog_name(table) for table in _stored_relations(warehouse)]
-    names += [_view_name(warehouse, dataset) for dataset in DATASETS]
-    return {name.rpartition(".")[2]: warehouse.spark.table(name) for name in names}
+    """The stored tables and the published staging views, by name."""
+    tables = {table.name: table.read() for table in _stored_relations(warehouse)}
+    views = {d.staging_model: warehouse.spark.table(_view_name(warehouse, d)) for d in DATASETS}
+    return tables | views
 
 
 def check_models(warehouse: Warehouse, tracked: DataFrame, run_date: date) -> Verdict:

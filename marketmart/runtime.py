@@ -1,10 +1,10 @@
 """Sessions, shared scratch space and the few size-based plan choices that jobs make."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on any of them."""
@@ -37,12 +39,24 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach. It goes when the application ends."""
-    path = f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    """Make a new folder that every executor can reach.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    path, remove = files.make_temporary_folder(spark, _scratch_root(spark), label)
+    if scope := _scratch_scope.get():
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block, for jobs that run for a long time."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -100,17 +114,19 @@ def spread(scan: DataFrame) -> DataFrame:
     if estimated_bytes(scan) not in UNSPLIT_INPUT_BYTES or len(scan.inputFiles()) >= cores:
         return scan
     try:
-        # Dealing by position in the file is repeatable without the sort that round robin needs.
-        return scan.repartition(cores, scan.metadataColumn("_metadata")["row_index"])
+        position = scan.metadataColumn("_metadata")["row_index"]
+        # Dealing runs of a file's rows is repeatable without the sort that round robin needs.
+        return scan.repartition(cores, F.shiftright(position, 6))
     except AnalysisException:
         return scan.repartition(cores)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps at once and return their results when all have ended."""
-    in_thread = inheritable_thread_target(spark)
+    # Each step is wrapped anew, which gives its thread its own copy of the job's properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(in_thread(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]
 
 

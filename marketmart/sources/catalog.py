@@ -12,8 +12,9 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 def register_table(table: Table, name: str) -> None:
     """Create a typed external table if it is missing and point it at the current files."""
-    folders = ",".join(table.folders())
-    location = _literal(f"{table.path}/{{{folders}}}" if folders else f"{table.path}/empty")
+    folders = table.folders() or ["empty"]
+    pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+    location = _literal(f"{table.path}/{pattern}")
     table.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet LOCATION {location}"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.schemas import INPUTS, ddl
+from marketmart.sources import files
 
 # Bounds the work of one micro-batch when a stream starts with a long backlog.
 BYTES_PER_BATCH = 64 * 2**30
@@ -26,5 +27,8 @@ def stream_input(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    # A plain path must be a folder; as a pattern it may be a single file too.
-    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+    path = input_path(data_dir, name)
+    if files.is_file(spark, path):
+        # A stream takes a single file only when it is named by a pattern.
+        path = input_path(data_dir, f"{{{name}}}")
+    return reader.parquet(path)

@@ -7,9 +7,11 @@ small numbered pointer file names it. Nothing is deleted, and a table has one wr
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from marketmart.sources import files
 UNDATED = "undated"
 # Lengths of the ISO date prefixes that name a period.
 YEAR, MONTH, DAY = 4, 7, 10
+MAX_PIECES = 64
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,12 @@ class Table:
     schema: Schema
     partitioning: Periods | None = None
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
-        return bool(self._pointers())
+        return not (self._lacks(0) and self._lacks(1))
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -70,10 +77,12 @@ class Table:
             self._point_to(Version())
 
     def version(self) -> Version:
-        pointers = self._pointers()
-        if not pointers:
+        # Pointers are numbered without gaps, so the last is found without listing them all.
+        bound = next(2**power for power in count() if self._lacks(2**power))
+        number = bisect_left(range(1, bound), True, key=self._lacks)
+        if number == 0:
             return Version()
-        stored = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{pointers[-1]}"))
+        stored = json.loads(files.read_text(self.spark, self._pointer(number)))
         if stored.pop("schema") != self.schema:
             raise ValueError(f"the table at {self.path} was created with other columns")
         return Version(**stored)
@@ -108,8 +117,12 @@ class Table:
         self.replace_periods(rows, self.version().folders)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        self.replace_periods(rows, (), batch_id)
+        """Add rows. Stored ones are rewritten only to gather a period that is in many pieces."""
+        pieces = self.version().folders
+        scattered = [period for period, held in pieces.items() if len(held) >= MAX_PIECES]
+        if scattered:
+            rows = self.read(scattered).unionByName(rows.select(*self.schema))
+        self.replace_periods(rows, scattered, batch_id)
 
     def replace_periods(
         self, rows: DataFrame, periods: Iterable[str], batch_id: int | None = None
@@ -156,10 +169,12 @@ class Table:
             if name.startswith("period=")
         }
 
-    def _pointers(self) -> list[str]:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        return [name for name in names if name.endswith(".json")]
+    def _pointer(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _lacks(self, number: int) -> bool:
+        return not files.exists(self.spark, self._pointer(number))
 
     def _point_to(self, version: Version) -> None:
         text = json.dumps({"schema": self.schema} | asdict(version))
-        files.write_new_text(self.spark, f"{self.path}/_versions/{version.number:010d}.json", text)
+        files.write_new_text(self.spark, self._pointer(version.number), text)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketmart.runtime import scratch_scope
 from marketmart.sources.warehouse import Warehouse
 
 
@@ -26,7 +27,7 @@ class StreamJob:
         """Look for input every ``interval``, or without one stop when all of it is taken in."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.foreachBatch(self.merge_batch)
+            self.stream.writeStream.foreachBatch(self._merge_and_tidy)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
             .trigger(**trigger)
             .start()
@@ -36,3 +37,7 @@ class StreamJob:
         """Take in everything that has arrived and return the stored result."""
         self.start().awaitTermination()
         return self.result()
+
+    def _merge_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.merge_batch(batch, batch_id)

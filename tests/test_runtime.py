@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from marketmart import runtime
+from marketmart.sources import files
 from marketmart.sources.inputs import read_input
 
 
@@ -13,6 +14,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    before = runtime.scratch_path(spark, "step")
+    with runtime.scratch_scope():
+        (inside,) = runtime.together(spark, lambda: runtime.scratch_path(spark, "step"))
+        assert files.exists(spark, inside)
+    assert files.exists(spark, before) and not files.exists(spark, inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

@@ -76,6 +76,14 @@ def test_a_replayed_micro_batch_is_ignored(table, rows):
     assert table.read().where("n = 9").count() == 2
 
 
+def test_many_appends_are_gathered_into_few_folders(table, rows, monkeypatch):
+    monkeypatch.setattr("marketmart.sources.tables.MAX_PIECES", 3)
+    for n in range(2, 11):
+        table.append(rows((JANUARY, n)))
+        assert table.version().number == n and len(table.folders(["2026-01"])) <= 3
+    assert rows_of(table.read(["2026-01"]), "n") == [(n,) for n in range(1, 11)]
+
+
 def test_superseded_folders_are_listed_but_kept(table, rows):
     assert table.unused_folders() == []
     table.replace(rows((JANUARY, 9)))

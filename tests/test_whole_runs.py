@@ -58,7 +58,7 @@ def test_runs_that_keep_being_stopped_leave_the_same_state(warehouse, odd_dir, m
     stops = {("stock_prices", 1), ("fct_econ_readings", 2), ("runs", 3)}
 
     def publish_or_stop(table, version):
-        moment = (table.path.rpartition("/")[2], version.number)
+        moment = (table.name, version.number)
         if moment in stops:
             stops.remove(moment)
             raise InterruptedError
