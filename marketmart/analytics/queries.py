@@ -18,7 +18,7 @@ from marketmart.analytics import (
     trend,
 )
 from marketmart.models.companies import company_history, current_companies, with_company_as_of
-from marketmart.models.staging import bars, read_priced_bars, read_readings
+from marketmart.models.staging import bars, only_priced, read_bars, read_priced_bars, read_readings
 from marketmart.operators.daily import join_by_day
 from marketmart.schemas import COMPANY_ATTRIBUTES
 from marketmart.sources.inputs import read_input
@@ -28,7 +28,7 @@ CLOSE = ["symbol", "trade_date", "close_price"]
 
 def period_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and quarterly bars of every symbol."""
-    return resample.period_bars(_bars(spark, data_dir))
+    return resample.period_bars(read_bars(spark, data_dir, volume=True))
 
 
 def filled_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def filled_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars restated for the share splits detected in them."""
-    return splits.adjust_for_splits(read_priced_bars(spark, data_dir))
+    return splits.adjust_for_splits(read_priced_bars(spark, data_dir, volume=True))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +107,12 @@ def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated monthly percentiles of intraday returns across the market."""
-    return market.return_quantiles(_bars(spark, data_dir))
+    return market.return_quantiles(read_bars(spark, data_dir))
 
 
 def prices_with_company_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with the company version that was valid on its day."""
-    joined = with_company_as_of(_bars(spark, data_dir), _history(spark, data_dir))
+    joined = with_company_as_of(read_bars(spark, data_dir), _history(spark, data_dir))
     return joined.select(*CLOSE, "valid_from", *COMPANY_ATTRIBUTES)
 
 
@@ -124,7 +124,8 @@ def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traded_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value by quarter, sector and industry, with subtotals."""
-    return sectors.traded_value(read_priced_bars(spark, data_dir), _history(spark, data_dir))
+    priced = read_priced_bars(spark, data_dir, volume=True)
+    return sectors.traded_value(priced, _history(spark, data_dir))
 
 
 def tier_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def sector_returns_by_spread_regime(spark: SparkSession, data_dir: str) -> DataF
     spread = read_readings(spark, data_dir, datasets.YIELD_SPREAD)
     daily_spread = point_in_time.latest_reading(spread, _trade_dates(spark, data_dir))
     history = _history(spark, data_dir)
-    return sectors.returns_by_regime(_bars(spark, data_dir), history, daily_spread)
+    return sectors.returns_by_regime(read_bars(spark, data_dir), history, daily_spread)
 
 
 def industry_peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def prices_with_macro_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         datasets.HEADLINE_SERIES,
         _trade_dates(spark, data_dir),
     )
-    joined = join_by_day(_bars(spark, data_dir), known, "trade_date", "left")
+    joined = join_by_day(read_bars(spark, data_dir), known, "trade_date", "left")
     return joined.select(*CLOSE, *(series.lower() for series in datasets.HEADLINE_SERIES))
 
 
@@ -216,12 +217,9 @@ def econ_trend_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.trend_and_cycle(read_readings(spark, data_dir))
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bars(read_input(spark, data_dir, "stock_prices"))
-
-
 def _benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_priced_bars(spark, data_dir, datasets.BENCHMARK_SYMBOL)
+    raw = read_input(spark, data_dir, "stock_prices").drop("volume")
+    return only_priced(bars(raw.where(F.col("symbol") == datasets.BENCHMARK_SYMBOL)))
 
 
 def _trade_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from marketmart.plans import facts, refresh
 from marketmart.plans.daily import DailyJob
 from marketmart.plans.export import export_raw_table
 from marketmart.plans.extract import extract_feed
-from marketmart.plans.load import reload_raw_table
+from marketmart.plans.load import load_seed, reload_raw_table
+from marketmart.plans.snapshot import snapshot_seed
 from marketmart.registry import QUERIES
 from marketmart.runtime import build_session
 from marketmart.sources import files
@@ -23,6 +24,12 @@ from marketmart.streaming.queries import STREAMS
 
 Options = argparse.Namespace
 BY_NAME = {dataset.name: dataset for dataset in DATASETS}
+FACT_WRITERS = {
+    "advance": facts.advance_fact,
+    "per-entity": facts.advance_per_entity,
+    "merge": facts.merge_latest_extract,
+    "rebuild": facts.build_fact,
+}
 
 
 def run_daily(warehouse: Warehouse, options: Options) -> bool:
@@ -32,7 +39,7 @@ def run_daily(warehouse: Warehouse, options: Options) -> bool:
         responses=read_input(warehouse.spark, options.data, "feed_responses"),
         tracked=read_input(warehouse.spark, options.data, "tracked_entities"),
         seed_path=options.seed or input_path(options.data, "company_csv"),
-        write_fact=facts.advance_per_entity if options.per_entity else facts.advance_fact,
+        write_fact=FACT_WRITERS[options.facts],
     )
     return job.catch_up() if options.catch_up else job.run(options.run_date)
 
@@ -69,6 +76,27 @@ def run_load(warehouse: Warehouse, options: Options) -> bool:
     return True
 
 
+def run_snapshot(warehouse: Warehouse, options: Options) -> bool:
+    """Load the company seed and merge it into the history."""
+    load_seed(warehouse, options.seed)
+    snapshot_seed(warehouse, options.clock)
+    refresh.publish(warehouse)
+    return True
+
+
+def run_build(warehouse: Warehouse, options: Options) -> bool:
+    """Update the facts and dimensions from the raw tables and the history."""
+    refresh.build_models(warehouse, FACT_WRITERS[options.facts])
+    return True
+
+
+def run_check(warehouse: Warehouse, options: Options) -> bool:
+    """Run all data checks on the stored models."""
+    refresh.publish(warehouse)
+    tracked = read_input(warehouse.spark, options.data, "tracked_entities")
+    return refresh.check_models(warehouse, tracked, options.run_date).ok
+
+
 def run_backfill(warehouse: Warehouse, options: Options) -> bool:
     """Rebuild a range of dates of a fact from its raw table."""
     dataset = BY_NAME[options.dataset]
@@ -97,10 +125,13 @@ def run_stream(warehouse: Warehouse, options: Options) -> bool:
 
 # Each job with the arguments that it takes besides the warehouse.
 JOBS = {
-    "daily": (run_daily, ["--data", "--seed", "--run-date", "--catch-up", "--per-entity"]),
+    "daily": (run_daily, ["--data", "--seed", "--run-date", "--catch-up", "--facts"]),
     "refresh": (run_refresh, ["--data", "--raw-root", "--seed", "--clock"]),
     "extract": (run_extract, ["dataset", "--data", "--run-date"]),
     "load": (run_load, ["dataset", "--raw-root", "--clock", "--strict"]),
+    "snapshot": (run_snapshot, ["seed", "--clock"]),
+    "build": (run_build, ["--facts"]),
+    "check": (run_check, ["--data", "--run-date"]),
     "backfill": (run_backfill, ["dataset", "first", "last"]),
     "export": (run_export, ["dataset", "--batch-rows"]),
     "stream": (run_stream, ["stream", "--data", "--interval"]),
@@ -112,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = {
         "dataset": dict(choices=BY_NAME),
         "stream": dict(choices=STREAMS),
+        "seed": dict(help="company CSV file or folder"),
         "first": dict(type=day, help="first date of the range"),
         "last": dict(type=day, help="last date of the range"),
         "--warehouse": dict(required=True, help="root folder of the warehouse"),
@@ -122,7 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--run-date": dict(type=day, default=date.today(), help="default: today"),
         "--clock": dict(type=datetime.fromisoformat, default=datetime.now(), help="default: now"),
         "--catch-up": dict(action="store_true", help="do every run since the last finished one"),
-        "--per-entity": dict(action="store_true", help="keep one high-water mark per entity"),
+        "--facts": dict(choices=FACT_WRITERS, default="advance", help="how to update the facts"),
         "--strict": dict(action="store_true", help="fail if any file is invalid"),
         "--batch-rows": dict(type=int, default=BATCH_ROWS, help="rows per insert"),
         "--interval": dict(help="time between micro-batches, such as '1 minute'"),

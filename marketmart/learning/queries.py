@@ -15,7 +15,7 @@ from marketmart.learning.regimes import label_regimes
 from marketmart.learning.sectors import infer_sectors
 from marketmart.learning.volatility import forecast_volatility
 from marketmart.models.companies import current_companies
-from marketmart.models.staging import bars, read_priced_bars, read_readings
+from marketmart.models.staging import read_bars, read_priced_bars, read_readings
 from marketmart.sources.inputs import read_input
 from marketmart.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def infer_company_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six segments of symbols by volatility and liquidity."""
-    return segment(Warehouse.temporary(spark), read_priced_bars(spark, data_dir))
+    return segment(Warehouse.temporary(spark), read_priced_bars(spark, data_dir, volume=True))
 
 
 def statistical_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def output_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar scored for price and volume behaviour that is unusual for its symbol."""
-    return score_bars(Warehouse.temporary(spark), bars(read_input(spark, data_dir, "stock_prices")))
+    return score_bars(Warehouse.temporary(spark), read_bars(spark, data_dir, volume=True))

@@ -59,12 +59,12 @@ def with_whole_key(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def bars(stock_prices: DataFrame) -> DataFrame:
     """Staged bars that have a symbol and a date."""
-    return stage(with_whole_key(stock_prices, STOCKS), STOCKS).select(*STOCKS.key, *STOCKS.values)
+    return stage(with_whole_key(stock_prices, STOCKS), STOCKS).drop(*LOAD_STAMP)
 
 
-def priced_bars(stock_prices: DataFrame) -> DataFrame:
+def only_priced(staged_bars: DataFrame) -> DataFrame:
     """Bars with a positive close. A bad latest copy hides the earlier copies of its bar."""
-    return bars(stock_prices).where(F.col("close_price") > 0)
+    return staged_bars.where(F.col("close_price") > 0)
 
 
 def readings(econ_indicators: DataFrame) -> DataFrame:
@@ -73,10 +73,17 @@ def readings(econ_indicators: DataFrame) -> DataFrame:
     return staged.where(F.col("observation_value").isNotNull()).select(*ECON.key, *ECON.values)
 
 
-def read_priced_bars(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
-    """``priced_bars`` of a data folder, for all symbols or for one."""
+def read_bars(spark: SparkSession, data_dir: str, volume: bool = False) -> DataFrame:
+    """``bars`` of a data folder.
+
+    Volume only breaks the last ties, so it can stay unread, but the optimizer can't know that.
+    """
     raw = read_input(spark, data_dir, "stock_prices")
-    return priced_bars(raw if symbol is None else raw.where(F.col("symbol") == symbol))
+    return bars(raw if volume else raw.drop("volume"))
+
+
+def read_priced_bars(spark: SparkSession, data_dir: str, volume: bool = False) -> DataFrame:
+    return only_priced(read_bars(spark, data_dir, volume))
 
 
 def read_readings(spark: SparkSession, data_dir: str, series_id: str | None = None) -> DataFrame:

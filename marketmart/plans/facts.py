@@ -126,6 +126,19 @@ def merge_into_fact(
     return changes
 
 
+def merge_latest_extract(table: Table, raw: DataFrame, dataset: Dataset) -> None:
+    """Merge the raw table's newest extract into the fact; build the fact if it has no rows.
+
+    Done after every extract, this keeps the fact equal to a full build.
+    """
+    raw = with_whole_key(raw, dataset)
+    if table.periods():
+        latest = raw.agg(F.max("extract_date")).first()[0]
+        merge_into_fact(table, stage(raw.where(F.col("extract_date") == latest), dataset), dataset)
+    else:
+        build_fact(table, raw, dataset)
+
+
 def backfill_fact(table: Table, raw: DataFrame, dataset: Dataset, first: date, last: date) -> None:
     """Make the rows from ``first`` through ``last`` those of a full build, and leave the rest.
 

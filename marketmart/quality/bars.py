@@ -7,6 +7,7 @@ from marketmart.datasets import STOCKS
 from marketmart.functions.dates import is_weekend, numbered_weekday, weekday_number
 from marketmart.models.calendar import FIRST_DAY, LAST_DAY
 from marketmart.models.facts import price_change_from_prev
+from marketmart.models.staging import with_whole_key
 from marketmart.operators.daily import in_day_order
 from marketmart.operators.series import along, so_far
 from marketmart.schemas import BAR_PRICES
@@ -107,12 +108,15 @@ def closed_weekdays(stock_prices: DataFrame, one_in: int = 5) -> DataFrame:
     )
 
 
-def without_company(bars: DataFrame, history: DataFrame) -> DataFrame:
+def without_company(stock_prices: DataFrame, history: DataFrame) -> DataFrame:
     """Per symbol, the bars that no company version covers, and when its first version opened."""
-    day, listed_on = F.col("trade_date"), F.col("listed_on")
+    day, listed_on = F.col("date"), F.col("listed_on")
     listings = history.groupBy("symbol").agg(F.min("valid_from").cast("date").alias("listed_on"))
     return (
-        bars.join(listings, "symbol", "left")
+        with_whole_key(stock_prices, STOCKS)
+        .select("symbol", day)
+        .distinct()
+        .join(listings, "symbol", "left")
         .where(listed_on.isNull() | (day < listed_on))
         .groupBy("symbol", listed_on)
         .agg(

@@ -12,7 +12,7 @@ from marketmart.operators.daily import in_day_order
 from marketmart.operators.rows import union_all
 from marketmart.operators.series import whole
 from marketmart.runtime import spread
-from marketmart.schemas import LOAD_STAMP
+from marketmart.schemas import BAR_PRICES, LOAD_STAMP
 
 
 def daily_load_counts(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -82,7 +82,7 @@ def freshness(raw_tables: Mapping[Dataset, DataFrame], tracked: DataFrame) -> Da
 
 def restated_closes(stock_prices: DataFrame) -> DataFrame:
     """Bars whose close in the latest load differs from that in the first."""
-    load = F.struct(*LOAD_STAMP, *STOCKS.values)
+    load = F.struct(*LOAD_STAMP, *BAR_PRICES)
     first_close, final_close = F.col("first.close_price"), F.col("final.close_price")
     return (
         spread(with_whole_key(stock_prices, STOCKS))

@@ -93,13 +93,13 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_raw_zone_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how the bars in the raw zone compare with those already loaded."""
     landed = valid_rows(scan_raw_zone(spark, input_path(data_dir, "raw_objects")), STOCKS)
-    loaded = staging.bars(read_input(spark, data_dir, "stock_prices"))
+    loaded = staging.read_bars(spark, data_dir, volume=True)
     return reconcile.landed_against_loaded(landed, loaded)
 
 
 def bar_sanity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bars that cannot be true, with the rules that they break."""
-    return bars.broken_rules(staging.bars(read_input(spark, data_dir, "stock_prices")))
+    return bars.broken_rules(staging.read_bars(spark, data_dir, volume=True))
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def inferred_market_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_without_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the bars that a join to the company dimension would lose."""
     history = company_history(read_input(spark, data_dir, "company_lists"))
-    return bars.without_company(staging.bars(read_input(spark, data_dir, "stock_prices")), history)
+    return bars.without_company(read_input(spark, data_dir, "stock_prices"), history)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

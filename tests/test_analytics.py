@@ -11,7 +11,7 @@ import pytest
 from marketmart.analytics import lookalikes, peers
 from marketmart.analytics.splits import adjust_for_splits
 from marketmart.models.companies import current_companies
-from marketmart.models.staging import priced_bars, read_priced_bars
+from marketmart.models.staging import bars, read_priced_bars
 from marketmart.registry import QUERIES
 from marketmart.sources.inputs import read_input
 from tests.support import (
@@ -35,10 +35,8 @@ def by_key(result, n_key_columns=2):
 
 
 def closes_by_symbol(data_dir):
-    bars = expected("priced_bars", data_dir).to_pandas().sort_values("trade_date")
-    return {
-        symbol: own.set_index("trade_date").close_price for symbol, own in bars.groupby("symbol")
-    }
+    staged = expected("priced_bars", data_dir).to_pandas().set_index("trade_date").sort_index()
+    return {symbol: own.close_price for symbol, own in staged.groupby("symbol")}
 
 
 def test_macd_follows_its_recurrence(spark, data_dir):
@@ -183,7 +181,7 @@ def test_splits_are_found_and_bad_ticks_and_crashes_are_not(spark):
     rows = history("TWICE", {20: 2, 40: 1.5}) + history("LAST", {59: 0.2}) + history("TEN", {1: 10})
     rows += [row for n in (0, 30, 59) for row in history(f"TICK{n}", tick_at=n)]
     rows += history("CRASH", crash_at=30) + [bar("ODD", days[0], 1, open=None, volume=None)]
-    adjusted = adjust_for_splits(priced_bars(frame(spark, "stock_prices", rows)))
+    adjusted = adjust_for_splits(bars(frame(spark, "stock_prices", rows)))
     assert adjusted.count() == len(rows)
     found = adjusted.dropna(subset="split_ratio")
     assert rows_of(found, "symbol", "trade_date", "split_ratio") == [

@@ -183,7 +183,7 @@ def test_a_symbol_that_shares_no_day_gets_the_commonest_other_sector(spark, tmp_
 
 
 def test_clusters_are_tight_and_reproducible_from_their_stored_centres(spark, warehouse, data_dir):
-    result = clusters.segment(warehouse, read_priced_bars(spark, data_dir))
+    result = clusters.segment(warehouse, read_priced_bars(spark, data_dir, volume=True))
     bars = staged_bars(data_dir)
     traded = np.log1p(bars.close_price.astype(float) * bars.volume.fillna(0).clip(lower=0))
     wanted = pd.DataFrame(

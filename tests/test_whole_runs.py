@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.cli import main
-from marketmart.datasets import ECON
+from marketmart.datasets import DATASETS, ECON
 from marketmart.ingest.seed import HEADER
+from marketmart.models.facts import full_fact
 from marketmart.plans import daily, export, refresh
+from marketmart.plans.facts import merge_latest_extract
 from marketmart.quality.checks import reports_table
 from marketmart.sources.inputs import input_path, read_input
 from marketmart.sources.jdbc import Database, write_jdbc
@@ -76,6 +78,13 @@ def test_runs_that_keep_being_stopped_leave_the_same_state(warehouse, odd_dir, m
     assert rows_of(checks_per_run, "count") == [(18,)] * 3
 
 
+def test_daily_merges_keep_the_facts_equal_to_full_builds(warehouse, odd_dir):
+    daily_job(warehouse, odd_dir, write_fact=merge_latest_extract).catch_up()
+    for dataset in DATASETS:
+        rebuilt = full_fact(warehouse.raw_table(dataset).read(), dataset)
+        assert_same_rows(warehouse.fact(dataset).read().drop("run_no"), rebuilt)
+
+
 @pytest.mark.parametrize("n_failures", [2, 3])
 def test_a_stage_is_retried_twice(warehouse, clean_dir, monkeypatch, n_failures):
     load_seed, calls = daily.load_seed, []
@@ -151,6 +160,10 @@ def test_the_command_line_runs_jobs_step_by_step(spark, clean_dir, tmp_path):
     assert main(["load", "stocks", "--strict", *where]) == 0
     assert main(["backfill", "stocks", "2026-07-08", "2026-07-31", *where]) == 0
     assert rows_of(spark.table("cli_analytics.fct_daily_prices"), "moving_avg_5d") == [(15,)]
+    assert main(["snapshot", input_path(clean_dir, "company_csv"), *where]) == 0
+    assert main(["build", "--facts", "rebuild", *where]) == 0
+    assert rows_of(spark.table("cli_analytics.dim_company"), "symbol") == [("A",)]
+    assert main(["check", "--data", clean_dir, *where]) == 0
     assert main(["stream", "feed_health", "--data", clean_dir, *where]) == 0
 
 
