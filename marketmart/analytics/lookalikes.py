@@ -81,16 +81,16 @@ def _sign(batches: Iterator[pd.DataFrame], n_bits: int, n_bands: int) -> Iterato
 
 
 def _circles(signatures: DataFrame, threshold: float, largest_bucket: int) -> DataFrame:
-    """Sets of symbols worth comparing, each named by a hash of its members.
+    """Sets of symbols worth comparing, each named after its least member.
 
-    The name makes a set that recurs in many bands count once. A bucket too large to gather in a
-    row is not thinned, but passed on whole.
+    The name merges a set that recurs, more or less, in many bands, so it is compared once. A
+    bucket too large to gather in a row is not thinned, but passed on whole.
     """
     entries = signatures.select("symbol", "fingerprint", F.posexplode("bands")).select(
         "symbol", "fingerprint", F.xxhash64("pos", "col").alias("bucket")
     )
     sizes = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("symbol")).alias("circle")
+        F.count("*").alias("size"), F.min("symbol").alias("circle")
     )
     crowded = broadcast_if_small(materialize(sizes.where(F.col("size") > largest_bucket)))
 
@@ -110,8 +110,8 @@ def _circles(signatures: DataFrame, threshold: float, largest_bucket: int) -> Da
         .groupBy("bucket")
         .agg(F.collect_list(F.struct("symbol", "fingerprint")).alias("members"))
         .where(F.size("members") > 1)
-        .select(F.sort_array(F.filter("members", has_partner)["symbol"]).alias("symbols"))
-        .select(F.xxhash64("symbols").alias("circle"), F.explode("symbols").alias("symbol"))
+        .select(F.filter("members", has_partner)["symbol"].alias("symbols"))
+        .select(F.array_min("symbols").alias("circle"), F.explode("symbols").alias("symbol"))
     )
     unthinned = entries.join(crowded, "bucket").select("circle", "symbol")
     return thinned.unionByName(unthinned).distinct()

@@ -36,11 +36,11 @@ def linked_groups(
 ) -> DataFrame:
     """Group the symbols joined by chains of peers that correlate at ``threshold`` or more.
 
-    A tile contracts its own links and emits at most one edge per symbol, however dense they are.
+    A tile resolves its own links and emits at most one edge per symbol, however dense they are.
     """
     vectors = materialize(return_vectors(priced, "simple_return"))
-    contract = partial(_spanning_edges, threshold=threshold)
-    edges = _within_industries(vectors, companies, contract, "node string, root string", tile_size)
+    spanning = partial(_spanning_edges, threshold=threshold)
+    edges = _within_industries(vectors, companies, spanning, "node string, root string", tile_size)
     links = link_to_least(edges).toDF("symbol", "group_id")
     sizes = materialize(links.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
     return (

@@ -15,12 +15,13 @@ from marketmart.learning.store import report_quality
 from marketmart.operators.daily import in_day_order, join_by_day
 from marketmart.operators.rows import dedup_latest
 from marketmart.operators.series import along, so_far
-from marketmart.runtime import broadcast_if_small, materialize
+from marketmart.runtime import broadcast_if_small, estimated_bytes, materialize
 from marketmart.schemas import LOAD_STAMP
 from marketmart.sources.warehouse import Warehouse
 
 MODEL = "output_nowcast"
 MIN_QUARTERS = 8
+BYTES_PER_TASK = 64 * 2**20
 DAYS_PER_QUARTER = 365.25 / 4
 # A series that implies more surprise growth than this has a bad reading.
 LARGEST_NEWS = 0.25
@@ -102,7 +103,8 @@ def _quarters(beliefs: DataFrame, releases: list) -> DataFrame:
     in_order = Window.partitionBy("series_id", "release").orderBy("quarter")
     follows = F.add_months(F.lag("quarter").over(in_order), 3) == F.col("quarter")
     # The rows multiply after this shuffle, so its small size must not decide the task count.
-    n_tasks = int(beliefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = beliefs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, estimated_bytes(beliefs) * len(releases) // BYTES_PER_TASK)
     return (
         beliefs.repartition(n_tasks, "series_id")
         .withColumn("release", F.explode(F.filter(F.lit(releases).cast("array<date>"), held_on)))

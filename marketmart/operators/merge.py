@@ -2,7 +2,7 @@
 
 Only the periods that the delta falls in are read and rewritten, so the key must decide a row's
 period. Both merges are atomic, and repeating one changes no row. The delta is read more than
-once: pass it stored or cached.
+once: pass it stored.
 """
 
 from collections.abc import Sequence

@@ -12,7 +12,7 @@ from marketmart.datasets import Dataset
 from marketmart.functions.keys import raw_object_key
 from marketmart.ingest.replies import classify, entity_outcomes, run_calendar, summarize_runs
 from marketmart.operators.merge import keep_greatest
-from marketmart.runtime import cached, spread, together
+from marketmart.runtime import materialize, spread, together
 from marketmart.schemas import RUN_ENTITY
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import BY_RUN_DATE, Warehouse
@@ -80,15 +80,16 @@ def extract_feed(
     outcomes = entity_outcomes(classify(spread(replies)), expected).drop("n_replies")
     succeeded = F.col("outcome") == "succeeded"
 
-    with cached(outcomes.where(F.col("outcome") != "untracked")) as entities:
-        report = ExtractReport(*entities.agg(F.count_if(succeeded), F.count_if(~succeeded)).first())
-        accepted = entities.where(succeeded).select("extract_date", "entity_id", "accepted.*")
-        periods = [BY_RUN_DATE.of_day(day) for day in run_dates]
-        together(
-            warehouse.spark,
-            lambda: land_raw_payloads(warehouse, dataset, accepted),
-            lambda: outcomes_table(warehouse, dataset).replace_periods(entities, periods),
-        )
+    entities = materialize(outcomes.where(F.col("outcome") != "untracked"))
+    accepted = entities.where(succeeded).select("extract_date", "entity_id", "accepted.*")
+    periods = [BY_RUN_DATE.of_day(day) for day in run_dates]
+    counts, *_ = together(
+        warehouse.spark,
+        entities.agg(F.count_if(succeeded), F.count_if(~succeeded)).first,
+        lambda: land_raw_payloads(warehouse, dataset, accepted),
+        lambda: outcomes_table(warehouse, dataset).replace_periods(entities, periods),
+    )
+    report = ExtractReport(*counts)
     if not report.ok:
         log.warning("the %s extract failed: %s", dataset.name, report)
     return report

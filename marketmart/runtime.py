@@ -80,16 +80,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block that reads them more than once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for stored rows is the size of their files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
