@@ -12,7 +12,7 @@ from marketmart.sources.raw_zone import scan_raw_zone
 
 
 def classify_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reply's verdict and error text. Redeliveries are dropped once payloads are gone."""
+    """Every distinct reply's verdict, with the feed's own error text."""
     classified = replies.classify(spread(read_input(spark, data_dir, "feed_responses")))
     verdicts = classified.select("response_id", "dataset", "entity_id", "status", "error_text")
     return verdicts.distinct()

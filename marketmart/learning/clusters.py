@@ -37,19 +37,19 @@ def risk_profiles(priced: DataFrame) -> DataFrame:
 def segment(warehouse: Warehouse, priced: DataFrame, n_clusters: int = 6) -> DataFrame:
     """Cluster the standardised profiles, store centres and scaling, and assign by those."""
     profiles = materialize(risk_profiles(priced))
-    n_symbols, *moments = profiles.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
-    ).first()
-    rows = []
-    if n_symbols:
-        scaled = [_standardised(name, *scaling) for name, scaling in zip(FEATURES, moments)]
-        points = profiles.select(array_to_vector(F.array(*scaled)).alias("features"))
-        centres = KMeans(k=n_clusters, seed=1, tol=0.02).fit(points).clusterCenters()
-        rows = [
-            (cluster_id, name, *scaling, float(position))
-            for cluster_id, centre in enumerate(sorted(map(tuple, centres)))
-            for name, scaling, position in zip(FEATURES, moments, centre)
-        ]
+    moments = profiles.agg(*(F.struct(F.avg(c), F.stddev_pop(c)) for c in FEATURES)).first()
+    scaled = [_standardised(name, *scaling) for name, scaling in zip(FEATURES, moments)]
+    points = profiles.select(F.array(*scaled).alias("point"))
+    # Too few different points are their own centres, and k-means would reject them.
+    centres = [point for (point,) in points.distinct().take(n_clusters + 1)]
+    if len(centres) > n_clusters:
+        features = points.select(array_to_vector(F.col("point")).alias("features"))
+        centres = KMeans(k=n_clusters, seed=1, tol=0.02).fit(features).clusterCenters()
+    rows = [
+        (cluster_id, name, *scaling, float(position))
+        for cluster_id, centre in enumerate(sorted(map(tuple, centres)))
+        for name, scaling, position in zip(FEATURES, moments, centre)
+    ]
     return assign_clusters(profiles, store_parameters(warehouse, MODEL, rows, CENTRES))
 
 
@@ -64,5 +64,6 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     return profiles.withColumn("cluster_id", nearest.cast("int"))
 
 
-def _standardised(feature: str, mean: float, deviation: float) -> Column:
-    return (F.col(feature) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+def _standardised(feature: str, mean: float | None, deviation: float | None) -> Column:
+    varies = deviation is not None and deviation > 1e-12
+    return (F.col(feature) - mean) / deviation if varies else F.lit(0.0)

@@ -203,6 +203,12 @@ def test_clusters_are_tight_and_reproducible_from_their_stored_centres(spark, wa
     assert_same_rows(clusters.assign_clusters(result.drop("cluster_id"), centres), result)
 
 
+def test_a_single_symbol_is_its_own_cluster(spark, tmp_path):
+    rows = [bar("A", day, 5) for day in weekdays("2025-01-01", 61)]
+    result = QUERIES["risk_profile_clusters"](spark, write_inputs(tmp_path, stock_prices=rows))
+    assert rows_of(result, "volatility", "cluster_id") == [(0, 0)]
+
+
 def check_factors(spark, warehouse, data_dir):
     returns = return_matrix(data_dir)
     found = factors.factor_loadings(warehouse, read_priced_bars(spark, data_dir)).toPandas()

@@ -1,5 +1,8 @@
 """Every query that plain SQL can state is compared with that SQL, run by DuckDB."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from marketmart.models.calendar import dim_time
@@ -39,3 +42,8 @@ def test_calendar(spark, empty_dir):
 def test_the_comparison_notices_one_wrong_value(spark, empty_dir):
     with pytest.raises(AssertionError):
         assert_same_rows(dim_time(spark).replace(31, 30), expected("dim_time", empty_dir))
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(QUERIES)
