@@ -40,6 +40,7 @@ def run_daily(warehouse: Warehouse, options: Options) -> bool:
         tracked=read_input(warehouse.spark, options.data, "tracked_entities"),
         seed_path=options.seed or input_path(options.data, "company_csv"),
         write_fact=FACT_WRITERS[options.facts],
+        load_new_only=options.new_only,
     )
     return job.catch_up() if options.catch_up else job.run(options.run_date)
 
@@ -125,7 +126,7 @@ def run_stream(warehouse: Warehouse, options: Options) -> bool:
 
 # Each job with the arguments that it takes besides the warehouse.
 JOBS = {
-    "daily": (run_daily, ["--data", "--seed", "--run-date", "--catch-up", "--facts"]),
+    "daily": (run_daily, ["--data", "--seed", "--run-date", "--catch-up", "--new-only", "--facts"]),
     "refresh": (run_refresh, ["--data", "--raw-root", "--seed", "--clock"]),
     "extract": (run_extract, ["dataset", "--data", "--run-date"]),
     "load": (run_load, ["dataset", "--raw-root", "--clock", "--strict"]),
@@ -154,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--run-date": dict(type=day, default=date.today(), help="default: today"),
         "--clock": dict(type=datetime.fromisoformat, default=datetime.now(), help="default: now"),
         "--catch-up": dict(action="store_true", help="do every run since the last finished one"),
+        "--new-only": dict(action="store_true", help="load only the run's own documents"),
         "--facts": dict(choices=FACT_WRITERS, default="advance", help="how to update the facts"),
         "--strict": dict(action="store_true", help="fail if any file is invalid"),
         "--batch-rows": dict(type=int, default=BATCH_ROWS, help="rows per insert"),

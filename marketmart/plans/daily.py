@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from marketmart.datasets import DATASETS, Dataset
-from marketmart.plans.extract import extract_feed, run_dates_of
+from marketmart.plans.extract import ExtractReport, extract_feed, run_dates_of
 from marketmart.plans.facts import advance_fact, high_water_mark
-from marketmart.plans.load import LoadReport, load_seed, reload_raw_table
+from marketmart.plans.load import load_seed, reload_raw_table
 from marketmart.plans.refresh import FactWriter, build_models, check_models
 from marketmart.plans.snapshot import snapshot_seed
 from marketmart.runtime import local_frame, together
@@ -41,6 +41,9 @@ class DailyJob:
 
     Every stage keeps its state in the warehouse and can be repeated, and a run's clock follows
     from its date. A run that was stopped anywhere is therefore just started again.
+
+    By default each run reloads the raw tables from the whole raw zone. Where that has grown
+    large, ``load_new_only`` parses just the run's own documents.
     """
 
     warehouse: Warehouse
@@ -48,6 +51,7 @@ class DailyJob:
     tracked: DataFrame
     seed_path: str
     write_fact: FactWriter = advance_fact
+    load_new_only: bool = False
     retries: int = 2
     retry_delay_seconds: float = 300
 
@@ -62,14 +66,16 @@ class DailyJob:
         warehouse = self.warehouse
         clock = datetime(run_date.year, run_date.month, run_date.day, RUN_HOUR)
 
-        def land(dataset: Dataset):
+        def land(dataset: Dataset) -> ExtractReport:
             return extract_feed(warehouse, dataset, self.responses, self.tracked, [run_date])
 
-        def load(dataset: Dataset) -> LoadReport:
-            return reload_raw_table(warehouse, dataset, warehouse.raw_zone(dataset).read(), clock)
+        def load(dataset: Dataset) -> None:
+            only = run_date if self.load_new_only else None
+            documents = warehouse.raw_zone(dataset).read([only.isoformat()] if only else None)
+            reload_raw_table(warehouse, dataset, documents, clock, run_date=only)
 
         extracts = self._for_both_feeds(land)
-        loads = self._for_both_feeds(load)
+        self._for_both_feeds(load)
         self._attempt(load_seed, warehouse, self.seed_path)
         self._attempt(snapshot_seed, warehouse, clock)
         self._attempt(build_models, warehouse, self.write_fact)
@@ -81,7 +87,7 @@ class DailyJob:
                 run_date,
                 dataset.name,
                 warehouse.raw_zone(dataset).read().count(),
-                loads[dataset].n_rows,
+                warehouse.raw_table(dataset).read().count(),
                 fact.read().count(),
                 high_water_mark(fact, dataset),
                 extracts[dataset].n_failed,

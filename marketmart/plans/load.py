@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,26 +45,35 @@ def reload_raw_table(
     documents: DataFrame,
     loaded_at: datetime | None = None,
     strict: bool = False,
+    run_date: date | None = None,
 ) -> LoadReport:
     """Replace a raw table with the entries of all valid documents, stamped with one load time.
 
     The documents are parsed once, into a draft that is split by status. Invalid files go to
     quarantine, and only then does the draft's valid part become the table. With ``strict``, any
     invalid file fails the load before that step.
+
+    With a ``run_date``, only that run's documents are parsed and only its rows are replaced.
     """
     spark, table = warehouse.spark, warehouse.raw_table(dataset)
     table.create()
     folder = table.draft_folder()
     path = f"{table.path}/{folder}"
+    periods = None
+    if run_date:
+        periods = [table.partitioning.of_day(run_date)]
+        prefix = f"raw/{dataset.name}/{run_date}/"
+        documents = documents.where(F.col("object_key").startswith(prefix))
     rows = flatten(documents.select("object_key", "body"), dataset)
     stamped = rows.withColumn("loaded_at", wall_clock(loaded_at or datetime.now()))
-    stamped.write.partitionBy("status").parquet(path)
+    valid, invalid = F.col("status") == "ok", F.col("status").isin(*INVALID)
+    laid_out = stamped.withColumn("period", F.when(valid, table.partitioning.of_rows()))
+    laid_out.write.partitionBy("status", "period").parquet(path)
 
-    draft = spark.read.schema("object_key string, status string").parquet(path)
-    invalid = F.col("status").isin(*INVALID)
+    draft = spark.read.schema("object_key string, status string, period string").parquet(path)
     counts, _ = together(
         spark,
-        draft.agg(F.count_if(F.col("status") == "ok"), F.count_if(invalid)).first,
+        draft.agg(F.count_if(valid), F.count_if(invalid)).first,
         lambda: invalid_files_table(warehouse, dataset).replace(
             draft.where(invalid).withColumnRenamed("status", "reason")
         ),
@@ -72,7 +81,7 @@ def reload_raw_table(
     report = LoadReport(*counts)
     if strict and report.n_invalid_files:
         raise InvalidDocuments(f"{report.n_invalid_files} {dataset.name} files are invalid")
-    table.publish(f"{folder}/status=ok" if report.n_rows else None)
+    table.publish(f"{folder}/status=ok", periods)
     log.info("loaded %s: %s", dataset.raw_table, report)
     return report
 

@@ -12,11 +12,10 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 def register_table(table: Table, name: str) -> None:
     """Create a typed external table if it is missing and point it at the current files."""
-    folders = table.folders() or ["empty"]
-    pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-    location = _literal(f"{table.path}/{pattern}")
+    location = _literal(f"{table.path}/{_pattern(table)}")
     table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet LOCATION {location}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
+        f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
     )
     table.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
@@ -26,5 +25,15 @@ def publish_view(spark: SparkSession, name: str, select: str, temporary: bool =
     spark.sql(f"CREATE OR REPLACE {'TEMPORARY ' if temporary else ''}VIEW {name} AS {select}")
 
 
+def _pattern(table: Table) -> str:
+    """One folder where that is the whole table, else a pattern that lists the current ones."""
+    folders = table.folders() or ["empty"]
+    if len(folders) == 1:
+        return folders[0]
+    draft = folders[0].rpartition("/")[0]
+    is_one_draft = set(table.pieces_of(draft).values()) == set(folders)
+    return draft if is_one_draft else "{" + ",".join(folders) + "}"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

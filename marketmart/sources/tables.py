@@ -114,7 +114,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the table's whole content."""
-        self.replace_periods(rows, self.version().folders)
+        self.publish(self._write(rows))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Stored ones are rewritten only to gather a period that is in many pieces."""
@@ -128,23 +128,35 @@ class Table:
         self, rows: DataFrame, periods: Iterable[str], batch_id: int | None = None
     ) -> None:
         """Retire some periods and add rows. A micro-batch that is already in is ignored."""
+        if batch_id is None or batch_id > self.version().batch_id:
+            self.publish(self._write(rows), periods, batch_id)
+
+    def draft_folder(self) -> str:
+        """A name, relative to the table's path, for data that readers don't see yet."""
+        return f"data/{uuid.uuid4().hex[:16]}"
+
+    def publish(
+        self, draft: str, retire: Iterable[str] | None = None, batch_id: int | None = None
+    ) -> None:
+        """Put a written draft in the place of some periods, or by default of all."""
         current = self.version()
-        if batch_id is not None and batch_id <= current.batch_id:
-            return
-        retired = set(periods)
+        retired = set(current.folders if retire is None else retire)
         folders = {name: kept for name, kept in current.folders.items() if name not in retired}
-        for period, folder in self._write(rows).items():
+        for period, folder in self.pieces_of(draft).items():
             folders[period] = [*folders.get(period, []), folder]
         last_batch = current.batch_id if batch_id is None else batch_id
         self._point_to(Version(current.number + 1, folders, last_batch))
 
-    def draft_folder(self) -> str:
-        """A name, relative to the table's path, for data that readers don't see yet."""
-        return f"data/{uuid.uuid4().hex[:16]}"
-
-    def publish(self, folder: str | None) -> None:
-        """Make a written and inspected draft, or nothing, an unpartitioned table's content."""
-        self._point_to(Version(self.version().number + 1, {UNDATED: [folder]} if folder else {}))
+    def pieces_of(self, draft: str) -> dict[str, str]:
+        """The folder that a written draft has for each period."""
+        names = files.list_names(self.spark, f"{self.path}/{draft}")
+        if self.partitioning is None:
+            return {UNDATED: draft} if names else {}
+        return {
+            name.removeprefix("period="): f"{draft}/{name}"
+            for name in names
+            if name.startswith("period=")
+        }
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and abandoned writes, for a retention job to expire."""
@@ -152,22 +164,17 @@ class Table:
         written = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = self.draft_folder()
-        path = f"{self.path}/{folder}"
+    def _write(self, rows: DataFrame) -> str:
         rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.schema.items()))
-        if self.partitioning is None:
-            rows.write.parquet(path)
-            return {UNDATED: folder}
-        rows = rows.withColumn("period", self.partitioning.of_rows())
-        if self.partitioning.rebalance:
-            rows = rows.hint("rebalance", "period")
-        rows.write.partitionBy("period").parquet(path)
-        return {
-            name.removeprefix("period="): f"{folder}/{name}"
-            for name in files.list_names(self.spark, path)
-            if name.startswith("period=")
-        }
+        writer = rows.write
+        if self.partitioning:
+            rows = rows.withColumn("period", self.partitioning.of_rows())
+            if self.partitioning.rebalance:
+                rows = rows.hint("rebalance", "period")
+            writer = rows.write.partitionBy("period")
+        draft = self.draft_folder()
+        writer.parquet(f"{self.path}/{draft}")
+        return draft
 
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"

@@ -50,9 +50,9 @@ class Warehouse:
         return self.table(f"raw/{dataset.name}", LANDED_DOCUMENT, BY_RUN_DATE)
 
     def raw_table(self, dataset: Dataset) -> Table:
-        """Every loaded copy of every row, with the key of the document it came from."""
+        """Every loaded copy of every row, by run date, with the key of its document."""
         schema = dataset.raw_schema | {"object_key": "string"}
-        return self.table(f"staging/{dataset.raw_table}", schema)
+        return self.table(f"staging/{dataset.raw_table}", schema, BY_RUN_DATE)
 
     def fact(self, dataset: Dataset) -> Table:
         """A fact, with the number of the run that last wrote each row.

@@ -78,6 +78,25 @@ def test_a_reload_replaces_stamps_and_quarantines(spark, warehouse):
     ]
 
 
+def test_a_reload_without_a_valid_file_empties_the_table(spark, warehouse):
+    load.reload_raw_table(warehouse, STOCKS, documents(spark, OLD=GOOD))
+    report = load.reload_raw_table(warehouse, STOCKS, documents(spark, A="{"))
+    assert report == load.LoadReport(n_rows=0, n_invalid_files=1)
+    assert warehouse.raw_table(STOCKS).read().isEmpty()
+
+
+def test_loading_one_run_replaces_only_its_rows(spark, warehouse):
+    def zone(symbol):
+        rows = [(f"raw/stocks/2026-07-0{day}/{symbol}.json", GOOD, CLOCK) for day in (7, 8)]
+        return frame(spark, "raw_objects", rows)
+
+    load.reload_raw_table(warehouse, STOCKS, zone("OLD"))
+    for _ in range(2):
+        load.reload_raw_table(warehouse, STOCKS, zone("NEW"), run_date=RUN)
+    counts = warehouse.raw_table(STOCKS).read().groupBy("extract_date", "symbol").count()
+    assert rows_of(counts) == [("2026-07-07", "OLD", 2), ("2026-07-08", "NEW", 2)]
+
+
 def test_a_strict_load_keeps_the_old_table(spark, warehouse):
     load.reload_raw_table(warehouse, STOCKS, documents(spark, OLD=GOOD), strict=True)
     spoiled = documents(spark, A=GOOD, B=price_document({"2026-07-08": "n/a"}))

@@ -78,11 +78,17 @@ def test_runs_that_keep_being_stopped_leave_the_same_state(warehouse, odd_dir, m
     assert rows_of(checks_per_run, "count") == [(18,)] * 3
 
 
-def test_daily_merges_keep_the_facts_equal_to_full_builds(warehouse, odd_dir):
-    daily_job(warehouse, odd_dir, write_fact=merge_latest_extract).catch_up()
+@pytest.mark.parametrize("new_only", [False, True])
+def test_daily_merges_keep_the_facts_equal_to_full_builds(warehouse, odd_dir, new_only):
+    job = daily_job(warehouse, odd_dir, write_fact=merge_latest_extract, load_new_only=new_only)
+    job.catch_up()
+    sizes = ["run_date", "dataset", "raw_rows"]
+    wanted = expected("scheduled_daily_runs", odd_dir).select(sizes)
+    assert_same_rows(job.run_log.read().select(sizes), wanted)
     for dataset in DATASETS:
         rebuilt = full_fact(warehouse.raw_table(dataset).read(), dataset)
-        assert_same_rows(warehouse.fact(dataset).read().drop("run_no"), rebuilt)
+        published = warehouse.spark.table(f"analytics.{dataset.fact_model}")
+        assert_same_rows(published.drop("run_no"), rebuilt)
 
 
 @pytest.mark.parametrize("n_failures", [2, 3])
