@@ -114,10 +114,11 @@ def return_matrix(data_dir) -> pd.DataFrame:
     return kept.pivot(index="trade_date", columns="symbol", values="clipped_return").fillna(0)
 
 
-def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Same names, types and rows in any order; only doubles may differ, by 1e-9."""
-    got = actual.toArrow()
-    want = wanted.toArrow() if isinstance(wanted, DataFrame) else wanted
+    got, want = (
+        side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, wanted)
+    )
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in want.schema]
     assert got.num_rows == want.num_rows
     order = [

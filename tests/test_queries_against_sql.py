@@ -1,6 +1,7 @@
 """Every query that plain SQL can state is compared with that SQL, run by DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,26 +14,58 @@ from tests.support import assert_same_rows, expected
 EXACT = sorted(QUERIES.keys() & statement_names())
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.001")
-    assert_same_rows(QUERIES[name](spark, data_dir), expected(name, data_dir))
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The selected queries, run a few at a time, as on small tables they mostly wait."""
+    names = [
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    ]
 
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows(spark, odd_dir, name):
-    wanted = expected(name, odd_dir)
-    assert wanted.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), wanted)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in EXACT:
-        assert_same_rows(result, expected(name, empty_dir))
-    else:
-        assert len(result.collect()) == (14 if name == "approx_raw_table_profile" else 0)
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, sample_data):
+        return str(sample_data / "sf0.001")
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, results, folder, name):
+        assert_same_rows(results[name].result(), expected(name, folder))
+
+
+class TestOnOddRows:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, odd_dir):
+        return odd_dir
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, results, folder, name):
+        wanted = expected(name, folder)
+        assert wanted.num_rows > 0
+        assert_same_rows(results[name].result(), wanted)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, empty_dir):
+        return empty_dir
+
+    @pytest.mark.parametrize("name", sorted(QUERIES))
+    def test_result(self, results, folder, name):
+        result = results[name].result()
+        if name in EXACT:
+            assert_same_rows(result, expected(name, folder))
+        else:
+            assert result.num_rows == (14 if name == "approx_raw_table_profile" else 0)
 
 
 def test_calendar(spark, empty_dir):
