@@ -68,6 +68,18 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_file(spark: SparkSession, label: str, content: bytes) -> str:
+    """Give every executor a copy of a small file, and return its name for ``SparkFiles.get``.
+
+    The original outlives any ``scratch_scope``, since executors that join later fetch it too.
+    """
+    folder, _ = files.make_temporary_folder(spark, _scratch_root(spark), label)
+    name = folder.rpartition("/")[2]
+    files.write_new_bytes(spark, f"{folder}/{name}", content)
+    spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{name}"))
+    return name
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space.
 

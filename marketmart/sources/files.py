@@ -45,12 +45,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):
