@@ -5,13 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import language, line_dedup, mixing, simhash
+from marketmart.llm import language, line_dedup, mixing, pii, quality_rules, simhash
 from marketmart.llm.bpe import BytePairCodec
+from marketmart.llm.embedding_dedup import near_duplicate_vectors
+from marketmart.llm.quality_classifier import fit_quality_model, score_quality
 from marketmart.sources.inputs import input_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LINE_RULE = line_dedup.LineRule(min_chars=20, min_documents=3, keep="last")
 SOURCE_WEIGHTS = (5, 2, 1)
+MIN_QUALITY = 0.3
+SURROGATE_KEY_SETTING = "spark.marketmart.pii.secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -48,6 +52,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(read_table(spark, data_dir)).drop("ids")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by cosines of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document."""
+    docs, held_out = read_table(spark, data_dir), in_fold(0, 5)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    good = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", good)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop long lines that three documents share from all but the last, and digest the rest."""
     cleaned = line_dedup.dedup_lines(read_table(spark, data_dir), LINE_RULE)
@@ -68,6 +85,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, under the session's key or the corpus's."""
+    docs = read_table(spark, data_dir)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or pii.corpus_key(docs)
+    return pii.replace_personal_data(docs, key).withColumn("n_replaced", F.size("spans"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document once, and judge it by the base and the standard policy."""
+    judged = quality_rules.apply_policy(quality_rules.build_ledger(read_table(spark, data_dir)))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = (quality_rules.BASE.violations() != 0).alias("base_failed")
+    return judged.select("doc_id", *counts, base_failed, "kept", "failures", "policy")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often the training mix takes each document."""
     plan = plan_weighted_mix(read_table(spark, data_dir))

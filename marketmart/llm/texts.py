@@ -24,10 +24,6 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def enclosed(docs: DataFrame, *others: Column) -> DataFrame:
     """Each whole row as the struct ``document``, where its columns can clash with no others.
 
