@@ -5,8 +5,6 @@ only if its code has a candidate there. A crowded bucket is compared in tiles of
 emits link counts and a spanning forest, never its pairs.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +14,7 @@ from marketmart.llm import ragged
 from marketmart.llm.groups import components, least_reachable, with_blocks
 from marketmart.llm.quantizer import Quantizer, fit_quantizer, unit
 from marketmart.llm.texts import sliced_function
-from marketmart.runtime import broadcast_if_small, materialize
+from marketmart.runtime import materialize
 
 THRESHOLD = 0.93
 RECALL = 0.998
@@ -25,6 +23,7 @@ BLOCK_SIZE = 256
 MIN_KEY_BITS = 8
 BUCKET = ["scope", "table", "key"]
 TILE = [*BUCKET, "low", "high"]
+LINK = "node bigint, other bigint, n bigint"
 
 
 def near_duplicate_vectors(
@@ -57,15 +56,14 @@ def near_duplicate_vectors(
             F.any_value("embedding").alias("embedding"),
         )
     )
-    rows = vectors.select(vec_id.alias("vec_id"), F.when(usable, digest).alias("digest"))
+    # Unusable rows match nothing either way, but a shared null key would send them to one task.
+    join_key = F.when(usable, digest).otherwise(vec_id.cast("string").cast("binary"))
+    rows = vectors.select(vec_id.alias("vec_id"), join_key.alias("digest"))
 
     quantizer = _fit(distinct, threshold, recall, sample_size, block_size)
     found = materialize(_retrieve(distinct, quantizer, block_size))
-    tiles = distinct.drop("digest", "scope").join(broadcast_if_small(found), "node").groupBy(*TILE)
-    rerank = partial(_rerank, quantizer, threshold)
-    links = materialize(
-        tiles.applyInArrow(lambda tile: rerank(tile), "node bigint, other bigint, n bigint")
-    )
+    tiles = distinct.drop("digest", "scope").join(found, "node").groupBy(*TILE)
+    links = materialize(tiles.applyInArrow(lambda tile: _rerank(quantizer, threshold, tile), LINK))
 
     groups = components(links.where("node != other"))
     degrees = links.groupBy("node").agg(F.sum("n").alias("n"))
@@ -73,7 +71,7 @@ def near_duplicate_vectors(
     verdicts = linked.selectExpr(
         "digest", "coalesce(n, 0) + copies - 1 AS n", "coalesce(component_id, node) AS least"
     )
-    return rows.join(broadcast_if_small(materialize(verdicts)), "digest", "left").selectExpr(
+    return rows.join(materialize(verdicts), "digest", "left").selectExpr(
         "vec_id",
         "coalesce(n, 0) AS n_links",
         "coalesce(least, vec_id) AS component_id",

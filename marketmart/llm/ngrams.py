@@ -34,7 +34,7 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[which]
     data, starts = bytes_of(words.dictionary)
     shapes = np.bitwise_or.reduceat(KIND_OF_BYTE[data], starts[:-1])[which] << 2 | 2
-    shapes[1:] |= which[1:] == which[:-1]
+    shapes[1:] |= (which[1:] == which[:-1]) & (owners[1:] == owners[:-1])
 
     found = np.sort(np.concatenate([*_runs(hashes, owners, 2), *_runs(shapes, owners, 3)]))
     found = np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]).view(np.int64)
