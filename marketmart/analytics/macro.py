@@ -9,6 +9,7 @@ from marketmart.functions.numbers import reading_percent
 from marketmart.operators.rows import dedup_latest, latest_n_per_key
 from marketmart.operators.runs import number_runs
 from marketmart.operators.series import along, so_far
+from marketmart.runtime import broadcast_if_small, materialize
 from marketmart.schemas import LOAD_STAMP
 
 
@@ -176,8 +177,7 @@ def lead_correlations(
     readings: DataFrame, target: DataFrame, max_lead: int = 6, min_pairs: int = 24
 ) -> DataFrame:
     """How each series' monthly changes correlate with later changes of one ``target`` series."""
-    # One series has a row per calendar month and lead, which bounds the broadcast.
-    later = (
+    later = materialize(
         _monthly_changes(target)
         .withColumn("lead_months", F.explode(F.lit(list(range(max_lead + 1)))))
         .selectExpr("month_no - lead_months AS month_no", "lead_months", "change AS later_change")
@@ -186,7 +186,7 @@ def lead_correlations(
     scale = F.when(varies[0] & varies[1], F.stddev_pop("change") * F.stddev_pop("later_change"))
     return (
         _monthly_changes(readings)
-        .join(F.broadcast(later), "month_no")
+        .join(broadcast_if_small(later), "month_no")
         .groupBy("series_id", "lead_months")
         .agg(
             F.count("*").cast("int").alias("n_pairs"),

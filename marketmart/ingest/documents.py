@@ -21,7 +21,6 @@ from marketmart.functions.strict_json import (
     quote_numbers,
     using,
 )
-from marketmart.runtime import spread
 
 INVALID = ("invalid_json", "invalid_entry")
 
@@ -136,7 +135,7 @@ def flatten(documents: DataFrame, dataset: Dataset) -> DataFrame:
     both the rows to load and the files to quarantine. Columns other than ``body`` pass through.
     """
     key = F.col("object_key")
-    parsed = spread(documents.where(is_document_of(key, dataset.name))).select(
+    parsed = documents.where(is_document_of(key, dataset.name)).select(
         *(name for name in documents.columns if name != "body"),
         entity_id_from_path(key).alias(dataset.entity),
         run_date_from_path(key).alias("extract_date"),
@@ -167,5 +166,5 @@ def validate(documents: DataFrame) -> DataFrame:
 
     found = F.coalesce(*(F.when(is_document_of(key, d.name), summary(d)) for d in DATASETS))
     n_bytes = F.octet_length(body).cast("bigint").alias("n_bytes")
-    objects = spread(documents).select(key, F.inline(F.array(found)), n_bytes)
+    objects = documents.select(key, F.inline(F.array(found)), n_bytes)
     return objects.fillna({"status": "skipped", "n_rows": 0})

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from marketmart.datasets import ECON, STOCKS, Dataset
 from marketmart.functions.keys import raw_object_key
 from marketmart.ingest import documents, replies
-from marketmart.runtime import spread
 from marketmart.sources.inputs import input_path, read_input
 from marketmart.sources.raw_zone import scan_raw_zone
 
 
 def classify_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct reply's verdict, with the feed's own error text."""
-    classified = replies.classify(spread(read_input(spark, data_dir, "feed_responses")))
+    classified = replies.classify(read_input(spark, data_dir, "feed_responses"))
     verdicts = classified.select("response_id", "dataset", "entity_id", "status", "error_text")
     return verdicts.distinct()
 
@@ -22,7 +21,7 @@ def feed_outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of consecutive runs that a tracked entity went without a usable reply."""
     responses = read_input(spark, data_dir, "feed_responses")
     return replies.outage_streaks(
-        replies.classify(spread(responses)),
+        replies.classify(responses),
         read_input(spark, data_dir, "tracked_entities"),
         replies.run_calendar(responses),
     )
@@ -47,7 +46,7 @@ def _entries_of_replies(spark: SparkSession, data_dir: str, dataset: Dataset) ->
     responses = read_input(spark, data_dir, "feed_responses")
     key = raw_object_key(F.col("dataset"), F.col("extract_date"), F.col("entity_id"))
     accepted = (
-        replies.classify(spread(responses.where(F.col("dataset") == dataset.name)))
+        replies.classify(responses.where(F.col("dataset") == dataset.name))
         .where(F.col("status") == replies.OK)
         .select("response_id", key.alias("object_key"), F.col("payload").alias("body"))
     )

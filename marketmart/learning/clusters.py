@@ -12,6 +12,7 @@ from marketmart.sources.warehouse import Warehouse
 
 MODEL = "risk_profile_clusters"
 MIN_RETURNS = 60
+MAX_PASSES = 1000
 FEATURES = ("volatility", "liquidity")
 CENTRES = {
     "cluster_id": "int",
@@ -44,7 +45,10 @@ def segment(warehouse: Warehouse, priced: DataFrame, n_clusters: int = 6) -> Dat
     centres = [point for (point,) in points.distinct().take(n_clusters + 1)]
     if len(centres) > n_clusters:
         features = points.select(array_to_vector(F.col("point")).alias("features"))
-        centres = KMeans(k=n_clusters, seed=1, tol=0.02).fit(features).clusterCenters()
+        model = KMeans(k=n_clusters, seed=1, maxIter=MAX_PASSES).fit(features)
+        if model.summary.numIter >= MAX_PASSES:
+            raise RuntimeError(f"k-means did not converge in {MAX_PASSES} passes")
+        centres = model.clusterCenters()
     rows = [
         (cluster_id, name, *scaling, float(position))
         for cluster_id, centre in enumerate(sorted(map(tuple, centres)))

@@ -21,7 +21,7 @@ from marketmart.sources.warehouse import Warehouse
 MODEL = "daily_factor_returns"
 MIN_RETURNS = 60
 BASIS_WIDTH = 48
-MAX_PASSES = 50
+MAX_PASSES = 1000
 # Iteration ends when a pass adds less than this share to the factors' strength.
 TOLERANCE = 3e-4
 FACTOR_RETURN = {"trade_date": "date", "factor_no": "int", "factor_return": "double"}
@@ -66,6 +66,8 @@ def _strongest_directions(
         before, reached = reached, strengths[-n_factors:].sum()
         if reached - before <= TOLERANCE * reached:
             break
+    else:
+        raise RuntimeError(f"the factors did not converge in {MAX_PASSES} passes")
     real = np.flatnonzero(strengths > 1e-8 * strengths[-1])[-n_factors:]
     scaled = rotation[:, real] / np.sqrt(strengths[real])
     order = np.argsort(-((image @ scaled) ** 2).sum(axis=0))

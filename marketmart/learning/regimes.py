@@ -45,7 +45,9 @@ LABELLED_DAY = {
     "regime": "string",
     "stress_probability": "double",
 }
-EM_STEPS = 30
+MAX_PASSES = 10_000
+# The fit ends when no day's chance of stress moves by more than this.
+TOLERANCE = 1e-6
 # No state's variance may fall below this share of a feature's, so none can own a constant.
 VARIANCE_FLOOR = 0.25
 
@@ -119,13 +121,17 @@ def fit_regimes(features: np.ndarray, votes: np.ndarray) -> RegimeFit:
     overall_mean, overall_variance = moments(np.ones((len(values), 1)))
     chances = np.eye(2)[(values[:, 0] > overall_mean[0, 0]).astype(int)]
     transitions = np.array([[0.95, 0.05], [0.05, 0.95]])
-    for _ in range(EM_STEPS):
+    for _ in range(MAX_PASSES):
         means, variances = moments(chances)
         variances = np.maximum(variances, VARIANCE_FLOOR * overall_variance + 1e-18)
         misfit = (values[:, None] - means) ** 2 / variances + np.log(variances)
         log_likelihood = -0.5 * (misfit * evidence[:, None]).sum(axis=2)
         likelihood = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
-        chances, transitions = _forward_backward(likelihood, transitions)
+        before, (chances, transitions) = chances, _forward_backward(likelihood, transitions)
+        if np.abs(chances - before).max() <= TOLERANCE:
+            break
+    else:
+        raise RuntimeError(f"the regimes did not converge in {MAX_PASSES} passes")
     order = np.argsort(means[:, 0], kind="stable")
     transitions = transitions[np.ix_(order, order)]
     return RegimeFit(means[order], np.sqrt(variances[order]), transitions, chances[:, order])

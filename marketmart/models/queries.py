@@ -8,7 +8,6 @@ from marketmart.ingest.seed import parse_seed
 from marketmart.models import calendar, companies, staging
 from marketmart.operators.rows import latest_n_per_key
 from marketmart.plans.facts import build_fact
-from marketmart.runtime import spread
 from marketmart.sources.catalog import publish_view
 from marketmart.sources.inputs import read_input
 from marketmart.sources.warehouse import Warehouse
@@ -71,8 +70,7 @@ def latest_econ_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staging_view(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    raw = spread(read_input(spark, data_dir, dataset.raw_table))
-    raw.createOrReplaceTempView(dataset.raw_table)
+    read_input(spark, data_dir, dataset.raw_table).createOrReplaceTempView(dataset.raw_table)
     select = staging.staging_view_sql(dataset, dataset.raw_table)
     publish_view(spark, dataset.staging_model, select, temporary=True)
     return spark.table(dataset.staging_model)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketmart.datasets import ECON, STOCKS, Dataset
 from marketmart.operators.rows import dedup_latest
-from marketmart.runtime import fits_broadcast, spread
+from marketmart.runtime import fits_broadcast
 from marketmart.schemas import LOAD_STAMP
 from marketmart.sources.inputs import read_input
 
@@ -21,7 +21,7 @@ def stage(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
     Ties go to the newer extract and then to the greater values, so the choice is repeatable.
     """
-    return dedup_latest(spread(rename_staging_columns(raw, dataset)), dataset.key, list(LOAD_STAMP))
+    return dedup_latest(rename_staging_columns(raw, dataset), dataset.key, list(LOAD_STAMP))
 
 
 def stage_matching(

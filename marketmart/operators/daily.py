@@ -6,6 +6,8 @@ The calendar bounds such a table, at about 37,000 rows a century, whatever the n
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketmart.runtime import broadcast_if_small, materialize
+
 
 def in_day_order(day: str) -> WindowSpec:
     """The window over a whole table that has at most one row per day."""
@@ -13,8 +15,8 @@ def in_day_order(day: str) -> WindowSpec:
 
 
 def join_by_day(rows: DataFrame, daily: DataFrame, day: str, how: str = "inner") -> DataFrame:
-    """Attach a table with at most one row per day without shuffling ``rows``."""
-    return rows.join(F.broadcast(daily), day, how)
+    """Attach a table with at most one row per day by broadcast, if its stored size allows."""
+    return rows.join(broadcast_if_small(materialize(daily)), day, how)
 
 
 def values_as_of(days: DataFrame, changes: DataFrame, day: str) -> DataFrame:

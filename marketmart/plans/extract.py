@@ -12,7 +12,7 @@ from marketmart.datasets import Dataset
 from marketmart.functions.keys import raw_object_key
 from marketmart.ingest.replies import classify, entity_outcomes, run_calendar, summarize_runs
 from marketmart.operators.merge import keep_greatest
-from marketmart.runtime import materialize, spread, together
+from marketmart.runtime import materialize, together
 from marketmart.schemas import RUN_ENTITY
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import BY_RUN_DATE, Warehouse
@@ -77,7 +77,7 @@ def extract_feed(
     replies = responses.where(of_feed & F.col("extract_date").isin(run_dates))
     each_date = F.explode(F.lit(run_dates).cast("array<date>"))
     expected = tracked.where(of_feed).withColumn("extract_date", each_date)
-    outcomes = entity_outcomes(classify(spread(replies)), expected).drop("n_replies")
+    outcomes = entity_outcomes(classify(replies), expected).drop("n_replies")
     succeeded = F.col("outcome") == "succeeded"
 
     entities = materialize(outcomes.where(F.col("outcome") != "untracked"))
@@ -101,5 +101,5 @@ def summarize_extracts(warehouse: Warehouse, responses: DataFrame, tracked: Data
         "extract_date", F.explode("runs")
     )
     table = warehouse.table("audit/run_entities", OUTCOME | {"n_replies": "bigint"})
-    table.replace(entity_outcomes(classify(spread(responses)), expected))
+    table.replace(entity_outcomes(classify(responses), expected))
     return summarize_runs(table.read())

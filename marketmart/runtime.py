@@ -9,7 +9,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,6 @@ from marketmart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 16 * 2**20
-# Inputs in this size range are worth several cores but are read as one or two splits.
-UNSPLIT_INPUT_BYTES = range(2**20, 16 * 2**20)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -107,22 +104,6 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few megabytes out to all cores before costly per-row work.
-
-    Larger inputs have enough splits of their own and are returned as they are.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) not in UNSPLIT_INPUT_BYTES or len(scan.inputFiles()) >= cores:
-        return scan
-    try:
-        position = scan.metadataColumn("_metadata")["row_index"]
-        # Dealing runs of a file's rows is repeatable without the sort that round robin needs.
-        return scan.repartition(cores, F.shiftright(position, 6))
-    except AnalysisException:
-        return scan.repartition(cores)
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps at once and return their results when all have ended."""
     # Each step is wrapped anew, which gives its thread its own copy of the job's properties.

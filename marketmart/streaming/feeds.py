@@ -13,7 +13,7 @@ from marketmart.operators.merge import upsert
 from marketmart.operators.rows import dedup_latest, union_all, without_keys
 from marketmart.operators.series import earlier, so_far
 from marketmart.plans.extract import land_raw_payloads
-from marketmart.runtime import materialize, spread, together
+from marketmart.runtime import materialize, together
 from marketmart.schemas import RUN_ENTITY, TIMESTAMP
 from marketmart.sources.tables import DAY, MONTH, Periods, Table
 from marketmart.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, tracked: DataFram
     passed = F.col("reason") == OK
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        replies = materialize(classify(spread(batch)))
+        replies = materialize(classify(batch))
         labelled = replies.drop("payload").distinct().join(tracked, ENTITY, "left")
         verdicts = materialize(labelled.withColumn("reason", reason))
         sound = replies.where(F.col("status") == OK)

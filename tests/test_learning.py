@@ -292,3 +292,17 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
         ("QUIET", str(days[100]), "return"),
         ("WILD", str(days[50]), "volume"),
     ]
+
+
+@pytest.mark.parametrize(
+    "name, module",
+    [
+        ("risk_profile_clusters", "clusters"),
+        ("statistical_return_factors", "factors"),
+        ("market_regimes", "regimes"),
+    ],
+)
+def test_a_fit_that_has_not_converged_is_refused(spark, sample_data, monkeypatch, name, module):
+    monkeypatch.setattr(f"marketmart.learning.{module}.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        QUERIES[name](spark, str(sample_data / "sf0.01"))

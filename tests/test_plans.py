@@ -30,8 +30,9 @@ def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, odd_dir, plan_o
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
-def test_the_price_fact_folds_copies_before_its_two_shuffles(spark, odd_dir, plan_of):
-    plan = plan_of(full_fact(read_input(spark, odd_dir, "stock_prices"), STOCKS))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_the_price_fact_folds_copies_before_its_two_shuffles(spark, sample_data, plan_of, size):
+    plan = plan_of(full_fact(read_input(spark, str(sample_data / size), "stock_prices"), STOCKS))
     assert plan.count("Exchange") == 2
     assert plan.rindex("Exchange") < plan.index("partial_max")
 
@@ -41,11 +42,18 @@ def test_an_incremental_run_pushes_its_lookback_into_the_scan(spark, odd_dir, pl
     assert "GreaterThanOrEqual(date,2026-04-01)" in plan_of(added, "formatted")
 
 
-def test_the_benchmark_is_picked_out_by_the_scan(spark, odd_dir, plan_of):
+def test_the_benchmark_is_picked_out_by_the_scan(spark, odd_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("marketmart.operators.daily.materialize", lambda rows: rows)
     plan = plan_of(QUERIES["rolling_beta"](spark, odd_dir), "formatted")
     assert "EqualTo(symbol,MKT_ALL)" in plan
 
 
+@pytest.mark.parametrize("name", ["prices_with_macro_asof", "econ_leading_indicators"])
+def test_a_lookup_too_large_to_broadcast_is_not_hinted(spark, odd_dir, plan_of, monkeypatch, name):
+    monkeypatch.setattr("marketmart.runtime.BROADCAST_LIMIT_BYTES", -1)
+    assert "strategy=broadcast" not in plan_of(QUERIES[name](spark, odd_dir), "extended")
+
+
 def test_gaps_are_found_from_two_columns(spark, odd_dir, plan_of):
     plan = plan_of(QUERIES["missing_trading_days"](spark, odd_dir), "formatted")
     assert "ReadSchema: struct<symbol:string,date:date>" in plan

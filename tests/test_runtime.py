@@ -4,7 +4,6 @@ import pytest
 
 from marketmart import runtime
 from marketmart.sources import files
-from marketmart.sources.inputs import read_input
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
@@ -36,13 +35,6 @@ def test_only_small_stored_rows_are_broadcast(spark, monkeypatch):
     assert runtime.broadcast_if_small(stored) is stored
 
 
-def test_only_a_small_unsplit_scan_is_spread(spark, sample_data, monkeypatch):
-    scan = read_input(spark, str(sample_data / "sf0.1"), "stock_prices")
-    assert runtime.spread(scan).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(runtime, "UNSPLIT_INPUT_BYTES", range(1000))
-    assert runtime.spread(scan) is scan
-
-
 def test_concurrent_steps_all_end_before_a_failure_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
