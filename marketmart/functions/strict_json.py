@@ -1,7 +1,7 @@
 """Standard-conforming JSON parsing on top of ``from_json``."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,9 +36,10 @@ def string_member(text: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def quote_numbers(text: Column, name: str) -> Column:
-    """Quote the bare numbers under a key. Spark reads those as doubles, which keep 15 digits."""
-    return F.regexp_replace(text, rf'"{re.escape(name)}"(\s*+:\s*+)({_NUMBER})', f'"{name}"$1"$2"')
+def quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """Quote the bare numbers under some keys. Spark reads those as doubles, with 15 digits."""
+    keys = "|".join(map(re.escape, names))
+    return F.regexp_replace(text, rf'("(?:{keys})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
 
 
 def _parse_exactly_one(text: Column, kind: str) -> Column:

@@ -21,6 +21,7 @@ from marketmart.functions.strict_json import (
     quote_numbers,
     using,
 )
+from marketmart.schemas import BAR_PRICES
 
 INVALID = ("invalid_json", "invalid_entry")
 
@@ -68,13 +69,22 @@ class _Layout:
     member: str
     kind: str
     entries: Callable[[Column], Column]
+    decimal_fields: list[str]
 
 
 _BAR = ", ".join(f"`{field}`: string" for field in BAR_FIELDS.values())
 _LAYOUTS = {
-    STOCKS: _Layout("Time Series (Daily)", f"map<string, struct<{_BAR}>>", _bar_texts),
+    STOCKS: _Layout(
+        "Time Series (Daily)",
+        f"map<string, struct<{_BAR}>>",
+        _bar_texts,
+        [BAR_FIELDS[price] for price in BAR_PRICES],
+    ),
     ECON: _Layout(
-        "observations", "array<struct<date: string, value: string>>", drop_missing_observations
+        "observations",
+        "array<struct<date: string, value: string>>",
+        drop_missing_observations,
+        ["value"],
     ),
 }
 
@@ -122,8 +132,7 @@ def parse_document(body: Column, dataset: Dataset) -> Column:
             ),
         )
 
-    # A price fits a double, but a macro value may have 18 digits.
-    exact = quote_numbers(body, "value") if dataset is ECON else body
+    exact = quote_numbers(body, layout.decimal_fields)
     document = object_with_member(exact, layout.member, layout.kind)
     return using(using(document[layout.member], typed_entries), verdict)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.datasets import ECON, STOCKS, Dataset
-from marketmart.functions.keys import raw_object_key
 from marketmart.ingest import documents, replies
 from marketmart.sources.inputs import input_path, read_input
 from marketmart.sources.raw_zone import scan_raw_zone
@@ -44,11 +43,11 @@ def flatten_econ_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries_of_replies(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     responses = read_input(spark, data_dir, "feed_responses")
-    key = raw_object_key(F.col("dataset"), F.col("extract_date"), F.col("entity_id"))
-    accepted = (
-        replies.classify(responses.where(F.col("dataset") == dataset.name))
-        .where(F.col("status") == replies.OK)
-        .select("response_id", key.alias("object_key"), F.col("payload").alias("body"))
+    unrefused = replies.without_refusals(responses, dataset.name)
+    parsed = unrefused.select(
+        "response_id",
+        F.col("entity_id").alias(dataset.entity),
+        F.inline(F.array(documents.parse_document(F.col("payload"), dataset))),
     )
-    rows = documents.valid_rows(accepted.distinct(), dataset)
-    return rows.select("response_id", dataset.entity, "date", *dataset.raw_values)
+    once = parsed.where(F.col("status") == "ok").dropDuplicates(["response_id"])
+    return once.select("response_id", dataset.entity, F.inline("entries"))

@@ -21,10 +21,7 @@ ERROR_SIGNALS = (
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add each reply's ``status`` and the feed's own ``error_text``. Works on streams too."""
-    http_status = F.col("http_status")
-    status = F.when(http_status.isNull() | http_status.between(400, 599), "http_error").otherwise(
-        using(F.map_keys(object_members(F.col("payload"))), _status_from_keys)
-    )
+    status = F.when(_http_failed(), "http_error").otherwise(_payload_status())
     texts = [
         F.when(
             (F.col("dataset") == dataset) & (F.col("status") == meaning),
@@ -37,6 +34,25 @@ def classify(responses: DataFrame) -> DataFrame:
     return judged.withColumn("error_text", F.coalesce(*texts))
 
 
+def without_refusals(responses: DataFrame, dataset_name: str) -> DataFrame:
+    """A feed's replies that report no failure, for a reader that will parse them anyway.
+
+    Only a payload that may spell an error key is parsed here, so broken JSON can remain.
+    """
+    marks = [key for dataset, key, _, _ in ERROR_SIGNALS if dataset == dataset_name]
+    suspect = F.exists(F.lit([*marks, "\\u"]), lambda mark: F.col("payload").contains(mark))
+    sound = ~_http_failed() & (~suspect | (_payload_status() == OK))
+    return responses.where((F.col("dataset") == dataset_name) & sound)
+
+
+def _http_failed() -> Column:
+    return F.col("http_status").isNull() | F.col("http_status").between(400, 599)
+
+
+def _payload_status() -> Column:
+    return using(F.map_keys(object_members(F.col("payload"))), _status_from_keys)
+
+
 def _status_from_keys(keys: Column) -> Column:
     status = F.when(keys.isNull(), "invalid_json")
     for dataset, key, meaning, _ in ERROR_SIGNALS:

@@ -3,27 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.schemas import COMPANY, ddl
+from marketmart.schemas import COMPANY
 
 HEADER = ",".join(COMPANY)
 
-# Spark's CSV reader forgives an unclosed quote, so a line's shape is checked beforehand.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# Spark's CSV reader forgives an unclosed quote and trims what follows a closed one, so lines are
+# split here. A field is an optional quoted part, and then whatever precedes the next comma.
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(COMPANY) - 1}}}\z"
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
 
 
 def parse_seed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split CSV lines into companies and malformed lines; headers and empty lines are neither.
 
-    Text is kept exactly as written, and an empty field is null whether or not it is quoted.
+    Text is kept exactly as written, also after a closing quote, and an empty field is null whether
+    or not it is quoted.
     """
     line = F.col("line_text")
     records = lines.where(~line.isin("", HEADER))
-    parsed = records.where(line.rlike(_RECORD)).select(
-        F.from_csv(line, ddl(COMPANY), _CSV_OPTIONS).alias("company")
-    )
-    companies = parsed.select(
-        *(F.nullif(F.col("company")[name], F.lit("")).alias(name) for name in COMPANY)
-    )
+    ended = F.concat(line, F.lit(","))
+    parts = [F.regexp_extract_all(ended, F.lit(f"{_FIELD},"), group) for group in (1, 2)]
+    parsed = records.where(line.rlike(_RECORD)).select(F.zip_with(*parts, _value).alias("fields"))
+    companies = parsed.select(*(F.get("fields", n).alias(name) for n, name in enumerate(COMPANY)))
     return companies, records.where(~line.rlike(_RECORD))
+
+
+def _value(quoted: Column, plain: Column) -> Column:
+    text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+    return F.when(text != "", text)

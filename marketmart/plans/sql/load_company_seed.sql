@@ -1,12 +1,16 @@
 WITH split AS (
     SELECT line_text,
-        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS parts
+        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|),', 1) AS parts
     FROM company_csv
     WHERE line_text <> 'symbol,company_name,sector,industry,market_cap_tier'
 ),
 records AS (
     SELECT [
-        nullif(CASE WHEN part LIKE '"%' THEN replace(part[2:-2], '""', '"') ELSE part END, '')
+        nullif(
+            replace(regexp_extract(part, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                || regexp_replace(part, '^"(?:[^"]|"")*"', ''),
+            ''
+        )
         FOR part IN parts
     ] AS fields
     FROM split

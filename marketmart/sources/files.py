@@ -1,11 +1,19 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    name: str
+    is_folder: bool
+    n_bytes: int
+    modified_ms: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -35,11 +43,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def entries(spark: SparkSession, folder: str, unless_count: int | None = None) -> Iterator[Entry]:
+    """What is directly inside a folder; nothing if that is just ``unless_count`` entries."""
+    system, location = _locate(spark, folder)
+    listing = system.listStatus(location)
+    if len(listing) != unless_count:
+        for status in listing:
+            name = status.getPath().getName()
+            yield Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors="replace")
     finally:
         stream.close()
 

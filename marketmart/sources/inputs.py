@@ -1,12 +1,15 @@
 """The input tables: one Parquet file or folder, ``<name>.parquet``, each in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from marketmart.schemas import INPUTS, ddl
 from marketmart.sources import files
 
 # Bounds the work of one micro-batch when a stream starts with a long backlog.
 BYTES_PER_BATCH = 64 * 2**30
+# By default a stream ignores files over a week older than its newest, such as a moved-in backfill.
+MAX_FILE_AGE = "365000d"
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -18,11 +21,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes in files of any age."""
+    return spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table as a stream that reads each of its files once."""
-    reader = spark.readStream.schema(ddl(INPUTS[name]))
+    reader = stream_reader(spark).schema(ddl(INPUTS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -4,21 +4,28 @@ Both come loose, as the files that people and pollers write, or packed as rows o
 large raw zone: listing billions of small files costs more than parsing them.
 """
 
+from collections.abc import Iterator
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from marketmart.runtime import local_frame
+from marketmart.runtime import local_frame, scratch_path
 from marketmart.schemas import INPUTS, ddl
 from marketmart.sources import files
+from marketmart.sources.inputs import stream_reader
+
+SKIPPED_FILE = INPUTS["raw_objects"] | {"modified_at": "timestamp"}
+SKIPPED_CHARS_IN_MEMORY = 32 * 2**20
 
 
 def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Every document under a root as ``object_key``, ``body`` and ``modified_at``.
 
     A root named ``*.parquet`` holds packed documents. Any other root holds loose files at
-    ``raw/<dataset>/<run date>/<entity>.json``, of which Spark passes over those that are empty
-    or whose name starts with ``_`` or ``.``. A missing root is an error; an empty one is not.
+    ``raw/<dataset>/<run date>/<entity>.json``, all of which are read, whatever their name or size.
+    A missing root is an error; an empty one is not.
     """
     if _is_packed(root):
         return spark.read.schema(ddl(INPUTS["raw_objects"])).parquet(root)
@@ -26,12 +33,16 @@ def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(root)
     if not files.exists(spark, f"{root}/raw"):
         return local_frame(spark, [], INPUTS["raw_objects"])
-    return _loose_documents(spark.read, files.qualified(spark, f"{root}/raw"))
+    zone = files.qualified(spark, f"{root}/raw")
+    return _loose_documents(spark.read, zone).union(_skipped_documents(spark, zone))
 
 
 def stream_raw_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Follow a root of loose files. Each is read once, so rewriting one goes unnoticed."""
-    return _loose_documents(spark.readStream, files.qualified(spark, f"{root}/raw"))
+    """Follow a root of loose files. Each is read once, so rewriting one goes unnoticed.
+
+    A stream can't see empty files or names that start with ``_`` or ``.``; land those packed.
+    """
+    return _loose_documents(stream_reader(spark), files.qualified(spark, f"{root}/raw"))
 
 
 def scan_seed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,5 +62,46 @@ def _loose_documents(reader: DataFrameReader | DataStreamReader, folder: str) ->
     )
 
 
+def _skipped_documents(spark: SparkSession, zone: str) -> DataFrame:
+    """The files that Spark's readers pass over, copied to scratch space a batch at a time."""
+    path = scratch_path(spark, "skipped")
+    skipped = _skipped_files(spark, zone)
+    while batch := _next_batch(skipped):
+        local_frame(spark, batch, SKIPPED_FILE).write.parquet(path, mode="append")
+    copied = spark.read.schema(ddl(SKIPPED_FILE)).parquet(path)
+    return copied.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+
+
+def _next_batch(skipped: Iterator[tuple]) -> list[tuple]:
+    batch, n_chars = [], 0
+    for key, body, modified_at in skipped:
+        batch.append((key, body, modified_at))
+        if (n_chars := n_chars + len(key) + len(body)) >= SKIPPED_CHARS_IN_MEMORY:
+            break
+    return batch
+
+
+def _skipped_files(spark: SparkSession, zone: str) -> Iterator[tuple]:
+    """Find empty files and hidden names, searching only folders that hold more than Spark saw."""
+    listed = spark.read.load(zone, format="binaryFile", recursiveFileLookup=True)
+    n_seen = dict(listed.groupBy(F.regexp_replace("path", "/[^/]*$", "")).count().collect())
+    folders = [(zone, False)]
+    while folders:
+        folder, in_hidden = folders.pop()
+        for entry in files.entries(spark, folder, unless_count=n_seen.get(folder)):
+            path, hidden = f"{folder}/{entry.name}", in_hidden or _is_hidden(entry.name)
+            if entry.is_folder:
+                folders.append((path, hidden))
+            elif hidden or entry.n_bytes == 0:
+                modified_at = datetime.fromtimestamp(entry.modified_ms / 1000, UTC)
+                yield "raw" + path.removeprefix(zone), files.read_text(spark, path), modified_at
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark takes a file or folder of this name for something other than data."""
+    is_marker = name.startswith("_") and "=" not in name
+    return is_marker or name.startswith(".") or name.endswith("._COPYING_")
+
+
 def _is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")

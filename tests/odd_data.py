@@ -48,6 +48,7 @@ SEED_LINES = [
     ",Nameless,Tech,Chips,Small",
     " NEW ,Näme,Tech ,Chips,Mid",
     'OPEN,"Quote,Tech,Chips,Small',
+    'TAIL,"Name" Ltd,Tech,Chips,Small',
     "FEW,Fields,Only",
     "MANY,a,b,c,d,e",
     ",,,,",

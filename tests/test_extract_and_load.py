@@ -8,6 +8,7 @@ from marketmart.datasets import STOCKS
 from marketmart.ingest.seed import HEADER
 from marketmart.plans import load
 from marketmart.plans.extract import ExtractReport, extract_feed, outcomes_table
+from marketmart.sources import raw_zone
 from tests.support import frame, price_document, rows_of
 
 RUN = date(2026, 7, 8)
@@ -119,3 +120,21 @@ def test_the_seed_loads_from_a_folder_of_csv_files(warehouse, tmp_path):
         ("B", "Bé", "S", None, "Large"),
     ]
     assert rows_of(load.malformed_lines_table(warehouse).read()) == [("short,line",)]
+
+
+def test_hidden_names_load_and_an_empty_file_is_invalid(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_zone, "SKIPPED_CHARS_IN_MEMORY", 2 * len(GOOD))
+    names = [f"{RUN}/A", f"{RUN}/.INX", f"{RUN}/_B", f"{RUN}/_X=1", "_manual/C", "2026-07-07/D"]
+    for name, body in (dict.fromkeys(names, GOOD) | {f"{RUN}/EMPTY": ""}).items():
+        path = tmp_path / "zone" / "raw" / "stocks" / f"{name}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+    zone = raw_zone.scan_raw_zone(spark, str(tmp_path / "zone"))
+    with pytest.raises(load.InvalidDocuments):
+        load.reload_raw_table(warehouse, STOCKS, zone, strict=True)
+    load.reload_raw_table(warehouse, STOCKS, zone)
+    loaded = warehouse.raw_table(STOCKS).read().groupBy("symbol").count()
+    assert rows_of(loaded) == [(symbol, 2) for symbol in (".INX", "A", "C", "D", "_B", "_X=1")]
+    assert rows_of(load.invalid_files_table(warehouse, STOCKS).read()) == [
+        ("raw/stocks/2026-07-08/EMPTY.json", "invalid_json")
+    ]

@@ -149,3 +149,17 @@ def test_malformed_seed_lines_are_set_apart(spark):
     companies, malformed = parse_seed(lines)
     assert rows_of(companies) == [("a", '5" disk', "c", "d", "e")]
     assert rows_of(malformed, "line_text") == [(line,) for line in sorted(bad)]
+
+
+def test_text_after_a_closing_quote_stays_in_its_field(spark):
+    lines = ['A,"x" ,c,d,e', '"a,""b"c"d,c,d,e,f']
+    companies, _ = parse_seed(frame(spark, "company_csv", list(enumerate(lines))))
+    assert rows_of(companies) == [("A", "x ", "c", "d", "e"), ('a,"bc"d', "c", "d", "e", "f")]
+
+
+def test_bare_prices_keep_every_digit(spark):
+    numerals = ["2.0000499999999999", "99999999.999949999999"]
+    quoted = [price_document({DAY: numeral}) for numeral in numerals]
+    bare = [body.replace(f'"{numeral}"', numeral) for body, numeral in zip(quoted, numerals)]
+    rows = valid_rows(objects(spark, STOCKS, quoted + bare), STOCKS)
+    assert rows_of(rows, "close_price") == [(2,)] * 2 + [(99999999.9999,)] * 2

@@ -66,3 +66,9 @@ def test_documents_are_validated_in_one_scan_without_a_shuffle(spark, odd_dir, p
 
 def test_a_filter_on_the_verdict_does_not_parse_payloads_again(spark, odd_dir, plan_of):
     assert plan_of(QUERIES["feed_outage_streaks"](spark, odd_dir)).count("from_json") == 1
+
+
+def test_flattening_replies_shuffles_no_payload(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["flatten_stock_json"](spark, odd_dir), "formatted")
+    [shuffled] = re.findall(r"\) Exchange\nInput .*", plan)
+    assert "response_id" in shuffled and not re.search("payload|body", shuffled)
