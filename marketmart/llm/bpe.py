@@ -17,8 +17,6 @@ from marketmart.llm.vocabulary import SHORT_WORD_BYTES, Merger, WordSplitter, sp
 from marketmart.runtime import ship_file
 
 LEXICON_WORDS = 100_000
-# Each distinct word of a slice is handled once, so larger slices save work.
-SLICE_BYTES = 8 * 2**20
 PACKED_ID = np.dtype("<u4")
 
 
@@ -37,15 +35,15 @@ class BytePairCodec:
         """How often (``n``) each ``word`` occurs in all texts. Tasks count before they shuffle."""
         splitter = self.splitter
 
+        def in_slice(texts: pa.Array) -> pa.Table:
+            chunks, counts = splitter.chunks(texts)[0].value_counts().flatten()
+            words, offsets = ragged.items_of(splitter.words(chunks))
+            return _summed(words.cast(pa.binary()), np.repeat(counts, np.diff(offsets)))
+
         def count(batches):
             for batch in batches:
-                for run in slices(batch["text"], 4 * SLICE_BYTES):
-                    chunks, counts = splitter.chunks(batch["text"][run])[0].value_counts().flatten()
-                    words, offsets = ragged.items_of(splitter.words(chunks))
-                    seen = pa.table({"word": words, "n": np.repeat(counts, np.diff(offsets))})
-                    sums = seen.group_by("word", use_threads=False).aggregate([("n", "sum")])
-                    counted = {"word": sums["word"].cast(pa.binary()), "n": sums["n_sum"]}
-                    yield from pa.table(counted).to_batches()
+                counted = pa.concat_tables(in_slice(batch[0][run]) for run in slices(batch[0]))
+                yield from _summed(*counted.columns).to_batches()
 
         texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
         counts = texts.mapInArrow(count, "word binary, n bigint")
@@ -61,20 +59,25 @@ class BytePairCodec:
         words = frequent.toArrow()["word"].combine_chunks()
         return compile_transducer(dict(zip(words.tolist(), self.merger.encode(words).tolist())))
 
-    def encode(self, docs: DataFrame, lexicon: bytes, packed: bool = False) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, lexicon: bytes, packed: bool = False, decoded: bool = False
+    ) -> DataFrame:
         """One row per input row, with ``doc_id``, ``n_tokens`` and ``ids``; nothing is shuffled.
 
         The ids are an array, or if ``packed`` little-endian 32-bit integers, as in a training
         shard. A null text has no tokens, and invalid UTF-8 reads as replacement characters.
+        ``decoded`` adds what ``decode`` would, without a second Python worker for each task.
         """
         name = ship_file(docs.sparkSession, "lexicon", lexicon)
 
         def encode_slice(texts: pa.Array) -> list:
             ids = self._ids(texts, Transducer(SparkFiles.get(name)))
-            return [ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids]
+            columns = [ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids]
+            return [*columns, self._texts(columns[1])] if decoded else columns
 
         fields = {"n_tokens": "bigint", "ids": "binary" if packed else "array<int>"}
-        tokens = sliced_function(encode_slice, fields, SLICE_BYTES)(F.make_valid_utf8(whole_text()))
+        fields |= {"decoded": "string"} if decoded else {}
+        tokens = sliced_function(encode_slice, fields)(F.make_valid_utf8(whole_text()))
         return docs.select(document_id(), tokens.alias("tokens")).select("doc_id", "tokens.*")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -106,6 +109,11 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in joined.tolist()], pa.string())
 
 
+def _summed(words: pa.Array, counts: pa.Array) -> pa.Table:
+    by_word = pa.table({"word": words, "n": counts}).group_by("word", use_threads=False)
+    return by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
+
 def _pack(ids: pa.Array) -> pa.Array:
     numbers, offsets = ragged.items_of(ids)
     packed = ragged.as_binary(numbers.to_numpy().astype(PACKED_ID), offsets * PACKED_ID.itemsize)

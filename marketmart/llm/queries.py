@@ -30,8 +30,7 @@ def in_fold(fold: int, n_folds: int) -> Column:
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's packed token ``ids``, with digests of them and of the text that they decode to."""
     codec = BytePairCodec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    decoded = codec.decode(codec.encode(docs, codec.compile_lexicon(docs), packed=True))
-    return decoded.select(
+    return codec.encode(docs, codec.compile_lexicon(docs), packed=True, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -34,11 +34,16 @@ def enclosed(docs: DataFrame, *others: Column) -> DataFrame:
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts or lists that hold about ``size`` bytes or items each."""
+    """Runs of whole texts or lists that hold about ``size`` bytes or items each.
+
+    What a run has freed goes back to the system before the next, as workers outlive their tasks.
+    """
     lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
     run = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
+    for start, end in pairwise([*starts, len(values)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def sliced_function(
