@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmart.datasets import ECON
-from marketmart.functions.dates import month_number
+from marketmart.functions.dates import is_weekend, month_number
 from marketmart.functions.numbers import reading_percent
 from marketmart.operators.rows import dedup_latest, latest_n_per_key
 from marketmart.operators.runs import number_runs
@@ -63,27 +63,34 @@ def revision_bias(econ_indicators: DataFrame) -> DataFrame:
 def release_calendar(econ_indicators: DataFrame, n_recent: int = 5) -> DataFrame:
     """When each series' next reading is due, judging by the spacing and delay of its last ones.
 
-    The delay is the least among them, since history that came with a first load looks late.
+    The delay is the least among them, since history that came with a first load looks late. A due
+    date on a weekend moves to Monday. ``days_overdue`` counts from it to the table's latest load,
+    and a series ``is_stalled`` once that exceeds both its spacing and a week. A series with a
+    single reading has no spacing, and nulls for all that follows from one.
     """
-    day = F.col("date")
+    day, due = F.col("date"), F.expr("date_add(last_date, spacing_days + delay_days)")
+    last_load = econ_indicators.agg(F.max("loaded_at").cast("date")).first()[0]
     arrivals = (
         econ_indicators.dropna(subset=["series_id", "date", "value"])
         .groupBy("series_id", day)
         .agg(F.datediff(F.min("loaded_at").cast("date"), day).alias("delay"))
     )
     spacing = F.datediff(day, F.lag(day).over(along("series_id", "date")))
-    days_ahead = F.col("spacing_days") + F.col("delay_days")
+    on_a_weekday = F.when(is_weekend(due), F.next_day(due, "Mon")).otherwise(due)
+    until = F.greatest(F.lit(last_load).cast("date"), "next_release_due")
     return (
         latest_n_per_key(arrivals, "series_id", "date", n_recent + 1)
         .withColumn("spacing", spacing)
-        .dropna(subset="spacing")
+        .where(F.col("recency") <= n_recent)
         .groupBy("series_id")
         .agg(
             F.max(day).alias("last_date"),
             F.ceil(F.median("spacing")).cast("int").alias("spacing_days"),
             F.min("delay").alias("delay_days"),
         )
-        .withColumn("next_release_due", F.date_add("last_date", days_ahead))
+        .withColumn("next_release_due", on_a_weekday)
+        .withColumn("days_overdue", F.datediff(until, "next_release_due"))
+        .withColumn("is_stalled", F.col("days_overdue") > F.greatest("spacing_days", F.lit(7)))
     )
 
 

@@ -66,7 +66,7 @@ def correlate(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     NaN marks a missing return, and in the result a pair with too few days or a constant side.
     """
     has_x, has_y = (np.isfinite(side).astype(float) for side in (x, y))
-    x0, y0 = np.nan_to_num(x), np.nan_to_num(y)
+    x0, y0 = _centred(x), _centred(y)
     n_days = has_x @ has_y.T
     sum_x, sum_y = x0 @ has_y.T, has_x @ y0.T
     squares_x, squares_y = x0**2 @ has_y.T, has_x @ (y0**2).T
@@ -75,7 +75,7 @@ def correlate(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         result = (x0 @ y0.T - sum_x * sum_y / n_days) / np.sqrt(scatter_x * scatter_y)
     eligible = (n_days >= MIN_COMMON_DAYS) & (squares_x > 0) & (squares_y > 0)
     result[~eligible] = np.nan
-    # Sums of squares cancel where returns hardly vary around their mean; redo those directly.
+    # Sums of squares still cancel if a row is all but flat on just the common days.
     cancelled = (scatter_x < 1e-4 * squares_x) | (scatter_y < 1e-4 * squares_y)
     for i, j in np.argwhere(eligible & cancelled):
         common = np.isfinite(x[i] + y[j])
@@ -85,6 +85,13 @@ def correlate(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.clip(result, -1, 1), n_days.astype(np.int32)
 
 
+def _centred(returns: np.ndarray) -> np.ndarray:
+    """Each row less its mean; zero where it is missing, and throughout if it doesn't vary."""
+    known = np.ma.masked_invalid(returns)
+    varies = known.ptp(axis=1) > 1e-14 * abs(known).max(axis=1)
+    return ((known - known.mean(axis=1, keepdims=True)) * varies[:, None]).filled(0)
+
+
 def _correlate_tiles(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> tuple:
     _, returns = as_matrix(rows, missing=np.nan)
     correlation, n_days = correlate(returns[left], returns[right])
@@ -97,8 +104,7 @@ def _best(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray, n: int) -> pd
     symbols = rows["symbol"].to_numpy()
 
     def best_per_row(correlation, n_days, own, others) -> pd.DataFrame:
-        top = np.argsort(-correlation.round(TIE_PLACES), axis=1, kind="stable")[:, :n]
-        i, j = np.repeat(np.arange(len(own)), top.shape[1]), top.ravel()
+        i, j = np.nonzero(_greatest(np.nan_to_num(correlation.round(TIE_PLACES), nan=-2), n))
         pairs = {"symbol": symbols[own[i]], "peer": symbols[others[j]]}
         return pd.DataFrame(pairs | {"n_days": n_days[i, j], "correlation": correlation[i, j]})
 
@@ -109,6 +115,15 @@ def _best(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray, n: int) -> pd
     return pd.concat(sides).dropna().assign(industry=rows["industry"][0])
 
 
+def _greatest(values: np.ndarray, n: int) -> np.ndarray:
+    """Mark the ``n`` greatest of each row, the leftmost among equals, without sorting it."""
+    if values.shape[1] <= n:
+        return np.ones(values.shape, bool)
+    cut = np.partition(values, -n, axis=1)[:, [-n]]
+    above, tied = values > cut, values == cut
+    return above | (tied & (tied.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
+
+
 def _spanning_edges(
     rows: pd.DataFrame, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> pd.DataFrame:

@@ -7,6 +7,7 @@ from marketmart.analytics.returns import by_symbol
 from marketmart.datasets import STOCKS
 from marketmart.operators.series import earlier
 from marketmart.runtime import materialize
+from marketmart.schemas import BAR_PRICES
 from marketmart.sources.warehouse import Warehouse
 
 MODEL = "normal_bars"
@@ -15,6 +16,8 @@ MODEL = "normal_bars"
 USUAL_SPREAD = {"return": 0.02, "gap": 0.01, "range": 0.01, "volume": 0.4}
 PRIOR_BARS = 10
 VOLUME_BARS = 20
+FAR_NEARER = 4
+IMPOSSIBLE_SCORE = 1000.0
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 NORMAL_BAR = {"symbol": "string"} | {
@@ -25,17 +28,28 @@ NORMAL_BAR = {"symbol": "string"} | {
 def bar_features(bars: DataFrame) -> DataFrame:
     """In logarithms: the return, the overnight gap, the day's range and volume against its past.
 
-    A feature is null where its prices are missing or not positive.
+    A feature is null where its prices are missing or not positive. A bar is ``impossible`` if a
+    price is not positive, its volume is negative or its high lies below its low.
+
+    A bar that comes back from a bad tick is sound. So one that is far nearer to the median of the
+    last three closes than to the very last is measured from that median.
     """
-    close, volume = F.col("log_close"), F.col("log_volume")
-    previous = F.last(close, True).over(earlier(by_symbol()))
+    close, volume, last = F.col("log_close"), F.col("log_volume"), F.col("last_close")
+    second = F.lag(last).over(by_symbol())
+    third = F.coalesce(F.lag(last, 2).over(by_symbol()), second)
+    median = F.greatest(F.least(last, second), F.least(F.greatest(last, second), third))
+    level = F.coalesce(close, F.log("open_price"))
+    comes_back = FAR_NEARER * F.abs(level - median) < F.abs(level - last)
+    previous = F.when(comes_back, median).otherwise(last)
+    flaws = [F.least(*BAR_PRICES) <= 0, F.col("volume") < 0, F.expr("high_price < low_price")]
     logged = bars.withColumns({"log_close": F.log("close_price"), "log_volume": F.log1p("volume")})
-    return logged.select(
+    return logged.withColumn("last_close", F.last(close, True).over(earlier(by_symbol()))).select(
         *STOCKS.key,
         (close - previous).alias("return"),
         (F.log("open_price") - previous).alias("gap"),
         (F.log("high_price") - F.log("low_price")).alias("range"),
         (volume - F.avg(volume).over(by_symbol().rowsBetween(-VOLUME_BARS, -1))).alias("volume"),
+        F.greatest(*flaws, F.lit(False)).alias("impossible"),
     )
 
 
@@ -43,7 +57,8 @@ def score_bars(warehouse: Warehouse, bars: DataFrame, threshold: float = 8.0) ->
     """Learn each symbol's normal bar from quartiles, which outliers can't move, and score all.
 
     ``<feature>_z`` is the distance from the median in robust deviations. ``anomaly_score`` is the
-    length of those that are known, and ``main_cause`` names the greatest for an anomaly.
+    length of those that are known, and ``main_cause`` names the greatest for an anomaly. An
+    impossible bar scores at least 1,000.
     """
     features = materialize(bar_features(bars))
     normal = warehouse.table(f"models/{MODEL}", NORMAL_BAR)
@@ -54,6 +69,7 @@ def score_bars(warehouse: Warehouse, bars: DataFrame, threshold: float = 8.0) ->
         for name in USUAL_SPREAD
     }
     sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(0.0)) for name in USUAL_SPREAD}
+    sizes["impossible"] = F.col("impossible").cast("int") * IMPOSSIBLE_SCORE
     greatest = F.greatest(*sizes.values())
     cause = F.coalesce(*(F.when(size == greatest, name) for name, size in sizes.items()))
     return (

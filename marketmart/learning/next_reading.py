@@ -1,5 +1,6 @@
 """One-step forecasts for every macro series, each by its own autoregression of changes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -26,22 +27,30 @@ CANDIDATES = [
 ]
 
 
-def fit_changes(changes: np.ndarray) -> np.ndarray:
-    """Weights for the drift and each of ``LAGS``, from the candidate with the best BIC.
+def fit_changes(histories: Sequence[np.ndarray]) -> np.ndarray:
+    """Per series, weights for the drift and each of ``LAGS``, from the candidate with the best BIC.
 
     The empty candidate is the no-change forecast, so a series must earn every term.
     """
-    start, terms = max(LAGS), (0, *LAGS)
-    target, n = changes[start:], len(changes) - start
-    unit = np.abs(changes).mean() or 1.0
-    design = np.column_stack([np.ones(n), *(changes[start - lag : -lag] / unit for lag in LAGS)])
+    terms, lengths = (0, *LAGS), np.array([len(changes) for changes in histories])
+    changes, series = np.concatenate(histories), np.repeat(np.arange(len(lengths)), lengths)
+    unit = np.bincount(series, np.abs(changes)) / lengths
+    unit[unit == 0] = 1
+    scaled = changes / unit[series]
+    fitted = np.flatnonzero(series[max(LAGS) :] == series[: -max(LAGS)]) + max(LAGS)
+    columns = [np.ones(len(fitted)), *(scaled[fitted - lag] for lag in LAGS), scaled[fitted]]
+    series = series[fitted]
+    products = np.array([[np.bincount(series, a * b) for a in columns] for b in columns]).T
+    design, target, n = products[:, None, :-1, :-1], products[:, None, :-1, -1:], products[:, :1, 0]
     # All candidates are solved at once, with the terms that each leaves out masked to zero.
-    masks = np.array([[term in candidate for term in terms] for candidate in CANDIDATES])
-    systems = (design.T @ design) * masks[:, None, :] * masks[:, :, None] + 0.1 * np.eye(len(terms))
-    weights = np.linalg.solve(systems, (masks * (design.T @ target / unit))[..., None])[..., 0]
-    errors = ((target / unit - weights @ design.T) ** 2).mean(axis=1)
-    best = weights[np.argmin(n * np.log(errors + 1e-12) + masks.sum(axis=1) * np.log(n))]
-    return best * [unit, *[1] * len(LAGS)]
+    masks = np.array([[[term in candidate] for term in terms] for candidate in CANDIDATES])
+    weights = np.linalg.solve(design * masks * masks.mT + 0.1 * np.eye(len(terms)), masks * target)
+    explained = (weights.mT @ (2 * target - design @ weights))[..., 0, 0]
+    errors = np.maximum(products[:, -1:, -1] - explained, 0) / n
+    best = np.argmin(n * np.log(errors + 1e-12) + masks.sum(axis=(1, 2)) * np.log(n), axis=1)
+    chosen = weights[np.arange(len(best)), best, :, 0]
+    chosen[:, 0] *= unit
+    return chosen
 
 
 def forecast_readings(warehouse: Warehouse, readings: DataFrame, first_scored: date) -> DataFrame:
@@ -56,7 +65,7 @@ def forecast_readings(warehouse: Warehouse, readings: DataFrame, first_scored: d
 
     @F.pandas_udf("array<double>")
     def fitted(histories: pd.Series) -> pd.Series:
-        return histories.map(fit_changes)
+        return pd.Series(list(fit_changes(histories.tolist())))
 
     models = warehouse.table(f"models/{MODEL}", {"series_id": "string", "weights": "array<double>"})
     models.replace(

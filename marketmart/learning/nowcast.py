@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from marketmart.analytics.point_in_time import with_known_day
 from marketmart.functions.numbers import clip
 from marketmart.learning.store import report_quality
-from marketmart.operators.daily import in_day_order, join_by_day
+from marketmart.operators.daily import in_day_order
 from marketmart.operators.rows import dedup_latest
 from marketmart.operators.series import along, so_far
-from marketmart.runtime import broadcast_if_small, estimated_bytes, materialize
+from marketmart.runtime import broadcast_if_small, materialize
 from marketmart.schemas import LOAD_STAMP
 from marketmart.sources.warehouse import Warehouse
 
 MODEL = "output_nowcast"
 MIN_QUARTERS = 8
-BYTES_PER_TASK = 64 * 2**20
 DAYS_PER_QUARTER = 365.25 / 4
 # A series that implies more surprise growth than this has a bad reading.
 LARGEST_NEWS = 0.25
@@ -38,84 +37,122 @@ BRIDGE = {
 
 def nowcast(warehouse: Warehouse, econ_indicators: DataFrame, target: str) -> DataFrame:
     """One row per day from the first release of the quarterly ``target`` to the last load."""
-    beliefs = materialize(_beliefs(econ_indicators))
+    last_day = F.lit(econ_indicators.agg(F.max("loaded_at").cast("date")).first()[0]).cast("date")
+    beliefs = materialize(_beliefs(econ_indicators, last_day))
     is_target = F.col("series_id") == target
     output = beliefs.where(is_target & (F.col("value") > 0))
-    releases = [day for (day,) in output.select("known_day").distinct().collect()]
-    last_day = F.lit(beliefs.agg(F.max("last_loaded_day")).first()[0]).cast("date")
+    release_days = sorted(day for (day,) in output.select("known_day").distinct().collect())
+    releases = F.lit(release_days).cast("array<date>")
 
-    growth = materialize(_quarters(output.withColumn("value", F.log("value")), releases))
+    in_logs = output.withColumn("value", F.log("value").cast("decimal(18,15)"))
+    growth = materialize(_quarters(_quarter_states(in_logs, releases), releases))
     bases = growth.groupBy("release").agg(
         F.max("quarter").alias("base_quarter"),
         F.exp(F.max_by("level", "quarter")).alias("base_value"),
         F.coalesce(F.avg("change"), F.lit(0.0)).alias("usual_growth"),
     )
-    days = materialize(_each_day_until_next(bases, "release", in_day_order("release"), last_day))
+    spans = materialize(_until_next(bases, "release", in_day_order("release"), last_day))
+    days = spans.withColumn("as_of_date", F.explode(F.sequence("release", "until")))
 
     indicators = beliefs.where(~is_target)
     bridges = warehouse.table(f"models/{MODEL}", BRIDGE)
-    bridges.replace(_fit_bridges(_quarters(indicators, releases), growth))
-    news = _pooled_news(_newest_readings(indicators, last_day), days, bridges.read())
+    usable = _of_usable_series(_quarter_states(indicators, releases))
+    bridges.replace(_fit_bridges(_quarters(usable, releases), growth))
+    fitted = indicators.join(bridges.read().select("series_id").distinct(), "series_id", "semi")
+    changes = _news_changes(_newest_readings(fitted, last_day), releases, spans, bridges.read())
 
+    def pooled(name: str) -> Column:
+        return F.sum(name).over(so_far(along("release", "as_of_date")))
+
+    news = F.try_divide(pooled("weighted_news"), pooled("weight"))
     quarter = F.trunc("as_of_date", "quarter")
     quarters_on = F.months_between(quarter, "base_quarter") / 3
     trend = F.col("base_value") * F.exp(F.col("usual_growth") * quarters_on)
     estimates = materialize(
-        days.join(news, "as_of_date", "left").select(
+        days.join(changes, "as_of_date", "left").select(
             "as_of_date",
             quarter.alias("quarter_start"),
             "base_quarter",
-            F.coalesce("n_series", F.lit(0)).alias("n_series"),
+            F.coalesce(pooled("n_series"), F.lit(0)).alias("n_series"),
             trend.alias("trend_value"),
-            (trend * F.exp(F.coalesce("news", F.lit(0.0)))).alias("nowcast_value"),
+            (trend * F.exp(F.coalesce(news, F.lit(0.0)))).alias("nowcast_value"),
         )
     )
     report_quality(warehouse, MODEL, _errors(estimates, output))
     return estimates
 
 
-def _beliefs(econ_indicators: DataFrame) -> DataFrame:
-    """Each value of each observation, held from ``known_day`` until ``replaced_on``."""
+def _beliefs(econ_indicators: DataFrame, last_day: Column) -> DataFrame:
+    """Each value of each observation, held from ``known_day`` until ``replaced_on``.
+
+    An observation dated after the last load is not known yet.
+    """
     key = ["series_id", "date"]
-    daily = dedup_latest(with_known_day(econ_indicators), [*key, "known_day"], list(LOAD_STAMP))
+    known = with_known_day(econ_indicators).where(F.col("known_day") <= last_day)
     in_order = Window.partitionBy(*key).orderBy("known_day")
     return (
-        daily.withColumn("is_news", ~F.col("value").eqNullSafe(F.lag("value").over(in_order)))
-        .withColumn("last_loaded_day", F.max("known_day").over(Window.partitionBy(*key)))
+        dedup_latest(known, [*key, "known_day"], list(LOAD_STAMP))
+        .withColumn("is_news", ~F.col("value").eqNullSafe(F.lag("value").over(in_order)))
         .where("is_news")
-        .select(
-            *key,
-            F.col("value").cast("double"),
-            "known_day",
-            "last_loaded_day",
-            F.lead("known_day").over(in_order).alias("replaced_on"),
-        )
+        .select(*key, "value", "known_day", F.lead("known_day").over(in_order).alias("replaced_on"))
     )
 
 
-def _quarters(beliefs: DataFrame, releases: list) -> DataFrame:
-    """Each series' quarterly means as they were known at each release, and their changes."""
+def _n_before(releases: Column, day: Column) -> Column:
+    return F.size(F.filter(releases, lambda release: release < day))
+
+
+def _quarter_states(beliefs: DataFrame, releases: Column) -> DataFrame:
+    """Each series' quarterly sums as known from the release at place ``first`` through ``last``.
+
+    A belief enters the exact sums once and leaves them once, however many releases it spans.
+    """
+    events = beliefs.selectExpr("*", "stack(2, known_day, 1, replaced_on, -1) AS (day, sign)")
+    key, sign = ["series_id", "quarter"], F.col("sign")
+    terms = {
+        "total": F.when(sign > 0, F.col("value")).otherwise(-F.col("value")),
+        "day_total": sign * F.unix_date("date"),
+        "n_readings": sign,
+    }
+    in_order = Window.partitionBy(*key).orderBy("first")
+    return (
+        events.dropna(subset="day")
+        .withColumn("quarter", F.trunc("date", "quarter"))
+        .groupBy(*key, _n_before(releases, F.col("day")).alias("first"))
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        .repartition("series_id")
+        .withColumns({name: F.sum(name).over(so_far(in_order)) for name in terms})
+        .withColumn("last", F.coalesce(F.lead("first").over(in_order), F.size(releases)) - 1)
+        .where("n_readings > 0 AND first <= last")
+    )
+
 
-    def held_on(day: Column) -> Column:
-        still_held = F.isnull("replaced_on") | (day < F.col("replaced_on"))
-        return (day >= F.col("known_day")) & still_held
+def _of_usable_series(states: DataFrame) -> DataFrame:
+    """Leave out the series that are too short or too slow for a bridge at any release."""
+    series = Window.partitionBy("series_id")
+    is_long = F.size(F.collect_set("quarter").over(series)) > MIN_QUARTERS
+    is_fast = F.max("n_readings").over(series) >= 2
+    return states.withColumn("usable", is_long & is_fast).where("usable")
 
+
+def _quarters(states: DataFrame, releases: Column) -> DataFrame:
+    """Each series' quarterly means as they were known at each release, and their changes."""
     in_order = Window.partitionBy("series_id", "release").orderBy("quarter")
     follows = F.add_months(F.lag("quarter").over(in_order), 3) == F.col("quarter")
-    # The rows multiply after this shuffle, so its small size must not decide the task count.
-    cores = beliefs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, estimated_bytes(beliefs) * len(releases) // BYTES_PER_TASK)
-    return (
-        beliefs.repartition(n_tasks, "series_id")
-        .withColumn("release", F.explode(F.filter(F.lit(releases).cast("array<date>"), held_on)))
-        .groupBy("series_id", "release", F.trunc("date", "quarter").alias("quarter"))
-        .agg(
-            F.avg("value").alias("level"),
-            F.avg(F.unix_date("date")).alias("mean_day"),
-            F.count("*").alias("n_readings"),
-        )
-        .withColumn("change", F.when(follows, F.col("level") - F.lag("level").over(in_order)))
+    means = states.select(
+        "series_id",
+        "quarter",
+        "n_readings",
+        (F.col("total").cast("double") / F.col("n_readings")).alias("level"),
+        (F.col("day_total") / F.col("n_readings")).alias("mean_day"),
+        F.explode(_from_through(releases, F.col("first"), F.col("last"))).alias("release"),
     )
+    change = F.when(follows, F.col("level") - F.lag("level").over(in_order))
+    return means.withColumn("change", change)
+
+
+def _from_through(releases: Column, first: Column, last: Column) -> Column:
+    return F.slice(releases, first + 1, last - first + 1)
 
 
 def _fit_bridges(quarters: DataFrame, growth: DataFrame) -> DataFrame:
@@ -139,40 +176,51 @@ def _fit_bridges(quarters: DataFrame, growth: DataFrame) -> DataFrame:
 
 
 def _newest_readings(beliefs: DataFrame, last_day: Column) -> DataFrame:
-    """Per series and ``as_of_date``, the date and value of the newest reading known."""
+    """Each series' newest reading, as it stood from ``known_day`` through ``newest_until``."""
     in_order = along("series_id", "known_day")
     arrivals = (
         beliefs.groupBy("series_id", "known_day")
         .agg(F.max(F.struct("date", "known_day", "value")).alias("arrived"))
         .withColumn("newest", F.max("arrived").over(so_far(in_order)))
     )
-    days = _each_day_until_next(arrivals, "known_day", in_order, last_day)
-    return days.select("series_id", "as_of_date", "newest.date", "newest.value")
+    return _until_next(arrivals, "known_day", in_order, last_day).selectExpr(
+        "series_id", "known_day", "until AS newest_until", "newest.date", "newest.value"
+    )
 
 
-def _pooled_news(readings: DataFrame, days: DataFrame, bridges: DataFrame) -> DataFrame:
-    """Per day, the growth beyond the usual that readings after the base quarter imply."""
+def _news_changes(
+    readings: DataFrame, releases: Column, spans: DataFrame, bridges: DataFrame
+) -> DataFrame:
+    """Per day, what changes in the pool of estimates that the latest release began.
+
+    A reading after the base quarter implies some growth beyond the usual. That stays the same until
+    the next reading or release, so a series has a row per change, not per day.
+    """
+    first = _n_before(releases, F.date_add("known_day", 1)) - 1
+    last = _n_before(releases, F.date_add("newest_until", 1)) - 1
+    in_force = _from_through(releases, F.greatest(first, F.lit(0)), last)
     elapsed = (F.unix_date("date") - F.col("base_day")) / DAYS_PER_QUARTER
     surprise = F.col("value") - F.col("base_level") - F.col("usual_change") * elapsed
-    implied = clip(F.col("slope") * surprise, LARGEST_NEWS)
+    before = F.lag("implied").over(Window.partitionBy("series_id", "release").orderBy("known_day"))
     return (
-        join_by_day(readings, days, "as_of_date")
+        readings.withColumn("release", F.explode(in_force))
+        .join(broadcast_if_small(spans), "release")
         .where(F.col("date") >= F.add_months("base_quarter", 3))
         .join(bridges, ["series_id", "release"])
-        .groupBy("as_of_date")
+        .withColumn("implied", clip(F.col("slope") * surprise, LARGEST_NEWS))
+        .withColumn("before", before)
+        .groupBy(F.greatest("known_day", "release").alias("as_of_date"))
         .agg(
-            F.count("*").alias("n_series"),
-            F.try_divide(F.sum(F.col("weight") * implied), F.sum("weight")).alias("news"),
+            F.expr("count_if(before IS NULL) AS n_series"),
+            F.expr("sum(weight) FILTER (WHERE before IS NULL) AS weight"),
+            F.expr("sum(weight * (implied - coalesce(before, 0))) AS weighted_news"),
         )
     )
 
 
-def _each_day_until_next(
-    rows: DataFrame, start: str, in_order: WindowSpec, last_day: Column
-) -> DataFrame:
+def _until_next(rows: DataFrame, start: str, in_order: WindowSpec, last_day: Column) -> DataFrame:
     until = F.coalesce(F.date_sub(F.lead(start).over(in_order), 1), last_day)
-    spans = rows.withColumn("until", until)
-    return spans.withColumn("as_of_date", F.explode(F.sequence(start, "until")))
+    return rows.withColumn("until", until)
 
 
 def _errors(estimates: DataFrame, output: DataFrame) -> dict[str, float | None]:

@@ -1,5 +1,9 @@
 """A symbol's sector, inferred from which sector's daily moves it shares."""
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,11 +12,13 @@ from marketmart.datasets import STOCKS
 from marketmart.functions.numbers import clip, repeatable_mean
 from marketmart.learning.store import report_quality
 from marketmart.operators.daily import join_by_day
-from marketmart.runtime import broadcast_if_small, materialize
+from marketmart.runtime import materialize
 from marketmart.sources.warehouse import Warehouse
 
 MODEL = "company_sector"
 MIN_RETURNS = 60
+# About this many daily values of symbols, and as many of sectors, meet in one task.
+BLOCK_CELLS = 500_000
 PROFILE = {"sector": "string", "trade_date": "date", "total": "bigint", "n_symbols": "bigint"}
 
 
@@ -32,18 +38,7 @@ def infer_sectors(warehouse: Warehouse, priced: DataFrame, companies: DataFrame)
         .agg(F.sum("move").alias("total"), F.count("*").alias("n_symbols"))
     )
 
-    is_own = F.col("sector").eqNullSafe(F.col("known_sector")).cast("int")
-    n_others = F.col("n_symbols") - is_own
-    others = ((F.col("total") - is_own * F.col("move")) / F.sqrt(n_others)).cast("bigint")
-    fit = F.try_divide(F.sum(F.col("move") * others), F.sqrt(F.sum(others * others)))
-    closest = (
-        moves.join(broadcast_if_small(profiles.read()), "trade_date")
-        .where(n_others > 0)
-        .groupBy("symbol", "sector")
-        .agg(fit.alias("fit"))
-        .groupBy("symbol")
-        .agg(F.max(F.struct("fit", "sector"))["sector"].alias("closest"))
-    )
+    closest = _closest_sectors(moves, profiles.read())
     symbols = materialize(moves.select(*labels.columns).distinct().join(closest, "symbol", "left"))
     predicted = F.coalesce("closest", _commonest_among_others(symbols)).alias("predicted_sector")
     result = symbols.select(*labels.columns, predicted)
@@ -52,6 +47,54 @@ def infer_sectors(warehouse: Warehouse, priced: DataFrame, companies: DataFrame)
     return result
 
 
+def _closest_sectors(moves: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Multiply blocks of symbols by blocks of sectors, so that no bar is paired with a sector."""
+    n_symbol_blocks = max(1, math.ceil(moves.count() / BLOCK_CELLS))
+    n_sector_blocks = max(1, math.ceil(profiles.count() / BLOCK_CELLS))
+
+    def tiles(rows: DataFrame, owner: list[str], n_own: int, n_other: int) -> DataFrame:
+        cells = rows.withColumn("trade_date", F.unix_date("trade_date"))
+        arrays = [F.collect_list(name).alias(name) for name in cells.columns if name not in owner]
+        vectors = cells.groupBy(*owner).agg(*arrays)
+        own = F.pmod(F.hash(owner[0]), n_own).alias("own")
+        return vectors.select("*", own, F.expr(f"explode(sequence(0, {n_other - 1})) AS other"))
+
+    symbols = tiles(moves, ["symbol", "known_sector"], n_symbol_blocks, n_sector_blocks)
+    sectors = tiles(profiles, ["sector"], n_sector_blocks, n_symbol_blocks)
+    paired = symbols.groupBy("own", "other").cogroup(sectors.groupBy("other", "own"))
+    best = paired.applyInPandas(_best_in_tile, "symbol string, sector string, fit double")
+    return best.groupBy("symbol").agg(F.max(F.struct("fit", "sector"))["sector"].alias("closest"))
+
+
+def _best_in_tile(symbols: pd.DataFrame, sectors: pd.DataFrame) -> pd.DataFrame:
+    """Each symbol's best fit among the sectors in which another symbol shares a day with it."""
+    best = pd.DataFrame({"symbol": symbols["symbol"], "sector": None, "fit": -np.inf})
+    if symbols.empty:
+        return best
+    days, column = np.unique(np.concatenate(symbols["trade_date"].tolist()), return_inverse=True)
+    row = np.repeat(np.arange(len(symbols)), symbols["trade_date"].map(len))
+    moves, traded = np.zeros((2, len(symbols), len(days)), np.int64)
+    moves[row, column], traded[row, column] = np.concatenate(symbols["move"].tolist()), 1
+    for profile in sectors.sort_values("sector").itertuples():
+        _, here, there = np.intersect1d(days, profile.trade_date, return_indices=True)
+        total, n_symbols = np.zeros((2, len(days)), np.int64)
+        total[here], n_symbols[here] = profile.total[there], profile.n_symbols[there]
+        fit = _fits(moves, traded, total, n_symbols)
+        own = (symbols["known_sector"] == profile.sector).to_numpy()
+        fit[own] = _fits(moves[own], traded[own], total - moves[own], n_symbols - 1)
+        better = fit >= best["fit"].to_numpy()
+        best.loc[better, "sector"], best.loc[better, "fit"] = profile.sector, fit[better]
+    return best.dropna(subset="sector")
+
+
+def _fits(moves: np.ndarray, traded: np.ndarray, total: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How well each row's moves match the total of ``n`` others; NaN without a shared day."""
+    others = (total / np.sqrt(np.maximum(n, 1))).astype(np.int64) * (n > 0)
+    length = np.sqrt(np.einsum("...d,...d", traded, others**2))
+    fit = np.einsum("...d,...d", moves, others) / np.maximum(length, 1)
+    return np.select([length > 0, traded @ (n > 0) > 0], [fit, -np.inf], np.nan)
+
+
 def _market_neutral_moves(priced: DataFrame) -> DataFrame:
     """Returns less the symbol's share of the market's, in thousandths of their deviation."""
     returns = materialize(

@@ -13,6 +13,9 @@ from marketmart.operators.rows import union_all
 from marketmart.operators.series import whole
 from marketmart.schemas import BAR_PRICES, LOAD_STAMP
 
+# Spaces of any kind, control characters such as tabs, and invisible marks.
+PADDING = r"[\p{Z}\p{Cc}\p{Cf}]+"
+
 
 def daily_load_counts(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per day of loading: rows, distinct keys, and keys that no earlier day had brought."""
@@ -110,7 +113,10 @@ def arrival_delays(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def likely_intended(untracked: DataFrame, dataset: Dataset, tracked: DataFrame) -> DataFrame:
-    """The untracked entities that become a tracked one when trimmed and put in upper case."""
-    universe = tracked.where(F.col("dataset") == dataset.name).selectExpr("entity_id AS tracked_id")
-    tidied = untracked.withColumn("tracked_id", F.upper(F.trim("entity_id")))
-    return tidied.join(universe, "tracked_id").select("entity_id", "tracked_id", "fact_rows")
+    """Each untracked entity with the tracked ones that it equals apart from case and padding."""
+    unpadded = F.regexp_replace("entity_id", f"^{PADDING}|{PADDING}$", "")
+    tidy = F.upper(F.lower(unpadded)).alias("tidy")
+    universe = tracked.where(F.col("dataset") == dataset.name)
+    universe = universe.select(tidy, F.col("entity_id").alias("tracked_id"))
+    matched = untracked.select("*", tidy).join(universe, "tidy")
+    return matched.select("entity_id", "tracked_id", "fact_rows")

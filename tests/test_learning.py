@@ -22,11 +22,13 @@ from marketmart.learning.store import quality_table
 from marketmart.models.companies import current_companies
 from marketmart.models.staging import read_priced_bars, read_readings
 from marketmart.registry import QUERIES
+from marketmart.schemas import BAR_PRICES, BAR_VALUES
 from marketmart.sources.inputs import read_input
 from tests.support import (
     assert_same_rows,
     bar,
     expected,
+    observation,
     return_matrix,
     rows_of,
     weekdays,
@@ -143,8 +145,14 @@ def test_reading_forecasts_cover_long_series_and_are_blind_to_their_reading(
 
 
 def test_reading_forecasts_beat_no_change(spark, warehouse, large_dir):
-    next_reading.forecast_readings(warehouse, read_readings(spark, large_dir), date(2025, 7, 1))
-    assert quality(warehouse, next_reading.MODEL)["mean_error_ratio"] < 0.9
+    readings = read_readings(spark, large_dir)
+    scored = next_reading.forecast_readings(warehouse, readings, date(2025, 7, 1)).toPandas()
+    guesses = scored[["forecast_value", "prev_value"]].astype(float)
+    misses = guesses.sub(scored.observation_value.astype(float), axis=0).abs()
+    errors = misses.groupby(scored.series_id).sum().query("prev_value > 0")
+    ratio = (errors.forecast_value / errors.prev_value).clip(upper=2).mean()
+    assert ratio < 0.9
+    assert quality(warehouse, next_reading.MODEL)["mean_error_ratio"] == pytest.approx(ratio)
 
 
 def test_most_sectors_are_inferred_rightly(spark, large_dir):
@@ -260,9 +268,27 @@ def test_regimes_persist_and_stress_is_the_more_turbulent(spark, large_dir):
 
 
 def test_the_nowcast_beats_the_trend(spark, warehouse, large_dir):
-    nowcast.nowcast(warehouse, read_input(spark, large_dir, "econ_indicators"), "OUTPUT_Q")
-    errors = quality(warehouse, nowcast.MODEL)
+    econ = read_input(spark, large_dir, "econ_indicators")
+    days = nowcast.nowcast(warehouse, econ, "OUTPUT_Q").toPandas()
+    final = expected("readings", large_dir).to_pandas().query("series_id == 'OUTPUT_Q'")
+    actual = days.quarter_start.map(final.set_index("observation_date").observation_value)
+    errors = {
+        f"{name}_error": (days[f"{name}_value"] / actual.astype(float) - 1).abs().mean()
+        for name in ("nowcast", "trend")
+    }
     assert errors["nowcast_error"] < 0.7 * errors["trend_error"]
+    assert quality(warehouse, nowcast.MODEL) == pytest.approx(errors)
+
+
+def test_a_misdated_reading_adds_no_day_to_the_nowcast(spark, tmp_path):
+    readings = [
+        observation("OUTPUT_Q", "2025-10-01", 100, "2026-01-28 18:00"),
+        observation("OUTPUT_Q", "2206-01-01", 100, "2026-01-29 18:00"),
+        observation("OTHER", "2206-01-05", 1, "2026-01-30 18:00"),
+    ]
+    days = QUERIES["output_nowcast"](spark, write_inputs(tmp_path, econ_indicators=readings))
+    wanted = [(f"2026-01-{day}", pytest.approx(100)) for day in (28, 29, 30)]
+    assert rows_of(days, "as_of_date", "nowcast_value") == wanted
 
 
 def test_a_nowcast_is_blind_to_later_loads(spark, warehouse, data_dir):
@@ -286,14 +312,38 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
             volume = int(rng.lognormvariate(10, 0.3)) * (300 if (symbol, n) == ("WILD", 50) else 1)
             rows.append(bar(symbol, day, close, open=opening, volume=volume))
     rows += [bar("ODD", days[0], None, volume=None), bar("ODD", days[1], -1, volume=-7)]
+    rows += [bar("TICK", day, 500 if day == days[30] else 50, open=50) for day in days[:40]]
     scored = QUERIES["bar_anomaly_scores"](spark, write_inputs(tmp_path, stock_prices=rows))
     assert scored.where("anomaly_score BETWEEN 0 AND 1e6").count() == len(rows)
     assert rows_of(scored.where("is_anomaly"), *BAR_KEY, "main_cause") == [
+        ("ODD", str(days[1]), "impossible"),
         ("QUIET", str(days[100]), "return"),
+        ("TICK", str(days[30]), "return"),
         ("WILD", str(days[50]), "volume"),
     ]
 
 
+def test_impossible_bars_and_bad_ticks_of_the_sample_are_flagged(spark, large_dir):
+    scored = QUERIES["bar_anomaly_scores"](spark, large_dir).toArrow()
+    in_order = [(name, "ascending") for name in BAR_KEY]
+    bars = scored.join(expected("bars", large_dir), BAR_KEY).sort_by(in_order)
+    numbers = pd.DataFrame({name: bars[name].cast("double") for name in BAR_VALUES})
+    flagged, score = bars["is_anomaly"].to_pandas(), bars["anomaly_score"].to_pandas()
+    impossible = (numbers[list(BAR_PRICES)] <= 0).any(axis=1) | (numbers.volume < 0)
+    assert impossible.sum() > 100 and flagged[impossible].all()
+
+    closes = np.log(numbers.close_price.where(~impossible)).groupby(bars["symbol"].to_pandas())
+    rise, fall = closes.diff(), closes.diff(-1)
+    ticks = (rise.abs() > 2) & ((rise - fall).abs() < 0.3)
+    assert ticks.sum() > 10 and flagged[ticks].all() and (score > score.shift(-1))[ticks].all()
+
+
+def test_sectors_do_not_depend_on_how_they_are_blocked(spark, odd_dir, monkeypatch):
+    whole = QUERIES["infer_company_sector"](spark, odd_dir)
+    monkeypatch.setattr(sectors, "BLOCK_CELLS", 200)
+    assert_same_rows(QUERIES["infer_company_sector"](spark, odd_dir), whole)
+
+
 @pytest.mark.parametrize(
     "name, module",
     [
