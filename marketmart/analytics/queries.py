@@ -11,6 +11,7 @@ from marketmart.analytics import (
     market,
     peers,
     point_in_time,
+    releases,
     resample,
     risk,
     sectors,
@@ -176,6 +177,14 @@ def inflation_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def macro_release_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's move against the market in the five trading days from a headline release."""
+    scheduled = [series for series in datasets.HEADLINE_SERIES if series != datasets.YIELD_SPREAD]
+    released = releases.releases(read_input(spark, data_dir, "econ_indicators"), scheduled)
+    prices = read_input(spark, data_dir, "stock_prices").drop("volume")
+    return releases.sector_reactions(released, prices, _history(spark, data_dir))
+
+
 def econ_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision history of every macro observation."""
     return macro.vintages(read_input(spark, data_dir, "econ_indicators"))

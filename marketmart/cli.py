@@ -2,17 +2,21 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from marketmart.datasets import DATASETS
 from marketmart.plans import facts, refresh
+from marketmart.plans.consolidate import consolidate, consolidated_zone
 from marketmart.plans.daily import DailyJob
-from marketmart.plans.export import export_raw_table
+from marketmart.plans.export import MART_TYPES, export_marts, export_raw_table
 from marketmart.plans.extract import extract_feed
 from marketmart.plans.load import load_seed, reload_raw_table
 from marketmart.plans.snapshot import snapshot_seed
+from marketmart.quality import checks
 from marketmart.registry import QUERIES
 from marketmart.runtime import build_session
 from marketmart.sources import files
@@ -27,7 +31,7 @@ BY_NAME = {dataset.name: dataset for dataset in DATASETS}
 FACT_WRITERS = {
     "advance": facts.advance_fact,
     "per-entity": facts.advance_per_entity,
-    "merge": facts.merge_latest_extract,
+    "merge": facts.merge_pending_extracts,
     "rebuild": facts.build_fact,
 }
 
@@ -41,6 +45,8 @@ def run_daily(warehouse: Warehouse, options: Options) -> bool:
         seed_path=options.seed or input_path(options.data, "company_csv"),
         write_fact=FACT_WRITERS[options.facts],
         load_new_only=options.new_only,
+        checks=options.checks,
+        free_superseded=options.free_superseded,
     )
     return job.catch_up() if options.catch_up else job.run(options.run_date)
 
@@ -53,6 +59,7 @@ def run_refresh(warehouse: Warehouse, options: Options) -> bool:
         seed_path=options.seed or input_path(options.data, "company_csv"),
         tracked=read_input(warehouse.spark, options.data, "tracked_entities"),
         clock=options.clock,
+        checks=options.checks,
     )
     return verdict.ok
 
@@ -66,10 +73,14 @@ def run_extract(warehouse: Warehouse, options: Options) -> bool:
 
 
 def run_load(warehouse: Warehouse, options: Options) -> bool:
-    """Reload a raw table from the warehouse's raw zone, or from another."""
+    """Reload a raw table from the warehouse's raw zone, its consolidated one, or another."""
     dataset = BY_NAME[options.dataset]
     if options.raw_root:
         documents = scan_raw_zone(warehouse.spark, options.raw_root)
+    elif options.consolidated:
+        if not consolidated_zone(warehouse).exists():
+            raise SystemExit("this warehouse has no consolidated zone")
+        documents = consolidated_zone(warehouse).read()
     else:
         documents = warehouse.raw_zone(dataset).read()
     reload_raw_table(warehouse, dataset, documents, options.clock, options.strict)
@@ -77,6 +88,20 @@ def run_load(warehouse: Warehouse, options: Options) -> bool:
     return True
 
 
+def run_consolidate(warehouse: Warehouse, options: Options) -> bool:
+    """Fold a raw zone into one document per entity, kept in the warehouse."""
+    consolidate(warehouse, scan_raw_zone(warehouse.spark, options.raw_root))
+    return True
+
+
+def run_attach(warehouse: Warehouse, options: Options) -> bool:
+    """Name a stored warehouse's tables in this session's catalog, and maybe query them."""
+    refresh.attach(warehouse.spark, warehouse.root, warehouse.schema_prefix)
+    if options.sql:
+        warehouse.spark.sql(options.sql).show(truncate=False)
+    return True
+
+
 def run_snapshot(warehouse: Warehouse, options: Options) -> bool:
     """Load the company seed and merge it into the history."""
     load_seed(warehouse, options.seed)
@@ -95,7 +120,7 @@ def run_check(warehouse: Warehouse, options: Options) -> bool:
     """Run all data checks on the stored models."""
     refresh.publish(warehouse)
     tracked = read_input(warehouse.spark, options.data, "tracked_entities")
-    return refresh.check_models(warehouse, tracked, options.run_date).ok
+    return refresh.check_models(warehouse, tracked, options.run_date, options.checks).ok
 
 
 def run_backfill(warehouse: Warehouse, options: Options) -> bool:
@@ -109,14 +134,21 @@ def run_backfill(warehouse: Warehouse, options: Options) -> bool:
 
 def run_export(warehouse: Warehouse, options: Options) -> bool:
     """Copy a raw table to the SQL database named in the session's settings."""
-    database, dataset = Database.from_settings(warehouse.spark), BY_NAME[options.dataset]
-    if database is None:
-        raise SystemExit(f"set {SETTINGS_PREFIX}url")
+    dataset = BY_NAME[options.dataset]
     raw = warehouse.raw_table(dataset).read().select(*dataset.raw_schema)
-    export_raw_table(raw, dataset, database, options.batch_rows)
+    column_types = options.types.get(dataset.raw_table)
+    export_raw_table(raw, dataset, _database(warehouse), options.batch_rows, column_types)
     return True
 
 
+def run_export_marts(warehouse: Warehouse, options: Options) -> bool:
+    """Copy both facts and the company dimension there; fail if a row doesn't fit its types."""
+    marts = {d.fact_model: warehouse.fact(d).read().select(*d.fact_schema) for d in DATASETS}
+    marts["dim_company"] = warehouse.dim_company.read()
+    sent = export_marts(warehouse, marts, _database(warehouse), options.types, options.batch_rows)
+    return sent.where("n_rejected > 0").isEmpty()
+
+
 def run_stream(warehouse: Warehouse, options: Options) -> bool:
     """Run a stream until it has caught up or, with an interval, for good."""
     job = STREAMS[options.stream].connect(warehouse, options.data)
@@ -124,18 +156,39 @@ def run_stream(warehouse: Warehouse, options: Options) -> bool:
     return True
 
 
+def _database(warehouse: Warehouse) -> Database:
+    database = Database.from_settings(warehouse.spark)
+    if database is None:
+        raise SystemExit(f"set {SETTINGS_PREFIX}url")
+    return database
+
+
+def json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def checks_file(path: str) -> list[checks.Check]:
+    return checks.declared(json_file(path))
+
+
 # Each job with the arguments that it takes besides the warehouse.
 JOBS = {
-    "daily": (run_daily, ["--data", "--seed", "--run-date", "--catch-up", "--new-only", "--facts"]),
-    "refresh": (run_refresh, ["--data", "--raw-root", "--seed", "--clock"]),
-    "extract": (run_extract, ["dataset", "--data", "--run-date"]),
-    "load": (run_load, ["dataset", "--raw-root", "--clock", "--strict"]),
-    "snapshot": (run_snapshot, ["seed", "--clock"]),
-    "build": (run_build, ["--facts"]),
-    "check": (run_check, ["--data", "--run-date"]),
-    "backfill": (run_backfill, ["dataset", "first", "last"]),
-    "export": (run_export, ["dataset", "--batch-rows"]),
-    "stream": (run_stream, ["stream", "--data", "--interval"]),
+    "daily": (
+        run_daily,
+        "--data --seed --run-date --catch-up --new-only --facts --checks --free-superseded",
+    ),
+    "refresh": (run_refresh, "--data --raw-root --seed --clock --checks"),
+    "extract": (run_extract, "dataset --data --run-date"),
+    "load": (run_load, "dataset --raw-root --consolidated --clock --strict"),
+    "consolidate": (run_consolidate, "raw_root"),
+    "snapshot": (run_snapshot, "seed --clock"),
+    "build": (run_build, "--facts"),
+    "check": (run_check, "--data --run-date --checks"),
+    "attach": (run_attach, "--sql"),
+    "backfill": (run_backfill, "dataset first last"),
+    "export": (run_export, "dataset --batch-rows --types"),
+    "export-marts": (run_export_marts, "--batch-rows --types"),
+    "stream": (run_stream, "stream --data --interval"),
 }
 
 
@@ -145,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
         "dataset": dict(choices=BY_NAME),
         "stream": dict(choices=STREAMS),
         "seed": dict(help="company CSV file or folder"),
+        "raw_root": dict(help="raw zone, as loose JSON files or packed Parquet"),
         "first": dict(type=day, help="first date of the range"),
         "last": dict(type=day, help="last date of the range"),
         "--warehouse": dict(required=True, help="root folder of the warehouse"),
@@ -157,6 +211,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--catch-up": dict(action="store_true", help="do every run since the last finished one"),
         "--new-only": dict(action="store_true", help="load only the run's own documents"),
         "--facts": dict(choices=FACT_WRITERS, default="advance", help="how to update the facts"),
+        "--checks": dict(type=checks_file, default=checks.CHECKS, help="JSON file of checks by id"),
+        "--free-superseded": dict(action="store_true", help="delete this call's replaced writes"),
+        "--consolidated": dict(action="store_true", help="load the consolidated zone"),
+        "--sql": dict(help="a statement whose result to show"),
+        "--types": dict(type=json_file, default=MART_TYPES, help="JSON file of types by table"),
         "--strict": dict(action="store_true", help="fail if any file is invalid"),
         "--batch-rows": dict(type=int, default=BATCH_ROWS, help="rows per insert"),
         "--interval": dict(help="time between micro-batches, such as '1 minute'"),
@@ -170,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder to save the result in, as Parquet")
     for name, (job, wanted) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for argument in (*wanted, "--warehouse", "--schema-prefix"):
+        for argument in (*wanted.split(), "--warehouse", "--schema-prefix"):
             command.add_argument(argument, **arguments[argument])
     return parser
 

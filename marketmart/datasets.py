@@ -1,6 +1,7 @@
 """The two kinds of time series in the warehouse, described once so that jobs can serve both."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from marketmart import schemas
 
@@ -49,6 +50,10 @@ class Dataset:
         """The fact's derived columns."""
         return [name for name in self.fact_schema if name not in (*self.key, *self.values)]
 
+    def context_start(self, day: date) -> date:
+        """The date from which most entities have all the context for a day."""
+        return date.fromordinal(max(day.toordinal() - self.context_days, 1))
+
 
 STOCKS = Dataset(
     name="stocks",

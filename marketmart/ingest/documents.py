@@ -137,6 +137,19 @@ def parse_document(body: Column, dataset: Dataset) -> Column:
     return using(using(document[layout.member], typed_entries), verdict)
 
 
+def render_document(entries: Column, dataset: Dataset) -> Column:
+    """Typed entries of distinct dates in their feed's format; ``parse_document`` reads it back."""
+    fields = BAR_FIELDS if dataset is STOCKS else {"date": "date", "value": "value"}
+
+    def texts(entry: Column) -> Column:
+        return F.struct(*(entry[name].cast("string").alias(key) for name, key in fields.items()))
+
+    member = F.transform(entries, texts)
+    if dataset is STOCKS:
+        member = F.map_from_arrays(entries["date"].cast("array<string>"), member)
+    return F.to_json(F.struct(member.alias(_LAYOUTS[dataset].member)))
+
+
 def flatten(documents: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per entry of a dataset's documents, with the document's ``status``.
 

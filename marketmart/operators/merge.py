@@ -1,33 +1,50 @@
 """Keyed merges into stored tables.
 
-Only the periods that the delta falls in are read and rewritten, so the key must decide a row's
-period. Both merges are atomic, and repeating one changes no row. The delta is read more than
-once: pass it stored.
+Only the keys of the periods that a delta falls in are searched, so the key must decide a row's
+period. New keys are appended, and only the pieces that hold a replaced key are rewritten. All
+merges are atomic, and repeating one changes no row. A delta is read more than once: pass it stored.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketmart.operators.rows import dedup_latest, upsert_by_key
+from marketmart.operators.rows import with_keys, without_keys
+from marketmart.runtime import broadcast_if_small, materialize
 from marketmart.sources.tables import Table
 
 
 def upsert(table: Table, delta: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows that share a key with the delta and insert the rest."""
-    periods = table.periods_of(delta)
-    if periods:
-        table.replace_periods(upsert_by_key(table.read(periods), delta, keys), periods)
+    replace_rows(table, delta, delta, keys)
+
+
+def replace_rows(table: Table, stale: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> None:
+    """Remove the stored rows with the keys of ``stale``, in its periods, and add ``fresh``."""
+    pieces = table.folders(table.periods_of(stale)) if table.folders() else []
+    stale = broadcast_if_small(stale.select(*keys))
+    if pieces:
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        hits = with_keys(table.read_pieces(pieces).select(*keys, folder), stale, keys)
+        folders = [path for (path,) in hits.select("folder").distinct().collect()]
+        pieces = [piece for piece in pieces if any(path.endswith(piece) for path in folders)]
+    if pieces:
+        kept = without_keys(table.read_pieces(pieces), stale, keys)
+        table.replace_pieces(kept.unionByName(fresh.select(*table.schema)), pieces)
+    elif not fresh.isEmpty():
+        table.append(fresh)
 
 
 def keep_greatest(table: Table, delta: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> None:
     """Merge a delta with one row per key, keeping whichever row ranks higher.
 
-    The outcome doesn't depend on the order in which deltas arrive.
+    Rows of equal key and rank must be equal. The order in which deltas arrive then doesn't matter.
     """
-    periods = table.periods_of(delta)
-    if table.folders(periods):
-        candidates = table.read(periods).unionByName(delta.select(*table.schema))
-        table.replace_periods(dedup_latest(candidates, keys, rank), periods)
-    elif periods:
+    if not table.folders():
         table.append(delta)
+        return
+    key, standing = F.struct(*keys), F.struct(*rank)
+    held = table.read(table.periods_of(delta)).select(key.alias("held"), standing.alias("held_at"))
+    outranked = (key == F.col("held")) & (standing <= F.col("held_at"))
+    upsert(table, materialize(delta.select(*table.schema).join(held, outranked, "left_anti")), keys)

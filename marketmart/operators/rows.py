@@ -37,11 +37,6 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _match(rows, others, keys, "left_anti")
 
 
-def upsert_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Delta rows replace the target rows with their key; the rest are inserted."""
-    return without_keys(target, delta, keys).unionByName(delta.select(*target.columns))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same columns, repeats included."""
     return reduce(lambda left, right: left.unionByName(right), frames)

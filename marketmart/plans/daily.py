@@ -2,21 +2,23 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketmart.datasets import DATASETS, Dataset
-from marketmart.plans.extract import ExtractReport, extract_feed, run_dates_of
+from marketmart.plans.extract import ExtractReport, extract_feed
 from marketmart.plans.facts import advance_fact, high_water_mark
 from marketmart.plans.load import load_seed, reload_raw_table
-from marketmart.plans.refresh import FactWriter, build_models, check_models
+from marketmart.plans.refresh import FactWriter, build_models, check_models, validate_checks
 from marketmart.plans.snapshot import snapshot_seed
-from marketmart.runtime import local_frame, together
+from marketmart.quality.checks import CHECKS, Check
+from marketmart.runtime import local_frame, scratch_scope, together
 from marketmart.sources.tables import DAY, Periods, Table
 from marketmart.sources.warehouse import Warehouse
 
@@ -33,6 +35,7 @@ RUN_LOG = {
     "n_failed_entities": "bigint",
     "checks_passed": "boolean",
 }
+REPLIES_OF_RUN = {"run_date": "date", "checksum": "decimal(38,0)"}
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ class DailyJob:
     from its date. A run that was stopped anywhere is therefore just started again.
 
     By default each run reloads the raw tables from the whole raw zone. Where that has grown
-    large, ``load_new_only`` parses just the run's own documents.
+    large, ``load_new_only`` parses just the documents of the dates that the run lands. With
+    ``free_superseded``, a run ends by deleting the copies that this job wrote and has replaced.
     """
 
     warehouse: Warehouse
@@ -52,6 +56,8 @@ class DailyJob:
     seed_path: str
     write_fact: FactWriter = advance_fact
     load_new_only: bool = False
+    checks: Sequence[Check] = CHECKS
+    free_superseded: bool = False
     retries: int = 2
     retry_delay_seconds: float = 300
 
@@ -62,24 +68,37 @@ class DailyJob:
         return self.warehouse.table("audit/runs", RUN_LOG, by_day)
 
     def run(self, run_date: date) -> bool:
-        """Carry out one run; return whether every entity was fetched and every check passed."""
+        """Carry out one run; return whether every entity was fetched and every check passed.
+
+        Replies that came late for finished runs are landed and loaded along with the run's own.
+        """
         warehouse = self.warehouse
+        validate_checks(warehouse, self.checks)
         clock = datetime(run_date.year, run_date.month, run_date.day, RUN_HOUR)
+        logged, landed = self._reply_checksums()
+        late = [day for day in self._late_dates(logged, landed) if day != run_date]
 
         def land(dataset: Dataset) -> ExtractReport:
+            if late:
+                extract_feed(warehouse, dataset, self.responses, self.tracked, late)
             return extract_feed(warehouse, dataset, self.responses, self.tracked, [run_date])
 
         def load(dataset: Dataset) -> None:
-            only = run_date if self.load_new_only else None
-            documents = warehouse.raw_zone(dataset).read([only.isoformat()] if only else None)
-            reload_raw_table(warehouse, dataset, documents, clock, run_date=only)
+            zone = warehouse.raw_zone(dataset)
+            if not self.load_new_only:
+                reload_raw_table(warehouse, dataset, zone.read(), clock)
+                return
+            # Each date keeps its own clock, so that a late document outranks no newer extract.
+            for day in (*late, run_date):
+                documents, at = zone.read([day.isoformat()]), datetime.combine(day, clock.time())
+                reload_raw_table(warehouse, dataset, documents, at, run_date=day)
 
         extracts = self._for_both_feeds(land)
         self._for_both_feeds(load)
         self._attempt(load_seed, warehouse, self.seed_path)
         self._attempt(snapshot_seed, warehouse, clock)
         self._attempt(build_models, warehouse, self.write_fact)
-        verdict = self._attempt(check_models, warehouse, self.tracked, run_date)
+        verdict = self._attempt(check_models, warehouse, self.tracked, run_date, self.checks)
 
         def measure(dataset: Dataset) -> tuple:
             fact = warehouse.fact(dataset)
@@ -96,24 +115,53 @@ class DailyJob:
 
         lines = local_frame(warehouse.spark, list(self._for_both_feeds(measure).values()), RUN_LOG)
         self._attempt(self.run_log.replace_periods, lines, [run_date.isoformat()])
+        landed |= {day: logged.get(day) for day in (*late, run_date)}
+        noted = local_frame(warehouse.spark, list(landed.items()), REPLIES_OF_RUN)
+        self._attempt(self._landed_replies.replace, noted)
+        if self.free_superseded:
+            warehouse.free_superseded()
         return verdict.ok and all(extract.ok for extract in extracts.values())
 
     def catch_up(self) -> bool:
-        """Carry out, oldest first, the runs that have replies and come after the last finished."""
-        finished = max(self.run_log.periods(), default="")
-        pending = [day for day in run_dates_of(self.responses) if day.isoformat() > finished]
+        """Carry out, oldest first, the runs that have replies and come after the last finished.
+
+        If there are none, but replies have come late, the last finished run is repeated.
+        """
+        logged, landed = self._reply_checksums()
+        finished = self._last_finished()
+        pending = sorted(day for day in logged if day > finished)
+        if not pending and self._late_dates(logged, landed):
+            pending = [finished]
         verdicts = [self.run(day) for day in pending]
         return all(verdicts)
 
+    @property
+    def _landed_replies(self) -> Table:
+        return self.run_log.companion("replies", REPLIES_OF_RUN)
+
+    def _reply_checksums(self) -> tuple[dict, dict]:
+        """Per run date, a checksum of the replies in the log, and of those that were landed."""
+        checksum = F.sum(F.xxhash64("response_id").cast(REPLIES_OF_RUN["checksum"]))
+        logged = self.responses.groupBy("extract_date").agg(checksum)
+        return dict(logged.collect()), dict(self._landed_replies.read().collect())
+
+    def _last_finished(self) -> date:
+        return max(map(date.fromisoformat, self.run_log.periods()), default=date.min)
+
+    def _late_dates(self, logged: dict, landed: dict) -> list[date]:
+        finished = self._last_finished()
+        return sorted(day for day in logged if day <= finished and logged[day] != landed.get(day))
+
     def _for_both_feeds(self, stage: Callable[[Dataset], Any]) -> dict[Dataset, Any]:
         attempts = [partial(self._attempt, stage, dataset) for dataset in DATASETS]
         return dict(zip(DATASETS, together(self.warehouse.spark, *attempts)))
 
     def _attempt(self, stage: Callable, *arguments) -> Any:
+        scoped = scratch_scope()(stage)
         for _ in range(self.retries):
             try:
-                return stage(*arguments)
+                return scoped(*arguments)
             except Exception:
                 log.exception("stage %s failed and will be tried again", stage.__name__)
                 time.sleep(self.retry_delay_seconds)
-        return stage(*arguments)
+        return scoped(*arguments)

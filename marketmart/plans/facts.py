@@ -1,28 +1,39 @@
-"""Five ways to write a stored fact. Each is one atomic change and is safe to repeat.
-
-=======================  ================================================================
-``build_fact``           recomputes everything
-``advance_fact``         appends the dates after the table's latest; cheap, but lossy
-``advance_per_entity``   appends the dates after each entity's latest
-``merge_into_fact``      takes in new, late and corrected rows and repairs their metrics
-``backfill_fact``        recomputes one range of dates
-=======================  ================================================================
+"""Ways to write a stored fact. Each can be stopped anywhere and is safe to repeat.
+
+==========================  ==============================================================
+``build_fact``              recomputes everything
+``advance_fact``            appends the dates after the table's latest; cheap, but lossy
+``advance_per_entity``      appends the dates after each entity's latest
+``merge_into_fact``         takes in new, late and corrected rows and repairs their metrics
+``merge_pending_extracts``  does so for whatever has changed in a raw table
+``backfill_fact``           recomputes one range of dates
+==========================  ==============================================================
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketmart.datasets import Dataset
 from marketmart.models.facts import full_fact, with_metrics
-from marketmart.models.staging import stage, stage_matching, with_whole_key
-from marketmart.operators.merge import upsert
+from marketmart.models.staging import (
+    rename_staging_columns,
+    stage,
+    stage_matching,
+    with_whole_key,
+)
+from marketmart.operators.merge import replace_rows
+from marketmart.operators.rows import with_keys, without_keys
 from marketmart.operators.series import along, so_far
-from marketmart.runtime import broadcast_if_small, fits_broadcast, materialize
+from marketmart.plans.tails import context_rows, read_tails, update_tails
+from marketmart.runtime import local_frame, materialize, together
 from marketmart.sources.tables import Table
 
+EXTRACT = {"extract_date": "date", "checksum": "decimal(38,0)", "first": "date", "last": "date"}
+
 
 def build_fact(table: Table, raw: DataFrame, dataset: Dataset) -> None:
     """Replace the fact with a full build."""
@@ -71,16 +82,15 @@ def advance_per_entity(table: Table, raw: DataFrame, dataset: Dataset) -> None:
     if not table.periods():
         build_fact(table, raw, dataset)
         return
-    stored = table.read().select(*dataset.key, *dataset.values)
-    starts = materialize(
-        stored.groupBy(entity.alias("entity_id")).agg(F.date_add(F.max(day), 1).alias("start"))
-    )
-    is_stored = (entity == F.col("entity_id")) & (day < F.col("start"))
-    added = stage_matching(raw, dataset, starts, is_stored, "left_anti").select(*stored.columns)
-    rows = _from_context_on(stored, starts, dataset).unionByName(
-        added.withColumn("added", F.lit(True)), allowMissingColumns=True
-    )
-    table.append(_stamped(with_metrics(rows, dataset).where("added"), table))
+    tails = read_tails(table, dataset)
+    stored = tails.select(*dataset.key, *dataset.values)
+    marks = materialize(stored.groupBy(entity.alias("entity_id")).agg(F.max(day).alias("mark")))
+    is_stored = (entity == F.col("entity_id")) & (day <= F.col("mark"))
+    later = stage_matching(raw, dataset, marks, is_stored, "left_anti").select(*stored.columns)
+    rows = stored.unionByName(later.withColumn("added", F.lit(True)), allowMissingColumns=True)
+    added = materialize(_stamped(with_metrics(rows, dataset).where("added"), table))
+    table.append(added)
+    update_tails(table, dataset, tails, added)
 
 
 def merge_into_fact(
@@ -90,15 +100,14 @@ def merge_into_fact(
 
     A delta row replaces the stored row of its key. If the table also keeps ``rank`` columns, it
     does so only when it ranks higher. Only the touched entities are recomputed, from their first
-    touched date on, and only periods with a changed row are rewritten.
+    touched date on. New rows are appended, and only pieces with a changed row are rewritten.
 
     Returns the changed rows, whose ``change`` is inserted, revised (a value differs) or repaired.
     """
-    delta = materialize(delta)
-    entity = F.col(dataset.entity).alias("entity_id")
-    starts = materialize(delta.groupBy(entity).agg(F.min(dataset.day).alias("start")))
+    steps = partial(materialize, delta), partial(read_tails, table, dataset)
+    delta, tails = together(table.spark, *steps)
     content, metrics = F.struct(*rank, *dataset.values), F.struct(*dataset.metrics)
-    stored = _from_context_on(table.read(), starts, dataset).select(
+    stored = context_rows(table, dataset, tails, delta).select(
         *dataset.key, content.alias("held"), metrics.alias("held_metrics")
     )
     offers = delta.select(*dataset.key, content.alias("offered"))
@@ -122,21 +131,47 @@ def merge_into_fact(
     touched = F.count(offered).over(so_far(along(*dataset.key))) > 0
     changed = merged.withColumn("change", F.when(touched, change)).dropna(subset="change")
     changes = materialize(_stamped(changed, table).select(*table.schema, "change"))
-    upsert(table, changes, dataset.key)
+    replace_rows(table, changes.where(F.col("change") != "inserted"), changes, dataset.key)
+    update_tails(table, dataset, tails, changes)
     return changes
 
 
-def merge_latest_extract(table: Table, raw: DataFrame, dataset: Dataset) -> None:
-    """Merge the raw table's newest extract into the fact; build the fact if it has no rows.
+def merge_pending_extracts(table: Table, raw: DataFrame, dataset: Dataset) -> None:
+    """Make the fact equal to a full build of the raw rows that have an entity and a date.
 
-    Done after every extract, this keeps the fact equal to a full build.
+    A checksum of each extract, undated rows being one, is noted beside the fact. The extracts that
+    are new, or were reloaded or removed since, are merged. A fact without such notes is rebuilt.
     """
-    raw = with_whole_key(raw, dataset)
-    if table.periods():
-        latest = raw.agg(F.max("extract_date")).first()[0]
-        merge_into_fact(table, stage(raw.where(F.col("extract_date") == latest), dataset), dataset)
-    else:
+    raw, notes = with_whole_key(raw, dataset), table.companion("extracts", EXTRACT)
+    checksum = F.sum(F.xxhash64(*dataset.raw_schema).cast(EXTRACT["checksum"]))
+    by_extract = raw.groupBy("extract_date").agg(checksum, F.min("date"), F.max("date"))
+    loaded = set(by_extract.toDF(*EXTRACT).collect())
+    if notes.version().offset != table.offset_now():
         build_fact(table, raw, dataset)
+    elif loaded != (merged := set(notes.read().collect())):
+        _merge_extracts(table, raw, dataset, loaded - merged, merged - loaded)
+    notes.replace(local_frame(table.spark, list(loaded), EXTRACT), table.offset_now())
+
+
+def _merge_extracts(
+    table: Table, raw: DataFrame, dataset: Dataset, pending: set[Row], withdrawn: set[Row]
+) -> None:
+    first = min(extract.first for extract in pending | withdrawn)
+    last = max(extract.last for extract in pending | withdrawn)
+    # An extract's rows need not be the newest copies, so all copies of their dates are staged.
+    staged = stage(raw.where(F.col("date").between(first, last)), dataset)
+    if not withdrawn:
+        is_pending = [F.col("extract_date").eqNullSafe(extract.extract_date) for extract in pending]
+        offered = rename_staging_columns(raw.where(F.array_max(F.array(*is_pending))), dataset)
+        keys = offered.select(*dataset.key).distinct()
+        merge_into_fact(table, with_keys(staged, keys, dataset.key), dataset)
+        return
+    staged, day = materialize(staged), F.col(dataset.day)
+    stored = table.read(table.periods(first, last)).where(day.between(first, last))
+    if without_keys(stored, staged, dataset.key).isEmpty():
+        merge_into_fact(table, staged, dataset)
+    else:
+        backfill_fact(table, raw, dataset, first, date.max)
 
 
 def backfill_fact(table: Table, raw: DataFrame, dataset: Dataset, first: date, last: date) -> None:
@@ -147,7 +182,7 @@ def backfill_fact(table: Table, raw: DataFrame, dataset: Dataset, first: date, l
     if first > last:
         raise ValueError(f"the range {first} to {last} is empty")
     entity, day = F.col(dataset.entity), F.col(dataset.day)
-    horizon = first - timedelta(dataset.context_days)
+    horizon = dataset.context_start(first)
     near = materialize(stage(raw.where(F.col("date").between(horizon, last)), dataset))
     sparse = materialize(
         near.groupBy(entity.alias("entity_id"))
@@ -165,23 +200,3 @@ def backfill_fact(table: Table, raw: DataFrame, dataset: Dataset, first: date, l
 
 def _stamped(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("run_no", F.lit(table.version().number + 1))
-
-
-def _from_context_on(stored: DataFrame, starts: DataFrame, dataset: Dataset) -> DataFrame:
-    """The stored rows needed to recompute each ``entity_id`` of ``starts`` from its ``start`` on.
-
-    An entity with enough rows shortly before its start gives only those; any other gives its
-    whole history. Too many entities to broadcast are shuffled whole, by the key the windows use.
-    """
-    day, same_entity = F.col(dataset.day), F.col(dataset.entity) == F.col("entity_id")
-    if not fits_broadcast(starts):
-        return stored.join(starts, same_entity, "left_semi")
-    horizon = F.date_sub("start", dataset.context_days)
-    shortly_before = (day >= horizon) & (day < F.col("start"))
-    nearby = stored.join(F.broadcast(starts), same_entity & shortly_before)
-    dense = materialize(
-        nearby.groupBy("entity_id", "start").count().where(F.col("count") >= dataset.context_rows)
-    )
-    return stored.join(F.broadcast(starts), same_entity, "left_semi").join(
-        broadcast_if_small(dense), same_entity & (day < horizon), "left_anti"
-    )

@@ -1,7 +1,7 @@
 """Reloading the typed raw tables from documents, and the company table from its seed."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -81,11 +81,17 @@ def reload_raw_table(
     report = LoadReport(*counts)
     if strict and report.n_invalid_files:
         raise InvalidDocuments(f"{report.n_invalid_files} {dataset.name} files are invalid")
-    table.publish(f"{folder}/status=ok", periods)
+    table.publish(f"{folder}/status=ok", table.folders(periods))
     log.info("loaded %s: %s", dataset.raw_table, report)
     return report
 
 
+def import_raw_table(warehouse: Warehouse, dataset: Dataset, raw: DataFrame) -> None:
+    """Replace a raw table with rows that were loaded elsewhere, and so belong to no run here."""
+    unsplit = replace(warehouse.raw_table(dataset), partitioning=None)
+    unsplit.replace(raw.withColumn("object_key", F.lit(None)))
+
+
 def load_seed(warehouse: Warehouse, seed_path: str) -> None:
     """Replace the company table with the seed's records and quarantine its malformed lines."""
     companies, malformed = parse_seed(scan_seed_lines(warehouse.spark, seed_path))

@@ -4,24 +4,29 @@ Each builds a warehouse of its own in scratch space and returns what it stored.
 a fact first build it from the loads before ``CUTOVER`` and then take in the rest.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.datasets import DATASETS, ECON, STOCKS, Dataset
 from marketmart.functions.dates import wall_clock
 from marketmart.ingest.documents import valid_rows
 from marketmart.models import staging
+from marketmart.models.companies import company_dimension, company_history
+from marketmart.models.facts import full_fact
 from marketmart.operators.rows import dedup_latest, union_all
 from marketmart.plans import extract, facts, refresh
 from marketmart.plans.compact import compact_raw_table
+from marketmart.plans.consolidate import consolidate
 from marketmart.plans.daily import DailyJob
-from marketmart.plans.export import export_raw_table
-from marketmart.plans.load import load_seed, reload_raw_table
+from marketmart.plans.export import MART_TYPES, export_marts, export_raw_table
+from marketmart.plans.load import import_raw_table, load_seed, reload_raw_table
 from marketmart.plans.snapshot import apply_snapshots
-from marketmart.runtime import together
+from marketmart.runtime import materialize, together
+from marketmart.schemas import Schema
 from marketmart.sources.inputs import input_path, read_input
 from marketmart.sources.jdbc import Database
 from marketmart.sources.raw_zone import scan_raw_zone
@@ -96,6 +101,7 @@ def scheduled_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         responses=read_input(spark, data_dir, "feed_responses"),
         tracked=read_input(spark, data_dir, "tracked_entities"),
         seed_path=input_path(data_dir, "company_csv"),
+        free_superseded=True,
         retry_delay_seconds=1,
     )
     job.catch_up()
@@ -117,6 +123,41 @@ def export_raw_tables_to_database(
     return union_all(together(spark, *exports))
 
 
+def export_marts_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    column_types: Mapping[str, Schema] = MART_TYPES,
+) -> DataFrame:
+    """Deliver both facts and the company dimension under declared types; the outcome per entity.
+
+    Without a database here or in the session's settings, a local session uses an embedded one.
+    """
+    database = database or Database.from_settings(spark) or Database.embedded(spark)
+    history = company_history(read_input(spark, data_dir, "company_lists"))
+    marts = {d.fact_model: full_fact(read_input(spark, data_dir, d.raw_table), d) for d in DATASETS}
+    marts["dim_company"] = company_dimension(history)
+    stored = together(spark, *(partial(materialize, rows) for rows in marts.values()))
+    marts = dict(zip(marts, stored))
+    return export_marts(Warehouse.temporary(spark), marts, database, column_types)
+
+
+def attach_published_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema twice, attach it from its location alone, and total it by month."""
+    warehouse = Warehouse.temporary(spark)
+    _publish_inputs(warehouse, data_dir, lambda stamp: F.col(stamp) < wall_clock(CUTOVER))
+    _publish_inputs(warehouse, data_dir, lambda _: F.lit(True))
+    warehouse.free_superseded()
+    unused_names = f"{warehouse.schema_prefix}attached_"
+    return refresh.monthly_totals(refresh.attach(spark, warehouse.root, unused_names))
+
+
+def consolidate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the raw zone into one loadable document per entity; one row per new document."""
+    documents = scan_raw_zone(spark, input_path(data_dir, "raw_objects"))
+    return consolidate(Warehouse.temporary(spark), documents)
+
+
 def incremental_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact after advancing it past its table-wide latest date."""
     return _advanced(spark, data_dir, STOCKS, facts.advance_fact)
@@ -189,6 +230,18 @@ def compact_raw_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_raw_table(Warehouse.temporary(spark), raw, ECON).read()
 
 
+def _publish_inputs(warehouse: Warehouse, data_dir: str, chosen: Callable[[str], Column]) -> None:
+    """Rebuild all models from the input rows that are ``chosen`` by their time stamp's column."""
+
+    def read(name: str, stamp: str = "loaded_at") -> DataFrame:
+        return read_input(warehouse.spark, data_dir, name).where(chosen(stamp))
+
+    history = company_history(read("company_lists", "snapshot_at"))
+    imports = [partial(import_raw_table, warehouse, d, read(d.raw_table)) for d in DATASETS]
+    together(warehouse.spark, *imports, partial(warehouse.company_history.replace, history))
+    refresh.build_models(warehouse, facts.build_fact)
+
+
 def _landed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     of_feed = F.col("dataset") == dataset.name

@@ -1,10 +1,10 @@
 """The whole data path as one job, and the stages that it shares with the daily run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.datasets import DATASETS, Dataset
@@ -15,9 +15,9 @@ from marketmart.operators.rows import union_all
 from marketmart.plans.facts import build_fact
 from marketmart.plans.load import load_seed, reload_raw_table
 from marketmart.plans.snapshot import snapshot_seed
-from marketmart.quality.checks import Verdict, run_checks
+from marketmart.quality.checks import CHECKS, Check, Verdict, run_checks, validate
 from marketmart.runtime import together
-from marketmart.sources import catalog
+from marketmart.sources import catalog, files
 from marketmart.sources.raw_zone import scan_raw_zone
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import Warehouse
@@ -33,15 +33,26 @@ CONTROL_COLUMNS = {
     "fct_daily_prices": "moving_avg_20d",
     "fct_econ_readings": "change_from_prev",
 }
+MODEL_DATES = {
+    **{model: d.day for d in DATASETS for model in (d.staging_model, d.fact_model)},
+    "dim_company": "valid_from",
+    "dim_time": "date_day",
+}
 
 
 def refresh(
-    warehouse: Warehouse, raw_root: str, seed_path: str, tracked: DataFrame, clock: datetime
+    warehouse: Warehouse,
+    raw_root: str,
+    seed_path: str,
+    tracked: DataFrame,
+    clock: datetime,
+    checks: Sequence[Check] = CHECKS,
 ) -> Verdict:
     """Load the raw zone and the seed, take a snapshot, rebuild every model and check them.
 
     The tables stay published when a check fails; the verdict then says so.
     """
+    validate_checks(warehouse, checks)
     spark = warehouse.spark
     documents = scan_raw_zone(spark, raw_root)
 
@@ -52,7 +63,7 @@ def refresh(
     loads = [partial(reload_raw_table, warehouse, d, documents, clock) for d in DATASETS]
     together(spark, *loads, seed_and_snapshot)
     build_models(warehouse, build_fact)
-    return check_models(warehouse, tracked, clock.date())
+    return check_models(warehouse, tracked, clock.date(), checks)
 
 
 def build_models(warehouse: Warehouse, write_fact: FactWriter) -> None:
@@ -72,17 +83,28 @@ def build_models(warehouse: Warehouse, write_fact: FactWriter) -> None:
 
 
 def publish(warehouse: Warehouse) -> None:
-    """Create missing schemas and tables in the catalog, with staging as views over raw tables."""
+    """Name the stored tables in the catalog, with staging as views over the raw tables."""
     spark = warehouse.spark
     for area in ("staging", "analytics"):
-        catalog.create_schema(spark, warehouse.schema_prefix + area, f"{warehouse.root}/{area}")
-    for table in _stored_relations(warehouse):
-        catalog.register_table(table, warehouse.catalog_name(table))
+        # Dropping a schema deletes its location, so that holds none of the data.
+        location = f"{warehouse.root}/catalog/{area}"
+        catalog.create_schema(spark, warehouse.schema_prefix + area, location)
+    named = [(table, warehouse.catalog_name(table)) for table in _stored_relations(warehouse)]
+    together(spark, *(partial(catalog.register_table, table, name) for table, name in named))
     for dataset in DATASETS:
         select = staging_view_sql(dataset, warehouse.catalog_name(warehouse.raw_table(dataset)))
         catalog.publish_view(spark, _view_name(warehouse, dataset), select)
 
 
+def attach(spark: SparkSession, location: str, schema_prefix: str = "") -> Warehouse:
+    """Make a warehouse that any session built queryable by name. No data is read or copied."""
+    warehouse = Warehouse(spark, files.qualified(spark, location), schema_prefix)
+    if not any(table.exists() for table in _stored_relations(warehouse)):
+        raise FileNotFoundError(f"there is no warehouse at {location}")
+    publish(warehouse)
+    return warehouse
+
+
 def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The stored tables and the published staging views, by name."""
     tables = {table.name: table.read() for table in _stored_relations(warehouse)}
@@ -90,8 +112,26 @@ def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     return tables | views
 
 
-def check_models(warehouse: Warehouse, tracked: DataFrame, run_date: date) -> Verdict:
-    return run_checks(warehouse, relations(warehouse), tracked, run_date)
+def validate_checks(warehouse: Warehouse, checks: Sequence[Check]) -> None:
+    """Refuse ill-declared checks before a run does any work."""
+    views = {d.staging_model: [*d.key, *d.values, "loaded_at"] for d in DATASETS}
+    validate(checks, {table.name: table.schema for table in _stored_relations(warehouse)} | views)
+
+
+def check_models(
+    warehouse: Warehouse, tracked: DataFrame, run_date: date, checks: Sequence[Check] = CHECKS
+) -> Verdict:
+    return run_checks(warehouse, relations(warehouse), tracked, run_date, checks)
+
+
+def monthly_totals(warehouse: Warehouse) -> DataFrame:
+    """Each model's row count and control total per month, read by its name in the catalog."""
+    return union_all(
+        warehouse.spark.table(f"{warehouse.schema_prefix}analytics.{name}")
+        .groupBy(F.lit(name).alias("table_name"), F.trunc(day, "month").alias("month_start"))
+        .agg(F.count("*").alias("n_rows"), F.expr(_control_total(name)))
+        for name, day in MODEL_DATES.items()
+    )
 
 
 def describe(warehouse: Warehouse, report: DataFrame) -> DataFrame:
@@ -100,7 +140,7 @@ def describe(warehouse: Warehouse, report: DataFrame) -> DataFrame:
         rows.selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS n_rows",
-            f"CAST(sum({CONTROL_COLUMNS.get(name, 'NULL')}) AS decimal(38,8)) AS control_total",
+            _control_total(name),
             "0L AS failures",
         )
         for name, rows in relations(warehouse).items()
@@ -111,6 +151,10 @@ def describe(warehouse: Warehouse, report: DataFrame) -> DataFrame:
     return lines.groupBy("table_name").agg(*totals)
 
 
+def _control_total(name: str) -> str:
+    return f"CAST(sum({CONTROL_COLUMNS.get(name, 'NULL')}) AS decimal(38,8)) AS control_total"
+
+
 def _stored_relations(warehouse: Warehouse) -> list[Table]:
     return [
         *map(warehouse.raw_table, DATASETS),

@@ -1,11 +1,12 @@
-"""The checks that end every run."""
+"""Data checks: the 18 that end every run by default, and any that a user declares."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from marketmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
+KINDS = NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 REPORT = {
+    "check_id": "string",
     "model_name": "string",
     "column_name": "string",
     "check_name": "string",
+    "n_rows": "bigint",
+    "failing_rows": "bigint",
     "failures": "bigint",
     "passed": "boolean",
 }
@@ -28,12 +32,27 @@ REPORT = {
 
 @dataclass(frozen=True)
 class Check:
-    """A check of one column. Accepted values are the entities tracked under ``universe``."""
+    """A check of one ``column`` of a model; a unique check may name several.
+
+    Accepted values are the listed ``values``, those ``among`` another ``model.column``, or the
+    entities tracked under ``universe``. Rows with a null pass all kinds but not_null.
+    """
 
     model: str
-    column: str
-    name: str
+    column: str | Sequence[str]
+    kind: str
     universe: str | None = None
+    values: Sequence | None = None
+    among: str | None = None
+    check_id: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.column] if isinstance(self.column, str) else list(self.column)
+
+    @property
+    def label(self) -> str:
+        return self.check_id or f"{self.model}.{','.join(self.columns)}.{self.kind}"
 
 
 def _not_null(model: str, *columns: str) -> list[Check]:
@@ -66,73 +85,131 @@ class Verdict:
         return not self.failed
 
 
+def declared(configuration: Mapping[str, Mapping]) -> list[Check]:
+    """Checks from configuration, such as parsed JSON, that maps each id to a check's fields."""
+    return [Check(check_id=check_id, **fields) for check_id, fields in configuration.items()]
+
+
+def validate(checks: Sequence[Check], columns: Mapping[str, Collection[str]]) -> None:
+    """Refuse checks that can't be run on models with these columns."""
+    if not checks:
+        raise ValueError("no checks are declared")
+    uses = Counter(check.label for check in checks)
+    for check in checks:
+        named = [(check.model, column) for column in check.columns or [None]]
+        named += [check.among.partition(".")[::2]] if check.among else []
+        sources = [s for s in (check.universe, check.values, check.among) if s is not None]
+        if uses[check.label] > 1:
+            raise ValueError(f"{check.label} is declared twice")
+        if check.kind not in KINDS:
+            raise ValueError(f"{check.label}: unknown kind {check.kind}")
+        if len(check.columns) > 1 and check.kind != UNIQUE:
+            raise ValueError(f"{check.label}: only a unique check takes several columns")
+        if check.kind == ACCEPTED_VALUES and len(sources) != 1:
+            raise ValueError(f"{check.label}: give one of values, among and universe")
+        for model, column in named:
+            if model not in columns:
+                raise ValueError(f"{check.label}: unknown model {model}")
+            if column not in columns[model]:
+                raise ValueError(f"{check.label}: unknown column {column}")
+
+
 def check_not_null(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each row once per null check that it fails, with ``model_name`` and ``column_name``."""
-    failed = F.array(*(F.when(F.col(c.column).isNull(), _line(c, F.lit(1))) for c in checks))
-    suspects = rows.where(reduce(or_, (F.col(check.column).isNull() for check in checks)))
-    return suspects.select("*", F.inline(F.array_compact(failed))).drop("check_name", "failures")
+    failed = F.array(*(F.when(F.isnull(*c.columns), F.struct(*_heading(c))) for c in checks))
+    suspects = rows.where(reduce(or_, (F.isnull(*check.columns) for check in checks)))
+    return suspects.select("*", F.inline(F.array_compact(failed))).drop("check_id", "check_name")
 
 
-def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, with their ``count``."""
-    return rows.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
+def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of values with its ``n_rows``, and whether it ``fails`` by recurring."""
+    complete = reduce(and_, map(F.isnotnull, columns))
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    return counted.withColumn("fails", complete & (F.col("n_rows") > 1))
 
 
-def check_accepted_values(rows: DataFrame, column: str, accepted: DataFrame) -> DataFrame:
-    """The distinct non-null values that the one-column frame ``accepted`` doesn't hold."""
-    values = rows.where(F.col(column).isNotNull()).select(column).distinct()
-    return values.join(accepted.toDF(column), column, "left_anti")
+def check_accepted_values(
+    rows: DataFrame, column: str, accepted: DataFrame | Sequence
+) -> DataFrame:
+    """Each value with its ``n_rows``, and whether it ``fails`` to be in a list or a lone column."""
+    counted = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_rows"))
+    if isinstance(accepted, DataFrame):
+        counted = counted.join(accepted.toDF("match").distinct(), F.expr("value = match"), "left")
+        unknown = F.isnull("match")
+    else:
+        unknown = ~F.col("value").isin([value for value in accepted if value is not None])
+    return counted.withColumn("fails", F.isnotnull("value") & unknown)
 
 
 def evaluate(
-    models: Mapping[str, DataFrame], tracked: DataFrame, checks: Sequence[Check] = CHECKS
+    models: Mapping[str, DataFrame], tracked: DataFrame | None, checks: Sequence[Check] = CHECKS
 ) -> DataFrame:
-    """Count every check's failures in one query. A model's null checks share one pass."""
+    """Count every check's failures in one query. A model's null checks share one pass.
+
+    ``failures`` counts rows for a null check, and otherwise the distinct values that fail.
+    """
+    validate(checks, {name: rows.columns for name, rows in models.items()})
     counts = []
     for model, rows in models.items():
         own = [check for check in checks if check.model == model]
-        nulls = [_line(c, F.count_if(F.col(c.column).isNull())) for c in own if c.name == NOT_NULL]
+        nulls = [(c, F.count_if(F.isnull(*c.columns))) for c in own if c.kind == NOT_NULL]
         if nulls:
-            counts.append(rows.agg(F.array(*nulls).alias("lines")))
+            lines = [_line(check, F.count("*"), n_null, n_null) for check, n_null in nulls]
+            counts.append(rows.agg(F.array(*lines).alias("lines")))
         for check in own:
-            if check.name != NOT_NULL:
-                lines = F.array(_line(check, F.count("*"))).alias("lines")
-                counts.append(_violations(check, rows, tracked).agg(lines))
+            if check.kind != NOT_NULL:
+                failing_rows = F.sum(F.when(F.col("fails"), F.col("n_rows")))
+                line = _line(check, F.sum("n_rows"), failing_rows, F.count_if("fails"))
+                counts.append(_by_value(check, models, tracked).agg(F.array(line).alias("lines")))
     return union_all(counts).select(F.inline("lines")).withColumn("passed", F.col("failures") == 0)
 
 
 def reports_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("audit/checks", {"run_date": "date"} | REPORT, Periods("run_date", DAY))
+    schema = {"run_date": "date"} | REPORT
+    return warehouse.table("audit/check_reports", schema, Periods("run_date", DAY))
 
 
 def run_checks(
-    warehouse: Warehouse, models: Mapping[str, DataFrame], tracked: DataFrame, run_date: date
+    warehouse: Warehouse,
+    models: Mapping[str, DataFrame],
+    tracked: DataFrame | None,
+    run_date: date,
+    checks: Sequence[Check] = CHECKS,
 ) -> Verdict:
     """Run all checks, store their report under the run date and give the run's verdict."""
     table = reports_table(warehouse)
     period = [table.partitioning.of_day(run_date)]
-    table.replace_periods(evaluate(models, tracked).withColumn("run_date", F.lit(run_date)), period)
+    lines = evaluate(models, tracked, checks)
+    table.replace_periods(lines.withColumn("run_date", F.lit(run_date)), period)
     report = table.read(period).select(*REPORT)
-    names = F.concat_ws(".", "model_name", "column_name", "check_name")
-    failed = sorted(name for (name,) in report.where(~F.col("passed")).select(names).collect())
+    failed = sorted(name for (name,) in report.where(~F.col("passed")).select("check_id").collect())
     if failed:
         log.warning("the run of %s failed its checks: %s", run_date, ", ".join(failed))
     return Verdict(report, failed)
 
 
-def _violations(check: Check, rows: DataFrame, tracked: DataFrame) -> DataFrame:
-    if check.name == UNIQUE:
-        return check_unique(rows, check.column)
-    if check.name == ACCEPTED_VALUES:
-        universe = tracked.where(F.col("dataset") == check.universe).select("entity_id")
-        return check_accepted_values(rows, check.column, universe)
-    raise ValueError(f"unknown check: {check.name}")
-
-
-def _line(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.model).alias("model_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        failures.alias("failures"),
-    )
+def _by_value(
+    check: Check, models: Mapping[str, DataFrame], tracked: DataFrame | None
+) -> DataFrame:
+    if check.kind == UNIQUE:
+        return check_unique(models[check.model], check.columns)
+    accepted = check.values
+    if check.among:
+        model, _, column = check.among.partition(".")
+        accepted = models[model].select(column)
+    elif check.universe:
+        if tracked is None:
+            raise ValueError(f"{check.label} needs the tracked entities")
+        accepted = tracked.where(F.col("dataset") == check.universe).select("entity_id")
+    return check_accepted_values(models[check.model], *check.columns, accepted)
+
+
+def _heading(check: Check) -> list[Column]:
+    texts = check.label, check.model, ",".join(check.columns), check.kind
+    return [F.lit(text).alias(name) for name, text in zip(REPORT, texts)]
+
+
+def _line(check: Check, n_rows: Column, failing_rows: Column, failures: Column) -> Column:
+    counts = {"n_rows": n_rows, "failing_rows": failing_rows, "failures": failures}
+    known = [F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()]
+    return F.struct(*_heading(check), *known)

@@ -1,7 +1,9 @@
 """The checks and audits, run on a data folder."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +23,25 @@ from marketmart.sources.inputs import input_path, read_input
 from marketmart.sources.raw_zone import scan_raw_zone
 from marketmart.sources.warehouse import Warehouse
 
+MART_CHECKS = resources.files(__package__) / "mart_checks.json"
+
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of all 18 checks on the staging models, facts and dimensions."""
-    history = company_history(read_input(spark, data_dir, "company_lists"))
-    models = {"dim_company": company_dimension(history), "dim_time": dim_time(spark)}
-    for dataset in DATASETS:
-        raw = read_input(spark, data_dir, dataset.raw_table)
-        models[dataset.staging_model] = staging.stage(raw, dataset)
-        models[dataset.fact_model] = full_fact(raw, dataset)
     tracked = read_input(spark, data_dir, "tracked_entities")
-    return checks.run_checks(Warehouse.temporary(spark), models, tracked, date.today()).report
+    report = _checked(spark, data_dir, tracked, checks.CHECKS)
+    return report.select("model_name", "column_name", "check_name", "failures", "passed")
+
+
+def run_declared_checks(
+    spark: SparkSession, data_dir: str, declared: Sequence[checks.Check] | None = None
+) -> DataFrame:
+    """The stored report of checks given as configuration, by default ``mart_checks.json``."""
+    if declared is None:
+        declared = checks.declared(json.loads(MART_CHECKS.read_text(encoding="utf-8")))
+    by_universe = any(check.universe for check in declared)
+    tracked = read_input(spark, data_dir, "tracked_entities") if by_universe else None
+    return _checked(spark, data_dir, tracked, declared).drop("column_name")
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +50,7 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     def violations(raw: DataFrame, dataset: Dataset) -> DataFrame:
         # A fact has the rows and checked columns of its staging model, so one pass serves both.
         models = (dataset.staging_model, dataset.fact_model)
-        wanted = [c for c in checks.CHECKS if c.name == checks.NOT_NULL and c.model in models]
+        wanted = [c for c in checks.CHECKS if c.kind == checks.NOT_NULL and c.model in models]
         return checks.check_not_null(full_fact(raw, dataset), wanted).select(
             "model_name",
             "column_name",
@@ -165,6 +175,19 @@ def approx_raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_raw_tables(spark, data_dir, profile).drop("dataset")
 
 
+def _checked(
+    spark: SparkSession, data_dir: str, tracked: DataFrame | None, wanted: Sequence[checks.Check]
+) -> DataFrame:
+    history = company_history(read_input(spark, data_dir, "company_lists"))
+    models = {"dim_company": company_dimension(history), "dim_time": dim_time(spark)}
+    for dataset in DATASETS:
+        raw = read_input(spark, data_dir, dataset.raw_table)
+        models[dataset.staging_model] = staging.stage(raw, dataset)
+        models[dataset.fact_model] = full_fact(raw, dataset)
+    warehouse = Warehouse.temporary(spark)
+    return checks.run_checks(warehouse, models, tracked, date.today(), wanted).report
+
+
 def _for_both_raw_tables(
     spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Dataset], DataFrame]
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Names in Spark's catalog, so that SQL users can query the warehouse."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from marketmart.schemas import ddl
@@ -11,13 +13,30 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 
 def register_table(table: Table, name: str) -> None:
-    """Create a typed external table if it is missing and point it at the current files."""
-    location = _literal(f"{table.path}/{_pattern(table)}")
-    table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
-        f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
+    """Give the current rows a qualified name. Nothing is copied, and no data is deleted.
+
+    Each piece becomes a partition of a new external table, and the name is a view that switches to
+    it in one step. A partitioned table shows a column ``period``, on which filters prune files.
+    """
+    spark, (schema, _, own_name) = table.spark, name.rpartition(".")
+    superseded = spark.sql(f"SHOW TABLES IN {schema} LIKE '{own_name}__pieces_*'").collect()
+    external = f"{name}__pieces_{uuid.uuid4().hex[:8]}"
+    spark.sql(
+        f"CREATE TABLE {external} ({ddl(table.schema)}, period string, piece int) USING parquet "
+        f"PARTITIONED BY (period, piece) LOCATION {_literal(table.path)}"
     )
-    table.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    partitions = [
+        f"PARTITION (period = {_literal(period)}, piece = {number}) "
+        f"LOCATION {_literal(f'{table.path}/{piece}')}"
+        for period, pieces in table.version().folders.items()
+        for number, piece in enumerate(pieces)
+    ]
+    if partitions:
+        spark.sql(f"ALTER TABLE {external} ADD {' '.join(partitions)}")
+    hidden = "piece" if table.partitioning else "period, piece"
+    publish_view(spark, name, f"SELECT * EXCEPT ({hidden}) FROM {external}")
+    for old in superseded:
+        spark.sql(f"DROP TABLE {schema}.{old.tableName}")
 
 
 def publish_view(spark: SparkSession, name: str, select: str, temporary: bool = False) -> None:
@@ -25,15 +44,5 @@ def publish_view(spark: SparkSession, name: str, select: str, temporary: bool =
     spark.sql(f"CREATE OR REPLACE {'TEMPORARY ' if temporary else ''}VIEW {name} AS {select}")
 
 
-def _pattern(table: Table) -> str:
-    """One folder where that is the whole table, else a pattern that lists the current ones."""
-    folders = table.folders() or ["empty"]
-    if len(folders) == 1:
-        return folders[0]
-    draft = folders[0].rpartition("/")[0]
-    is_one_draft = set(table.pieces_of(draft).values()) == set(folders)
-    return draft if is_one_draft else "{" + ",".join(folders) + "}"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -79,6 +79,12 @@ def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder, which the caller must have made itself in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable]:
     """Create a uniquely named folder that is removed when the application ends.
 
@@ -90,7 +96,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> tuple
     system.deleteOnExit(location)
 
     def remove() -> None:
-        system.delete(location, True)
+        remove_own_folder(spark, path)
         system.cancelDeleteOnExit(location)
 
     return path, remove

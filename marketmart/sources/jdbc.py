@@ -1,9 +1,15 @@
 """Batched writes to, and parallel reads from, a SQL database."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketmart.schemas import Schema, ddl
 
 SETTINGS_PREFIX = "spark.marketmart.jdbc."
 BATCH_ROWS = 500
@@ -41,12 +47,25 @@ class Database:
 
 
 def write_jdbc(
-    rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    batch_rows: int = BATCH_ROWS,
+    column_types: Schema | None = None,
 ) -> None:
-    """Replace a table's content. A missing table is created; an existing one keeps its types."""
-    rows.write.options(
-        batchsize=batch_rows, truncate=True, numPartitions=database.connections
-    ).jdbc(database.url, table, "overwrite", database.options)
+    """Replace a table's content. An existing table keeps its types.
+
+    A missing one is created with ``column_types``, and the database's defaults for other columns.
+    """
+    options = {"batchsize": batch_rows, "truncate": True, "numPartitions": database.connections}
+    parts = [rows]
+    if column_types:
+        options["createTableColumnTypes"] = ddl(column_types)
+        if database.url.startswith("jdbc:derby:"):
+            parts = [rows.limit(0), *_without_null_texts(rows, column_types)]
+    for number, part in enumerate(parts):
+        mode = "append" if number else "overwrite"
+        part.write.options(**options).jdbc(database.url, table, mode, database.options)
 
 
 def read_jdbc(
@@ -56,14 +75,28 @@ def read_jdbc(
     day: str,
     span: tuple[date | None, date | None],
 ) -> DataFrame:
-    """Read a whole table over several connections, each taking a share of the ``span`` of days."""
+    """Read a whole table over several connections, each taking a share of the ``span`` of days.
+
+    The column ``day`` may hold dates or timestamps.
+    """
     reader = spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
-    first, last = span
-    if first != last:
-        reader = reader.options(
-            partitionColumn=day,
-            lowerBound=first.isoformat(),
-            upperBound=last.isoformat(),
-            numPartitions=database.connections,
-        )
-    return reader.jdbc(database.url, table, properties=database.options)
+    rows = reader.jdbc(database.url, table, properties=database.options)
+    (first, last), n_shares = span, database.connections
+    if first == last or n_shares == 1:
+        return rows
+    cuts = [first + (last - first) * share // n_shares for share in range(1, n_shares)]
+    cuts, at = [F.lit(cut).cast(rows.schema[day].dataType) for cut in cuts], F.col(day)
+    inner = [(at >= low) & (at < high) for low, high in pairwise(cuts)]
+    shares = [at.isNull() | (at < cuts[0]), *inner, at >= cuts[-1]]
+    return reduce(lambda left, right: left.union(right), map(rows.where, shares))
+
+
+def _without_null_texts(rows: DataFrame, column_types: Schema) -> Iterator[DataFrame]:
+    """The rows in parts, each without the declared text columns that are null in it.
+
+    Spark sends a null text as a CLOB, which Derby refuses for a VARCHAR. Left out, it is null too.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in column_types]
+    null_texts = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in texts))
+    for (names,) in rows.select(null_texts).distinct().collect():
+        yield rows.where(null_texts == names).drop(*filter(None, names.split(",")))

@@ -2,7 +2,9 @@
 
 Spark's overwrite mode deletes before it writes, so a stopped job loses data and a job cannot
 rewrite a table that it reads. Here every write goes to a new folder and becomes visible when a
-small numbered pointer file names it. Nothing is deleted, and a table has one writer at a time.
+small numbered pointer file names it. A write deletes nothing, and a table has one writer at a time.
+
+A *piece* is the folder that one write made for one period.
 """
 
 import json
@@ -12,6 +14,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,28 +49,48 @@ class Periods:
         return day.isoformat()[: self.length]
 
 
+class Offset(NamedTuple):
+    """How far a table has got in its source: a stream's micro-batch, or another table's version."""
+
+    source: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, by period, and the last micro-batch they include."""
+    """The pieces that make up a table, by period, and the last offset that they include."""
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    batch_id: int = -1
+    offset: Offset | None = None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A typed table at a path. A table that was never written reads as empty."""
+    """A typed table at a path. A table that was never written reads as empty.
+
+    ``drafts`` names the folders that this process has written there.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partitioning: Periods | None = None
+    drafts: set[str] = field(default_factory=set, repr=False, compare=False)
+    companions: dict[str, "Table"] = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def companion(self, name: str, schema: Schema) -> "Table":
+        """A small table of bookkeeping inside this one's folder."""
+        return self.companions.setdefault(name, Table(self.spark, f"{self.path}/{name}", schema))
+
+    def offset_now(self) -> Offset:
+        """What a companion notes when it reflects this table's current version."""
+        return Offset(self.name, self.version().number)
+
     def exists(self) -> bool:
         return not (self._lacks(0) and self._lacks(1))
 
@@ -83,9 +106,10 @@ class Table:
         if number == 0:
             return Version()
         stored = json.loads(files.read_text(self.spark, self._pointer(number)))
-        if stored.pop("schema") != self.schema:
+        if stored["schema"] != self.schema:
             raise ValueError(f"the table at {self.path} was created with other columns")
-        return Version(**stored)
+        offset = stored.get("offset")
+        return Version(number, stored["folders"], offset and Offset(*offset))
 
     def folders(self, periods: Iterable[str] | None = None) -> list[str]:
         """The current data folders, relative to the table's path."""
@@ -95,7 +119,10 @@ class Table:
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all or some periods. Later writes don't affect the frame."""
-        paths = [f"{self.path}/{folder}" for folder in self.folders(periods)]
+        return self.read_pieces(self.folders(periods))
+
+    def read_pieces(self, pieces: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{piece}" for piece in pieces]
         if not paths:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths, recursiveFileLookup=True)
@@ -112,40 +139,57 @@ class Table:
         periods = rows.select(self.partitioning.of_rows()).distinct()
         return [period for (period,) in periods.collect()]
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, offset: Offset | None = None) -> None:
         """Make rows the table's whole content."""
-        self.publish(self._write(rows))
+        self.publish(self.write_draft(rows), offset=offset)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Stored ones are rewritten only to gather a period that is in many pieces."""
-        pieces = self.version().folders
-        scattered = [period for period, held in pieces.items() if len(held) >= MAX_PIECES]
-        if scattered:
-            rows = self.read(scattered).unionByName(rows.select(*self.schema))
-        self.replace_periods(rows, scattered, batch_id)
+    def append(self, rows: DataFrame, offset: Offset | None = None) -> None:
+        self.replace_pieces(rows, [], offset)
 
     def replace_periods(
-        self, rows: DataFrame, periods: Iterable[str], batch_id: int | None = None
+        self, rows: DataFrame, periods: Iterable[str], offset: Offset | None = None
+    ) -> None:
+        self.replace_pieces(rows, self.folders(periods), offset)
+
+    def replace_pieces(
+        self, rows: DataFrame, pieces: Iterable[str], offset: Offset | None = None
     ) -> None:
-        """Retire some periods and add rows. A micro-batch that is already in is ignored."""
-        if batch_id is None or batch_id > self.version().batch_id:
-            self.publish(self._write(rows), periods, batch_id)
+        """Retire some pieces and add rows. Others are rewritten only to gather a scattered period.
+
+        An offset that is already in is ignored, and one of another source is refused.
+        """
+        current, retired = self.version(), set(pieces)
+        if offset and current.offset:
+            if offset.source != current.offset.source:
+                raise ValueError(
+                    f"the table at {self.path} was filled from another checkpoint; "
+                    "restore that checkpoint or start a new warehouse"
+                )
+            if offset.number <= current.offset.number:
+                return
+        staying = [set(held) - retired for held in current.folders.values()]
+        if scattered := [piece for held in staying if len(held) >= MAX_PIECES for piece in held]:
+            rows = self.read_pieces(scattered).unionByName(rows.select(*self.schema))
+        self.publish(self.write_draft(rows), [*retired, *scattered], offset)
 
     def draft_folder(self) -> str:
-        """A name, relative to the table's path, for data that readers don't see yet."""
-        return f"data/{uuid.uuid4().hex[:16]}"
+        """A new name, relative to the table's path, for data that readers don't see yet."""
+        draft = f"data/{uuid.uuid4().hex[:16]}"
+        self.drafts.add(draft)
+        return draft
 
     def publish(
-        self, draft: str, retire: Iterable[str] | None = None, batch_id: int | None = None
+        self, draft: str, retire: Iterable[str] | None = None, offset: Offset | None = None
     ) -> None:
-        """Put a written draft in the place of some periods, or by default of all."""
+        """Put a written draft in the place of some pieces, or by default of all."""
         current = self.version()
-        retired = set(current.folders if retire is None else retire)
-        folders = {name: kept for name, kept in current.folders.items() if name not in retired}
-        for period, folder in self.pieces_of(draft).items():
-            folders[period] = [*folders.get(period, []), folder]
-        last_batch = current.batch_id if batch_id is None else batch_id
-        self._point_to(Version(current.number + 1, folders, last_batch))
+        retired = set(self.folders() if retire is None else retire)
+        held = [(period, piece) for period, pieces in current.folders.items() for piece in pieces]
+        folders: dict[str, list[str]] = {}
+        for period, piece in (*held, *self.pieces_of(draft).items()):
+            if piece not in retired:
+                folders.setdefault(period, []).append(piece)
+        self._point_to(Version(current.number + 1, folders, offset or current.offset))
 
     def pieces_of(self, draft: str) -> dict[str, str]:
         """The folder that a written draft has for each period."""
@@ -159,12 +203,30 @@ class Table:
         }
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded and abandoned writes, for a retention job to expire."""
-        used = {folder.split("/")[1] for folder in self.folders()}
-        written = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
-
-    def _write(self, rows: DataFrame) -> str:
+        """Paths of all superseded and abandoned writes, whichever process made them."""
+        return self._unused(f"data/{n}" for n in files.list_names(self.spark, f"{self.path}/data"))
+
+    def free_superseded(self) -> None:
+        """Delete what this process wrote and no longer uses. Frames read earlier may break."""
+        for path in self._unused(self.drafts):
+            files.remove_own_folder(self.spark, path)
+        self.drafts.intersection_update(map(_draft_of, self.folders()))
+        for companion in self.companions.values():
+            companion.free_superseded()
+
+    def _unused(self, drafts: Iterable[str]) -> list[str]:
+        live = set(self.folders())
+        a_live_piece = {_draft_of(piece): piece for piece in live}
+        unused = []
+        for draft in drafts:
+            if draft not in a_live_piece:
+                unused.append(draft)
+            elif draft not in live:
+                siblings = self.pieces_of(a_live_piece[draft].rpartition("/")[0]).values()
+                unused += [piece for piece in siblings if piece not in live]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def write_draft(self, rows: DataFrame) -> str:
         rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.schema.items()))
         writer = rows.write
         if self.partitioning:
@@ -185,3 +247,7 @@ class Table:
     def _point_to(self, version: Version) -> None:
         text = json.dumps({"schema": self.schema} | asdict(version))
         files.write_new_text(self.spark, self._pointer(version.number), text)
+
+
+def _draft_of(piece: str) -> str:
+    return "/".join(piece.split("/")[:2])

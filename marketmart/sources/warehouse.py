@@ -1,6 +1,6 @@
 """Where each table of a warehouse lives, and how it is typed and partitioned."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     schema_prefix: str = ""
+    _opened: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -40,7 +41,18 @@ class Warehouse:
         return cls(spark, root, f"scratch_{root[-12:]}_")
 
     def table(self, name: str, schema: schemas.Schema, periods: Periods | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, periods)
+        table = Table(self.spark, f"{self.root}/{name}", schema, periods)
+        # Every handle on a table shares the first one's record of what this process wrote.
+        return replace(self._opened.setdefault(name, table), schema=schema, partitioning=periods)
+
+    def free_superseded(self) -> None:
+        """Delete the superseded copies written through this object; call it between jobs.
+
+        What earlier processes left is never touched. ``Table.unused_folders`` lists it.
+        """
+        for table in self._opened.values():
+            if table.drafts:
+                table.free_superseded()
 
     def catalog_name(self, table: Table) -> str:
         return self.schema_prefix + table.path.removeprefix(f"{self.root}/").replace("/", ".")

@@ -1,12 +1,15 @@
 """Company history from snapshot rows that arrive in any order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketmart.models.companies import combine_sightings, sightings, versions
-from marketmart.operators.rows import with_keys, without_keys
+from marketmart.functions.dates import wall_clock
+from marketmart.models.companies import SIGHTING_KEY, combine_sightings, sightings, versions
+from marketmart.operators.merge import replace_rows, upsert
+from marketmart.operators.rows import with_keys
 from marketmart.runtime import materialize
 from marketmart.schemas import COMPANY_ATTRIBUTES, COMPANY_HISTORY, TIMESTAMP, ddl
-from marketmart.sources.tables import MONTH, Periods
+from marketmart.sources.tables import MONTH, UNDATED, Offset, Periods
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.job import StreamJob
 
@@ -21,16 +24,30 @@ def live_history(warehouse: Warehouse, company_lists: DataFrame) -> StreamJob:
     """Maintain type-2 history in which a late row may split, move or remove versions.
 
     Versions alone can't tell what a late row does, as they forget the snapshots that changed
-    nothing. So every sighting is kept, and the symbols in a batch get their versions anew.
+    nothing. So every sighting is kept, and the symbols in a batch get their versions anew from the
+    batch's earliest snapshot on. The history is laid out by the month in which versions closed, so
+    neither earlier sightings nor versions closed before then are read.
     """
     seen = warehouse.table("staging/company_sightings", SIGHTING, Periods("snapshot_at", MONTH))
-    history = warehouse.table("analytics/live_company_history", COMPANY_HISTORY)
+    by_closing = Periods("valid_to", MONTH)
+    history = warehouse.table("analytics/live_company_history", COMPANY_HISTORY, by_closing)
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame, _: Offset) -> None:
         arrived = materialize(sightings(batch))
-        periods = seen.periods_of(arrived)
-        seen.replace_periods(combine_sightings(seen.read(periods).unionByName(arrived)), periods)
-        renewed = versions(with_keys(seen.read(), arrived, ["symbol"]))
-        history.replace(without_keys(history.read(), arrived, ["symbol"]).unionByName(renewed))
+        since = arrived.agg(F.min("snapshot_at")).first()[0]
+        if since is None:
+            return
+        known = with_keys(seen.read(seen.periods_of(arrived)), arrived, SIGHTING_KEY)
+        upsert(seen, materialize(combine_sightings(known.unionByName(arrived))), SIGHTING_KEY)
+
+        reached = history.read([UNDATED, *history.periods(first=since.date())])
+        reached = reached.where(F.isnull("valid_to") | (F.col("valid_to") >= wall_clock(since)))
+        held = with_keys(reached, arrived, ["symbol"])
+        opened = held.select("symbol", "valid_from", F.struct(*COMPANY_ATTRIBUTES)).toDF(*SIGHTING)
+        recent = with_keys(seen.read(seen.periods(first=since.date())), arrived, ["symbol"])
+        is_recent = F.col("snapshot_at") >= wall_clock(since)
+        renewed = materialize(versions(opened.where(~is_recent).union(recent.where(is_recent))))
+        stale = materialize(held.subtract(renewed))
+        replace_rows(history, stale, renewed.subtract(held), ["symbol", "valid_from"])
 
     return StreamJob(warehouse, "live_history", company_lists, merge_batch, history.read)

@@ -9,6 +9,7 @@ from marketmart.models.staging import rename_staging_columns, stage
 from marketmart.operators.rows import latest_n_per_key
 from marketmart.operators.series import along
 from marketmart.schemas import LOAD_STAMP, READING, READING_KEY
+from marketmart.sources.tables import Offset
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.job import StreamJob
 
@@ -30,7 +31,7 @@ def latest_readings(warehouse: Warehouse, econ_indicators: DataFrame) -> StreamJ
     newest_two = warehouse.table("staging/newest_econ_readings", STAGED_READING)
     board = warehouse.table("analytics/econ_board", BOARD)
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame, _: Offset) -> None:
         candidates = rename_staging_columns(batch, ECON).unionByName(newest_two.read())
         newest_two.replace(latest_n_per_key(stage(candidates, ECON), *ECON.key, 2))
         day, in_order = F.col(ECON.day), along(*ECON.key)

@@ -15,7 +15,7 @@ from marketmart.operators.series import earlier, so_far
 from marketmart.plans.extract import land_raw_payloads
 from marketmart.runtime import materialize, together
 from marketmart.schemas import RUN_ENTITY, TIMESTAMP
-from marketmart.sources.tables import DAY, MONTH, Periods, Table
+from marketmart.sources.tables import DAY, MONTH, Offset, Periods, Table
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.job import StreamJob
 
@@ -53,7 +53,7 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, tracked: DataFram
     reason = F.when(F.col("label").isNull(), "untracked").otherwise(F.col("status"))
     passed = F.col("reason") == OK
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame, _: Offset) -> None:
         replies = materialize(classify(batch))
         labelled = replies.drop("payload").distinct().join(tracked, ENTITY, "left")
         verdicts = materialize(labelled.withColumn("reason", reason))
@@ -91,14 +91,14 @@ def feed_health(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
         f"n_{status}": F.count_if(F.col("status") == status) for status in STATUSES
     }
 
-    def add_replies(replies: DataFrame, batch_id: int) -> None:
+    def add_replies(replies: DataFrame, offset: Offset) -> None:
         added = replies.groupBy("dataset", window_start).agg(
             *(count.alias(name) for name, count in counts.items())
         )
         periods = table.periods_of(added)
         windows = table.read(periods).unionByName(added).groupBy("dataset", "window_start")
         totals = windows.agg(*(F.sum(name).alias(name) for name in counts))
-        table.replace_periods(totals, periods, batch_id)
+        table.replace_periods(totals, periods, offset)
 
     return _once_per_reply(warehouse, "feed_health", responses, add_replies, table)
 
@@ -107,12 +107,12 @@ def retry_sessions(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     """Group each entity's calls into bursts. A late reply may extend or bridge stored bursts."""
     table = warehouse.table("audit/retry_sessions", SESSION, Periods("last_fetched_at", DAY))
 
-    def add_replies(replies: DataFrame, batch_id: int) -> None:
+    def add_replies(replies: DataFrame, offset: Offset) -> None:
         reach = replies.agg((F.min("fetched_at") - SESSION_GAP).cast("date")).first()[0]
         if reach is not None:
             periods = table.periods(first=reach)
             sessions = _join_sessions(table.read(periods).unionByName(_session_pieces(replies)))
-            table.replace_periods(sessions, periods, batch_id)
+            table.replace_periods(sessions, periods, offset)
 
     return _once_per_reply(warehouse, "retry_sessions", responses, add_replies, table)
 
@@ -121,7 +121,7 @@ def _once_per_reply(
     warehouse: Warehouse,
     name: str,
     responses: DataFrame,
-    add_replies: Callable[[DataFrame, int], None],
+    add_replies: Callable[[DataFrame, Offset], None],
     output: Table,
 ) -> StreamJob:
     """A job that hands on each reply's verdict with the micro-batch that first delivered it.
@@ -131,13 +131,13 @@ def _once_per_reply(
     """
     ledger = warehouse.table(f"staging/{name}_replies", SEEN_REPLY, Periods("fetched_at", DAY))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, offset: Offset) -> None:
         arrived = materialize(batch.distinct())
         unseen = without_keys(arrived, ledger.read(ledger.periods_of(arrived)), ["response_id"])
         # The ledger is written last, so a stop in between repeats replies, which the output
         # recognises by their batch, and never loses them.
-        add_replies(unseen, batch_id)
-        ledger.append(unseen, batch_id)
+        add_replies(unseen, offset)
+        ledger.append(unseen, offset)
 
     verdicts = classify(responses).select(*SEEN_REPLY, *ENTITY, "status")
     return StreamJob(warehouse, name, verdicts, merge_batch, output.read)

@@ -1,5 +1,6 @@
 """Running a stream into a warehouse."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.runtime import scratch_scope
+from marketmart.sources import files
+from marketmart.sources.tables import Offset
 from marketmart.sources.warehouse import Warehouse
 
 
@@ -14,21 +17,26 @@ from marketmart.sources.warehouse import Warehouse
 class StreamJob:
     """A stream, what to do with each of its micro-batches, and how to read the outcome.
 
-    Progress is checkpointed in the warehouse under the job's name, so a new start resumes.
+    Progress is checkpointed in the warehouse under the job's name, so a new start resumes. A
+    batch's offset names its checkpoint, since a new checkpoint counts its batches from 0 again.
     """
 
     warehouse: Warehouse
     name: str
     stream: DataFrame
-    merge_batch: Callable[[DataFrame, int], None]
+    merge_batch: Callable[[DataFrame, Offset], None]
     result: Callable[[], DataFrame]
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.warehouse.root}/streams/{self.name}"
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, or without one stop when all of it is taken in."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(self._merge_and_tidy)
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -39,5 +47,6 @@ class StreamJob:
         return self.result()
 
     def _merge_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        metadata = json.loads(files.read_text(self.warehouse.spark, f"{self.checkpoint}/metadata"))
         with scratch_scope():
-            self.merge_batch(batch, batch_id)
+            self.merge_batch(batch, Offset(metadata["id"], batch_id))

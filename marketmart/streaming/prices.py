@@ -15,7 +15,7 @@ from marketmart.operators.rows import dedup_latest, without_keys
 from marketmart.plans.facts import merge_into_fact, store_fact
 from marketmart.plans.load import INVALID_FILE
 from marketmart.runtime import materialize, together
-from marketmart.sources.tables import MONTH, Periods, Table
+from marketmart.sources.tables import MONTH, Offset, Periods, Table
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.job import StreamJob
 
@@ -38,7 +38,7 @@ def stage_price_files(warehouse: Warehouse, documents: DataFrame) -> StreamJob:
     table = warehouse.table("analytics/live_bars", bar | FILE_RANK, BY_MONTH)
     status = F.col("status")
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame, _: Offset) -> None:
         rows = materialize(flatten(batch, STOCKS).withColumnRenamed("date", "trade_date"))
         copies = rows.where(status == "ok").select(*table.schema)
         newest = dedup_latest(copies, STOCKS.key, list(FILE_RANK))
@@ -69,12 +69,12 @@ def daily_prices(warehouse: Warehouse, stock_prices: DataFrame) -> StreamJob:
         else:
             store_fact(table, staged, STOCKS)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, offset: Offset) -> None:
         keyless = batch.where(F.isnull("symbol") | F.isnull("date"))
         together(
             warehouse.spark,
             lambda: merge_bars(stage(with_whole_key(batch, STOCKS), STOCKS)),
-            lambda: keyless_bars_table(warehouse).append(keyless, batch_id),
+            lambda: keyless_bars_table(warehouse).append(keyless, offset),
         )
 
     def result() -> DataFrame:
@@ -105,7 +105,7 @@ def price_alerts(
         )
     )
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame, _: Offset) -> None:
         alerts = materialize(batch.distinct().join(watched, "symbol"))
         periods = log.periods_of(alerts)
         if periods:

@@ -3,10 +3,11 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketmart.datasets import STOCKS
 from marketmart.ingest.seed import HEADER
-from marketmart.plans import load
+from marketmart.plans import consolidate, load
 from marketmart.plans.extract import ExtractReport, extract_feed, outcomes_table
 from marketmart.sources import raw_zone
 from tests.support import frame, price_document, rows_of
@@ -138,3 +139,23 @@ def test_hidden_names_load_and_an_empty_file_is_invalid(spark, warehouse, tmp_pa
     assert rows_of(load.invalid_files_table(warehouse, STOCKS).read()) == [
         ("raw/stocks/2026-07-08/EMPTY.json", "invalid_json")
     ]
+
+
+def test_a_consolidated_zone_is_published_only_when_it_loads(spark, warehouse, monkeypatch):
+    older = price_document({"2026-07-06": "0.00005", "2026-07-07": "9"})
+    zone = documents(spark, A=GOOD, B="{").union(
+        frame(spark, "raw_objects", [("raw/stocks/2026-07-07/A.json.json", older, CLOCK)])
+    )
+    summary = ("stocks", "A", 2, 4, 3, "2026-07-06", "2026-07-08", 3.0001)
+    assert rows_of(consolidate.consolidate(warehouse, zone)) == [summary]
+    assert rows_of(consolidate.unconsolidated_files_table(warehouse).read()) == [
+        ("raw/stocks/2026-07-08/B.json", "invalid_json")
+    ]
+    folded = consolidate.consolidated_zone(warehouse)
+    assert rows_of(consolidate.consolidate(warehouse, folded.read()))[0][2:] == (1, 3, *summary[4:])
+
+    verified = folded.version()
+    monkeypatch.setattr(consolidate, "render_document", lambda *_: F.lit(GOOD))
+    with pytest.raises(consolidate.ConsolidationMismatch):
+        consolidate.consolidate(warehouse, zone)
+    assert folded.version() == verified

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -133,6 +134,53 @@ def test_results_hold_when_entities_are_too_many_to_broadcast(spark, odd_dir, mo
     assert_same_rows(QUERIES[name](spark, odd_dir), expected(name, odd_dir))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        facts.advance_per_entity,
+        lambda table, raw, dataset: facts.merge_into_fact(table, staging.bars(raw), dataset),
+    ],
+    ids=["advance_per_entity", "merge"],
+)
+def test_a_days_delta_neither_reads_nor_rewrites_history(spark, warehouse, job):
+    table, history = warehouse.fact(STOCKS), rising("A", DAYS[:88]) + rising("THIN", DAYS[:40:10])
+    first_day = [bar("A", DAYS[88], 7)]
+    second_day = [bar(symbol, DAYS[89], 10) for symbol in ("A", "THIN", "NEW")]
+    facts.build_fact(table, frame(spark, "stock_prices", history), STOCKS)
+    job(table, frame(spark, "stock_prices", first_day), STOCKS)
+
+    stored = {path: path.read_bytes() for path in Path(table.path, "data").rglob("*.parquet")}
+    for path in stored:
+        path.write_text("corrupted on purpose, so that reading it fails")
+    job(table, frame(spark, "stock_prices", second_day), STOCKS)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert table.unused_folders() == []
+    everything = frame(spark, "stock_prices", history + first_day + second_day)
+    assert_same_rows(table.read().drop("run_no"), full_fact(everything, STOCKS))
+
+
+def test_every_pending_extract_is_merged(spark, warehouse):
+    def extract(run, values):
+        clock = f"{run or '2026-01-01'} 18:00"
+        return [observation("S", DAYS[n], value, clock, run) for n, value in values.items()]
+
+    first = extract("2026-06-01", {0: 1, 1: 2})
+    backlog = extract("2026-06-02", {1: 3, 2: 4}) + extract("2026-06-03", {4: 6})
+    backlog += extract(None, {3: 5})
+    states = [
+        (first, [1, 2]),
+        (first + backlog, [1, 3, 4, 5, 6]),
+        (extract("2026-06-01", {0: 9, 1: 9}) + backlog, [9, 3, 4, 5, 6]),
+        (backlog, [3, 4, 5, 6]),
+    ]
+    table = warehouse.fact(ECON)
+    for rows, values in states:
+        facts.merge_pending_extracts(table, frame(spark, "econ_indicators", rows), ECON)
+        stored = rows_of(table.read(), "observation_date", "observation_value", "prev_value")
+        assert [row[1:] for row in stored] == list(zip(values, [None, *values]))
+
+
 def test_a_backwards_range_is_refused(spark, warehouse, odd_dir):
     raw = read_input(spark, odd_dir, "stock_prices")
     with pytest.raises(ValueError):

@@ -6,7 +6,7 @@ from marketmart.quality import checks, sketches
 from marketmart.registry import QUERIES
 from marketmart.runtime import local_frame
 from marketmart.sources.inputs import read_input
-from tests.support import duck, frame, rows_of
+from tests.support import bar, duck, frame, observation, rows_of, write_inputs
 
 
 def about(count):
@@ -32,6 +32,65 @@ def test_what_each_kind_of_check_counts(spark, values, failures):
     assert rows_of(report, "check_name", "failures", "passed") == wanted
 
 
+def test_declared_checks_count_rows_and_values(spark):
+    rows = [("A", 1)] * 3 + [("A", None)] * 2 + [("B", 2), (None, 3)]
+    models = {
+        "m": local_frame(spark, rows, {"id": "string", "n": "int"}),
+        "known": local_frame(spark, [("B",), ("B",), (None,)], {"id": "string"}),
+    }
+    accepted = {"model": "m", "kind": "accepted_values"}
+    configuration = {
+        "grain": {"model": "m", "column": ["id", "n"], "kind": "unique"},
+        "listed": accepted | {"column": "n", "values": [1]},
+        "related": accepted | {"column": "id", "among": "known.id"},
+    }
+    report = checks.evaluate(models, None, checks.declared(configuration))
+    assert rows_of(report, "check_id", "n_rows", "failing_rows", "failures") == [
+        ("grain", 7, 3, 1), ("listed", 7, 2, 2), ("related", 7, 5, 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    "check, complaint",
+    [
+        (checks.Check("other", "id", "unique"), "unknown model"),
+        (checks.Check("m", "other", "unique"), "unknown column"),
+        (checks.Check("m", "id", "other"), "unknown kind"),
+        (checks.Check("m", "id", "accepted_values", among="m.other"), "unknown column"),
+        (checks.Check("m", "id", "accepted_values"), "give one of"),
+    ],
+)
+def test_an_ill_declared_check_is_refused(check, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        checks.validate([check], {"m": ["id"]})
+
+
+def test_case_and_any_padding_are_folded_on_both_sides(spark, tmp_path):
+    spoiled = ["\tBrk.b", "BRK.B", "Brk.b\xa0", "brk.b\n", "pad"]
+    prices = [bar(symbol, "2026-01-05", 1) for symbol in [*spoiled, "Brk.b", "Br k.b"]]
+    tracked = [("Brk.b", "stocks", ""), ("PAD ", "stocks", "")]
+    data_dir = write_inputs(tmp_path, stock_prices=prices, tracked_entities=tracked)
+    found = rows_of(QUERIES["spoiled_identifiers"](spark, data_dir), "entity_id", "tracked_id")
+    assert found == list(zip(spoiled, ["Brk.b"] * 4 + ["PAD "]))
+
+
+def test_the_release_calendar_tells_slow_from_stalled(spark, tmp_path):
+    readings = [
+        observation("ONCE", "2026-03-01", 1, "2026-03-02 18:00"),
+        observation("SLOW", "2024-01-01", 1, "2025-06-02 18:00"),
+        observation("SLOW", "2023-01-01", 1, "2025-06-02 18:00"),
+        observation("STALLED", "2026-01-01", 1, "2026-01-02 18:00"),
+        observation("STALLED", "2026-01-02", 1, "2026-01-02 18:00"),
+    ]
+    data_dir = write_inputs(tmp_path, econ_indicators=readings)
+    found = QUERIES["econ_release_calendar"](spark, data_dir)
+    assert rows_of(found, "series_id", "next_release_due", "days_overdue", "is_stalled") == [
+        ("ONCE", None, None, None),
+        ("SLOW", "2026-06-02", 0, False),
+        ("STALLED", "2026-01-05", 56, True),
+    ]
+
+
 def test_distinct_bars_are_estimated_closely(spark, warehouse, data_dir):
     connection = duck(data_dir)
 

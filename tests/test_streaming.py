@@ -1,5 +1,7 @@
 """Streams must end where the batch does, whatever the batching, order and restarts."""
 
+import os
+import time
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -14,16 +16,22 @@ from tests.support import arrow_table, assert_same_rows, expected, price_documen
 
 
 def deliver(folder, table, number, rows):
+    """Add a file that looks a year older than the one before, as a moved-in backfill does."""
     target = folder / f"{table}.parquet"
     target.mkdir(exist_ok=True)
     pq.write_table(arrow_table(table, rows), target / f"part-{number}.parquet")
+    backdate(target / f"part-{number}.parquet", years=number)
+
+
+def backdate(path, years):
+    os.utime(path, (time.time() - years * 365 * 86400,) * 2)
 
 
 def stopping_after_its_writes(job):
     """The job, stopped before Spark records its next batch as done."""
 
-    def merge_and_stop(batch, batch_id):
-        job.merge_batch(batch, batch_id)
+    def merge_and_stop(batch, offset):
+        job.merge_batch(batch, offset)
         raise InterruptedError
 
     return replace(job, merge_batch=merge_and_stop)
@@ -71,6 +79,30 @@ def test_a_late_reply_bridges_two_sessions_across_midnight(warehouse, tmp_path):
     ]
 
 
+def test_a_fresh_checkpoint_over_a_filled_table_is_refused(warehouse, tmp_path):
+    reply = (1, "econ", "2026-07-08", "S", "{}", 200, "2026-07-08 18:00")
+    deliver(tmp_path, "feed_responses", 0, [reply])
+    job = STREAMS["feed_health"].connect(warehouse, str(tmp_path))
+    job.drain()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        replace(job, name="started_afresh").drain()
+
+
+def test_snapshots_in_order_leave_closed_versions_alone(warehouse, tmp_path):
+    def snapshot(number, day, sector):
+        deliver(tmp_path, "company_lists", number, [("A", "Name", sector, None, None, day)])
+        return STREAMS["company_history"].connect(warehouse, str(tmp_path)).drain()
+
+    snapshot(0, "2026-01-01", "Tech")
+    history = snapshot(1, "2026-02-01", "Fuel")
+    [closed] = [path for path in history.inputFiles() if "period=2026-02" in path]
+    snapshot(2, "2026-04-01", "Food")
+    history = snapshot(3, "2026-03-01", "Food")
+    assert closed in history.inputFiles()
+    months = history.selectExpr("month(valid_from) AS opened", "month(valid_to) AS ended", "sector")
+    assert rows_of(months) == [(1, 2, "Tech"), (2, 3, "Fuel"), (3, None, "Food")]
+
+
 def test_a_late_conflict_removes_a_written_version(warehouse, tmp_path):
     deliver(tmp_path, "company_lists", 0, [("A", "Name", "Tech", None, None, "2026-01-01")])
     job = STREAMS["company_history"].connect(warehouse, str(tmp_path))
@@ -80,12 +112,13 @@ def test_a_late_conflict_removes_a_written_version(warehouse, tmp_path):
 
 
 def test_loose_files_are_staged_as_they_land(spark, warehouse, tmp_path):
-    def land(name, body):
+    def land(name, body, years_old=1):
         path = tmp_path / "zone" / "raw" / "stocks" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(body)
+        backdate(path, years_old)
 
-    land("2026-07-02/A.json", price_document({"2026-07-01": "2"}))
+    land("2026-07-02/A.json", price_document({"2026-07-01": "2"}), years_old=0)
     job = prices.stage_price_files(warehouse, stream_raw_zone(spark, str(tmp_path / "zone")))
     job.drain()
     land("2026-07-01/A.json", price_document({"2026-07-01": "9", "2026-06-30": "1"}))

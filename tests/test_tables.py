@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from marketmart.operators.merge import keep_greatest, upsert
 from marketmart.runtime import local_frame
 from marketmart.sources import catalog, files
-from marketmart.sources.tables import MONTH, Periods
+from marketmart.sources.tables import MONTH, Offset, Periods
+from marketmart.sources.warehouse import Warehouse
 from tests.support import rows_of
 
 SCHEMA = {"day": "date", "n": "int"}
@@ -72,8 +73,33 @@ def test_a_lower_ranked_row_displaces_nothing(table, rows):
 
 def test_a_replayed_micro_batch_is_ignored(table, rows):
     for batch_id in (0, 0, 1, 1):
-        table.append(rows((JANUARY, 9)), batch_id)
+        table.append(rows((JANUARY, 9)), Offset("one stream", batch_id))
     assert table.read().where("n = 9").count() == 2
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.append(rows((JANUARY, 9)), Offset("another stream", 0))
+
+
+def test_new_keys_are_appended_and_only_a_replaced_keys_piece_is_rewritten(table, rows):
+    first = set(table.folders())
+    keep_greatest(table, rows((date(2026, 1, 2), 4)), ["day"], ["n"])
+    [appended] = set(table.folders()) - first
+    keep_greatest(table, rows((date(2026, 1, 2), 5), (JANUARY, 1)), ["day"], ["n"])
+    assert first < set(table.folders()) and appended not in table.folders()
+    assert rows_of(table.read(), "n") == [(1,), (2,), (3,), (5,)]
+
+
+def test_retention_frees_only_its_own_superseded_pieces(spark, warehouse, table, rows):
+    [february] = table.folders(["2026-02"])
+    upsert(table, rows((FEBRUARY, 20)), ["day"])
+    assert table.unused_folders() == [f"{table.path}/{february}"]
+
+    another_run = Warehouse(spark, warehouse.root)
+    another_run.table("analytics/numbers", SCHEMA, table.partitioning).append(rows((JANUARY, 4)))
+    another_run.free_superseded()
+    assert len(table.unused_folders()) == 1
+    warehouse.free_superseded()
+    assert table.unused_folders() == []
+    assert rows_of(table.read(), "n") == [(1,), (3,), (4,), (20,)]
 
 
 def test_many_appends_are_gathered_into_few_folders(table, rows, monkeypatch):
@@ -112,3 +138,14 @@ def test_a_view_follows_a_registered_table(spark, table, rows, tmp_path):
     table.append(rows((FEBRUARY, 4)))
     catalog.register_table(table, "followed.numbers")
     assert rows_of(spark.table("followed.total")) == [(10,)]
+    assert len(spark.catalog.listTables("followed", "numbers*")) == 2
+
+
+def test_a_query_for_one_period_opens_no_other(spark, table, rows, tmp_path):
+    table.append(rows((FEBRUARY, 4)))
+    for path in Path(table.path, *table.folders(["2026-01"])).glob("*.parquet"):
+        path.write_text("corrupted on purpose for this test")
+    catalog.create_schema(spark, "pruned", str(tmp_path / "schema"))
+    catalog.register_table(table, "pruned.numbers")
+    february = spark.sql("SELECT n FROM pruned.numbers WHERE period = '2026-02'")
+    assert rows_of(february) == [(2,), (4,)]

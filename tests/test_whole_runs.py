@@ -1,17 +1,20 @@
 """The daily run, the full refresh and the export, as an operator would meet them."""
 
+import json
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketmart.cli import main
-from marketmart.datasets import DATASETS, ECON
+from marketmart.datasets import DATASETS, ECON, STOCKS
 from marketmart.ingest.seed import HEADER
 from marketmart.models.facts import full_fact
 from marketmart.plans import daily, export, refresh
-from marketmart.plans.facts import merge_latest_extract
-from marketmart.quality.checks import reports_table
+from marketmart.plans.facts import merge_pending_extracts
+from marketmart.quality.checks import Check, reports_table
+from marketmart.runtime import materialize
 from marketmart.sources.inputs import input_path, read_input
 from marketmart.sources.jdbc import Database, write_jdbc
 from marketmart.sources.tables import Table
@@ -20,6 +23,7 @@ from tests.support import (
     econ_document,
     expected,
     frame,
+    observation,
     price_document,
     rows_of,
     write_inputs,
@@ -80,7 +84,8 @@ def test_runs_that_keep_being_stopped_leave_the_same_state(warehouse, odd_dir, m
 
 @pytest.mark.parametrize("new_only", [False, True])
 def test_daily_merges_keep_the_facts_equal_to_full_builds(warehouse, odd_dir, new_only):
-    job = daily_job(warehouse, odd_dir, write_fact=merge_latest_extract, load_new_only=new_only)
+    settings = {"load_new_only": new_only, "free_superseded": True}
+    job = daily_job(warehouse, odd_dir, write_fact=merge_pending_extracts, **settings)
     job.catch_up()
     sizes = ["run_date", "dataset", "raw_rows"]
     wanted = expected("scheduled_daily_runs", odd_dir).select(sizes)
@@ -88,7 +93,28 @@ def test_daily_merges_keep_the_facts_equal_to_full_builds(warehouse, odd_dir, ne
     for dataset in DATASETS:
         rebuilt = full_fact(warehouse.raw_table(dataset).read(), dataset)
         published = warehouse.spark.table(f"analytics.{dataset.fact_model}")
-        assert_same_rows(published.drop("run_no"), rebuilt)
+        assert_same_rows(published.drop("run_no", "period"), rebuilt)
+        assert warehouse.raw_table(dataset).unused_folders() == []
+
+
+def test_a_late_reply_for_a_finished_run_reaches_the_fact(spark, warehouse, clean_dir):
+    job = daily_job(warehouse, clean_dir, write_fact=merge_pending_extracts, load_new_only=True)
+    job.catch_up()
+    body = price_document({"2026-07-06": "6", "2026-07-07": "99"})
+    late = [(3, "stocks", "2026-07-07", "A", body, 200, "2026-07-10 09:00")]
+    job = replace(job, responses=job.responses.union(frame(spark, "feed_responses", late)))
+    job.catch_up()
+    fact = rows_of(warehouse.fact(STOCKS).read(), "close_price", "moving_avg_5d")
+    assert fact == [(6, 6), (10, 8), (20, 12)]
+    finished = job.run_log.version()
+    assert job.catch_up() and job.run_log.version() == finished
+
+
+def test_a_run_refuses_an_unknown_check_before_it_starts(warehouse, clean_dir):
+    job = daily_job(warehouse, clean_dir, checks=[Check("dim_company", "colour", "not_null")])
+    with pytest.raises(ValueError, match="unknown column"):
+        job.run(date(2026, 7, 8))
+    assert not warehouse.raw_zone(STOCKS).exists()
 
 
 @pytest.mark.parametrize("n_failures", [2, 3])
@@ -146,6 +172,24 @@ def test_exporting_twice_replaces_and_doubled_rows_are_caught(spark, odd_dir, mo
         export.export_raw_table(raw, ECON, database)
 
 
+def test_declared_types_are_created_and_nothing_is_cut_to_fit(spark, warehouse):
+    ids = ["ABCD", "ÉÉ", None, "ABCD ", "ÉÉA"]
+    raw = frame(spark, "econ_indicators", [observation(name, "2026-01-01", 1) for name in ids])
+    fact, types = full_fact(raw, ECON), {"series_id": "VARCHAR(4)"}
+    database = replace(Database.embedded(spark), url="jdbc:derby:memory:narrow;create=true")
+    marts = {ECON.fact_model: materialize(fact)}
+    sent = export.export_marts(warehouse, marts, database, {ECON.fact_model: types})
+    assert rows_of(sent, "entity_id", "n_rows", "n_rejected") == [
+        (None, 1, 0), ("ABCD", 1, 0), ("ABCD ", 0, 1), ("ÉÉ", 1, 0), ("ÉÉA", 0, 1)
+    ]
+    rejected = export.rejected_rows_table(warehouse, ECON.fact_model, fact).read()
+    assert rows_of(rejected, "column_at_fault") == [("series_id",)] * 2
+    with pytest.raises(Exception, match="truncation error"):
+        write_jdbc(fact.fillna({"series_id": "TOO LONG"}), database, ECON.fact_model)
+    with pytest.raises(ValueError, match="series_id"):
+        export.export_raw_table(raw, ECON, database, column_types=types)
+
+
 def test_the_database_comes_from_the_settings_and_hides_its_password(spark):
     session = spark.newSession()
     assert Database.from_settings(session) is None
@@ -172,6 +216,14 @@ def test_the_command_line_runs_jobs_step_by_step(spark, clean_dir, tmp_path):
     assert main(["check", "--data", clean_dir, *where]) == 0
     assert main(["stream", "feed_health", "--data", clean_dir, *where]) == 0
 
+    sectors = {"model": "dim_company", "column": "sector", "kind": "accepted_values"}
+    (tmp_path / "checks.json").write_text(json.dumps({"only_fuel": sectors | {"values": ["Fuel"]}}))
+    assert main(["check", "--data", clean_dir, "--checks", f"{tmp_path}/checks.json", *where]) == 1
+    assert main(["attach", *where[:2], "--schema-prefix", "later_"]) == 0
+    assert spark.table("later_analytics.stg_stock_prices").count() == 2
+    with pytest.raises(FileNotFoundError):
+        main(["attach", "--warehouse", clean_dir])
+
 
 def test_the_command_line_lists_and_saves_queries(spark, clean_dir, tmp_path, capsys):
     assert main(["list"]) == 0
