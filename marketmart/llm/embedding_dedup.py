@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm import ragged
-from marketmart.llm.groups import components, least_reachable, with_blocks
+from marketmart.llm.groups import components, hashed_sample, least_reachable, with_blocks
 from marketmart.llm.quantizer import Quantizer, fit_quantizer, unit
 from marketmart.llm.texts import sliced_function
 from marketmart.runtime import materialize
@@ -85,9 +85,8 @@ def _fit(
     """Learn keys long enough for the buckets of the largest label to fill half a block."""
     largest = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     key_bits = max(MIN_KEY_BITS, (2 * largest // block_size).bit_length())
-    drawn = distinct.select("digest").orderBy("digest").limit(sample_size)
-    sample = distinct.join(F.broadcast(drawn), "digest").toArrow().sort_by("digest")["embedding"]
-    by_length = _matrices(sample.combine_chunks())
+    sample = hashed_sample(distinct, "digest", sample_size).toArrow()
+    by_length = _matrices(sample["embedding"].combine_chunks())
     usual = max((matrix for _, matrix in by_length), key=len, default=np.ones((1, 1)))
     return fit_quantizer(unit(usual), threshold, recall, key_bits)
 

@@ -1,4 +1,4 @@
-"""Grouping without hot keys: blocks of crowded buckets, and connected components."""
+"""Work on groups of any size without a hot task: samples, blocks and connected components."""
 
 from collections.abc import Iterator
 
@@ -12,6 +12,15 @@ from marketmart.runtime import broadcast_if_small, materialize
 LINKS_IN_MEMORY = 1_000_000
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` stored rows, and all if there are no more, drawn repeatably by their key.
+
+    They are thinned first, since a plain top-k would gather ``size`` rows from every partition.
+    """
+    draw = F.xxhash64(key)
+    return rows.where(F.pmod(draw, max(rows.count(), 1)) < size).orderBy(draw).limit(size)
+
+
 def with_blocks(rows: DataFrame, bucket: list[str], member: str, size: int) -> DataFrame:
     """Deal each bucket's members into ``n_blocks`` blocks of about ``size`` rows at most."""
     counted = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / size).alias("n_blocks"))

@@ -14,6 +14,7 @@ from marketmart.llm.texts import document_id, sliced_function, slices, whole_tex
 from marketmart.runtime import broadcast_if_small, materialize
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 ORDER = 4
 DOCUMENTS_PER_LANGUAGE = 10_000
 MAX_GRAMS = 2_000_000
@@ -47,7 +48,7 @@ class LanguageModel:
         n_texts = len(texts)
         if not self.trees:
             return [[UNDETERMINED] * n_texts, np.zeros(n_texts), pa.nulls(n_texts, pa.float64())]
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         bits, n_bytes = self.code_lengths(texts)
         least = bits.min(axis=1)
         names = pa.array([*self.trees, UNDETERMINED])
@@ -113,7 +114,12 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     max_bits_per_byte: float = MAX_BITS_PER_BYTE,
 ) -> DataFrame:
-    """The rows, with all their columns, that are clearly in one of the learned languages."""
+    """The rows, with all their columns, that are clearly in one of the learned languages.
+
+    A model that has learned none can't call any text foreign, and keeps all that have a letter.
+    """
+    if not model.trees:
+        return docs.where(whole_text().rlike(LETTER))
     found = model.verdict()
     return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] < max_bits_per_byte))
 

@@ -16,11 +16,9 @@ from marketmart.llm.ragged import bytes_of, items_of
 
 FEATURE_BITS = 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-CHARACTER_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
-KIND_OF_BYTE = np.array(
-    [sum((chr(byte) in kind) << bit for bit, kind in enumerate(CHARACTER_KINDS)) for byte in range(256)],
-    np.uint64,
-)
+KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
+KIND_BIT = {ord(char): 1 << place for place, kind in enumerate(KINDS) for char in kind}
+KIND_OF_BYTE = np.array([KIND_BIT.get(byte, 0) for byte in range(256)], np.uint64)
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -46,7 +46,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         return pa.concat_arrays(parts)
 
     rows = rows.join(broadcast_if_small(retried), "text_hash", "left")
-    return rows.select("doc_id", rewritten("text", "retried").alias("new")).select("doc_id", "new.*")
+    return rows.withColumn("new", rewritten("text", "retried")).select("doc_id", "new.*")
 
 
 def corpus_key(docs: DataFrame) -> bytes:
@@ -68,7 +68,7 @@ def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
         proposals = materialize(pending.withColumn("value", _proposal(key, attempt)))
         free = proposals.join(taken, ["kind", "value"], "left_anti")
         winners = free.groupBy("kind", "value").agg(F.min("identity").alias("identity"))
-        pending = materialize(proposals.join(winners, [*ENTITY, "value"], "left_anti").drop("value"))
+        pending = materialize(pending.join(winners, ENTITY, "left_anti"))
         if pending.isEmpty():
             return materialize(losses.groupBy(*ENTITY).agg(F.count("*").alias("attempt")))
         taken, losses = taken.union(proposals.select("kind", "value")), losses.union(pending)

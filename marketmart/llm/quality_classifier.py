@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm import nbsvm
+from marketmart.llm.groups import hashed_sample
 from marketmart.llm.ngrams import FEATURE_BITS, indicators
 from marketmart.llm.ragged import as_lists
 from marketmart.llm.texts import document_id, sliced_function, whole_text
@@ -37,14 +38,14 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the texts whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    The fit runs on a sample drawn by a hash: ``max_rows`` whole documents, or as many of them as
+    The fit runs on a sample drawn by a hash: up to ``max_rows`` whole documents, or as many as
     hold ``max_indicators`` features together. Null and contradictory labels are unused. Without
     any label, every text scores 0.5.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id())
     verdicts = verdicts.agg(F.min("quality").alias("worst"), F.max("quality").alias("quality"))
     verdicts = verdicts.where("worst = quality").join(docs.select(document_id()), "doc_id", "semi")
-    drawn = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    drawn = hashed_sample(materialize(verdicts), "doc_id", max_rows)
 
     def features_of(texts: pa.Array) -> list:
         features, offsets = indicators(texts)

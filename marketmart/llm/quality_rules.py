@@ -97,7 +97,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Store the measurements and the ``failures`` bits, in a new folder or else in scratch space."""
+    """Store the measurements and the ``failures`` bits, in a new folder or in scratch space."""
     bits = [F.expr(fails).cast("bigint") * BITS[rule] for rule, fails in RULES.items()]
     ledger = measure(docs).withColumn("failures", reduce(operator.add, bits))
     if path is None:

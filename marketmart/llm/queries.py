@@ -29,7 +29,8 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's packed token ``ids``, with digests of them and of the text that they decode to."""
-    codec = BytePairCodec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    codec = BytePairCodec(os.path.join(folder, TOKENIZER_FILE))
     return codec.encode(docs, codec.compile_lexicon(docs), packed=True, decoded=True).select(
         "doc_id",
         "n_tokens",
@@ -40,7 +41,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def plan_weighted_mix(docs: DataFrame) -> DataFrame:
-    """A mix as large as the corpus, with sources weighed 5, 2, 1 in turn and read thrice at most."""
+    """A mix as large as the corpus, its sources weighed 5, 2, 1 in turn and read thrice at most."""
     sizes = mixing.measure(docs)
     targets = mixing.source_targets(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
     return mixing.plan_mix(sizes, targets)

@@ -73,12 +73,12 @@ class WordSplitter:
         # tokenizer's own tables decide.
         special = "|".join(map(regex.escape, self.specials)) or r"[^\s\S]"
         chunks = chunks.cast(pa.large_string())
-        unusual = pc.indices_nonzero(pc.match_substring_regex(chunks, r"[^\x00-\x{2FF}]|" + special))
+        unusual = pc.match_substring_regex(chunks, r"[^\x00-\x{2FF}]|" + special)
         strings = chunks.to_numpy(zero_copy_only=False)
         normal = map(str.lower, strings) if self.lower_case else strings
         words = list(map(regex.compile(self.pattern).findall, normal))
         front_end, around = Tokenizer.from_str(self.front_end), regex.compile(f"({special})").split
-        for at in unusual.to_pylist():
+        for at in pc.indices_nonzero(unusual).to_pylist():
             words[at] = _split_fully(around(strings[at]), front_end)
         return pa.array(words, pa.list_(pa.large_binary()))
 
@@ -102,7 +102,7 @@ def _split_fully(parts: list[str], front_end: Tokenizer) -> list[bytes]:
 
 
 class Merger:
-    """Encodes words exactly, by merging the best-ranked and then leftmost pair until none is left."""
+    """Encodes words exactly, merging the best-ranked and then leftmost pair until none is left."""
 
     def __init__(self, spec: dict):
         model = spec["model"]
@@ -113,7 +113,7 @@ class Merger:
         letters = sorted(BYTE_OF, key=BYTE_OF.get)
         self.byte_ids = np.array([ids[letter] for letter in letters])
         self.last_byte_ids = np.array([ids[letter + suffix] for letter in letters])
-        self.special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        self.special_ids = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges])
         self.ranks = np.argsort(pairs)

@@ -15,8 +15,8 @@ from marketmart.llm.transducer import Transducer, compile_transducer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TRICKY = [
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "''", "the", "aaaaa", "!!!"],
-    *" \n\t\x1c\x85\xa0 　́eΣİ½7²<",
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> 's 'LL '' the aaaaa !!!".split(),
+    *" \n\t\x1c\x85\xa0\u2003\u3000\u0301eΣİ½7²<",
 ]
 
 

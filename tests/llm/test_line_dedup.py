@@ -45,7 +45,8 @@ def test_drops_are_exact_however_full_the_filter(spark, keep, pick, filter_bytes
 
 
 def test_few_unrepeated_lines_are_suspected(spark):
-    rows = [(n, "\n".join([FOOTER, *(prose(f"{n} {m}", 30) for m in range(9))])) for n in range(300)]
+    lines = [prose(n, 30) for n in range(2700)]
+    rows = [(n, "\n".join([FOOTER, *lines[n::300]])) for n in range(300)]
     texts = materialize(enclosed(documents(spark, rows), whole_text()).drop("document"))
     assert 300 <= line_dedup.suspected_lines(texts, 20, 2**20).count() < 400
 

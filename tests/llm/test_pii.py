@@ -56,12 +56,13 @@ def test_mentions_written_differently_stay_one_entity():
 
 
 def test_clean_text_is_left_alone():
-    text = "Version 1.2.3.4.5 of 2024-01-31 at 12:30:45 cost 1,234,567.89. The token: unknown. Paul."
+    text = "Version 1.2.3.4.5 of 2024-01-31 at 12:30:45 cost 1,234,567.89. Token: unknown. Paul."
     assert rewritten(text) == (text, [])
 
 
 def test_names_keep_gender_script_and_coreference():
-    text = "Mary Quill met Mr. Quill and John Tarn. QUILL left, and Mary too. Анна Петрова, Иван Петров"
+    text = "Mary Quill met Mr. Quill and John Tarn. QUILL left, and Mary too."
+    text += " Анна Петрова, Иван Петров"
     _, names = rewritten(text)
     mary, quill, husband, john, tarn, shouted, again, anna, petrova, ivan, petrov = names
     assert mary == again and quill == husband != tarn and shouted == quill.upper()

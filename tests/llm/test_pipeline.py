@@ -30,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert rows_of(encoded.where("length(ids) = 4 * n_tokens"), "doc_id") == [r[:1] for r in mixed]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, prose(1, 50), "en", None)]])
+@pytest.mark.parametrize("rows", [[], [(1, prose(1, 50), None, None)]])
 def test_a_run_over_no_document_or_one(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -51,7 +51,8 @@ def test_odd_texts_and_labels_are_scored(spark):
     labels += [(0, 0), (1, None), (4, 0), (4, 1), (None, 1), (999, 1), (12, 1)]
     rows = [*enumerate(ODD_TEXTS), *good, *shouted, good[5], (None, prose(0, 300_000))]
     docs = documents(spark, rows)
-    scored = rows_of(score_quality(docs, fit_quality_model(docs, local_frame(spark, labels, LABEL))))
+    model = fit_quality_model(docs, local_frame(spark, labels, LABEL))
+    scored = rows_of(score_quality(docs, model))
     scores = dict(scored)
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
     assert min(scores[10], scores[11]) > 0.7 > 0.3 > max(scores[68], scores[69])
