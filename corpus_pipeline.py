@@ -7,14 +7,13 @@ given, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.llm import language, line_dedup, mixing, simhash
-from marketmart.llm.queries import LINE_RULE, in_fold, plan_weighted_mix, read_table, tokenize
+from marketmart.llm.queries import LINE_RULE, plan_weighted_mix, read_table, tokenize
 from marketmart.runtime import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that are null, letterless or in none of them."""
-    model = language.fit_language_model(docs.where(~in_fold(2, 4)))
-    return language.keep_identified(docs, model)
+    return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
