@@ -31,22 +31,24 @@ def bar_features(bars: DataFrame) -> DataFrame:
     A feature is null where its prices are missing or not positive. A bar is ``impossible`` if a
     price is not positive, its volume is negative or its high lies below its low.
 
-    A bar that comes back from a bad tick is sound. So one that is far nearer to the median of the
-    last three closes than to the very last is measured from that median.
+    A bar that comes back from a bad tick is sound. So a price that is far nearer to the median of
+    the last three closes than to the very last is measured from that median.
     """
     close, volume, last = F.col("log_close"), F.col("log_volume"), F.col("last_close")
     second = F.lag(last).over(by_symbol())
     third = F.coalesce(F.lag(last, 2).over(by_symbol()), second)
     median = F.greatest(F.least(last, second), F.least(F.greatest(last, second), third))
-    level = F.coalesce(close, F.log("open_price"))
-    comes_back = FAR_NEARER * F.abs(level - median) < F.abs(level - last)
-    previous = F.when(comes_back, median).otherwise(last)
+
+    def move_to(price: Column) -> Column:
+        comes_back = FAR_NEARER * F.abs(price - median) < F.abs(price - last)
+        return price - F.when(comes_back, median).otherwise(last)
+
     flaws = [F.least(*BAR_PRICES) <= 0, F.col("volume") < 0, F.expr("high_price < low_price")]
     logged = bars.withColumns({"log_close": F.log("close_price"), "log_volume": F.log1p("volume")})
     return logged.withColumn("last_close", F.last(close, True).over(earlier(by_symbol()))).select(
         *STOCKS.key,
-        (close - previous).alias("return"),
-        (F.log("open_price") - previous).alias("gap"),
+        move_to(close).alias("return"),
+        move_to(F.log("open_price")).alias("gap"),
         (F.log("high_price") - F.log("low_price")).alias("range"),
         (volume - F.avg(volume).over(by_symbol().rowsBetween(-VOLUME_BARS, -1))).alias("volume"),
         F.greatest(*flaws, F.lit(False)).alias("impossible"),
@@ -74,10 +76,11 @@ def score_bars(warehouse: Warehouse, bars: DataFrame, threshold: float = 8.0) ->
     cause = F.coalesce(*(F.when(size == greatest, name) for name, size in sizes.items()))
     return (
         features.join(normal.read(), "symbol")
-        .select(*STOCKS.key, *(distance.alias(name) for name, distance in distances.items()))
+        .withColumns(distances)
         .withColumn("anomaly_score", F.sqrt(sum(size * size for size in sizes.values())))
         .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
         .withColumn("main_cause", F.when(F.col("is_anomaly"), cause))
+        .select(*STOCKS.key, *distances, "anomaly_score", "is_anomaly", "main_cause")
     )
 
 
