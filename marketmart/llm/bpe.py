@@ -14,7 +14,7 @@ from marketmart.llm import ragged
 from marketmart.llm.texts import document_id, sliced_function, slices, whole_text
 from marketmart.llm.transducer import Transducer, compile_transducer
 from marketmart.llm.vocabulary import SHORT_WORD_BYTES, Merger, WordSplitter, spellings
-from marketmart.runtime import ship_file
+from marketmart.runtime import materialize, ship_file
 
 LEXICON_WORDS = 100_000
 PACKED_ID = np.dtype("<u4")
@@ -29,7 +29,7 @@ class BytePairCodec:
     def __init__(self, tokenizer_path: str):
         spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
         self.splitter, self.merger = WordSplitter(spec), Merger(spec)
-        self.spellings, self.separator = spellings(spec)
+        self.spellings = spellings(spec)
 
     def count_words(self, docs: DataFrame) -> DataFrame:
         """How often (``n``) each ``word`` occurs in all texts. Tasks count before they shuffle."""
@@ -50,12 +50,16 @@ class BytePairCodec:
         return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
     def compile_lexicon(self, docs: DataFrame, n_words: int = LEXICON_WORDS) -> bytes:
-        """The transducer of the ``n_words`` most frequent short words, to keep or to encode with.
+        """The transducer of up to ``n_words`` most frequent short words, to keep or encode with.
 
         It only saves merging: any lexicon of the same tokenizer gives the same ids.
         """
-        counts = self.count_words(docs).where(F.length("word") <= SHORT_WORD_BYTES).where("n > 1")
-        frequent = counts.orderBy(F.desc("n"), "word").limit(n_words)
+        short = F.length("word") <= SHORT_WORD_BYTES
+        counts = materialize(self.count_words(docs).where(short & (F.col("n") > 1)))
+        # A top-k would gather n_words from every partition, so the cut comes from a histogram.
+        histogram = counts.groupBy("n").count().orderBy(F.desc("n")).limit(n_words + 1).toArrow()
+        too_rare = histogram["n"].filter(np.cumsum(histogram["count"]) > n_words).to_pylist()
+        frequent = counts.where(F.col("n") > max(too_rare, default=0))
         words = frequent.toArrow()["word"].combine_chunks()
         return compile_transducer(dict(zip(words.tolist(), self.merger.encode(words).tolist())))
 
@@ -69,11 +73,12 @@ class BytePairCodec:
         ``decoded`` adds what ``decode`` would, without a second Python worker for each task.
         """
         name = ship_file(docs.sparkSession, "lexicon", lexicon)
+        splitter, merger, spelling = self.splitter, self.merger, self.spellings
 
         def encode_slice(texts: pa.Array) -> list:
-            ids = self._ids(texts, Transducer(SparkFiles.get(name)))
+            ids = encode_texts(texts, splitter, Transducer(SparkFiles.get(name)), merger)
             columns = [ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids]
-            return [*columns, self._texts(columns[1])] if decoded else columns
+            return [*columns, decode_ids(columns[1], *spelling)] if decoded else columns
 
         fields = {"n_tokens": "bigint", "ids": "binary" if packed else "array<int>"}
         fields |= {"decoded": "string"} if decoded else {}
@@ -85,28 +90,34 @@ class BytePairCodec:
 
         Special tokens are spelled out. Null and unknown ids give no text.
         """
-        decoded = sliced_function(lambda ids: [self._texts(ids)], {"text": "string"})
+        spelling = self.spellings
+        decoded = sliced_function(lambda ids: [decode_ids(ids, *spelling)], {"text": "string"})
         return encoded.withColumn("decoded", decoded(F.col("ids"))["text"])
 
-    def _ids(self, texts: pa.Array, lexicon: Transducer) -> pa.Array:
-        chunks, chunk_offsets = self.splitter.chunks(texts)
-        chunks = chunks.dictionary_encode()
-        words, word_offsets = ragged.items_of(self.splitter.words(chunks.dictionary))
-        words = words.dictionary_encode()
-        known, listed = lexicon.look_up(words.dictionary)
-        merged = self.merger.encode(words.dictionary.filter(~known))
-        places = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
-        by_word = pa.concat_arrays([listed, merged]).take(places)
-        by_chunk = ragged.chain_lists(by_word, words.indices, word_offsets)
-        return ragged.chain_lists(by_chunk, chunks.indices, chunk_offsets)
-
-    def _texts(self, ids: pa.Array) -> pa.Array:
-        numbers, offsets = _unpack(ids)
-        known = (numbers >= 0) & (numbers < len(self.spellings))
-        offsets = ragged.offsets_of(ragged.sum_each(known, offsets))
-        tokens = ragged.as_lists(self.spellings.take(numbers[known]), offsets)
-        joined = pc.binary_join(tokens, pa.scalar(self.separator))
-        return pa.array([text.decode(errors="replace") for text in joined.tolist()], pa.string())
+
+def encode_texts(
+    texts: pa.Array, splitter: WordSplitter, lexicon: Transducer, merger: Merger
+) -> pa.Array:
+    """The ids of some texts. Each distinct word is looked up once, and merged if it is unknown."""
+    chunks, chunk_offsets = splitter.chunks(texts)
+    chunks = chunks.dictionary_encode()
+    words, word_offsets = ragged.items_of(splitter.words(chunks.dictionary))
+    words = words.dictionary_encode()
+    known, listed = lexicon.look_up(words.dictionary)
+    merged = merger.encode(words.dictionary.filter(~known))
+    places = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
+    by_word = pa.concat_arrays([listed, merged]).take(places)
+    by_chunk = ragged.chain_lists(by_word, words.indices, word_offsets)
+    return ragged.chain_lists(by_chunk, chunks.indices, chunk_offsets)
+
+
+def decode_ids(ids: pa.Array, spelled: pa.Array, separator: bytes) -> pa.Array:
+    """The texts of some packed or unpacked ids."""
+    numbers, offsets = _unpack(ids)
+    known = (numbers >= 0) & (numbers < len(spelled))
+    offsets = ragged.offsets_of(ragged.sum_each(known, offsets))
+    joined = pc.binary_join(ragged.as_lists(spelled.take(numbers[known]), offsets), separator)
+    return pa.array([text.decode(errors="replace") for text in joined.tolist()], pa.string())
 
 
 def _summed(words: pa.Array, counts: pa.Array) -> pa.Table:

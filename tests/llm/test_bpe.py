@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from marketmart.llm.bpe import BytePairCodec
+from marketmart.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from marketmart.llm.queries import TOKENIZER_FILE, bpe_round_trip
 from marketmart.llm.transducer import Transducer, compile_transducer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -44,9 +44,10 @@ def agree(pair, tmp_path_factory):
 
     def check(texts: list[str]) -> None:
         wanted = [library.encode(text, add_special_tokens=False).ids for text in texts]
-        ids = codec._ids(pa.array(texts), lexicon)
+        ids = encode_texts(pa.array(texts), codec.splitter, lexicon, codec.merger)
         assert ids.tolist() == wanted
-        assert codec._texts(ids).tolist() == [library.decode(each, False) for each in wanted]
+        decoded = decode_ids(ids, *codec.spellings)
+        assert decoded.tolist() == [library.decode(each, False) for each in wanted]
 
     return check
 
@@ -101,7 +102,7 @@ def test_odd_rows_make_the_round_trip(spark, pair, packed):
 def test_null_and_unknown_ids_decode_to_nothing(pair):
     codec, library = pair
     ids = pa.array([None, [5, None, 10**6, -1, 6]], pa.list_(pa.int32()))
-    assert codec._texts(ids).tolist() == ["", library.decode([5, 6])]
+    assert decode_ids(ids, *codec.spellings).tolist() == ["", library.decode([5, 6])]
 
 
 def test_the_sample_is_digested_as_the_library_codes_it(spark, sample_data):

@@ -72,6 +72,12 @@ def test_odd_texts_get_a_verdict_and_only_known_languages_stay(spark, model):
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(None,), (None,), (10,)]
 
 
+def test_without_labels_every_text_is_undetermined(spark):
+    docs = documents(spark, [(1, "some text"), (2, None)])
+    found = language.identify_languages(docs, language.fit_language_model(docs))
+    assert rows_of(found) == [(1, "und", 0, None), (2, "und", 0, None)]
+
+
 def test_the_model_stays_within_its_bounds(spark):
     small = language.fit_language_model(documents(spark, TRAINING), 3, 3, max_grams=200)
     assert [0 < len(tree.grams) <= 100 for tree in small.trees.values()] == [True, True]

@@ -43,6 +43,7 @@ def test_counts_equal_a_brute_force(spark):
     rng, pieces = random.Random(1), ["a ", "a ", "b ", "b\n", "é#\t", "\n", "a\r\n"]
     texts = ["".join(rng.choices(pieces, k=n)) for n in range(120)]
     texts += [*ODD_TEXTS, "a a a a a", "a a a a a a", prose(3, 60_000, "ab")]
+    texts += [prose(4, 60_000).replace(" ", "\n")]
     rows = [*enumerate(texts), (0, "x"), (0, "x"), (None, "x y")]
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     found = rows_of(rules.measure(documents(spark, rows)), *columns)
