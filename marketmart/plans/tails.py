@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketmart.datasets import Dataset
 from marketmart.operators.rows import latest_n_per_key, without_keys
 from marketmart.runtime import broadcast_if_small, materialize
-from marketmart.sources.tables import Table
+from marketmart.sources.tables import UNDATED, Table
 
 # Corrections to this many of an entity's newest rows are served from its tail alone.
 RECENT_ROWS = 10
@@ -41,6 +41,8 @@ def context_rows(fact: Table, dataset: Dataset, tails: DataFrame, delta: DataFra
     is_cut = F.col("n_rows") >= _tail_length(dataset)
     deep = materialize(_short_of_context(tails, starts, dataset).where(is_cut).drop("n_rows"))
     served = _of(tails, delta, dataset).join(broadcast_if_small(deep), dataset.entity, "left_anti")
+    # An undated row counts as an entity's last, so any change can reach its metrics.
+    served = served.unionByName(_of(fact.read([UNDATED]), delta, dataset))
     earliest = deep.agg(F.min("start")).first()[0]
     if earliest is None:
         return served
@@ -75,5 +77,5 @@ def _table(fact: Table) -> Table:
 
 
 def _store(fact: Table, dataset: Dataset, rows: DataFrame) -> None:
-    newest = latest_n_per_key(rows, *dataset.key, _tail_length(dataset))
+    newest = latest_n_per_key(rows.dropna(subset=dataset.key), *dataset.key, _tail_length(dataset))
     _table(fact).replace(newest, fact.offset_now())

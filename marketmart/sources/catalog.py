@@ -23,7 +23,7 @@ def register_table(table: Table, name: str) -> None:
     external = f"{name}__pieces_{uuid.uuid4().hex[:8]}"
     spark.sql(
         f"CREATE TABLE {external} ({ddl(table.schema)}, period string, piece int) USING parquet "
-        f"PARTITIONED BY (period, piece) LOCATION {_literal(table.path)}"
+        f"PARTITIONED BY (period, piece) LOCATION {_literal(f'{table.path}/catalog')}"
     )
     partitions = [
         f"PARTITION (period = {_literal(period)}, piece = {number}) "

@@ -160,6 +160,14 @@ def test_a_days_delta_neither_reads_nor_rewrites_history(spark, warehouse, job):
     assert_same_rows(table.read().drop("run_no"), full_fact(everything, STOCKS))
 
 
+def test_a_merge_repairs_an_undated_row(spark, warehouse):
+    table, stored = warehouse.fact(STOCKS), [bar("A", DAYS[0], 1), bar("A", None, 5)]
+    facts.build_fact(table, frame(spark, "stock_prices", stored), STOCKS)
+    delta = staging.bars(frame(spark, "stock_prices", [bar("A", DAYS[1], 3)]))
+    facts.merge_into_fact(table, delta, STOCKS)
+    assert rows_of(table.read(), "close_price", "moving_avg_5d") == [(1, 1), (3, 2), (5, 3)]
+
+
 def test_every_pending_extract_is_merged(spark, warehouse):
     def extract(run, values):
         clock = f"{run or '2026-01-01'} 18:00"
