@@ -39,8 +39,10 @@ the {name} as published by the Free Software Foundation, either version {version
 (at your option) any later version."""
 
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -61,6 +63,10 @@ _NAMES = [
     ("ISC", "the ISC License"),
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("GFDL-1.2", "the GNU Free Documentation License, Version 1.2"),
+    ("GFDL-1.3", "the GNU Free Documentation License, Version 1.3"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the {name}, version {version}") for spdx, (name, version) in _GNU_LICENSES.items()),
@@ -73,6 +79,7 @@ _NAMES = [
 
 TEMPLATES = [
     ("Apache-2.0", _APACHE),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/"),
     ("MIT", _MIT),
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD),
