@@ -58,20 +58,18 @@ def group_fingerprints(
 ) -> DataFrame:
     """Add ``component_id``: the least ``doc_id`` reachable in steps of ``max_distance`` bits.
 
-    Every input row gets a row. Rows that share an id are one document, which has the links of
-    all of them. A row without an id links with nothing and has a null component.
+    Every input row gets a row, and a repeated one the same answer each time. A row without an id
+    links with nothing and has a null component.
     """
     prints = materialize(prints.select("doc_id", "fingerprint"))
-    named = prints.where("doc_id IS NOT NULL")
-    distinct = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    trees = materialize(_shard_trees(distinct, max_distance, shard_size))
+    copies = prints.where("doc_id IS NOT NULL").groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")))
+    trees = materialize(_shard_trees(distinct.drop("n"), max_distance, shard_size))
     groups = components(_links(trees, max_distance))
-    labelled = distinct.join(broadcast_if_small(groups), "node", "left")
-    least = F.coalesce("component_id", "node").alias("component_id")
-    labelled = materialize(labelled.select("fingerprint", least))
-    return prints.join(broadcast_if_small(labelled), "fingerprint", "left").selectExpr(
-        "doc_id", "fingerprint", "IF(doc_id IS NULL, NULL, component_id) AS component_id"
-    )
+    shared = distinct.join(groups, "node", "left").where("n > 1 OR component_id < node")
+    shared = materialize(shared.selectExpr("fingerprint", "coalesce(component_id, node) AS least"))
+    least = F.when(F.isnotnull("doc_id"), F.coalesce("least", "doc_id")).alias("component_id")
+    return prints.join(shared, "fingerprint", "left").select("doc_id", "fingerprint", least)
 
 
 def near_duplicate_groups(
