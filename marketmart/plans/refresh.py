@@ -15,7 +15,7 @@ from marketmart.operators.rows import union_all
 from marketmart.plans.facts import build_fact
 from marketmart.plans.load import load_seed, reload_raw_table
 from marketmart.plans.snapshot import snapshot_seed
-from marketmart.quality.checks import CHECKS, Check, Verdict, run_checks, validate
+from marketmart.quality.checks import CHECKS, Check, Verdict, control_total, run_checks, validate
 from marketmart.runtime import together
 from marketmart.sources import catalog, files
 from marketmart.sources.raw_zone import scan_raw_zone
@@ -24,15 +24,6 @@ from marketmart.sources.warehouse import Warehouse
 
 FactWriter = Callable[[Table, DataFrame, Dataset], None]
 
-# The column whose sum lets two builds of a relation be compared at a glance.
-CONTROL_COLUMNS = {
-    "stock_prices": "close_price",
-    "econ_indicators": "value",
-    "stg_stock_prices": "close_price",
-    "stg_econ_indicators": "observation_value",
-    "fct_daily_prices": "moving_avg_20d",
-    "fct_econ_readings": "change_from_prev",
-}
 MODEL_DATES = {
     **{model: d.day for d in DATASETS for model in (d.staging_model, d.fact_model)},
     "dim_company": "valid_from",
@@ -121,7 +112,7 @@ def validate_checks(warehouse: Warehouse, checks: Sequence[Check]) -> None:
 def check_models(
     warehouse: Warehouse, tracked: DataFrame, run_date: date, checks: Sequence[Check] = CHECKS
 ) -> Verdict:
-    return run_checks(warehouse, relations(warehouse), tracked, run_date, checks)
+    return run_checks(warehouse, relations(warehouse), tracked, run_date, checks, totals=True)
 
 
 def monthly_totals(warehouse: Warehouse) -> DataFrame:
@@ -129,32 +120,31 @@ def monthly_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(
         warehouse.spark.table(f"{warehouse.schema_prefix}analytics.{name}")
         .groupBy(F.lit(name).alias("table_name"), F.trunc(day, "month").alias("month_start"))
-        .agg(F.count("*").alias("n_rows"), F.expr(_control_total(name)))
+        .agg(F.count("*").alias("n_rows"), control_total(name))
         for name, day in MODEL_DATES.items()
     )
 
 
 def describe(warehouse: Warehouse, report: DataFrame) -> DataFrame:
-    """Each published relation's row count, control total and failures in a check report."""
+    """Each published relation's row count, control total and failures in a check report.
+
+    A relation that the checks have measured already is not read again.
+    """
+    measured = report.selectExpr("model_name AS table_name", "n_rows", "control_total")
+    measured = measured.dropna().distinct()
+    known = {name for (name, _, _) in measured.collect()}
     sizes = [
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS n_rows",
-            _control_total(name),
-            "0L AS failures",
-        )
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), control_total(name))
         for name, rows in relations(warehouse).items()
+        if name not in known
     ]
+    sizes = union_all([measured, *sizes]).withColumn("failures", F.lit(0))
     failures = report.select(F.col("model_name").alias("table_name"), "failures")
-    lines = union_all(sizes).unionByName(failures, allowMissingColumns=True)
+    lines = sizes.unionByName(failures, allowMissingColumns=True)
     totals = [F.sum(name).alias(name) for name in ("n_rows", "control_total", "failures")]
     return lines.groupBy("table_name").agg(*totals)
 
 
-def _control_total(name: str) -> str:
-    return f"CAST(sum({CONTROL_COLUMNS.get(name, 'NULL')}) AS decimal(38,8)) AS control_total"
-
-
 def _stored_relations(warehouse: Warehouse) -> list[Table]:
     return [
         *map(warehouse.raw_table, DATASETS),

@@ -27,6 +27,16 @@ REPORT = {
     "failing_rows": "bigint",
     "failures": "bigint",
     "passed": "boolean",
+    "control_total": "decimal(38,8)",
+}
+# The column whose sum lets two builds of a relation be compared at a glance.
+CONTROL_COLUMNS = {
+    "stock_prices": "close_price",
+    "econ_indicators": "value",
+    "stg_stock_prices": "close_price",
+    "stg_econ_indicators": "observation_value",
+    "fct_daily_prices": "moving_avg_20d",
+    "fct_econ_readings": "change_from_prev",
 }
 
 
@@ -141,12 +151,22 @@ def check_accepted_values(
     return counted.withColumn("fails", F.isnotnull("value") & unknown)
 
 
+def control_total(model: str | None) -> Column:
+    """The sum of a model's control column; null if it has none."""
+    total = F.sum(F.expr(CONTROL_COLUMNS.get(model, "NULL")))
+    return total.cast(REPORT["control_total"]).alias("control_total")
+
+
 def evaluate(
-    models: Mapping[str, DataFrame], tracked: DataFrame | None, checks: Sequence[Check] = CHECKS
+    models: Mapping[str, DataFrame],
+    tracked: DataFrame | None,
+    checks: Sequence[Check] = CHECKS,
+    totals: bool = False,
 ) -> DataFrame:
     """Count every check's failures in one query. A model's null checks share one pass.
 
-    ``failures`` counts rows for a null check, and otherwise the distinct values that fail.
+    ``failures`` counts rows for a null check, and otherwise the distinct values that fail. With
+    ``totals``, the null checks take their model's ``control_total`` in the same pass.
     """
     validate(checks, {name: rows.columns for name, rows in models.items()})
     counts = []
@@ -154,12 +174,13 @@ def evaluate(
         own = [check for check in checks if check.model == model]
         nulls = [(c, F.count_if(F.isnull(*c.columns))) for c in own if c.kind == NOT_NULL]
         if nulls:
-            lines = [_line(check, F.count("*"), n_null, n_null) for check, n_null in nulls]
+            total = control_total(model if totals else None)
+            lines = [_line(check, F.count("*"), n_null, n_null, total) for check, n_null in nulls]
             counts.append(rows.agg(F.array(*lines).alias("lines")))
         for check in own:
             if check.kind != NOT_NULL:
-                failing_rows = F.sum(F.when(F.col("fails"), F.col("n_rows")))
-                line = _line(check, F.sum("n_rows"), failing_rows, F.count_if("fails"))
+                failing = F.sum(F.when(F.col("fails"), F.col("n_rows"))), F.count_if("fails")
+                line = _line(check, F.sum("n_rows"), *failing, control_total(None))
                 counts.append(_by_value(check, models, tracked).agg(F.array(line).alias("lines")))
     return union_all(counts).select(F.inline("lines")).withColumn("passed", F.col("failures") == 0)
 
@@ -175,11 +196,12 @@ def run_checks(
     tracked: DataFrame | None,
     run_date: date,
     checks: Sequence[Check] = CHECKS,
+    totals: bool = False,
 ) -> Verdict:
     """Run all checks, store their report under the run date and give the run's verdict."""
     table = reports_table(warehouse)
     period = [table.partitioning.of_day(run_date)]
-    lines = evaluate(models, tracked, checks)
+    lines = evaluate(models, tracked, checks, totals)
     table.replace_periods(lines.withColumn("run_date", F.lit(run_date)), period)
     report = table.read(period).select(*REPORT)
     failed = sorted(name for (name,) in report.where(~F.col("passed")).select("check_id").collect())
@@ -209,7 +231,7 @@ def _heading(check: Check) -> list[Column]:
     return [F.lit(text).alias(name) for name, text in zip(REPORT, texts)]
 
 
-def _line(check: Check, n_rows: Column, failing_rows: Column, failures: Column) -> Column:
-    counts = {"n_rows": n_rows, "failing_rows": failing_rows, "failures": failures}
+def _line(check: Check, n_rows: Column, failing: Column, failures: Column, total: Column) -> Column:
+    counts = {"n_rows": n_rows, "failing_rows": failing, "failures": failures}
     known = [F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()]
-    return F.struct(*_heading(check), *known)
+    return F.struct(*_heading(check), *known, total)

@@ -41,7 +41,7 @@ def run_declared_checks(
         declared = checks.declared(json.loads(MART_CHECKS.read_text(encoding="utf-8")))
     by_universe = any(check.universe for check in declared)
     tracked = read_input(spark, data_dir, "tracked_entities") if by_universe else None
-    return _checked(spark, data_dir, tracked, declared).drop("column_name")
+    return _checked(spark, data_dir, tracked, declared).drop("column_name", "control_total")
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -225,6 +225,24 @@ def test_the_command_line_runs_jobs_step_by_step(spark, clean_dir, tmp_path):
         main(["attach", "--warehouse", clean_dir])
 
 
+def test_the_command_line_consolidates_loads_and_exports(spark, tmp_path):
+    objects = [(f"raw/stocks/2026-07-0{day}/A.json", BARS, "2026-07-09") for day in (8, 9)]
+    zone = input_path(write_inputs(tmp_path / "data", raw_objects=objects), "raw_objects")
+    where = ["--warehouse", str(tmp_path / "mart"), "--schema-prefix", "folded_"]
+    assert main(["consolidate", zone, *where]) == 0
+    assert main(["load", "stocks", "--consolidated", *where]) == 0
+    assert rows_of(spark.table("folded_staging.stock_prices"), "close_price") == [(10,), (20,)]
+    assert main(["build", *where]) == 0
+    (tmp_path / "types.json").write_text('{"fct_daily_prices": {"volume": "DECIMAL(2,0)"}}')
+    url = Database.embedded(spark).url.replace("marketmart", "folded")
+    spark.conf.set("spark.marketmart.jdbc.url", url)
+    try:
+        assert main(["export-marts", *where]) == 0
+        assert main(["export-marts", "--types", f"{tmp_path}/types.json", *where]) == 1
+    finally:
+        spark.conf.unset("spark.marketmart.jdbc.url")
+
+
 def test_the_command_line_lists_and_saves_queries(spark, clean_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "fct_daily_prices" in capsys.readouterr().out
