@@ -1,26 +1,32 @@
 """Near-duplicate vectors: retrieve through Hamming tables of learned codes, then rerank by cosine.
 
 Exact copies are folded first. Only codes enter the tables, and an original vector joins a bucket
-only if its code has a candidate there. A crowded bucket is compared in tiles of two blocks. A tile
+only if its code has a candidate there. A large bucket is compared in tiles of two blocks. A tile
 emits link counts and a spanning forest, never its pairs.
+
+A *crowd* is a large group of near copies that all lie within half the threshold's angle of one
+centre. By the triangle inequality they all link, so they are counted and never compared.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.llm import ragged
-from marketmart.llm.groups import components, hashed_sample, least_reachable, with_blocks
+from marketmart.llm.groups import components, hashed_sample, least_reachable
 from marketmart.llm.quantizer import Quantizer, fit_quantizer, unit
 from marketmart.llm.texts import sliced_function
-from marketmart.runtime import materialize
+from marketmart.runtime import broadcast_if_small, materialize
 
 THRESHOLD = 0.93
 RECALL = 0.998
 SAMPLE_SIZE = 8192
 BLOCK_SIZE = 256
 MIN_KEY_BITS = 8
+# A crowd shows this often in the sample. Smaller and further ones are left to the tiles.
+CROWD_SIGHTINGS = 4
+MAX_CROWDS = 256
 BUCKET = ["scope", "table", "key"]
 TILE = [*BUCKET, "low", "high"]
 LINK = "node bigint, other bigint, n bigint"
@@ -60,10 +66,12 @@ def near_duplicate_vectors(
     join_key = F.when(usable, digest).otherwise(vec_id.cast("string").cast("binary"))
     rows = vectors.select(vec_id.alias("vec_id"), join_key.alias("digest"))
 
-    quantizer = _fit(distinct, threshold, recall, sample_size, block_size)
-    found = materialize(_retrieve(distinct, quantizer, block_size))
+    quantizer, centres = _fit(distinct, threshold, recall, sample_size, block_size)
+    codes = materialize(_encode(distinct, quantizer, centres, threshold))
+    found = materialize(_retrieve(_tiles(codes, block_size), quantizer))
     tiles = distinct.drop("digest", "scope").join(found, "node").groupBy(*TILE)
-    links = materialize(tiles.applyInArrow(lambda tile: _rerank(quantizer, threshold, tile), LINK))
+    links = tiles.applyInArrow(lambda tile: _rerank(quantizer, threshold, tile), LINK)
+    links = materialize(links.union(_crowd_links(codes)))
 
     groups = components(links.where("node != other"))
     degrees = links.groupBy("node").agg(F.sum("n").alias("n"))
@@ -81,14 +89,32 @@ def near_duplicate_vectors(
 
 def _fit(
     distinct: DataFrame, threshold: float, recall: float, sample_size: int, block_size: int
-) -> Quantizer:
-    """Learn keys long enough for the buckets of the largest label to fill half a block."""
+) -> tuple[Quantizer, np.ndarray]:
+    """Find the crowds' centres, and learn keys that cut the largest label into half blocks."""
     largest = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     key_bits = max(MIN_KEY_BITS, (2 * largest // block_size).bit_length())
     sample = hashed_sample(distinct, "digest", sample_size).toArrow()
     by_length = _matrices(sample["embedding"].combine_chunks())
     usual = max((matrix for _, matrix in by_length), key=len, default=np.ones((1, 1)))
-    return fit_quantizer(unit(usual), threshold, recall, key_bits)
+    centres, others = _find_crowds(unit(usual), _crowd_cosine(threshold))
+    return fit_quantizer(np.vstack([centres, others]), threshold, recall, key_bits), centres
+
+
+def _crowd_cosine(threshold: float) -> float:
+    """The cosine of half the threshold's angle, with a margin for rounding."""
+    return np.sqrt((1 + threshold) / 2) + 1e-9
+
+
+def _find_crowds(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the sample's densest spots, and the sampled vectors that are near none."""
+    blocks = np.array_split(sample, 16)
+    n_near = np.concatenate([(block @ sample.T >= cosine).sum(axis=1) for block in blocks])
+    centres, free = sample[:0], np.ones(len(sample), bool)
+    while len(centres) < MAX_CROWDS and (sightings := n_near * free).max() >= CROWD_SIGHTINGS:
+        near = sample @ sample[sightings.argmax()] >= cosine
+        centres = np.vstack([centres, unit(sample[near & free].mean(axis=0, keepdims=True))])
+        free &= ~near & (sample @ centres[-1] < cosine)
+    return centres, sample[free]
 
 
 def _matrices(embeddings: pa.Array):
@@ -99,31 +125,79 @@ def _matrices(embeddings: pa.Array):
         yield places, embeddings.take(places).flatten().to_numpy().reshape(-1, length)
 
 
-def _retrieve(distinct: DataFrame, quantizer: Quantizer, block_size: int) -> DataFrame:
-    """The members of each tile that have a candidate in it."""
+def _encode(
+    distinct: DataFrame, quantizer: Quantizer, centres: np.ndarray, threshold: float
+) -> DataFrame:
+    """Replace each vector by its ``code``, its ``keys`` and its ``crowd``, which is 0 for none."""
+
+    def crowds_of(directions: np.ndarray) -> np.ndarray:
+        within = np.zeros((len(directions), len(centres) + 1), bool)
+        if directions.shape[1] == centres.shape[1]:
+            within[:, 1:] = directions @ centres.T >= _crowd_cosine(threshold)
+        return within.argmax(axis=1)
 
     def encode(embeddings: pa.Array) -> list:
-        places, matrices = zip(*_matrices(embeddings))
-        codes = np.concatenate([quantizer.codes(unit(matrix)) for matrix in matrices])
-        codes, rows = codes[np.argsort(np.concatenate(places))], np.arange(len(codes) + 1)
+        places, matrices = zip(*((at, unit(matrix)) for at, matrix in _matrices(embeddings)))
+        order, rows = np.argsort(np.concatenate(places)), np.arange(len(embeddings) + 1)
+        codes = np.concatenate([quantizer.codes(matrix) for matrix in matrices])[order]
         return [
             ragged.as_binary(codes, rows * codes[0].nbytes).cast(pa.binary()),
             ragged.as_lists(quantizer.keys(codes).ravel(), rows * quantizer.n_tables),
+            np.concatenate([crowds_of(matrix) for matrix in matrices])[order],
         ]
 
+    fields = {"code": "binary", "keys": "array<bigint>", "crowd": "bigint"}
+    coded = distinct.withColumn("coded", sliced_function(encode, fields)(F.col("embedding")))
+    return coded.select("node", "scope", "copies", "coded.*")
+
+
+def _crowd_links(codes: DataFrame) -> DataFrame:
+    members, crowd = codes.where("crowd > 0"), ["scope", "crowd"]
+    totals = members.groupBy(*crowd).agg(F.min("node").alias("other"), F.sum("copies").alias("n"))
+    members = members.join(broadcast_if_small(materialize(totals)), crowd)
+    return members.selectExpr("node", "other", "n - copies AS n")
+
+
+def _tiles(codes: DataFrame, block_size: int) -> DataFrame:
+    """Each code once per table and per tile of its bucket that it takes part in.
+
+    In a large bucket, the blocks of its main crowd come last and meet only those of the rest.
+    """
+    entries = codes.select("*", F.posexplode("keys").alias("table", "key"))
+    main = F.max(F.when(F.col("crowd") > 0, F.struct("count", "crowd"))).alias("main")
+    sizes = entries.groupBy(*BUCKET, "crowd").count()
+    sizes = sizes.groupBy(*BUCKET).agg(F.sum("count").alias("n"), main)
+    n_main = F.coalesce("main.count", F.lit(0))
+    layouts = sizes.where(F.col("n") > block_size).select(
+        *BUCKET,
+        F.col("main.crowd").alias("main"),
+        F.ceil(n_main / block_size).alias("main_blocks"),
+        F.ceil((F.col("n") - n_main) / block_size).alias("rest_blocks"),
+    )
+    in_main, draw, rest = F.expr("crowd = main"), F.xxhash64("node"), F.col("rest_blocks")
+    block = F.when(in_main, rest + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, rest))
+    n_partners = F.when(in_main, rest).otherwise(rest + F.col("main_blocks"))
+    sides = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
+    return (
+        entries.join(broadcast_if_small(materialize(layouts)), BUCKET, "left")
+        .fillna({"main_blocks": 0, "rest_blocks": 1})
+        .where(rest > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .selectExpr("node", "code", "crowd", "block", *BUCKET, *sides)
+    )
+
+
+def _retrieve(tiles: DataFrame, quantizer: Quantizer) -> DataFrame:
+    """The members of each tile that have a candidate in it."""
+
     def having_candidates(tile: pa.Table) -> pa.Table:
         left, right, pairs = _candidates(quantizer, tile)
         return tile.take(np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
 
-    coded = sliced_function(encode, {"code": "binary", "keys": "array<bigint>"})(F.col("embedding"))
-    codes = distinct.select("node", "scope", coded.alias("coded"))
-    codes = materialize(codes.select("node", "scope", "coded.*"))
-    entries = codes.select("node", "scope", "code", F.posexplode("keys").alias("table", "key"))
-    blocks = with_blocks(entries, BUCKET, "node", block_size)
-    blocks = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    sides = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
-    tiles = blocks.selectExpr("node", "code", "block", *BUCKET, *sides)
-    return tiles.groupBy(*TILE).applyInArrow(having_candidates, tiles.schema.toNullable())
+    sized = tiles.withColumn("n", F.count("*").over(Window.partitionBy(*TILE)))
+    shared = sized.where("n > 1").drop("n")
+    return shared.groupBy(*TILE).applyInArrow(having_candidates, tiles.schema.toNullable())
 
 
 def _candidates(quantizer: Quantizer, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +205,9 @@ def _candidates(quantizer: Quantizer, tile: pa.Table) -> tuple[np.ndarray, np.nd
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     codes = ragged.bytes_of(tile["code"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == side) for side in (low, high))
-    pairs = quantizer.candidates(codes[left], codes[right], table)
+    crowd = tile["crowd"].to_numpy()
+    uncounted = (crowd[left, None] != crowd[right]) | (crowd[right] == 0)
+    pairs = quantizer.candidates(codes[left], codes[right], table) & uncounted
     return left, right, np.triu(pairs, 1) if low == high else pairs
 
 

@@ -76,17 +76,19 @@ def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.nda
 def fit_quantizer(
     sample: np.ndarray, threshold: float, recall: float, key_bits: int, seed: int = 0
 ) -> Quantizer:
-    """Learn codes on half a sample of unit vectors, and lay out tables by trial on the other half.
+    """Learn codes on half a sample of unit vectors, and lay out tables by trial on all of it.
 
     Neighbours are planted at exactly the threshold, the hardest case, and tables are added until
     ``recall`` of them share a key. If ``MAX_TABLES`` don't suffice, the keys are shortened.
     """
     random = np.random.default_rng(seed)
-    training, trial = sample[::2], sample[1::2] if len(sample) > 1 else sample
-    mean = training.mean(axis=0)
-    centred = training - mean
+    mean = sample[::2].mean(axis=0)
+    # Seen from a mean that lies between two near copies, they would point in opposite directions.
+    longest = max(1 - np.sqrt(2 - 2 * threshold), 0)
+    mean *= longest / max(np.linalg.norm(mean), longest, TOLERANCE)
+    centred = sample[::2] - mean
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -ROTATION_BITS:]
-    anchors, neighbours = _planted_pairs(trial, threshold, random) - mean
+    anchors, neighbours = _planted_pairs(sample, threshold, random) - mean
     projection, differing = np.empty((len(mean), 0)), np.empty((CALIBRATION_PAIRS, 0), bool)
     for key_bits in count(key_bits, -1):
         met = np.zeros(CALIBRATION_PAIRS, bool)

@@ -64,6 +64,21 @@ def test_links_are_never_false_and_nearly_all_found(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_crowd_is_counted_and_its_fringe_compared(spark):
+    rng = np.random.default_rng(3)
+    centre = np.repeat(unit(rng.standard_normal((1, 64))), 3000, axis=0)
+    points = np.concatenate([turned(centre, 0.995, rng), turned(centre[:5], 0.935, rng)])
+    n_links = (points @ points.T >= 0.93).sum(axis=1) - 1
+    rows = [(n, point, 0) for n, point in enumerate(points.tolist())]
+    rows += [(-1, points[0].tolist(), 1)]
+    result = near_duplicate_vectors(vectors(spark, rows))
+    alone, *found = rows_of(result, "vec_id", "n_links", "component_id")
+    _, found_links, component = np.array(found).T
+    assert alone == (-1, 0, -1) and not component.any()
+    assert (found_links <= n_links).all() and found_links[:3000].min() >= 2999
+    assert 0.95 * n_links[3000:].sum() < found_links[3000:].sum() and n_links[3000:].max() < 2999
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
