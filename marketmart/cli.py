@@ -24,6 +24,7 @@ from marketmart.sources.inputs import input_path, read_input
 from marketmart.sources.jdbc import BATCH_ROWS, SETTINGS_PREFIX, Database
 from marketmart.sources.raw_zone import scan_raw_zone
 from marketmart.sources.warehouse import Warehouse
+from marketmart.streaming.prices import stage_loose_price_files
 from marketmart.streaming.queries import STREAMS
 
 Options = argparse.Namespace
@@ -156,6 +157,12 @@ def run_stream(warehouse: Warehouse, options: Options) -> bool:
     return True
 
 
+def run_stream_zone(warehouse: Warehouse, options: Options) -> bool:
+    """Keep staged bars current from the loose price files of a raw zone."""
+    stage_loose_price_files(warehouse, options.zone).start(options.interval).awaitTermination()
+    return True
+
+
 def _database(warehouse: Warehouse) -> Database:
     database = Database.from_settings(warehouse.spark)
     if database is None:
@@ -189,6 +196,7 @@ JOBS = {
     "export": (run_export, "dataset --batch-rows --types"),
     "export-marts": (run_export_marts, "--batch-rows --types"),
     "stream": (run_stream, "stream --data --interval"),
+    "stream-zone": (run_stream_zone, "zone --interval"),
 }
 
 
@@ -199,6 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
         "stream": dict(choices=STREAMS),
         "seed": dict(help="company CSV file or folder"),
         "raw_root": dict(help="raw zone, as loose JSON files or packed Parquet"),
+        "zone": dict(help="raw zone of loose JSON files"),
         "first": dict(type=day, help="first date of the range"),
         "last": dict(type=day, help="last date of the range"),
         "--warehouse": dict(required=True, help="root folder of the warehouse"),

@@ -33,18 +33,31 @@ def scan_raw_zone(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(root)
     if not files.exists(spark, f"{root}/raw"):
         return local_frame(spark, [], INPUTS["raw_objects"])
-    zone = files.qualified(spark, f"{root}/raw")
-    return _loose_documents(spark.read, zone).union(_skipped_documents(spark, zone))
+    listed = _loose_documents(spark.read, files.qualified(spark, f"{root}/raw"))
+    return listed.union(skipped_documents(spark, root))
 
 
 def stream_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """Follow a root of loose files. Each is read once, so rewriting one goes unnoticed.
 
-    A stream can't see empty files or names that start with ``_`` or ``.``; land those packed.
+    A stream can't see the ``skipped_documents``, so its job has to sweep those up.
     """
     return _loose_documents(stream_reader(spark), files.qualified(spark, f"{root}/raw"))
 
 
+def skipped_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The loose files that Spark passes over: empty ones, and those named ``_*`` or ``.*``.
+
+    They are copied to scratch space a batch at a time.
+    """
+    path = scratch_path(spark, "skipped")
+    skipped = _skipped_files(spark, files.qualified(spark, f"{root}/raw"))
+    while batch := _next_batch(skipped):
+        local_frame(spark, batch, SKIPPED_FILE).write.parquet(path, mode="append")
+    copied = spark.read.schema(ddl(SKIPPED_FILE)).parquet(path)
+    return copied.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+
+
 def scan_seed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the company seed as ``line_text``, from CSV files or from packed lines."""
     lines = spark.read.schema("line_text string")
@@ -62,16 +75,6 @@ def _loose_documents(reader: DataFrameReader | DataStreamReader, folder: str) ->
     )
 
 
-def _skipped_documents(spark: SparkSession, zone: str) -> DataFrame:
-    """The files that Spark's readers pass over, copied to scratch space a batch at a time."""
-    path = scratch_path(spark, "skipped")
-    skipped = _skipped_files(spark, zone)
-    while batch := _next_batch(skipped):
-        local_frame(spark, batch, SKIPPED_FILE).write.parquet(path, mode="append")
-    copied = spark.read.schema(ddl(SKIPPED_FILE)).parquet(path)
-    return copied.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
-
-
 def _next_batch(skipped: Iterator[tuple]) -> list[tuple]:
     batch, n_chars = [], 0
     for key, body, modified_at in skipped:

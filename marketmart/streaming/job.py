@@ -19,6 +19,7 @@ class StreamJob:
 
     Progress is checkpointed in the warehouse under the job's name, so a new start resumes. A
     batch's offset names its checkpoint, since a new checkpoint counts its batches from 0 again.
+    ``sweep`` takes in input that the stream can't see, at every start and after every batch.
     """
 
     warehouse: Warehouse
@@ -26,6 +27,7 @@ class StreamJob:
     stream: DataFrame
     merge_batch: Callable[[DataFrame, Offset], None]
     result: Callable[[], DataFrame]
+    sweep: Callable[[], None] | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -34,6 +36,7 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, or without one stop when all of it is taken in."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._sweep_and_tidy()
         return (
             self.stream.writeStream.foreachBatch(self._merge_and_tidy)
             .option("checkpointLocation", self.checkpoint)
@@ -50,3 +53,9 @@ class StreamJob:
         metadata = json.loads(files.read_text(self.warehouse.spark, f"{self.checkpoint}/metadata"))
         with scratch_scope():
             self.merge_batch(batch, Offset(metadata["id"], batch_id))
+        self._sweep_and_tidy()
+
+    def _sweep_and_tidy(self) -> None:
+        if self.sweep:
+            with scratch_scope():
+                self.sweep()

@@ -1,5 +1,6 @@
 """Streams of price documents and of loaded bars."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,14 @@ from marketmart.operators.rows import dedup_latest, without_keys
 from marketmart.plans.facts import merge_into_fact, store_fact
 from marketmart.plans.load import INVALID_FILE
 from marketmart.runtime import materialize, together
+from marketmart.sources.raw_zone import skipped_documents, stream_raw_zone
 from marketmart.sources.tables import MONTH, Offset, Periods, Table
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.job import StreamJob
 
 BY_MONTH = Periods("trade_date", MONTH)
 FILE_RANK = {"extract_date": "date", "modified_at": schemas.TIMESTAMP, "object_key": "string"}
+STAGED_BAR = schemas.BAR_KEY | schemas.BAR_VALUES
 ALERT_KEY = schemas.BAR_KEY | {"direction": "string"}
 
 
@@ -32,29 +35,55 @@ def keyless_bars_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine/keyless_bars", STOCKS.raw_schema)
 
 
+def live_bars_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("analytics/live_bars", STAGED_BAR | FILE_RANK, BY_MONTH)
+
+
+def merge_price_files(warehouse: Warehouse, documents: DataFrame) -> None:
+    """Stage the documents' bars and quarantine the invalid ones. A repeat changes nothing."""
+    table, status = live_bars_table(warehouse), F.col("status")
+    rows = materialize(flatten(documents, STOCKS).withColumnRenamed("date", "trade_date"))
+    copies = rows.where(status == "ok").select(*table.schema)
+    newest = dedup_latest(copies, STOCKS.key, list(FILE_RANK))
+    invalid = rows.where(status.isin(*INVALID)).select("object_key", status.alias("reason"))
+    together(
+        warehouse.spark,
+        lambda: keep_greatest(table, newest, STOCKS.key, list(FILE_RANK)),
+        lambda: upsert(invalid_price_files_table(warehouse), invalid, ["object_key"]),
+    )
+
+
 def stage_price_files(warehouse: Warehouse, documents: DataFrame) -> StreamJob:
     """Keep staged bars current from documents as they land. The newest extract always wins."""
-    bar = schemas.BAR_KEY | schemas.BAR_VALUES
-    table = warehouse.table("analytics/live_bars", bar | FILE_RANK, BY_MONTH)
-    status = F.col("status")
 
     def merge_batch(batch: DataFrame, _: Offset) -> None:
-        rows = materialize(flatten(batch, STOCKS).withColumnRenamed("date", "trade_date"))
-        copies = rows.where(status == "ok").select(*table.schema)
-        newest = dedup_latest(copies, STOCKS.key, list(FILE_RANK))
-        invalid = rows.where(status.isin(*INVALID)).select("object_key", status.alias("reason"))
-        together(
-            warehouse.spark,
-            lambda: keep_greatest(table, newest, STOCKS.key, list(FILE_RANK)),
-            lambda: upsert(invalid_price_files_table(warehouse), invalid, ["object_key"]),
-        )
+        merge_price_files(warehouse, batch)
 
     def result() -> DataFrame:
-        return table.read().select(*bar, "object_key")
+        return live_bars_table(warehouse).read().select(*STAGED_BAR, "object_key")
 
     return StreamJob(warehouse, "stage_price_files", documents, merge_batch, result)
 
 
+def stage_loose_price_files(warehouse: Warehouse, root: str) -> StreamJob:
+    """Keep staged bars current from a root of loose files, whatever their names and sizes.
+
+    The few that Spark's stream passes over are swept up, and a ledger keeps them from being
+    merged again. It is written last, so a stop in between only repeats the merge.
+    """
+    ledger = warehouse.table("staging/swept_price_files", {"object_key": "string"})
+
+    def sweep() -> None:
+        skipped = skipped_documents(warehouse.spark, root)
+        unseen = materialize(skipped.join(ledger.read(), "object_key", "left_anti"))
+        if not unseen.isEmpty():
+            merge_price_files(warehouse, unseen)
+            ledger.append(unseen.select("object_key"))
+
+    job = stage_price_files(warehouse, stream_raw_zone(warehouse.spark, root))
+    return replace(job, name="stage_loose_price_files", sweep=sweep)
+
+
 def daily_prices(warehouse: Warehouse, stock_prices: DataFrame) -> StreamJob:
     """Keep a price fact equal to a full build while late and corrected bars stream in.
 

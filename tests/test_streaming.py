@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketmart.sources.raw_zone import stream_raw_zone
 from marketmart.streaming import feeds, prices
 from marketmart.streaming.queries import STREAMS
 from tests.odd_data import odd_tables
@@ -111,15 +110,20 @@ def test_a_late_conflict_removes_a_written_version(warehouse, tmp_path):
     assert job.drain().isEmpty()
 
 
-def test_loose_files_are_staged_as_they_land(spark, warehouse, tmp_path):
-    def land(name, body, years_old=1):
+@pytest.fixture
+def land(tmp_path):
+    def write(name, body, years_old=1):
         path = tmp_path / "zone" / "raw" / "stocks" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(body)
         backdate(path, years_old)
 
+    return write
+
+
+def test_loose_files_are_staged_as_they_land(warehouse, land, tmp_path):
     land("2026-07-02/A.json", price_document({"2026-07-01": "2"}), years_old=0)
-    job = prices.stage_price_files(warehouse, stream_raw_zone(spark, str(tmp_path / "zone")))
+    job = prices.stage_loose_price_files(warehouse, str(tmp_path / "zone"))
     job.drain()
     land("2026-07-01/A.json", price_document({"2026-07-01": "9", "2026-06-30": "1"}))
     # A document that was cut off, made up for this test.
@@ -130,3 +134,21 @@ def test_loose_files_are_staged_as_they_land(spark, warehouse, tmp_path):
     assert rows_of(prices.invalid_price_files_table(warehouse).read()) == [
         ("raw/stocks/2026-07-01/B.json", "invalid_json")
     ]
+
+
+def test_hidden_names_and_empty_files_are_taken_in_once(warehouse, land, tmp_path, monkeypatch):
+    land("2026-07-01/.INX.json", price_document({"2026-07-01": "2"}))
+    job = prices.stage_loose_price_files(warehouse, str(tmp_path / "zone"))
+    assert rows_of(job.drain(), "symbol", "close_price") == [(".INX", 2)]
+
+    land("2026-07-02/.INX.json", price_document({"2026-07-01": "3"}))
+    land("2026-07-02/A.json", price_document({"2026-07-01": "4"}))
+    land("2026-07-02/_B.json", price_document({"2026-07-01": "5"}))
+    land("2026-07-02/C.json", "")
+    assert rows_of(job.drain(), "symbol", "close_price") == [(".INX", 3), ("A", 4), ("_B", 5)]
+    assert rows_of(prices.invalid_price_files_table(warehouse).read()) == [
+        ("raw/stocks/2026-07-02/C.json", "invalid_json")
+    ]
+
+    monkeypatch.setattr(prices, "merge_price_files", lambda *_: pytest.fail("merged again"))
+    assert job.drain().count() == 3
