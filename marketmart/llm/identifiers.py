@@ -13,6 +13,22 @@ import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
+# The words that mark a street, by where they stand in an address. A surrogate keeps them.
+STREET_AFTER_NAME = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Terrace"
+STREET_AFTER_NUMBER = "rue|avenue|boulevard|impasse|chemin|quai"
+STREET_BEFORE_NAME = "Calle|Avenida|Plaza|Paseo"
+STREET_ENDINGS = "straße|strasse|gasse|allee|weg|platz"
+STREET_PARTICLES = "de la|de las|de los|del|des|de|du"
+
+_STREET_NAME = r"[A-ZÀ-Þ][a-zß-ÿ]{1,30}(?:[ -][A-ZÀ-Þ][a-zß-ÿ]{1,30}){0,2}"
+_NAMED_AFTER = rf"(?:(?:{STREET_PARTICLES}) )?{_STREET_NAME}"
+_LEADING_NUMBER = r"(?<![\w.,:/-])[1-9][0-9]{0,4}"
+_TRAILING_NUMBER = r"[1-9][0-9]{0,2}[a-z]?(?!\w|[.,:/-][0-9])"
+_STREET_WORD = (
+    rf"(?i)(\b(?:{STREET_AFTER_NAME}|{STREET_AFTER_NUMBER}|{STREET_BEFORE_NAME}|{STREET_PARTICLES})"
+    rf"\b|(?:{STREET_ENDINGS})\b)"
+)
+
 # Where matches overlap, the kind listed first wins. A group, if there is one, is the entity.
 PATTERNS = {
     "secret": r"(?i:(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)\w{0,20}[\"']? ?[:=] ?"
@@ -26,6 +42,10 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
     r"|(?<![\w+])\+\d(?:[ .-]?\d){7,14}(?!\d)",
+    "street": rf"{_LEADING_NUMBER} {_STREET_NAME} (?:{STREET_AFTER_NAME})\b"
+    rf"|{_LEADING_NUMBER},? (?:{STREET_AFTER_NUMBER}) {_NAMED_AFTER}\b"
+    rf"|\b(?:{STREET_BEFORE_NAME}) {_NAMED_AFTER},? {_TRAILING_NUMBER}"
+    rf"|\b[A-ZÄÖÜ][a-zß-ÿ]{{2,30}}(?:{STREET_ENDINGS}) {_TRAILING_NUMBER}",
 }
 # Every identifier holds one of these, so other lines need no search.
 TRIGGER = r"[\p{Nd}@:]"
@@ -65,7 +85,7 @@ def _identity(kind: str, written: str) -> str | None:
     """None if the match is no such identifier after all."""
     plain = "".join(str(unicodedata.decimal(char, char)) for char in written if char.isalnum())
     match kind:
-        case "email":
+        case "email" | "street":
             return "".join(char.lower()[0] for char in written)
         case "iban":
             return plain if iban_remainder(plain) == 1 else None
@@ -98,8 +118,8 @@ def iban_remainder(account: str) -> int:
 def propose(key: bytes, kind: str, identity: str, attempt: int) -> str:
     """The identity of a surrogate; each attempt gives another.
 
-    A phone keeps its country, an address its top-level domain, an account its country, and a card
-    its network digit. Check digits are as valid as the original's.
+    A phone and an account keep their country, an e-mail address its top-level domain, a street the
+    words that mark it, and a card its network digit. Check digits are as valid as the original's.
     """
     chance, exact = keyed_random(key, kind, identity, attempt), attempt < EXACT_ATTEMPTS
     match kind:
@@ -107,6 +127,8 @@ def propose(key: bytes, kind: str, identity: str, attempt: int) -> str:
             name, dot, top_level = identity.rpartition(".")
             longer = "" if exact else "ba" * (attempt - EXACT_ATTEMPTS + 1)
             return scramble(longer + name, chance) + dot + top_level
+        case "street":
+            return _other_street(identity, chance, max(attempt - EXACT_ATTEMPTS + 1, 0))
         case "phone":
             code = re.match(CALLING_CODE, identity)[0]
             return code + str(chance.randint(2, 9)) + scramble(identity[len(code) + 1 :], chance)
@@ -128,6 +150,16 @@ def propose(key: bytes, kind: str, identity: str, attempt: int) -> str:
     return scramble(identity + "0" * (0 if exact or kind == "ssn" else attempt), chance)
 
 
+def _other_street(address: str, chance: random.Random, extra_digits: int) -> str:
+    def house_number(found: re.Match) -> str:
+        least = 10 ** (len(found[0]) + extra_digits - 1)
+        return str(chance.randrange(least, 10 * least))
+
+    parts = re.split(_STREET_WORD, address)
+    parts[::2] = [scramble(part, chance) for part in parts[::2]]
+    return re.sub("[0-9]+", house_number, "".join(parts))
+
+
 def dress(surrogate: str, kind: str, written: str) -> str:
     """Present a surrogate as the original was written: its separators, case and script."""
     if kind in ("secret", "ipv4", "ipv6"):
@@ -135,6 +167,10 @@ def dress(surrogate: str, kind: str, written: str) -> str:
     if kind == "email":
         cased = zip(surrogate, written.rjust(len(surrogate)))
         return "".join(char.upper()[0] if model.isupper() else char for char, model in cased)
+    if kind == "street":
+        models = filter(str.isalpha, written)
+        capitals = (char.isalpha() and next(models).isupper() for char in surrogate)
+        return "".join(char.upper()[0] if up else char for char, up in zip(surrogate, capitals))
     characters = [char for char in surrogate if char.isalnum()]
     dressed = []
     for model in reversed(written):

@@ -33,30 +33,35 @@ TITLES = {
     **dict.fromkeys(["Mr", "Herr", "Monsieur", "Señor"], "male"),
     **dict.fromkeys(["Dr", "Prof"], "unknown"),
 }
+# Phrases with which people give their own names.
+INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
 GENDER_OF = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 
 # Every person is introduced by one of these, so other documents need no search.
-TRIGGER = rf"(?:{'|'.join([*TITLES, *GENDER_OF])})\.? \p{{Lu}}"
+TRIGGER = rf"(?:{'|'.join([*TITLES, *GENDER_OF, INTRODUCTIONS])})\.? \p{{Lu}}"
 _PART = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 _PERSON = (
     rf"\b(?:(?P<title>{'|'.join(TITLES)})\.? (?:(?P<given>{_PART}) )?"
     rf"|(?P<given>{'|'.join(GENDER_OF)}) (?!(?P=given)\b))"
     rf"(?:\p{{Lu}}\. )?(?P<surname>{_PART})(?: (?P<surname>{_PART}))?\b"
+    rf"|\b(?:{INTRODUCTIONS}) (?!(?:{'|'.join(TITLES)})\b)(?P<given>{_PART})"
+    rf"(?: \p{{Lu}}\.)?(?: (?P<surname>{_PART})){{0,2}}\b"
 )
 
 
 def rename_people(text: str, key: bytes) -> Iterator[tuple[Mention, str]]:
     """Each mention of a name in a document, with its replacement.
 
-    A person is a title or a common given name, followed by a surname. Once introduced, each part of
-    the name is replaced wherever it stands in the document, in capitals too. A name identifies
-    nobody across documents, so collisions are settled within one: no two names share a
-    replacement, and none is replaced by a word that the document already has.
+    A person is a title or a common given name followed by a surname, or whoever follows a phrase
+    such as "my name is". Once introduced, each part of the name is replaced wherever it stands in
+    the document, in capitals too. A name identifies nobody across documents, so collisions are
+    settled within one: no two names share a replacement, and none is replaced by a word that the
+    document already has.
     """
     roles: dict[str, str] = {}
     for person in regex.finditer(_PERSON, text):
         if given := person["given"]:
-            roles[given] = GENDER_OF.get(given) or TITLES[person["title"]]
+            roles[given] = GENDER_OF.get(given) or TITLES.get(person["title"], "unknown")
         for surname in person.captures("surname"):
             roles.setdefault(_family(surname), GENDER_OF.get(surname, "surname"))
     if not roles:

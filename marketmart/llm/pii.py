@@ -28,16 +28,18 @@ ENTITIES = pa.list_(pa.struct(dict.fromkeys(ENTITY, pa.string())))
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Each row's ``doc_id``, its new ``text``, and the ``spans`` of the surrogates in that text.
 
-    E-mail and IP addresses, phone, card, account and social security numbers, credentials and
-    people's names are replaced. Different identifiers get different surrogates, and none gets a
-    real identifier of the corpus. Spans count code points from 0 and exclude their end. A text
+    E-mail, IP and street addresses, phone, card, account and social security numbers, credentials
+    and people's names are replaced. Different identifiers get different surrogates, and none gets
+    a real identifier of the corpus. Spans count code points from 0 and exclude their end. A text
     without personal data, a null one included, is returned as it is.
     """
     text = F.make_valid_utf8(F.col("text").cast("string"))
-    rows = docs.select(document_id(), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    mentions = materialize(rows.select("text_hash", F.inline(_entities_in(F.col("text")))))
+    # With the id in the key, a large group of copies doesn't meet in one task of the last join.
+    rows = docs.select(document_id(), text.alias("text"))
+    rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    mentions = materialize(rows.select("row_hash", F.inline(_entities_in(F.col("text")))))
     retried = settle_collisions(mentions.select(*ENTITY).distinct(), key)
-    retried = mentions.join(broadcast_if_small(retried), ENTITY).groupBy("text_hash")
+    retried = mentions.join(broadcast_if_small(retried), ENTITY).groupBy("row_hash")
     retried = materialize(retried.agg(F.collect_set(F.struct(*ENTITY, "attempt")).alias("retried")))
 
     @F.arrow_udf("text string, spans array<struct<kind: string, start: int, end: int>>")
@@ -45,7 +47,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         parts = [_rewrite(texts[run], retries[run].to_pylist(), key) for run in slices(texts)]
         return pa.concat_arrays(parts)
 
-    rows = rows.join(broadcast_if_small(retried), "text_hash", "left")
+    rows = rows.join(broadcast_if_small(retried), "row_hash", "left")
     return rows.withColumn("new", rewritten("text", "retried")).select("doc_id", "new.*")
 
 

@@ -32,6 +32,10 @@ def rewritten(text: str, key: bytes = KEY) -> tuple[str, list[str]]:
         ("", "2001:db8::8a2e:7334", r"[23]\d{3}:[a-f]{2}\d::[0-9a-f]{1,4}:\d{1,4}"),
         ("", "900-12-3456", r"\d{3}-\d\d-\d{4}"),
         ("", "GB82 WEST 1234 5698 7654 32", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
+        ("", "48 Old Quill Road", r"[1-9]\d [A-Z][a-z]{2} [A-Z][a-z]{4} Road"),
+        ("", "7, rue de la Plume", r"[1-9], rue de la [A-Z][a-z]{4}"),
+        ("", "Calle del Tintero, 12", r"Calle del [A-Z][a-z]{6}, [1-9]\d"),
+        ("", "Federstraße 19b", r"[A-Z][a-z]{4}straße [1-9]\d[a-z]"),
         ("token = '", "0a1b2c3d4e5f", r"(\d[a-f]){6}"),
         ("ghp_", "MadeUp0000MadeUp0000", r"([A-Za-z]{6}\d{4}){2}"),
     ],
@@ -57,6 +61,7 @@ def test_mentions_written_differently_stay_one_entity():
 
 def test_clean_text_is_left_alone():
     text = "Version 1.2.3.4.5 of 2024-01-31 at 12:30:45 cost 1,234,567.89. Token: unknown. Paul."
+    text += " Wall Street fell 3.5 Percent, the Marktplatz 2024 opened, and my name is not here."
     assert rewritten(text) == (text, [])
 
 
@@ -72,6 +77,19 @@ def test_names_keep_gender_script_and_coreference():
     assert not set(names) & set(re.findall(r"\w+", text))
 
 
+def test_people_who_introduce_themselves_are_found_without_a_list():
+    text = "My name is Tavi Orrin. Call Tavi. Меня зовут Ольга, and my name is Ms Quill."
+    _, (tavi, orrin, again, olga, quill) = rewritten(text)
+    assert tavi == again != "Tavi" and {orrin, quill} <= set(SURNAMES["Latin"])
+    assert olga in set(GIVEN_NAMES["Cyrillic", "female"]) - {"Ольга"}
+
+
+def test_a_street_that_keeps_colliding_gets_a_longer_number():
+    surrogate = identifiers.propose(KEY, "street", "1 oak lane", identifiers.EXACT_ATTEMPTS + 1)
+    dressed = identifiers.dress(surrogate, "street", "1 Oak Lane")
+    assert re.fullmatch(r"[1-9]\d\d [A-Z][a-z]{2} Lane", dressed)
+
+
 def test_more_people_than_names_stay_distinct():
     surnames = sorted({word.title() for word in prose(1, 200).split()} | set(SURNAMES["Latin"]))
     _, names = rewritten(", ".join(f"Ms {surname}" for surname in surnames))
