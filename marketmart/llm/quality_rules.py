@@ -140,6 +140,18 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return ledger.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def with_sole_causes(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Add the ``sole_rule`` that alone drops a row, and the ``n_rescued`` rows if it were off.
+
+    Both are null for a row that is kept or fails several rules.
+    """
+    gain = (F.col("n_kept_if_switched") - F.col("n_kept")).alias("n_rescued")
+    per_rule = ablations(ledger, policy).select(F.col("rule").alias("sole_rule"), gain)
+    sole_rule = F.coalesce(*(F.when(policy.violations() == b, rule) for rule, b in BITS.items()))
+    named = ledger.drop("n_rescued").withColumn("sole_rule", sole_rule)
+    return named.join(F.broadcast(per_rule), "sole_rule", "left")
+
+
 def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once, where a lambda that named it would do so for every element."""
     return F.transform(F.array(value), body)[0]

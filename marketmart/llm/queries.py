@@ -93,11 +93,13 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document once, and judge it by the base and the standard policy."""
-    judged = quality_rules.apply_policy(quality_rules.build_ledger(read_table(spark, data_dir)))
+    """Measure every document once, judge it by two policies, and say what each rule costs."""
+    ledger = quality_rules.build_ledger(read_table(spark, data_dir))
+    judged = quality_rules.apply_policy(quality_rules.with_sole_causes(ledger))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = (quality_rules.BASE.violations() != 0).alias("base_failed")
-    return judged.select("doc_id", *counts, base_failed, "kept", "failures", "policy")
+    verdict = ["kept", "failures", "policy", "sole_rule", "n_rescued"]
+    return judged.select("doc_id", *counts, base_failed, *verdict)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,17 @@ def test_policies_and_ablations_need_only_the_ledger(ledger):
     assert (lines["short"].in_policy, lines["short"].n_kept_if_switched) == (False, 1)
 
 
+def test_a_rule_that_alone_drops_a_row_is_named_with_its_cost(spark):
+    texts = [CLEAN, CLEAN.upper(), CLEAN.upper(), FAULTS["symbols"], FAULTS["symbols"].upper()]
+    causes = rules.with_sole_causes(rules.build_ledger(documents(spark, list(enumerate(texts)))))
+    assert rows_of(causes, "doc_id", "sole_rule", "n_rescued") == [
+        (0, None, None), (1, "shouting", 2), (2, "shouting", 2), (3, "symbols", 1), (4, None, None)
+    ]
+
+
 def test_no_documents_give_an_empty_ledger(spark):
     ledger = rules.build_ledger(documents(spark, []))
-    assert rules.apply_policy(ledger).isEmpty()
+    assert rules.apply_policy(rules.with_sole_causes(ledger)).isEmpty()
     assert set(rows_of(rules.ablations(ledger), "n_failed", "words_kept_if_switched")) == {(0, 0)}
 
 
