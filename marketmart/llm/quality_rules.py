@@ -157,24 +157,40 @@ def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key is also another's. Sorting the items must bring equal keys together."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def recurs(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, recurs)
+
+    return _given(F.sort_array(items), beside_an_equal)
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sort a text's windows within its row; equal neighbours are the repeats."""
+    """Count within the row. Only windows whose hashes recur are compared by their words."""
     n_windows = F.size(words) - (WINDOW_WORDS - 1)
 
     def window(at: Column) -> Column:
         passage = F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS))
         return F.struct(passage.alias("passage"), at.alias("at"))
 
-    def repeats(ordered: Column) -> Column:
-        def recurs(this: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["passage"] for step in (-1, 1))
-            return (this["passage"] == before) | (this["passage"] == after)
-
-        return F.sort_array(F.filter(ordered, recurs)["at"])
-
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda at, place: at - F.get(starts, place - 1))
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(WINDOW_WORDS)))
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window))
-    return F.when(n_windows > 1, _given(_given(ordered, repeats), covered)).otherwise(0)
+    def confirmed(hashes: Column) -> Column:
+        # Half a hash above a window's place makes one number, which sorts far faster than a struct.
+        marks = F.transform(hashes, lambda hashed, place: F.shiftleft(hashed, 32) + place)
+        suspects = _recurring(marks, lambda mark: F.shiftright(mark, 32))
+        starts = F.transform(suspects, lambda mark: F.pmod(mark, 2**32).cast("int") + 1)
+        repeats = _recurring(F.transform(starts, window), lambda found: found["passage"])
+        any_recur = F.size(F.array_distinct(hashes)) < n_windows
+        return F.when(any_recur, _given(F.sort_array(repeats["at"]), covered)).otherwise(0)
+
+    every_start = F.sequence(F.lit(1), n_windows)
+    hashes = F.transform(every_start, lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
+    return F.when(n_windows > 1, _given(hashes, confirmed)).otherwise(0)

@@ -50,6 +50,13 @@ def test_counts_equal_a_brute_force(spark):
     assert Counter(found) == Counter((doc_id, *plain_counts(text)) for doc_id, text in rows)
 
 
+def test_windows_that_only_share_half_a_hash_are_no_repeats(spark):
+    # Among this many windows, about ten pairs agree in 32 bits of their hashes.
+    passage = prose(5, 7)
+    docs = documents(spark, [(1, f"{passage} {prose(6, 300_000)} {passage}")])
+    assert rows_of(rules.measure(docs), "n_repeat_words") == [(14,)]
+
+
 def test_each_fault_sets_its_own_bit(ledger):
     found = rows_of(rules.apply_policy(ledger), "doc_id", "failed_rules", "kept")
     assert [row[1:] for row in found] == [([rule], False) for rule in FAULTS] + [([], True)] * 2
