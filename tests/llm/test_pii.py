@@ -96,7 +96,7 @@ def test_more_people_than_names_stay_distinct():
     assert len(set(names) - set(surnames)) == len(surnames)
 
 
-def test_a_crowded_format_is_settled_across_documents(spark):
+def test_a_crowded_format_is_settled_across_documents(spark, either_join):
     addresses = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 5)]
     rows = [*enumerate(addresses), (999, " ".join(addresses))]
     result = pii.replace_personal_data(documents(spark, rows), KEY)

@@ -10,7 +10,7 @@ from tests.support import rows_of
 FOOTER = prose("footer", 8)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, either_join):
     rows = [(n, f"{prose(n, 300)}\n{FOOTER}", "en", "ab"[n >= 14]) for n in range(10, 30)]
     rows += [(30, prose(10, 300).upper(), "en", "a"), rows[1]]
     rows += [(1, None, "en", "a"), (2, "12 34", "en", None), (3, "漢字だけの文", None, "a")]
