@@ -56,12 +56,13 @@ def dedup_lines(
     A null or empty text is one empty line. Rows that share an id count as one document. Rows
     without an id count as none, and lose the lines that repeat among the others.
     """
-    rows = enclosed(docs, whole_text())
-    texts = rows.select("doc_id", "text_hash", "text")
+    texts = enclosed(docs, whole_text()).drop("document")
     suspects = materialize(suspected_lines(texts, rule.min_chars, max_filter_bytes))
     drops = materialize(_confirmed_drops(suspects, rule))
     same_row = F.expr("doc_id <=> dropping_id AND text_hash = dropping_hash")
-    rows = rows.join(broadcast_if_small(drops), same_row, "left")
+    rows = enclosed(docs).join(broadcast_if_small(drops), same_row, "left")
+    # Taken out only now, so that a join by shuffle carries each text once.
+    rows = rows.withColumn("text", whole_text("document.text"))
     rows = rows.withColumn("lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     remainder = F.array_join(F.transform(staying, lambda place: F.get("lines", place)), "\n")

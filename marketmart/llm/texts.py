@@ -19,9 +19,9 @@ def document_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """A document's text, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
 
 
 def enclosed(docs: DataFrame, *others: Column) -> DataFrame:
