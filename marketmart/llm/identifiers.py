@@ -53,6 +53,8 @@ TRIGGER = r"[\p{Nd}@:]"
 CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # After this many collisions, a surrogate may differ in length from its original.
 EXACT_ATTEMPTS = 4
+EXTENSION = " x"
+SHORTEST_IBAN = 15
 ALPHABETS = [string.digits, "aeiou", "bcdfghjklmnpqrstvwxyz"]
 HEX_ALPHABETS = [string.digits, "abcdef"]
 
@@ -76,11 +78,23 @@ def find_identifiers(line: str) -> Iterator[Mention]:
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, line):
             start, end = match.span(match.lastindex or 0)
+            if kind == "iban":
+                end = start + len(_account_in(match[0]))
             if not any(taken[start:end]) and (identity := _identity(kind, line[start:end])):
                 taken[start:end] = b"\1" * (end - start)
                 yield Mention(start, end, kind, identity)
 
 
+def _account_in(written: str) -> str:
+    """A match less the words after its account, such as BIC or EUR, that look like more groups."""
+    groups = written.split(" ")
+    while len("".join(groups)) >= SHORTEST_IBAN:
+        if iban_remainder("".join(groups)) == 1:
+            return " ".join(groups)
+        groups.pop()
+    return written
+
+
 def _identity(kind: str, written: str) -> str | None:
     """None if the match is no such identifier after all."""
     plain = "".join(str(unicodedata.decimal(char, char)) for char in written if char.isalnum())
@@ -120,18 +134,20 @@ def propose(key: bytes, kind: str, identity: str, attempt: int) -> str:
 
     A phone and an account keep their country, an e-mail address its top-level domain, a street the
     words that mark it, and a card its network digit. Check digits are as valid as the original's.
+    A directory may list every phone number of a format, so one that keeps colliding is extended.
     """
     chance, exact = keyed_random(key, kind, identity, attempt), attempt < EXACT_ATTEMPTS
+    growth = max(attempt - EXACT_ATTEMPTS + 1, 0)
     match kind:
         case "email":
             name, dot, top_level = identity.rpartition(".")
-            longer = "" if exact else "ba" * (attempt - EXACT_ATTEMPTS + 1)
-            return scramble(longer + name, chance) + dot + top_level
+            return scramble("ba" * growth + name, chance) + dot + top_level
         case "street":
-            return _other_street(identity, chance, max(attempt - EXACT_ATTEMPTS + 1, 0))
+            return _other_street(identity, chance, growth)
         case "phone":
             code = re.match(CALLING_CODE, identity)[0]
-            return code + str(chance.randint(2, 9)) + scramble(identity[len(code) + 1 :], chance)
+            number = code + str(chance.randint(2, 9)) + scramble(identity[len(code) + 1 :], chance)
+            return number if exact else number + EXTENSION + scramble("0" * growth, chance)
         case "card":
             body = identity[0] + scramble(identity[1:-1], chance)
             return body + str((luhn_remainder(identity) - luhn_remainder(body + "0")) % 10)
@@ -171,12 +187,13 @@ def dress(surrogate: str, kind: str, written: str) -> str:
         models = filter(str.isalpha, written)
         capitals = (char.isalpha() and next(models).isupper() for char in surrogate)
         return "".join(char.upper()[0] if up else char for char, up in zip(surrogate, capitals))
-    characters = [char for char in surrogate if char.isalnum()]
+    number, *extension = surrogate.partition(EXTENSION)
+    characters = [char for char in number if char.isalnum()]
     dressed = []
     for model in reversed(written):
         char = characters.pop() if model.isalnum() else model
         dressed.append(chr(ord(model) - int(model) + int(char)) if model.isdecimal() else char)
-    return "".join(reversed(dressed))
+    return "".join([*reversed(dressed), *extension])
 
 
 def scramble(text: str, chance: random.Random, alphabets: list[str] = ALPHABETS) -> str:

@@ -53,6 +53,21 @@ def test_check_digits_stay_valid():
     assert identifiers.luhn_remainder(card) == 0 and identifiers.iban_remainder(account) == 1
 
 
+@pytest.mark.parametrize("account", ["ES91 2100 0418 4502 0005 1332", "GB82WEST12345698765432"])
+@pytest.mark.parametrize("after", [" BIC MADEUPXX", " 1200 EUR", " MADEUPXX"])
+def test_an_account_is_found_before_words_that_look_like_its_groups(account, after):
+    new, [surrogate] = rewritten(account + after)
+    assert new == surrogate + after and surrogate != account and len(surrogate) == len(account)
+    assert identifiers.iban_remainder(surrogate.replace(" ", "")) == 1
+
+
+def test_a_directory_of_every_number_of_a_format_is_settled():
+    listed = {f"+298{number}" for number in range(20_000, 100_000)}
+    proposals = (identifiers.propose(KEY, "phone", "+29855501", n) for n in range(pii.MAX_ATTEMPTS))
+    free = next(proposal for proposal in proposals if proposal not in listed)
+    assert re.fullmatch(r"\+298 \d{3}-\d\d x\d", identifiers.dress(free, "phone", "+298 555-01"))
+
+
 def test_mentions_written_differently_stay_one_entity():
     text = "+1 (212) 555-0142, 212.555.0142, kim@example.org, KIM@EXAMPLE.ORG"
     _, (long, short, lower, upper) = rewritten(text)
