@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.llm.ppm import MAX_ORDER, ContextTree, ending, gram_windows
@@ -21,6 +21,7 @@ MAX_GRAMS = 2_000_000
 MIN_SCORE = 0.5
 # A text that costs as much as its raw bytes is in none of the learned languages.
 MAX_BITS_PER_BYTE = 8.0
+GRAM_COUNT = pa.schema({"lang": pa.string(), "gram": pa.int64(), "n": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,29 @@ class LanguageModel:
     trees: dict[str, ContextTree]
     order: int
 
+    @classmethod
+    def from_counts(cls, counts: pa.Table, order: int) -> "LanguageModel":
+        """Freeze how often (``n``) each ``gram`` was seen in each ``lang``."""
+        trees = {}
+        for name in sorted(counts["lang"].unique().tolist()):
+            own = counts.filter(pc.field("lang") == name)
+            trees[name] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+        return cls(trees, order)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        counts = spark.read.parquet(path).toArrow()
+        return cls.from_counts(counts, pc.max(counts["order"]).as_py() or 0)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the counts to a new Parquet folder."""
+        batches = [
+            pa.record_batch([pa.repeat(name, len(tree.grams)), tree.grams, tree.counts], GRAM_COUNT)
+            for name, tree in self.trees.items()
+        ]
+        counts = spark.createDataFrame(pa.Table.from_batches(batches, GRAM_COUNT))
+        counts.withColumn("order", F.lit(self.order)).write.parquet(path)
+
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits of each whole text under each language, and its length in bytes."""
         data, offsets = letters_of(texts)
@@ -91,12 +115,8 @@ def fit_language_model(
     sample = rows.join(broadcast_if_small(sizes), "lang")
     sample = sample.where(F.pmod("draw", "count") < documents_per_language)
     counts = materialize(_count_grams(sample.select("lang", "text"), order))
-    kept = _most_frequent(counts, max_grams // max(sizes.count(), 1)).toArrow()
-    trees = {}
-    for name in sorted(kept["lang"].unique().tolist()):
-        own = kept.filter(pc.field("lang") == name)
-        trees[name] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(trees, order)
+    kept = _most_frequent(counts, max_grams // max(sizes.count(), 1))
+    return LanguageModel.from_counts(kept.toArrow(), order)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -51,7 +51,8 @@ class ContextTree:
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
         """Take the counts of distinct grams, among which are all endings of each."""
         ascending = np.argsort(grams)
-        self.order, self.grams, counts = order, grams[ascending], counts[ascending]
+        counts = counts[ascending]
+        self.order, self.grams, self.counts = order, grams[ascending], counts
         self.contexts, first, context, n_symbols = np.unique(
             self.grams >> 8, return_index=True, return_inverse=True, return_counts=True
         )

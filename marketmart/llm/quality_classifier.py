@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm import nbsvm
@@ -25,6 +25,19 @@ class QualityModel:
     slope: float
     intercept: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        row = spark.read.parquet(path).toArrow()
+        ratios, weights = (row[name][0].values.to_numpy() for name in ("ratios", "weights"))
+        bias, slope, intercept = (row[name][0].as_py() for name in ("bias", "slope", "intercept"))
+        return cls(nbsvm.Hyperplane(ratios, weights, bias), slope, intercept)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the parameters to a new Parquet folder, as one row."""
+        parameters = vars(self.plane) | {"slope": self.slope, "intercept": self.intercept}
+        row = pa.table({name: [value] for name, value in parameters.items()})
+        spark.createDataFrame(row).write.parquet(path)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         return nbsvm.sigmoid(self.slope * self.plane.margins(*indicators(texts)) + self.intercept)
 

@@ -78,6 +78,15 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert rows_of(found) == [(1, "und", 0, None), (2, "und", 0, None)]
 
 
+def test_a_stored_model_gives_the_same_code_lengths(spark, model, tmp_path):
+    texts = pa.array([prose("x", 40, "abcdeféz"), "漢 cd"])
+    for name, fitted in {"two": model, "none": language.LanguageModel({}, 4)}.items():
+        fitted.save(spark, f"{tmp_path}/{name}")
+        loaded = language.LanguageModel.load(spark, f"{tmp_path}/{name}")
+        assert list(loaded.trees) == list(fitted.trees)
+        assert np.array_equal(loaded.code_lengths(texts)[0], fitted.code_lengths(texts)[0])
+
+
 def test_the_model_stays_within_its_bounds(spark):
     small = language.fit_language_model(documents(spark, TRAINING), 3, 3, max_grams=200)
     assert [0 < len(tree.grams) <= 100 for tree in small.trees.values()] == [True, True]

@@ -3,8 +3,8 @@ import pyarrow as pa
 import pytest
 
 from marketmart.llm import nbsvm
-from marketmart.llm.ngrams import indicators
-from marketmart.llm.quality_classifier import fit_quality_model, score_quality
+from marketmart.llm.ngrams import FEATURE_BITS, indicators
+from marketmart.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from marketmart.llm.queries import quality_scores, read_table
 from marketmart.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -58,6 +58,14 @@ def test_odd_texts_and_labels_are_scored(spark):
     assert min(scores[10], scores[11]) > 0.7 > 0.3 > max(scores[68], scores[69])
 
 
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    ratios, weights = np.random.default_rng(1).standard_normal((2, 2**FEATURE_BITS), np.float32)
+    model = QualityModel(nbsvm.Hyperplane(ratios, weights, 0.1), 1.5, -0.2)
+    model.save(spark, f"{tmp_path}/model")
+    loaded, texts = QualityModel.load(spark, f"{tmp_path}/model"), pa.array(["", prose(1, 50)])
+    assert np.array_equal(loaded.scores(texts), model.scores(texts))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_labels_nothing_is_known(spark, rows):
     docs = documents(spark, rows)
