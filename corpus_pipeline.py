@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.llm import language, line_dedup, mixing, simhash
 from marketmart.llm.queries import LINE_RULE, plan_weighted_mix, read_table, tokenize
-from marketmart.runtime import materialize
+from marketmart.llm.stages import run_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, storing each result as Parquet for the next.
+
+    With a ``work_dir`` the results stay there, and a stopped run resumes after the last whole one.
+    """
+    return run_stages(STAGES, read_table(spark, sf_dir), sf_dir, work_dir)
