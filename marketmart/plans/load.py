@@ -11,7 +11,7 @@ from marketmart.datasets import Dataset
 from marketmart.functions.dates import wall_clock
 from marketmart.ingest.documents import INVALID, flatten
 from marketmart.ingest.seed import parse_seed
-from marketmart.runtime import together
+from marketmart.runtime import default_setting, together
 from marketmart.sources.raw_zone import scan_seed_lines
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import Warehouse
@@ -19,6 +19,8 @@ from marketmart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 INVALID_FILE = {"object_key": "string", "reason": "string"}
+# A task writes this many folders at once, and sorts its remaining rows only if it meets more.
+OPEN_FOLDERS = 16
 
 
 class InvalidDocuments(ValueError):
@@ -68,7 +70,8 @@ def reload_raw_table(
     stamped = rows.withColumn("loaded_at", wall_clock(loaded_at or datetime.now()))
     valid, invalid = F.col("status") == "ok", F.col("status").isin(*INVALID)
     laid_out = stamped.withColumn("period", F.when(valid, table.partitioning.of_rows()))
-    laid_out.write.partitionBy("status", "period").parquet(path)
+    with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FOLDERS)):
+        laid_out.write.partitionBy("status", "period").parquet(path)
 
     draft = spark.read.schema("object_key string, status string, period string").parquet(path)
     counts, _ = together(

@@ -1,10 +1,12 @@
 """Sessions, shared scratch space and the few size-based plan choices that jobs make."""
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_lent_settings: Counter[tuple[SparkSession, str]] = Counter()
+_lending = Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -35,6 +39,28 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a tuning setting a value inside a block, unless the session has one of its own.
+
+    The blocks of concurrent steps may overlap; the last one to end takes the value away.
+    """
+    key = spark, name
+    with _lending:
+        if lent := key in _lent_settings or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _lent_settings[key] += 1
+    try:
+        yield
+    finally:
+        if lent:
+            with _lending:
+                _lent_settings[key] -= 1
+                if not _lent_settings[key]:
+                    del _lent_settings[key]
+                    spark.conf.unset(name)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach.
 

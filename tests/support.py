@@ -94,6 +94,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(map(plain, row)) for row in rows), key=_sort_key)
 
 
+def plans_writing_to(spark, folder: str, n_recent: int = 200) -> list[str]:
+    """The physical plans of the session's recent writes below a folder, oldest first."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    runs = store.executionsList(max(store.executionsCount() - n_recent, 0), n_recent)
+    plans = [runs.apply(n).physicalPlanDescription() for n in range(runs.size())]
+    return [plan for plan in plans if f"Arguments: file:{folder}" in plan]
+
+
 def duck(data_dir) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view on each table of a data folder."""
     connection = duckdb.connect()

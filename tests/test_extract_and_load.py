@@ -10,7 +10,7 @@ from marketmart.ingest.seed import HEADER
 from marketmart.plans import consolidate, load
 from marketmart.plans.extract import ExtractReport, extract_feed, outcomes_table
 from marketmart.sources import raw_zone
-from tests.support import frame, price_document, rows_of
+from tests.support import frame, plans_writing_to, price_document, rows_of
 
 RUN = date(2026, 7, 8)
 CLOCK = datetime(2026, 7, 8, 18)
@@ -159,3 +159,10 @@ def test_a_consolidated_zone_is_published_only_when_it_loads(spark, warehouse, m
     with pytest.raises(consolidate.ConsolidationMismatch):
         consolidate.consolidate(warehouse, zone)
     assert folded.version() == verified
+
+
+def test_a_load_writes_its_entries_without_sorting_them(spark, warehouse):
+    rows = [(f"raw/stocks/2026-07-0{day}/A.json", GOOD, CLOCK) for day in (8, 6, 7)]
+    assert load.reload_raw_table(warehouse, STOCKS, frame(spark, "raw_objects", rows)).n_rows == 6
+    [write] = [plan for plan in plans_writing_to(spark, warehouse.root) if "Generate" in plan]
+    assert "Sort" not in write and "Exchange" not in write

@@ -40,3 +40,17 @@ def test_concurrent_steps_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_a_default_setting_ends_with_its_last_block_and_yields_to_the_sessions_own(spark):
+    name = "spark.marketmart.example"
+    with runtime.default_setting(spark, name, "lent"):
+        with runtime.default_setting(spark, name, "lent"):
+            pass
+        assert spark.conf.get(name) == "lent"
+    assert spark.conf.get(name, None) is None
+    spark.conf.set(name, "own")
+    with runtime.default_setting(spark, name, "lent"):
+        assert spark.conf.get(name) == "own"
+    assert spark.conf.get(name) == "own"
+    spark.conf.unset(name)
