@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.rows import with_keys, without_keys
-from marketmart.runtime import broadcast_if_small, materialize
+from marketmart.operators.key_sets import KeySet
+from marketmart.runtime import materialize
 from marketmart.sources.tables import Table
 
 
@@ -23,15 +23,16 @@ def upsert(table: Table, delta: DataFrame, keys: Sequence[str]) -> None:
 def replace_rows(table: Table, stale: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> None:
     """Remove the stored rows with the keys of ``stale``, in its periods, and add ``fresh``."""
     pieces = table.folders(table.periods_of(stale)) if table.folders() else []
-    stale = broadcast_if_small(stale.select(*keys))
     if pieces:
+        stale_keys = KeySet.of(stale, keys)
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-        hits = with_keys(table.read_pieces(pieces).select(*keys, folder), stale, keys)
+        hits = stale_keys.inside(table.read_pieces(pieces).select(*keys, folder))
         folders = [path for (path,) in hits.select("folder").distinct().collect()]
         pieces = [piece for piece in pieces if any(path.endswith(piece) for path in folders)]
     if pieces:
-        kept = without_keys(table.read_pieces(pieces), stale, keys)
-        table.replace_pieces(kept.unionByName(fresh.select(*table.schema)), pieces)
+        held = table.read_pieces(pieces)
+        rows = stale_keys.outside(held).unionByName(fresh.select(*table.schema))
+        table.for_bulk(held).replace_pieces(rows, pieces)
     elif not fresh.isEmpty():
         table.append(fresh)
 

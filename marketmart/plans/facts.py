@@ -28,6 +28,7 @@ from marketmart.models.staging import (
 from marketmart.operators.merge import replace_rows
 from marketmart.operators.rows import with_keys, without_keys
 from marketmart.operators.series import along, so_far
+from marketmart.operators.spread import spread
 from marketmart.plans.tails import context_rows, read_tails, update_tails
 from marketmart.runtime import local_frame, materialize, together
 from marketmart.sources.tables import Table
@@ -42,7 +43,7 @@ def build_fact(table: Table, raw: DataFrame, dataset: Dataset) -> None:
 
 def store_fact(table: Table, staged: DataFrame, dataset: Dataset) -> None:
     """Replace the fact with a full build from rows that are already staged."""
-    table.replace(_stamped(with_metrics(staged, dataset), table))
+    table.for_bulk(staged).replace(_stamped(with_metrics(staged, dataset), table))
 
 
 def high_water_mark(table: Table, dataset: Dataset) -> date | None:
@@ -112,8 +113,7 @@ def merge_into_fact(
     )
     offers = delta.select(*dataset.key, content.alias("offered"))
     paired = (
-        stored.unionByName(offers, allowMissingColumns=True)
-        .repartition(dataset.entity)
+        spread(stored.unionByName(offers, allowMissingColumns=True), dataset.entity)
         .groupBy(*dataset.key)
         .agg(*(F.max(name).alias(name) for name in ("held", "held_metrics", "offered")))
     )

@@ -17,6 +17,7 @@ from marketmart.ingest.documents import valid_rows
 from marketmart.models import staging
 from marketmart.models.companies import company_dimension, company_history
 from marketmart.models.facts import full_fact
+from marketmart.operators.key_sets import KeySet
 from marketmart.operators.rows import dedup_latest, union_all
 from marketmart.plans import extract, facts, refresh
 from marketmart.plans.compact import compact_raw_table
@@ -184,11 +185,19 @@ def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = F.col("loaded_at") < wall_clock(CUTOVER)
     table = Warehouse.temporary(spark).fact(STOCKS)
     facts.build_fact(table, raw.where(earlier), STOCKS)
+    by_merge = F.col("run_no") > table.version().number
     changes = facts.merge_into_fact(table, staging.bars(raw.where(~earlier)), STOCKS)
-    change = F.col("change")
-    action = F.when(change.isNull(), "unchanged").when(change == "inserted", change)
-    merged = table.read().join(changes.select(*STOCKS.key, change), STOCKS.key, "left")
-    return merged.select(*STOCKS.fact_schema, action.otherwise("updated").alias("merge_action"))
+    new_keys = KeySet.of(changes.where(F.col("change") == "inserted"), STOCKS.key)
+    merged = table.read()
+    by_action = {
+        "unchanged": merged.where(~by_merge),
+        "inserted": new_keys.inside(merged.where(by_merge)),
+        "updated": new_keys.outside(merged.where(by_merge)),
+    }
+    return union_all(
+        rows.select(*STOCKS.fact_schema, F.lit(action).alias("merge_action"))
+        for action, rows in by_action.items()
+    )
 
 
 def upsert_econ_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 The tails give an increment its marks and its context, however sparse an entity is, so that its cost
 doesn't grow with the fact's history. They note the version of the fact that they reflect. After a
-full build, a backfill or a stop, the next increment derives them anew in one scan.
+full build, a backfill or a stop, the next increment derives them anew from the fact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.datasets import Dataset
 from marketmart.operators.rows import latest_n_per_key, without_keys
-from marketmart.runtime import broadcast_if_small, materialize
+from marketmart.operators.series import earlier
+from marketmart.runtime import broadcast_if_small, fits_broadcast, materialize
 from marketmart.sources.tables import UNDATED, Table
 
 # Corrections to this many of an entity's newest rows are served from its tail alone.
@@ -20,7 +21,7 @@ RECENT_ROWS = 10
 def read_tails(fact: Table, dataset: Dataset) -> DataFrame:
     """The newest rows of every entity in the fact as it is now."""
     if _table(fact).version().offset != fact.offset_now():
-        _store(fact, dataset, fact.read(fact.periods()))
+        _store(fact, dataset, _last_months(fact.read(fact.periods()), dataset))
     return _table(fact).read()
 
 
@@ -56,6 +57,25 @@ def context_rows(fact: Table, dataset: Dataset, tails: DataFrame, delta: DataFra
     return rows
 
 
+def _last_months(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Narrow a large fact to the months that hold each entity's tail, before it is shuffled.
+
+    Those months are found from counts, for which only the keys are read.
+    """
+    if fits_broadcast(rows):
+        return rows
+    entity, day = F.col(dataset.entity), F.col(dataset.day)
+    months = rows.groupBy(entity.alias("entity_id"), F.trunc(day, "month").alias("month")).count()
+    n_newer = F.sum("count").over(earlier(Window.partitionBy("entity_id").orderBy(F.desc("month"))))
+    needed = months.withColumn("n_newer", F.coalesce(n_newer, F.lit(0)))
+    needed = needed.where(F.col("n_newer") < _tail_length(dataset))
+    starts = materialize(needed.groupBy("entity_id").agg(F.min("month").alias("start")))
+    if not fits_broadcast(starts):
+        return rows
+    in_tail = (entity == F.col("entity_id")) & (day >= F.col("start"))
+    return rows.join(F.broadcast(starts), in_tail, "semi")
+
+
 def _short_of_context(rows: DataFrame, starts: DataFrame, dataset: Dataset) -> DataFrame:
     """The entities that have some of the rows, but too few before their ``start``."""
     n_before = F.count_if(F.col(dataset.day) < F.col("start")).alias("n_before")

@@ -11,7 +11,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from itertools import count
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.operators.spread import scanned_bytes
 from marketmart.runtime import local_frame
 from marketmart.schemas import Schema, ddl
 from marketmart.sources import files
@@ -27,6 +28,8 @@ UNDATED = "undated"
 # Lengths of the ISO date prefixes that name a period.
 YEAR, MONTH, DAY = 4, 7, 10
 MAX_PIECES = 64
+BULK_BYTES = 16 * 2**20
+MAX_FILES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -139,6 +142,18 @@ class Table:
         periods = rows.select(self.partitioning.of_rows()).distinct()
         return [period for (period,) in periods.collect()]
 
+    def for_bulk(self, source: DataFrame) -> "Table":
+        """This table, set up for writing about as many rows and periods as ``source`` has.
+
+        Regrouping a large write shuffles every column once more. It is left out, and each task
+        writes a file per period, unless the periods are so many that those files would be tiny.
+        """
+        if not self.partitioning or scanned_bytes(source) <= BULK_BYTES:
+            return self
+        if len(self.periods_of(source)) > MAX_FILES_PER_TASK:
+            return self
+        return replace(self, partitioning=replace(self.partitioning, rebalance=False))
+
     def replace(self, rows: DataFrame, offset: Offset | None = None) -> None:
         """Make rows the table's whole content."""
         self.publish(self.write_draft(rows), offset=offset)
@@ -235,7 +250,7 @@ class Table:
                 rows = rows.hint("rebalance", "period")
             writer = rows.write.partitionBy("period")
         draft = self.draft_folder()
-        writer.parquet(f"{self.path}/{draft}")
+        writer.parquet(f"{self.path}/{draft}", compression="zstd")
         return draft
 
     def _pointer(self, number: int) -> str:
