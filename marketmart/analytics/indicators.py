@@ -11,6 +11,7 @@ from marketmart.datasets import STOCKS
 from marketmart.functions.numbers import price_percent
 from marketmart.models.facts import with_moving_totals
 from marketmart.operators.series import earlier, map_series, so_far
+from marketmart.operators.spread import spread
 
 
 def crossovers(priced: DataFrame, short: int = 5, long: int = 20, horizon: int = 20) -> DataFrame:
@@ -88,7 +89,8 @@ def macd(priced: DataFrame) -> DataFrame:
 def relative_strength(priced: DataFrame, period: int = 14) -> DataFrame:
     """Wilder's relative strength index, from the bar that completes ``period`` moves on."""
     move = F.col("close_price") - F.lag("close_price").over(by_symbol())
-    moves = priced.select(*STOCKS.key, move.cast("double").alias("move")).dropna(subset="move")
+    bars = spread(priced, "symbol")
+    moves = bars.select(*STOCKS.key, move.cast("double").alias("move")).dropna(subset="move")
     columns = ["gain", "loss"]
     smoothed = map_series(moves, *STOCKS.key, partial(_smoothed_moves, period=period), columns)
     gain, loss = F.col("gain"), F.col("loss")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.operators.series import map_series
+from marketmart.operators.spread import spread
 
 QUARTERLY_SMOOTHING = 1600.0
 
@@ -15,7 +16,7 @@ QUARTERLY_SMOOTHING = 1600.0
 def trend_and_cycle(readings: DataFrame, smoothing: float = QUARTERLY_SMOOTHING) -> DataFrame:
     """Split each series' quarterly means into a smooth trend and the cycle around it."""
     quarters = (
-        readings.repartition("series_id")
+        spread(readings, "series_id")
         .groupBy("series_id", F.trunc("observation_date", "quarter").alias("quarter_start"))
         .agg((F.sum("observation_value").cast("double") / F.count("*")).alias("mean_value"))
     )

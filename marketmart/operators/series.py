@@ -10,8 +10,11 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketmart.operators.spread import spread
 from marketmart.schemas import ddl
 
+ROWS_PER_CALL = 50_000
+
 
 def along(entity: str, day: str) -> WindowSpec:
     """An entity's rows in date order, an undated row last."""
@@ -49,22 +52,46 @@ def map_series(
 
     ``function`` gets the other columns of many whole histories in date order, none of them null,
     with a number that tells the histories apart. It returns a value per row for each name in
-    ``results``. Histories travel as arrays, so the cost of a call is shared by a whole Arrow
-    batch of entities, where ``applyInPandas`` would pay it for each one.
+    ``results``. A call gets about ``ROWS_PER_CALL`` rows, which bounds a worker's memory and
+    shares the cost of a call among entities, where ``applyInPandas`` would pay it for each one.
     """
     values = [name for name in rows.columns if name not in (entity, day)]
 
     def on_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners = pc.list_parent_indices(batch[day]).to_numpy()
-            days = batch[day].flatten()
-            order = np.lexsort((days.cast(pa.int32()).to_numpy(), owners))
-            frame = pd.DataFrame({name: batch[name].flatten().to_numpy()[order] for name in values})
-            computed = function(frame, pd.Series(owners))
-            keys = {entity: batch[entity].take(owners), day: days.take(order)}
+        for batch in _whole_histories(batches, entity, ROWS_PER_CALL):
+            lengths = np.diff(_history_ends(batch[entity]), prepend=0)
+            series_no = pd.Series(np.repeat(np.arange(len(lengths)), lengths))
+            frame = pd.DataFrame({name: batch[name].to_numpy() for name in values})
+            computed = function(frame, series_no)
+            keys = {entity: batch[entity], day: batch[day]}
             yield pa.record_batch(keys | {name: pa.array(computed[name]) for name in results})
 
-    arrays = [F.collect_list(name).alias(name) for name in (day, *values)]
-    histories = rows.repartition(entity).groupBy(entity).agg(*arrays)
+    in_order = spread(rows, entity).sortWithinPartitions(entity, F.asc_nulls_last(day))
     schema = {entity: "string", day: "date"} | dict.fromkeys(results, "double")
-    return histories.mapInArrow(on_histories, ddl(schema))
+    return in_order.mapInArrow(on_histories, ddl(schema))
+
+
+def _whole_histories(
+    batches: Iterator[pa.RecordBatch], entity: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Recut sorted rows into batches of about ``size`` that end where a history ends."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            rows = _joined(held)
+            last_start = [0, *_history_ends(rows[entity])][-2]
+            if last_start:
+                yield rows.slice(0, last_start)
+            held = [rows.slice(last_start)]
+    if sum(map(len, held)):
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    [whole_batch] = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return whole_batch
+
+
+def _history_ends(entities: pa.Array) -> np.ndarray:
+    return pc.run_end_encode(entities).run_ends.to_numpy()
