@@ -37,3 +37,15 @@ def test_a_recurrence_gets_a_bounded_number_of_rows_and_whole_histories(spark, s
     seen = series.map_series(rows, "symbol", "day", sizes, ["in_call", "in_history"])
     in_call, in_history = zip(*rows_of(seen, "in_call", "in_history"))
     assert max(in_call) < 50 + 7 and in_history == (30,) * 3000
+
+
+@pytest.mark.parametrize("name", ["ema_macd", "relative_strength_index", "econ_trend_cycle"])
+def test_recurrences_stream_their_rows_and_ignore_where_batches_end(
+    spark, odd_dir, short_calls, capsys, name
+):
+    at_once = QUERIES[name](spark, odd_dir).toArrow()
+    short_calls()
+    in_parts = QUERIES[name](spark, odd_dir)
+    in_parts.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert_same_rows(in_parts, at_once)
