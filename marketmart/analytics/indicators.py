@@ -49,7 +49,7 @@ def yearly_range(priced: DataFrame, days_back: int = 363) -> DataFrame:
     """
     close, block, offset = F.col("close_price"), F.col("block"), F.col("offset")
     day = F.unix_date("trade_date")
-    blocked = priced.repartition("symbol").select(
+    blocked = spread(priced, "symbol").select(
         *STOCKS.key,
         close,
         F.floor(day / days_back).alias("block"),

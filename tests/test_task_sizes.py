@@ -49,3 +49,18 @@ def test_recurrences_stream_their_rows_and_ignore_where_batches_end(
     in_parts.explain()
     assert "collect_list" not in capsys.readouterr().out
     assert_same_rows(in_parts, at_once)
+
+
+@pytest.fixture
+def n_tasks(spark, odd_dir, monkeypatch):
+    """Make the odd prices count as more shares than there are cores, and give their number."""
+    n_bytes = Path(odd_dir, "stock_prices.parquet").stat().st_size
+    share = n_bytes // (spark.sparkContext.defaultParallelism + 9)
+    monkeypatch.setattr(spread, "TASK_BYTES", share)
+    return math.ceil(n_bytes / share)
+
+
+def test_yearly_ranges_take_more_tasks_for_more_input(spark, odd_dir, n_tasks):
+    ranges = QUERIES["high_low_52_week"](spark, odd_dir)
+    assert ranges.rdd.getNumPartitions() == n_tasks
+    assert_same_rows(ranges, expected("high_low_52_week", odd_dir))
