@@ -7,6 +7,7 @@ from marketmart.datasets import ECON, STOCKS, Dataset
 from marketmart.functions.numbers import mean_price, price_percent, reading_percent, ticks
 from marketmart.models.staging import stage
 from marketmart.operators.series import along, so_far
+from marketmart.operators.spread import spread
 
 AVERAGE_LENGTHS = (5, 20)
 
@@ -79,4 +80,5 @@ def with_metrics(staged: DataFrame, dataset: Dataset) -> DataFrame:
 
 def full_fact(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """A dataset's fact over all of its raw rows."""
-    return with_metrics(stage(raw, dataset), dataset).select(*dataset.fact_schema)
+    staged = spread(stage(raw, dataset), dataset.entity)
+    return with_metrics(staged, dataset).select(*dataset.fact_schema)

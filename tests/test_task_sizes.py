@@ -64,3 +64,13 @@ def test_yearly_ranges_take_more_tasks_for_more_input(spark, odd_dir, n_tasks):
     ranges = QUERIES["high_low_52_week"](spark, odd_dir)
     assert ranges.rdd.getNumPartitions() == n_tasks
     assert_same_rows(ranges, expected("high_low_52_week", odd_dir))
+
+
+def test_checks_of_a_fact_take_more_tasks_for_more_input(
+    spark, warehouse, odd_dir, n_tasks, monkeypatch
+):
+    monkeypatch.setattr(type(warehouse), "temporary", lambda _: warehouse)
+    report = QUERIES["run_declared_checks"](spark, odd_dir)
+    [write] = plans_writing_to(spark, warehouse.root)
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in write
+    assert_same_rows(report, expected("run_declared_checks", odd_dir))
