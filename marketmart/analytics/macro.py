@@ -30,6 +30,7 @@ def vintages(econ_indicators: DataFrame) -> DataFrame:
     own_value = F.min(F.when(step == 0, value))
     return (
         numbered.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .where(F.col("run_no") + step > 0)
         .groupBy(*key, (F.col("run_no") + step).cast("int").alias("vintage_no"))
         .agg(
             own_value.alias("observation_value"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.operators.rows import without_keys
+from marketmart.operators.spread import spread
 from marketmart.runtime import broadcast_if_small, materialize
 
 LARGEST_GROUP_PER_TASK = 50_000
@@ -27,13 +28,15 @@ def number_runs(
     rows; larger ones are cut into ranges that are numbered apart and stitched together.
     """
     sizes = rows.groupBy(*keys).count()
+    n_rows, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+    if largest <= largest_group:
+        return _number_in_one_task(spread(rows, *keys, n_rows=n_rows), keys, order, values)
     oversized = sizes.where(F.col("count") > largest_group).select(*keys)
-    if oversized.isEmpty():
-        return _number_in_one_task(rows, keys, order, values)
     oversized = broadcast_if_small(
         materialize(oversized.withColumn("group_no", F.monotonically_increasing_id()))
     )
-    ordinary = _number_in_one_task(without_keys(rows, oversized, keys), keys, order, values)
+    ordinary = spread(without_keys(rows, oversized, keys), *keys, n_rows=n_rows)
+    ordinary = _number_in_one_task(ordinary, keys, order, values)
     labels = oversized.select(F.struct(*keys).alias("group_key"), "group_no")
     large = rows.join(labels, F.struct(*keys) == F.col("group_key")).drop("group_key")
     return ordinary.unionByName(_number_in_ranges(large, order, values).select(*ordinary.columns))

@@ -74,3 +74,11 @@ def test_checks_of_a_fact_take_more_tasks_for_more_input(
     [write] = plans_writing_to(spark, warehouse.root)
     assert f", {n_tasks}), REPARTITION_BY_NUM" in write
     assert_same_rows(report, expected("run_declared_checks", odd_dir))
+
+
+def test_vintages_take_more_tasks_for_more_loads(spark, odd_dir, monkeypatch):
+    wanted, n_cores = expected("econ_vintages", odd_dir), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(spread, "TASK_ROWS", len(wanted) / (2 * n_cores))
+    vintages = QUERIES["econ_vintages"](spark, odd_dir)
+    assert vintages.rdd.getNumPartitions() >= 2 * n_cores
+    assert_same_rows(vintages, wanted)
