@@ -1,14 +1,19 @@
 """Staging: from overlapping loads to one row per entity and day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.datasets import ECON, STOCKS, Dataset
-from marketmart.operators.rows import dedup_latest
-from marketmart.runtime import fits_broadcast
+from marketmart.operators.rows import dedup_latest, with_keys, without_keys
+from marketmart.operators.spread import spread
+from marketmart.runtime import fits_broadcast, materialize
 from marketmart.schemas import LOAD_STAMP
 from marketmart.sources.inputs import read_input
 
+CROWDED_ENTITY_ROWS = 50_000
+# Tasks that write a file per period take larger shares, to keep those files from being tiny.
+WRITING_TASK_SCALE = 8
+
 
 def rename_staging_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Give a raw table's date and values the names that the models use."""
@@ -24,6 +29,29 @@ def stage(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return dedup_latest(rename_staging_columns(raw, dataset), dataset.key, list(LOAD_STAMP))
 
 
+def stage_by_entity(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """``stage`` in one shuffle that also serves the windows along each history.
+
+    Copies travel side by side, where they compress to little. Only the entities with too many
+    rows for that are folded first. The raw rows are read more than once: pass them stored.
+    """
+    rows, entity = rename_staging_columns(raw.select(*dataset.raw_schema), dataset), dataset.entity
+    sizes = materialize(rows.groupBy(entity).count())
+    crowded = materialize(sizes.where(F.col("count") > CROWDED_ENTITY_ROWS).select(entity))
+    if not fits_broadcast(crowded):
+        return stage(rows, dataset)
+    if not crowded.isEmpty():
+        folded = stage(with_keys(rows, F.broadcast(crowded), [entity]), dataset)
+        rows = without_keys(rows, F.broadcast(crowded), [entity]).unionByName(folded)
+    n_rows = sizes.agg(F.sum(F.least("count", F.lit(CROWDED_ENTITY_ROWS)))).first()[0] or 0
+    side_by_side = rows.sortWithinPartitions(*dataset.key)
+    dealt = spread(side_by_side, entity, n_rows=n_rows, scale=WRITING_TASK_SCALE)
+    order = F.asc_nulls_last(dataset.day), *LOAD_STAMP, *dataset.values
+    day = F.struct(dataset.day)
+    superseded = day.eqNullSafe(F.lead(day).over(Window.partitionBy(entity).orderBy(*order)))
+    return dealt.withColumn("superseded", superseded).where("NOT superseded").drop("superseded")
+
+
 def stage_matching(
     raw: DataFrame, dataset: Dataset, entities: DataFrame, match: Column, how: str = "left_semi"
 ) -> DataFrame:

@@ -17,14 +17,15 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
-def spread(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_rows: int | None = None, scale: int = 1) -> DataFrame:
     """Deal bounded groups out by key, so that a task's share doesn't grow with the input.
 
     Spark sizes tasks by compressed shuffle bytes, of which narrow rows take many times as much in
     a sort or a hash table. Here the measure is ``n_rows`` if it is known, and else the sources.
+    ``scale`` makes the shares that many times as large.
     """
     shares = scanned_bytes(rows) / TASK_BYTES if n_rows is None else n_rows / TASK_ROWS
-    if shares <= 1:
+    if shares <= scale:
         return rows.repartition(*keys)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(math.ceil(shares), n_cores), *keys)
+    return rows.repartition(max(math.ceil(shares / scale), n_cores), *keys)

@@ -22,6 +22,7 @@ from marketmart.models.facts import full_fact, with_metrics
 from marketmart.models.staging import (
     rename_staging_columns,
     stage,
+    stage_by_entity,
     stage_matching,
     with_whole_key,
 )
@@ -31,19 +32,23 @@ from marketmart.operators.series import along, so_far
 from marketmart.operators.spread import spread
 from marketmart.plans.tails import context_rows, read_tails, update_tails
 from marketmart.runtime import local_frame, materialize, together
-from marketmart.sources.tables import Table
+from marketmart.sources.tables import Table, is_bulk
 
 EXTRACT = {"extract_date": "date", "checksum": "decimal(38,0)", "first": "date", "last": "date"}
 
 
 def build_fact(table: Table, raw: DataFrame, dataset: Dataset) -> None:
     """Replace the fact with a full build."""
-    store_fact(table, stage(raw, dataset), dataset)
+    if is_bulk(raw):
+        table = table.for_bulk(rename_staging_columns(raw, dataset))
+        store_fact(table, stage_by_entity(raw, dataset), dataset)
+    else:
+        store_fact(table, stage(raw, dataset), dataset)
 
 
 def store_fact(table: Table, staged: DataFrame, dataset: Dataset) -> None:
     """Replace the fact with a full build from rows that are already staged."""
-    table.for_bulk(staged).replace(_stamped(with_metrics(staged, dataset), table))
+    table.replace(_stamped(with_metrics(staged, dataset), table))
 
 
 def high_water_mark(table: Table, dataset: Dataset) -> date | None:

@@ -148,7 +148,7 @@ class Table:
         Regrouping a large write shuffles every column once more. It is left out, and each task
         writes a file per period, unless the periods are so many that those files would be tiny.
         """
-        if not self.partitioning or scanned_bytes(source) <= BULK_BYTES:
+        if not self.partitioning or not is_bulk(source):
             return self
         if len(self.periods_of(source)) > MAX_FILES_PER_TASK:
             return self
@@ -264,5 +264,10 @@ class Table:
         files.write_new_text(self.spark, self._pointer(version.number), text)
 
 
+def is_bulk(rows: DataFrame) -> bool:
+    """Whether rows come from so much data that saving a shuffle is worth a look at them first."""
+    return scanned_bytes(rows) > BULK_BYTES
+
+
 def _draft_of(piece: str) -> str:
     return "/".join(piece.split("/")[:2])

@@ -3,7 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
-from marketmart.datasets import STOCKS
+from marketmart.datasets import DATASETS, STOCKS
+from marketmart.models import staging
 from marketmart.models.facts import full_fact
 from marketmart.plans.facts import build_fact
 from marketmart.sources import tables
@@ -26,3 +27,20 @@ def test_a_large_build_is_regrouped_only_over_many_periods(
     assert len(table.drafts) == 1
     footer = pq.read_metadata(table.read().inputFiles()[0])
     assert footer.row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
+@pytest.mark.parametrize("crowd, folded_first", [(20, True), (10**6, False)])
+def test_a_large_build_shuffles_only_crowded_entities_by_day(
+    spark, warehouse, odd_dir, monkeypatch, dataset, crowd, folded_first
+):
+    monkeypatch.setattr(tables, "BULK_BYTES", 0)
+    monkeypatch.setattr(staging, "CROWDED_ENTITY_ROWS", crowd)
+    table, raw = warehouse.fact(dataset), read_input(spark, odd_dir, dataset.raw_table)
+    raw = raw.union(raw)
+    build_fact(table, raw, dataset)
+
+    [write] = plans_writing_to(spark, table.path)
+    by_day = [line for line in write.splitlines() if "hashpart" in line and dataset.day in line]
+    assert bool(by_day) == folded_first
+    assert_same_rows(table.read().drop("run_no"), full_fact(raw, dataset))
