@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify, clean, deduplicate, mix and encode.
 
 Every stage takes what the one before kept. All but the last return the columns that they were
-given, and no documents give no rows.
+given, and no documents give no rows. Over a long run an executor's heap fills, so the stages that
+hand texts to Python do so in small batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.llm import language, line_dedup, mixing, simhash
 from marketmart.llm.queries import LINE_RULE, plan_weighted_mix, read_table, tokenize
 from marketmart.llm.stages import run_stages
+from marketmart.llm.texts import use_small_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that are null, letterless or in none of them."""
+    use_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of all documents but the last that holds them; every row stays."""
+    use_small_batches(spark)
     return line_dedup.drop_repeated_lines(docs, LINE_RULE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, once. Blank texts are one group."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -33,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row of the mix into packed token ids, with digests that verify them."""
+    use_small_batches(spark)
     return tokenize(docs)
 
 

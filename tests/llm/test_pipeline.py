@@ -1,8 +1,10 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from marketmart.llm.texts import BATCH_SETTING
 from marketmart.runtime import materialize
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
@@ -36,3 +38,15 @@ def test_a_run_over_no_document_or_one(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     assert result.count() == len(rows)
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_bytes": [batch.nbytes], "n_rows": [len(batch)]})
+
+    spark.conf.unset(BATCH_SETTING)
+    corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, FOOTER, "en", "a")]), "")
+    texts = spark.range(0, 2000, 1, 1).selectExpr("rpad(string(id), 10000, 'a') AS text")
+    n_bytes, n_rows = zip(*texts.mapInArrow(sizes, "n_bytes bigint, n_rows bigint").collect())
+    assert max(n_bytes) < 3 * 2**20 and sum(n_rows) == 2000
