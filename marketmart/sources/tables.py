@@ -248,7 +248,8 @@ class Table:
             rows = rows.withColumn("period", self.partitioning.of_rows())
             if self.partitioning.rebalance:
                 rows = rows.hint("rebalance", "period")
-            writer = rows.write.partitionBy("period")
+            # Spark plans no sort while a load keeps folders open, but needs it if that load ends.
+            writer = rows.sortWithinPartitions("period").write.partitionBy("period")
         draft = self.draft_folder()
         writer.parquet(f"{self.path}/{draft}", compression="zstd")
         return draft
